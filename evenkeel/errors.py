@@ -51,3 +51,7 @@ class UnknownColumns(Refusal, ValueError):
 
 class ConcurrentWrite(Refusal):
     """Another job changed a Parquet table or stage during this write."""
+
+
+class BadConfig(Refusal, ValueError):
+    """A connection, a table's address or a sheet layout is missing or makes no sense."""
