@@ -128,7 +128,7 @@ def dependency_depths(links: DataFrame) -> DataFrame:
         # If nothing settles, every node left has an open link, and so leads to a cycle.
         if tasks == 1 or settled.count == 0:
             return union_all(depths).groupBy("source").agg(F.max("depth").alias("depth"))
-        state = Snapshot(_shortened(state.rows, nodes, settled.rows))
+        state = _shortened(state.rows, settled.rows)
 
 
 def _settled_in_tasks(nodes_and_links: DataFrame) -> DataFrame:
@@ -158,18 +158,24 @@ def _settled_in_tasks(nodes_and_links: DataFrame) -> DataFrame:
     return rows.mapInArrow(settle, "source string, depth int")
 
 
-def _shortened(state: DataFrame, nodes: DataFrame, settled: DataFrame) -> DataFrame:
-    """Drop settled nodes, close the links to them, and extend links over single-link nodes."""
+def _shortened(state: DataFrame, settled: DataFrame) -> Snapshot:
+    """Drop settled nodes and close the links to them; then skip nodes with one open link."""
+    no_target = F.lit(None).cast("string").alias("target")
+    finished = settled.select("source", no_target, F.col("depth").alias("length"))
     unsettled = lookup_join(state, settled, ["source"], "anti")
-    single = nodes.where(F.col("waiting") == 1).select("source")
-    passable = lookup_join(unsettled, single, ["source"], "semi", probe=state)
-    onward = union_all([passable, settled.withColumnRenamed("depth", "length")]).select(
-        F.col("source").alias("target"), F.struct("target", "length").alias("onward")
-    )
-    joined = lookup_join(unsettled, onward, ["target"], "left", probe=state)
-    target = F.when(F.col("onward").isNull(), F.col("target")).otherwise(F.col("onward.target"))
+    with Snapshot(_continued(unsettled, finished, probe=state)) as closed:
+        open_links = closed.rows.groupBy("source").agg(F.count("target").alias("waiting"))
+        passable = lookup_join(closed.rows, open_links.where("waiting = 1"), ["source"], "semi")
+        return Snapshot(_continued(closed.rows, passable, probe=closed.rows))
+
+
+def _continued(state: DataFrame, onward: DataFrame, probe: DataFrame) -> DataFrame:
+    """Replace each link to a node of ``onward`` by that node's own rows, of which it has few."""
+    steps = onward.select(F.col("source").alias("target"), F.struct("target", "length").alias("step"))
+    joined = lookup_join(state, steps, ["target"], "left", probe=probe)
+    target = F.when(F.col("step").isNull(), F.col("target")).otherwise(F.col("step.target"))
     # Lengths double at every step around a cycle. Those are never used, so they may saturate.
-    length = F.try_add("length", F.coalesce("onward.length", F.lit(0)))
+    length = F.try_add("length", F.coalesce("step.length", F.lit(0)))
     longest = F.max(F.coalesce(length, F.lit(2**31 - 1)))
     return joined.groupBy("source", target.alias("target")).agg(longest.alias("length"))
 

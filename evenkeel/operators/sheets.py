@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.errors import Refusal
+from evenkeel.errors import BadConfig, Refusal
 from evenkeel.functions.cells import cell, column_names, row_width
 from evenkeel.functions.text import null_if_marker
 from evenkeel.register import CODE_COLUMNS
-from evenkeel.settings import hot_key_rows, task_count
+from evenkeel.settings import hot_key_parts, hot_key_rows
 
 # Texts that spreadsheets and exporting programs write for a missing value. They match exactly.
 NULL_MARKERS = (
@@ -44,9 +44,9 @@ class SheetLayout:
 
     def __post_init__(self):
         if self.required not in self.names:
-            raise ValueError(f"the required column {self.required!r} is not among the names")
+            raise BadConfig(f"the required column {self.required!r} is not among the names")
         if len({name.lower() for name in self.names}) < len(self.names):
-            raise ValueError("column names must differ by more than letter case")
+            raise BadConfig("column names must differ by more than letter case")
 
     def value(self, position: Column | int) -> Column:
         """A row's cell at a position, or null if it is empty or a null marker."""
@@ -107,14 +107,14 @@ def attach(grid: DataFrame, files: DataFrame, key: str = "file_id") -> DataFrame
     The join is on the file and a block of row numbers, so a very long file goes to many tasks.
     """
     spark = grid.sparkSession
-    tasks = task_count(spark)
+    parts = hot_key_parts(spark)
 
     def block(row_no: str) -> Column:
         return F.floor(F.greatest(row_no, F.lit(0)) / hot_key_rows(spark))
 
-    blocks = F.sequence(F.lit(0), F.least(block("end_row"), F.lit(tasks - 1)))
+    blocks = F.sequence(F.lit(0), F.least(block("end_row"), F.lit(parts - 1)))
     return (
-        grid.withColumn("_block", block("row_no") % tasks)
+        grid.withColumn("_block", block("row_no") % parts)
         .join(files.withColumn("_block", F.explode(blocks)), [key, "_block"])
         .drop("_block")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.frames import planned_bytes
 from evenkeel.functions.rows import columns, packed
-from evenkeel.settings import hot_key_rows, task_count
+from evenkeel.settings import hot_key_parts, hot_key_rows
 
 # A key that isn't among the 1,000 most frequent holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
@@ -88,7 +88,7 @@ def _salted(
     The salt depends on a row's values and its partition, never on chance or row order, so a task
     that is run again sends every row to the same place.
     """
-    salts = task_count(spread.sparkSession)
+    salts = hot_key_parts(spread.sparkSession)
     own = F.pmod(F.hash(F.spark_partition_id(), *columns(spread.columns)), F.lit(salts))
     every = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     return (
@@ -123,7 +123,7 @@ def numbered_per_side(rows: DataFrame, group: Sequence[str], order: str, name: s
 
 def _with_ranges(rows: DataFrame, order: str) -> DataFrame:
     """Add ``_range``, which rises with ``order`` and cuts the rows into parts of like size."""
-    parts = task_count(rows.sparkSession)
+    parts = hot_key_parts(rows.sparkSession)
     bounds = rows.approxQuantile(order, [part / parts for part in range(parts)], 0.25 / parts)
     splits = [-math.inf, *sorted({0.0, *bounds}), math.inf]
     return Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)

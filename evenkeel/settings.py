@@ -20,3 +20,11 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks it takes to keep the whole cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def hot_key_parts(spark: SparkSession) -> int:
+    """Into how many parts a hot key is split.
+
+    Parts are hashed to tasks, so it takes several per task for the tasks to come out even.
+    """
+    return min(8 * task_count(spark), 8192)

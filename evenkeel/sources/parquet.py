@@ -120,18 +120,33 @@ class ParquetTable(Table):
 
     def _add(self, base: _Manifest, rows: DataFrame, key: Sequence[str] = ()) -> None:
         """Write the rows to a new subfolder, then publish it on top of ``base``."""
-        schema, version, folder = base.schema, base.version + 1, new_rows_folder()
-        folders = {**base.folders, folder: spelled_as_in(schema, key)}
+        folder = new_rows_folder()
+        ids = self._write(base, rows, folder)
+        if ids.get("clash"):
+            # The rows brought ids of their own from the range that fresh ones were taken from.
+            return self._add(replace(base, highest_id=ids["highest"]), rows, key)
+        manifest = _Manifest(
+            base.definition,
+            base.version + 1,
+            max(base.highest_id, ids.get("highest") or 0),
+            {**base.folders, folder: spelled_as_in(base.schema, key)},
+        )
+        publish_manifest(self.spark, self.path, asdict(manifest))
+
+    def _write(self, base: _Manifest, rows: DataFrame, folder: str) -> dict:
+        """Write the rows in the table's schema, and return what was seen of their ids on the way."""
+        schema, surrogate, ids = base.schema, surrogate_of(base.schema), Observation()
         rows = rows.toDF(*spelled_as_in(schema, rows.columns))
-        surrogate, written = surrogate_of(schema), Observation()
         if surrogate:
+            row_id, given = column(surrogate), F.col("_given")
+            rows = rows.withColumn("_given", row_id if surrogate in rows.columns else F.lit(None))
             rows = with_fresh_ids(rows, surrogate, base.highest_id, task_count(self.spark))
-            rows = rows.observe(written, F.max(column(surrogate)).alias("highest_id"))
-        rows = rows.to(schema.add(ACTION, "string") if key else schema)
-        rows.withColumn(_VERSION, F.lit(version).cast("long")).write.parquet(f"{self.path}/{folder}")
-        highest_id = max(base.highest_id, written.get["highest_id"] or 0) if surrogate else 0
-        manifest = replace(base, version=version, highest_id=highest_id, folders=folders)
-        publish_manifest(self.spark, self.path, asdict(manifest))
+            clash = F.min(F.when(given.isNull(), row_id)) <= F.max(given)
+            rows = rows.observe(ids, F.max(row_id).alias("highest"), clash.alias("clash"))
+        rows = rows.to(schema.add(ACTION, "string") if ACTION in rows.columns else schema)
+        version = F.lit(base.version + 1).cast("long")
+        rows.withColumn(_VERSION, version).write.parquet(f"{self.path}/{folder}")
+        return ids.get if surrogate else {}
 
 
 @dataclass(frozen=True)
