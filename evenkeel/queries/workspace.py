@@ -47,11 +47,14 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 class WorkingCopy(ParquetTable):
-    """A stored copy of a data folder's table, which can tell its first rows from later ones."""
+    """A stored table that starts with a data folder's rows and can tell those from later ones.
+
+    Every write goes to the scratch folder. The data folder's own files are only read.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str):
         super().__init__(spark, scratch_folder(spark), name)
-        self.write(read_table(spark, data_dir, name), "overwrite")
+        self.create_from(f"{data_dir}/{name}.parquet")
         self._last_old_id = self.highest_id()
 
     def read_with_old_ids(self) -> DataFrame:

@@ -1,10 +1,25 @@
 """Paths on any file system that the cluster's Hadoop configuration knows."""
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds a path, and the path as that file system takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same to every process."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def listed_files(scan: DataFrame) -> list[str]:
+    """The paths that Spark listed to plan a scan, empty files included, as the scan spells them."""
+    # `DataFrame.inputFiles` would fetch the names one at a time. A URI never holds a space.
+    uris = scan.sparkSession._jvm.java.util.Arrays.toString(scan._jdf.inputFiles())[1:-1]
+    return [unquote(uri).replace(":///", ":/", 1) for uri in uris.split(", ") if uri]

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from evenkeel.functions.rows import column, packed
+from evenkeel.functions.rows import all_of, column, columns
 from evenkeel.settings import task_count
+from evenkeel.sources.files import qualified
 from evenkeel.sources.manifests import (
     latest_manifest,
     new_rows_folder,
@@ -34,17 +35,30 @@ _VERSION = "_version"
 
 @dataclass(frozen=True)
 class _Manifest:
-    """A table's definition and content. ``folders`` maps each to its merge key, if it has one."""
+    """A table's definition and content.
+
+    ``origin`` is the Parquet data that the table was started from, as long as its rows count.
+    ``folders`` maps the subfolder of each later write to its merge key, if it has one.
+    """
 
     definition: dict
     version: int = 0
     highest_id: int = 0
+    origin: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, schema: StructType) -> Self:
+        plain = StructType([StructField(f.name, f.dataType) for f in schema])
+        return cls(plain.toNullable().jsonValue())
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.definition)
 
+    def emptied(self) -> Self:
+        return replace(self, origin=None, folders={})
+
 
 class ParquetTable(Table):
     """A table in a folder, for one writer at a time and any number of readers.
@@ -66,24 +80,37 @@ class ParquetTable(Table):
         return True
 
     def create(self, schema: StructType, key: Sequence[str] = ()) -> Self:
-        definition = StructType([StructField(f.name, f.dataType) for f in schema]).toNullable()
-        publish_manifest(self.spark, self.path, asdict(_Manifest(definition.jsonValue())))
+        self._publish(_Manifest.of(schema))
+        return self
+
+    def create_from(self, parquet_path: str) -> Self:
+        """Create the table with the rows of a plain Parquet file or folder.
+
+        The files stay where they are and are never changed, so this takes one scan of the ids
+        however wide the rows. They must be kept until the table is overwritten or compacted.
+        """
+        rows, highest_id = self.spark.read.parquet(parquet_path), 0
+        if surrogate := surrogate_of(rows.schema):
+            [highest_id] = rows.agg(F.greatest(F.max(surrogate), F.lit(0))).first()
+        origin = qualified(self.spark, parquet_path)
+        self._publish(replace(_Manifest.of(rows.schema), highest_id=highest_id, origin=origin))
         return self
 
     def read(self) -> DataFrame:
         manifest = self._manifest()
         rows = self._scan(manifest, list(manifest.folders))
+        if manifest.origin:
+            first_rows = self.spark.read.schema(manifest.schema).parquet(manifest.origin)
+            if not manifest.folders:
+                return first_rows
+            first_rows = first_rows.withColumn(_VERSION, F.lit(0))
+            rows = rows.unionByName(first_rows, allowMissingColumns=True)
         merges = defaultdict(list)
         for folder, key in manifest.folders.items():
             if key:
                 merges[tuple(key)].append(folder)
         for key, folders in merges.items():
-            # Both sides are plain scans, so Spark broadcasts the replaced keys if their files are
-            # small, and otherwise is free to split a skewed partition of the join.
-            replaced = self._scan(manifest, folders).where(F.col(ACTION) != INSERT)
-            replaced = replaced.select(packed(key).alias("_key"), F.col(_VERSION).alias("_since"))
-            outdated = (packed(key) == F.col("_key")) & (F.col(_VERSION) < F.col("_since"))
-            rows = rows.where(~F.col(ACTION).eqNullSafe(DELETE)).join(replaced, outdated, "anti")
+            rows = _not_replaced(rows, self._scan(manifest, folders), key)
         return rows.drop(ACTION, _VERSION)
 
     def read_frozen(self) -> DataFrame:
@@ -93,7 +120,7 @@ class ParquetTable(Table):
         self._add(self._manifest(), rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._add(replace(self._manifest(), folders={}), rows)
+        self._add(self._manifest().emptied(), rows)
 
     def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
         self._add(self._manifest(), changes, key)
@@ -104,7 +131,7 @@ class ParquetTable(Table):
 
     def compact(self) -> None:
         """Rewrite the current rows as one subfolder, which makes reading a plain scan again."""
-        self._add(replace(self._manifest(), folders={}), self.read())
+        self._add(self._manifest().emptied(), self.read())
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by replaced or failed writes, for the storage's retention job."""
@@ -114,6 +141,9 @@ class ParquetTable(Table):
     def _manifest(self) -> _Manifest:
         return _Manifest(**latest_manifest(self.spark, self.path))
 
+    def _publish(self, manifest: _Manifest) -> None:
+        publish_manifest(self.spark, self.path, asdict(manifest))
+
     def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
         stored = manifest.schema.add(ACTION, "string").add(_VERSION, "long")
         return self.spark.read.schema(stored).parquet(*(f"{self.path}/{f}" for f in folders))
@@ -122,19 +152,16 @@ class ParquetTable(Table):
         """Write the rows to a new subfolder, then publish it on top of ``base``."""
         folder = new_rows_folder()
         ids = self._write(base, rows, folder)
+        base = replace(base, highest_id=max(base.highest_id, ids.get("highest") or 0))
         if ids.get("clash"):
             # The rows brought ids of their own from the range that fresh ones were taken from.
-            return self._add(replace(base, highest_id=ids["highest"]), rows, key)
-        manifest = _Manifest(
-            base.definition,
-            base.version + 1,
-            max(base.highest_id, ids.get("highest") or 0),
-            {**base.folders, folder: spelled_as_in(base.schema, key)},
-        )
-        publish_manifest(self.spark, self.path, asdict(manifest))
+            self._add(base, rows, key)
+        else:
+            folders = {**base.folders, folder: spelled_as_in(base.schema, key)}
+            self._publish(replace(base, version=base.version + 1, folders=folders))
 
     def _write(self, base: _Manifest, rows: DataFrame, folder: str) -> dict:
-        """Write the rows in the table's schema, and return what was seen of their ids on the way."""
+        """Write the rows in the table's schema, and return what was seen of their ids."""
         schema, surrogate, ids = base.schema, surrogate_of(base.schema), Observation()
         rows = rows.toDF(*spelled_as_in(schema, rows.columns))
         if surrogate:
@@ -149,6 +176,20 @@ class ParquetTable(Table):
         return ids.get if surrogate else {}
 
 
+def _not_replaced(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key no later change has updated or deleted.
+
+    Both sides are plain scans, so Spark broadcasts the changed keys if their files are small, and
+    otherwise is free to split a skewed partition of the join.
+    """
+    aliases = [f"_key_{position}" for position in range(len(key))]
+    replaced = changes.where(F.col(ACTION) != INSERT).select(*columns(key), _VERSION)
+    same_key = all_of(column(name).eqNullSafe(F.col(alias)) for name, alias in zip(key, aliases))
+    outdated = same_key & (F.col(_VERSION) < F.col("_since"))
+    stored = rows.where(~F.col(ACTION).eqNullSafe(DELETE))
+    return stored.join(replaced.toDF(*aliases, "_since"), outdated, "anti")
+
+
 @dataclass(frozen=True)
 class ParquetDatabase(Database):
     """A folder with one subfolder per table."""

@@ -7,7 +7,6 @@ DataFrame expression in `evenkeel.operators.sheets`.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -19,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from evenkeel.frames import planned_bytes, small_frame
 from evenkeel.sources import cell_text, xls, xlsx
+from evenkeel.sources.files import listed_files
 
 # The readers travel with the tasks, so executors need no copy of this package.
 for _reader in (cell_text, xls, xlsx):
@@ -36,10 +36,9 @@ def workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """``path`` and ``content`` of one spreadsheet file, or of all under a folder."""
     options = {"pathGlobFilter": _FILE_NAMES, "recursiveFileLookup": "true"}
     files = spark.read.load(path, "binaryFile", **options).select("path", "content")
-    # Spark's scan passes over empty files, but they must be reported like any other bad file. Their
-    # names are in the listing that Spark has already made to plan the scan.
-    names = ([unquote(uri).replace(":///", ":/", 1)] for uri in files.inputFiles())
-    empty = small_frame(spark, names, "path string").join(files.select("path"), "path", "anti")
+    # Spark's scan passes over empty files, but they must be reported like any other bad file.
+    listed = small_frame(spark, zip(listed_files(files)), "path string")
+    empty = listed.join(files.select("path"), "path", "anti")
     return files.unionByName(empty.withColumn("content", F.lit(b"")))
 
 

@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 from datetime import datetime
 from typing import IO
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
 from evenkeel.sources.cell_text import NumberStyles, moment_text
@@ -15,96 +15,122 @@ from evenkeel.sources.cell_text import NumberStyles, moment_text
 _MOST_ROWS, _MOST_COLUMNS = 1_048_576, 16_384
 # How the format writes characters that XML can't hold.
 _ESCAPED_CONTROL = re.compile("_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_BYTES_PER_READ = 16_384
 
 
 def first_sheet_cells(content: bytes) -> Iterator[tuple[int, int, str | None]]:
     """Row, column (both from 0) and text of the cells of the first worksheet in tab order."""
-    archive = ZipFile(io.BytesIO(content))
-    [book_part] = _related(archive, "", "officeDocument").values()
-    book = fromstring(archive.read(book_part))
-    ns = book.tag.removesuffix("workbook")
-    worksheets = _related(archive, book_part, "worksheet")
-    tabs = [link for tab in book.iter(f"{ns}sheet") for k, link in tab.items() if k.endswith("}id")]
-    first_sheet = [worksheets[link] for link in tabs if link in worksheets][0]
-    styles = _number_styles(archive, book_part, book, ns)
-    strings = [
-        _rich_text(item, ns)
-        for part in _related(archive, book_part, "sharedStrings").values()
-        for item in _elements(archive.open(part), f"{ns}si")
-    ]
-
-    row_no = -1
-    for row in _elements(archive.open(first_sheet), f"{ns}row"):
+    workbook, positions, row_no = _Workbook(content), {}, -1
+    for row in workbook.first_sheet_rows():
         row_no, position = int(row.get("r", row_no + 2)) - 1, -1
-        for cell in row.findall(f"{ns}c"):
-            address = cell.get("r")
-            position = _column_of(address) if address else position + 1
+        for cell in row.findall(workbook.cell_tag):
+            letters = cell.get("r", "").rstrip("0123456789")
+            if letters and letters not in positions:
+                positions[letters] = _column_position(letters)
+            position = positions.get(letters, position + 1)
             if not (0 <= row_no < _MOST_ROWS and 0 <= position < _MOST_COLUMNS):
-                raise ValueError(f"cell {address} lies outside the sheet")
-            yield row_no, position, _cell_text(cell, ns, strings, styles)
-
-
-def _related(archive: ZipFile, part: str, kind: str) -> dict[str, str]:
-    """The parts of one kind that a part links to, by link id."""
-    folder, name = posixpath.split(part)
-    return {
-        link.get("Id"): posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
-        for link in fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-        if link.get("Type").endswith(f"/{kind}")
-    }
-
-
-def _elements(stream: IO[bytes], tag: str) -> Iterator[Element]:
-    """The elements with a tag, one at a time, so that a long sheet is never held as a tree."""
-    for _, element in iterparse(stream):
-        if element.tag == tag:
-            yield element
-            element.clear()
-
-
-def _number_styles(archive: ZipFile, book_part: str, book: Element, ns: str) -> NumberStyles:
-    format_ids, codes = [], {}
-    for part in _related(archive, book_part, "styles").values():
-        styles = fromstring(archive.read(part))
-        format_ids = [int(xf.get("numFmtId", 0)) for xf in styles.findall(f"{ns}cellXfs/{ns}xf")]
-        own_formats = styles.findall(f"{ns}numFmts/{ns}numFmt")
-        codes = {int(own.get("numFmtId")): own.get("formatCode") for own in own_formats}
-    from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iter(f"{ns}workbookPr"))
-    return NumberStyles.of(format_ids, codes, from_1904)
-
-
-def _column_of(address: str) -> int:
+                raise ValueError(f"cell {letters}{row_no + 1} lies outside the sheet")
+            yield row_no, position, workbook.cell_text(cell)
+
+
+class _Workbook:
+    """An opened file, with the shared strings and the styles that its cells refer to."""
+
+    def __init__(self, content: bytes):
+        self._archive = ZipFile(io.BytesIO(content))
+        [book_part] = self._links_of("")["officeDocument"].values()
+        self._parts = self._links_of(book_part)
+        self._book = fromstring(self._archive.read(book_part))
+        self._ns = ns = self._book.tag.removesuffix("workbook")
+        self.cell_tag, self._value_tag, self._inline_tag = f"{ns}c", f"{ns}v", f"{ns}is"
+        self._text_tag, self._run_tag = f"{ns}t", f"{ns}r"
+        self._styles = self._number_styles()
+        self._strings = [
+            self._rich_text(item)
+            for part in self._parts.get("sharedStrings", {}).values()
+            for item in _children(self._archive.open(part), "*")
+        ]
+
+    def first_sheet_rows(self) -> Iterator[Element]:
+        """The row elements of the first tab that is a worksheet and not, say, a chart."""
+        worksheets = self._parts.get("worksheet", {})
+        for tab in self._book.iter(f"{self._ns}sheet"):
+            for attribute, link in tab.items():
+                if attribute.endswith("}id") and link in worksheets:
+                    return _children(self._archive.open(worksheets[link]), f"*/{self._ns}sheetData")
+        raise ValueError("the workbook has no worksheet")
+
+    def cell_text(self, cell: Element) -> str | None:
+        """A cell as text. An error, or a formula without a stored result, has none."""
+        kind = cell.get("t", "n")
+        if kind == "inlineStr":
+            item = cell.find(self._inline_tag)
+            return None if item is None else self._rich_text(item)
+        stored = cell.findtext(self._value_tag)
+        if not stored or kind == "e":
+            return None
+        match kind:
+            case "s":
+                return self._strings[int(stored)]
+            case "b":
+                return str(stored in ("1", "true"))
+            case "d":
+                return moment_text(datetime.fromisoformat(stored))
+            case "n":
+                number = int(stored) if stored.lstrip("-").isdigit() else float(stored)
+                return self._styles.text(number, int(cell.get("s", 0)))
+        return _unescaped(stored)
+
+    def _rich_text(self, item: Element) -> str:
+        """A string's plain text and its runs, joined. Phonetic guides are not part of it."""
+        text = item.findtext(self._text_tag, "")
+        for run in item.findall(self._run_tag):
+            text += run.findtext(self._text_tag, "")
+        return _unescaped(text) if "_x" in text else text
+
+    def _links_of(self, part: str) -> dict[str, dict[str, str]]:
+        """The parts that a part links to, by their kind and then by the link's id."""
+        folder, name = posixpath.split(part)
+        parts = {}
+        for link in fromstring(self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+            kind = link.get("Type").rpartition("/")[2]
+            target = posixpath.normpath(posixpath.join(folder, link.get("Target")))
+            parts.setdefault(kind, {})[link.get("Id")] = target.lstrip("/")
+        return parts
+
+    def _number_styles(self) -> NumberStyles:
+        ns, format_ids, codes = self._ns, [], {}
+        for part in self._parts.get("styles", {}).values():
+            styles = fromstring(self._archive.read(part))
+            cell_styles = styles.findall(f"{ns}cellXfs/{ns}xf")
+            format_ids = [int(style.get("numFmtId", 0)) for style in cell_styles]
+            own_formats = styles.findall(f"{ns}numFmts/{ns}numFmt")
+            codes = {int(own.get("numFmtId")): own.get("formatCode") for own in own_formats}
+        settings = self._book.iter(f"{ns}workbookPr")
+        from_1904 = any(setting.get("date1904") in ("1", "true") for setting in settings)
+        return NumberStyles.of(format_ids, codes, from_1904)
+
+
+def _children(stream: IO[bytes], parent_path: str) -> Iterator[Element]:
+    """The children of an element, a few at a time, so that a long sheet is never held as a tree."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    while chunk := stream.read(_BYTES_PER_READ):
+        parser.feed(chunk)
+        for parent in document.findall(parent_path):
+            # The last child may go on in the next chunk.
+            yield from parent[:-1]
+            del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
+
+
+def _column_position(letters: str) -> int:
     position = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         position = position * 26 + ord(letter) - ord("A") + 1
     return position - 1
 
 
-def _cell_text(cell: Element, ns: str, strings: list[str], styles: NumberStyles) -> str | None:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        return "".join(_rich_text(item, ns) for item in cell.findall(f"{ns}is"))
-    stored = cell.findtext(f"{ns}v")
-    if not stored or kind == "e":
-        return None
-    match kind:
-        case "s":
-            return strings[int(stored)]
-        case "b":
-            return str(stored in ("1", "true"))
-        case "d":
-            return moment_text(datetime.fromisoformat(stored))
-        case "n":
-            number = int(stored) if stored.lstrip("-").isdigit() else float(stored)
-            return styles.text(number, int(cell.get("s", 0)))
-    return _unescaped(stored)
-
-
-def _rich_text(item: Element, ns: str) -> str:
-    """A string's plain text and its runs, joined. Phonetic guides are not part of it."""
-    pieces = (piece.findtext(f"{ns}t", "") for piece in (item, *item.findall(f"{ns}r")))
-    return _unescaped("".join(pieces))
-
-
 def _unescaped(text: str) -> str:
     return _ESCAPED_CONTROL.sub(lambda escape: chr(int(escape[1], 16)), text)

@@ -11,7 +11,11 @@ from tests import odd_tables
 from tests.support import AS_IF_LARGE, session_settings
 
 settings.register_profile(
-    "spark", max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=10,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
@@ -24,6 +28,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On a few rows, most of the time goes into building and compiling plans.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .getOrCreate()
     )
     if not session.sparkContext.getCheckpointDir():

@@ -1,5 +1,6 @@
 """SQL tables, against a Derby database inside the test's own JVM."""
 
+import math
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -14,8 +15,10 @@ from evenkeel.operators import portability
 from evenkeel.plans import merges, sync
 from evenkeel.plans.exports import copy_table
 from evenkeel.queries import databases
+from evenkeel.queries.workspace import read_table
 from evenkeel.sources import vendors
 from evenkeel.sources.sql import SqlDatabase, SqlTable
+from tests import odd_tables
 from tests.support import bag, file_rows, pair_frame, pair_table, values_of
 
 
@@ -140,14 +143,36 @@ def test_names_are_quoted_and_passwords_are_not_shown(spark):
 
 def test_the_type_mapping_accounts_for_every_value(spark, data_dir):
     report = databases.cross_database_type_mapping(spark, data_dir).collect()
-    for table in ("facts_left", "codes_left"):
-        lines, rows = [line for line in report if line.table_name == table], file_rows(data_dir, table)
-        for n, line in enumerate(lines):
-            assert line.stored_values + line.altered_values == sum(r[n] is not None for r in rows)
+    for table in databases.LEFT_TABLES:
+        rows = file_rows(data_dir, table)
+        declared = [line for line in report if line.table_name == table and line.id is None]
+        assert [line.column_name for line in declared] == read_table(spark, data_dir, table).columns
+        for position, line in enumerate(declared):
+            values = sum(row[position] is not None for row in rows)
+            assert line.stored_values + line.altered_values == values
+    facts = file_rows(data_dir, "facts_left")
+    non_finite = [row[0] for row in facts if not math.isfinite(row[5] or 0)]
+    altered = [(line.id, line.column_name, line.stored_as) for line in report if line.reason]
+    assert bag(altered) == bag((row_id, "elevation_m", None) for row_id in non_finite)
+    assert sum(line.altered_values for line in report if line.id is None) == len(non_finite)
     listed = databases.vendor_altered_values(spark, data_dir).where("vendor = 'derby'")
-    assert listed.count() == sum(line.altered_values for line in report)
+    assert bag(listed.select("id", "column_name", "stored_as")) == bag(altered)
+
+
+def test_a_table_that_no_vendor_would_alter_has_no_findings(spark):
+    assert portability.altered_values(spark.range(3), vendors.VENDORS, "id").isEmpty()
+
+
+def test_a_typed_copy_has_room_for_texts_longer_than_the_targets_own(spark, tmp_path):
+    def figures(remark):
+        return [(1, *[None] * 7, remark)]
+
+    tables = {"facts_left": figures("r" * 40_000), "facts_right": figures("r")}
+    copied = databases.database_typed_copy(spark, odd_tables.write(tmp_path, tables))
+    assert bag(copied) == bag(tables["facts_left"])
 
 
 def test_the_register_preview(spark, data_dir):
-    shown, rows = bag(databases.table_preview(spark, data_dir)), bag(file_rows(data_dir, "codes_third"))
+    shown = bag(databases.table_preview(spark, data_dir))
+    rows = bag(file_rows(data_dir, "codes_third"))
     assert shown <= rows and shown.total() == min(20, rows.total())
