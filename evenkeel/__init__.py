@@ -1,3 +1,34 @@
 """Load spreadsheets, and compare, reconcile and export tables, as Spark jobs."""
 
+from evenkeel.errors import KeyViolation, Refusal, SchemaMismatch
+from evenkeel.operators.compare import summary, symmetric_difference
+from evenkeel.operators.sheets import SheetLayout
+from evenkeel.plans.exports import copy_table, export
+from evenkeel.plans.loads import load_workbooks
+from evenkeel.plans.merges import keep_newest, mirror
+from evenkeel.plans.refresh import refresh
+from evenkeel.plans.sync import sync_all, sync_two_way, top_up
+from evenkeel.sources.parquet import ParquetDatabase
+from evenkeel.sources.sql import SqlDatabase
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "KeyViolation",
+    "ParquetDatabase",
+    "Refusal",
+    "SchemaMismatch",
+    "SheetLayout",
+    "SqlDatabase",
+    "copy_table",
+    "export",
+    "keep_newest",
+    "load_workbooks",
+    "mirror",
+    "refresh",
+    "summary",
+    "symmetric_difference",
+    "sync_all",
+    "sync_two_way",
+    "top_up",
+]

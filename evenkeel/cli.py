@@ -4,37 +4,32 @@ Tables are addressed as CONNECTION:TABLE, with the connections named in the conf
 The exit status is 0 on success and 1 if a job refused its input.
 """
 
-import argparse
 import logging
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
-
-from evenkeel.config import Config
-from evenkeel.errors import BadConfig, KeyViolation, Refusal
-from evenkeel.operators import compare
-from evenkeel.operators.sheets import REGISTER_LAYOUT, SheetLayout
-from evenkeel.plans import exports, loads, merges, sync
-from evenkeel.plans.refresh import refresh
+from evenkeel import commands
+from evenkeel.config import DEFAULT_PATH, Config
+from evenkeel.errors import KeyViolation, Refusal
+from evenkeel.operators.sheets import REGISTER_LAYOUT
+from evenkeel.plans.sync import MOST_PASSES
 from evenkeel.register import SURROGATE
-from evenkeel.sources.parquet import ParquetTable
-from evenkeel.sources.sql import SqlTable
-from evenkeel.sources.workbooks import arriving_workbook_files
-from evenkeel.streaming.deliveries import load_arrivals
+from evenkeel.sources.tables import PREVIEW_ROWS
 
 log = logging.getLogger("evenkeel")
-Arguments = argparse.Namespace
+
+# Adds a command from its name, its function and its operands, and returns its parser.
+AddCommand = Callable[..., ArgumentParser]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.basicConfig(filename=args.log_file, format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("evenkeel").getOrCreate()
     try:
-        args.run(Config(spark, args.config), args)
+        args.run(Config(args.config), args)
     except Refusal as refusal:
         log.error("refused: %s", refusal)
         if isinstance(refusal, KeyViolation):
@@ -43,159 +38,87 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _load(config: Config, args: Arguments) -> None:
-    """Load a spreadsheet file, or a folder of them, into one or more tables."""
-    delivery = loads.load_workbooks(
-        args.path,
-        [config.table(address) for address in args.targets],
-        args.mode,
-        _layout(args, [args.required] if args.own_names else args.names),
-        own_names=args.own_names,
-        refusals=args.refusals and config.table(args.refusals),
-    )
-    _show_refused(delivery)
-
-
-def _watch(config: Config, args: Arguments) -> None:
-    """Load the spreadsheet files that land in a folder, each exactly once."""
-    target, quarantine = config.table(args.target), config.table(args.quarantine)
-    files = arriving_workbook_files(target.spark, args.folder, args.files_per_batch)
-    job = load_arrivals(files, "path", target, quarantine, _layout(args, args.names))
-    job.start(args.checkpoint, args.every).awaitTermination()
-
-
-def _preview(config: Config, args: Arguments) -> None:
-    """Show some rows of a table."""
-    config.table(args.table).preview(args.rows).show(args.rows, truncate=False)
-
-
-def _compare(config: Config, args: Arguments) -> None:
-    """Say whether two tables agree, without changing them."""
-    compare.summary(config.table(args.left).read(), config.table(args.right).read()).show()
-
-
-def _sync(config: Config, args: Arguments) -> None:
-    """Give each of two tables the rows that only the other has."""
-    job = sync.sync_live if args.live else sync.sync_two_way
-    job(config.table(args.left), config.table(args.right))
-
-
-def _sync_all(config: Config, args: Arguments) -> None:
-    """Bring any number of tables to the same set of rows."""
-    sync.sync_all([config.table(address) for address in args.tables])
-
-
-def _sync_list(config: Config, _: Arguments) -> None:
-    """Sync the pairs in the configuration file in order, carrying on past refused ones."""
-    outcomes = [report.outcome for report in sync.sync_pairs(config.pairs())]
-    if refused := outcomes.count(sync.SCHEMA_MISMATCH):
-        raise Refusal(f"{refused} of {len(outcomes)} pairs have differing schemas")
-
-
-def _top_up(config: Config, args: Arguments) -> None:
-    """Give the target the rows that only the source has."""
-    sync.top_up(config.table(args.target), config.table(args.source).read())
-
-
-def _mirror(config: Config, args: Arguments) -> None:
-    """Make a replica follow its master, deleting the rows that the master doesn't have."""
-    merges.mirror(config.table(args.master).read(), config.table(args.replica))
-
-
-def _remove_repeats(config: Config, args: Arguments) -> None:
-    """Delete all but the first of equal rows."""
-    merges.remove_repeats(config.table(args.table))
-
-
-def _export(config: Config, args: Arguments) -> None:
-    """Replace a warehouse table's rows by another table's, through a Parquet stage."""
-    exports.export(config.table(args.source).read(), args.stage, config.table(args.target), args.key)
-
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="evenkeel", description=__doc__)
+    parser.add_argument("--config", type=Path, help=f"by default {DEFAULT_PATH}")
+    parser.add_argument("--log-file", help="add the log to this file instead of showing it")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-def _copy(config: Config, args: Arguments) -> None:
-    """Copy a table to a SQL database, creating it there in that vendor's types if need be."""
-    if not isinstance(target := config.table(args.target), SqlTable):
-        raise BadConfig("the target of a copy must be in a SQL database")
-    for plan in exports.copy_table(config.table(args.source).read_frozen(), target, args.key):
-        print(f"{plan.column_name} {plan.target_type}: {plan.altered_values} values altered")
-
-
-def _refresh(config: Config, args: Arguments) -> None:
-    """Load spreadsheets into the right table, sync both tables, then export the right one."""
-    delivery, _ = refresh(
-        args.path,
-        config.table(args.left),
-        config.table(args.right),
-        args.stage,
-        config.table(args.warehouse),
-        layout=_layout(args, args.names),
-        key=args.key,
-        refusals=args.refusals and config.table(args.refusals),
-    )
-    _show_refused(delivery)
-
-
-def _compact(config: Config, args: Arguments) -> None:
-    """Fold a Parquet table's writes into one, and list the subfolders that it no longer uses."""
-    if not isinstance(table := config.table(args.table), ParquetTable):
-        raise BadConfig("only Parquet tables are compacted")
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
-
-
-def _layout(args: Arguments, names: Sequence[str]) -> SheetLayout:
-    markers = tuple(args.null_markers)
-    return SheetLayout(tuple(names), args.header_row, args.footer_rows, markers, args.required)
-
-
-def _show_refused(delivery: loads.Delivery) -> None:
-    if count := delivery.refused.count():
-        log.warning("%d files were refused", count)
-        delivery.refused.show(truncate=False)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="evenkeel", description=__doc__)
-    parser.add_argument("--config", type=Path, default=Path("evenkeel.toml"))
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, run: Callable, *operands: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *operands: str) -> ArgumentParser:
+        sub = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for operand in operands:
             sub.add_argument(operand)
         return sub
 
-    load = command("load", _load, "path")
+    _add_load_commands(command)
+    _add_sync_commands(command)
+    _add_table_commands(command)
+    command("jobs", commands.list_jobs)
+    _add_result_options(command("run", commands.run_job, "job", "folder"))
+    return parser
+
+
+def _add_load_commands(command: AddCommand) -> None:
+    load = command("load", commands.load, "path")
     load.add_argument("targets", nargs="+")
     load.add_argument("--mode", required=True, help="append or overwrite")
     load.add_argument("--own-names", action="store_true", help="name columns by the header row")
-    watch = command("watch", _watch, "folder", "target", "quarantine", "checkpoint")
+
+    watch = command("watch", commands.watch, "folder", "target", "quarantine", "checkpoint")
     watch.add_argument("--every", help="as in '5 minutes'; without it, stop once caught up")
     watch.add_argument("--files-per-batch", type=int, default=10_000)
-    command("preview", _preview, "table").add_argument("--rows", type=int, default=20)
-    command("compare", _compare, "left", "right")
-    two_way = command("sync", _sync, "left", "right")
-    two_way.add_argument("--live", action="store_true", help="applications are writing meanwhile")
-    command("sync-all", _sync_all).add_argument("tables", nargs="+")
-    command("sync-list", _sync_list)
-    command("top-up", _top_up, "source", "target")
-    command("mirror", _mirror, "master", "replica")
-    command("remove-repeats", _remove_repeats, "table")
-    export = command("export", _export, "source", "stage", "target")
-    copy = command("copy", _copy, "source", "target")
-    copy.add_argument("--key", nargs="+", default=[], help="primary key of a new target")
-    routine = command("refresh", _refresh, "path", "left", "right", "stage", "warehouse")
-    command("compact", _compact, "table")
 
-    for sub in (export, routine):
-        sub.add_argument("--key", nargs="+", default=[SURROGATE], help="the warehouse's primary key")
-    for sub in (load, routine):
+    operands = "path", "left", "right", "stage", "warehouse"
+    refresh = command("refresh", commands.load_sync_export, *operands)
+    refresh.add_argument("--key", nargs="+", default=[SURROGATE], help="the warehouse's key")
+
+    for sub in (load, refresh):
         sub.add_argument("--refusals", help="table to which refused files are added")
-    for sub in (load, watch, routine):
-        sub.add_argument("--names", nargs="+", default=REGISTER_LAYOUT.names)
-        sub.add_argument("--required", default=REGISTER_LAYOUT.required)
-        sub.add_argument("--header-row", type=int, default=REGISTER_LAYOUT.header_row, help="from 0")
-        sub.add_argument("--footer-rows", type=int, default=REGISTER_LAYOUT.footer_rows)
-        sub.add_argument("--null-markers", nargs="*", default=REGISTER_LAYOUT.null_markers)
-    return parser
+    for sub in (load, watch, refresh):
+        _add_layout_options(sub)
+
+
+def _add_sync_commands(command: AddCommand) -> None:
+    command("compare", commands.compare, "left", "right")
+    _add_result_options(command("diff", commands.diff, "left", "right"))
+
+    sync = command("sync", commands.sync_two_way, "left", "right")
+    sync.add_argument("--ignore-case", action="store_true", help="in column names, not in values")
+    sync.add_argument("--by-checksums", action="store_true", help="for nearly identical tables")
+    live = command("sync-live", commands.sync_live, "left", "right")
+    live.add_argument("--most-passes", type=int, default=MOST_PASSES)
+    command("sync-all", commands.sync_all).add_argument("tables", nargs="+")
+    command("sync-list", commands.sync_list)
+    command("top-up", commands.top_up, "source", "target")
+    command("mirror", commands.mirror, "master", "replica")
+
+    newest = command("keep-newest", commands.keep_newest, "left", "right")
+    newest.add_argument("--key", nargs="+", required=True)
+    newest.add_argument("--updated-at", required=True, help="the column that tells the newest")
+
+
+def _add_table_commands(command: AddCommand) -> None:
+    preview = command("preview", commands.preview, "table")
+    preview.add_argument("--rows", type=int, default=PREVIEW_ROWS)
+    export = command("export", commands.export, "source", "stage", "target")
+    export.add_argument("--key", nargs="+", default=[SURROGATE], help="the warehouse's key")
+    copy = command("copy", commands.copy, "source", "target")
+    copy.add_argument("--key", nargs="+", default=[], help="primary key of a new target")
+    command("remove-repeats", commands.remove_repeats, "table")
+    command("adopt", commands.adopt, "path", "table")
+    command("compact", commands.compact, "table")
+
+
+def _add_layout_options(parser: ArgumentParser) -> None:
+    usual = REGISTER_LAYOUT
+    parser.add_argument("--names", nargs="+", default=usual.names, help="columns, left to right")
+    parser.add_argument("--required", default=usual.required, help="rows without it are dropped")
+    parser.add_argument("--header-row", type=int, default=usual.header_row, help="counted from 0")
+    parser.add_argument("--footer-rows", type=int, default=usual.footer_rows)
+    parser.add_argument("--null-markers", nargs="*", default=usual.null_markers)
+
+
+def _add_result_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--into", help="table whose rows the whole result replaces")
+    parser.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to show otherwise")

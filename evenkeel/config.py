@@ -1,7 +1,9 @@
-"""The TOML file that names the connections, and the pairs of tables to keep in sync."""
+"""The TOML file that holds Spark settings, names the connections, and lists the pairs to sync."""
 
 import os
 import tomllib
+from collections.abc import Iterator, Mapping
+from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -11,43 +13,71 @@ from evenkeel.sources.parquet import ParquetDatabase
 from evenkeel.sources.sql import SqlDatabase
 from evenkeel.sources.tables import Database, Table
 
-_SQL_SETTINGS = {"url", "user", "password_env", "connections", "options"}
+DEFAULT_PATH = Path("evenkeel.toml")
+_SQL_SETTINGS = ("url", "user", "password_env", "connections", "options")
 
 
 class Config:
-    """Opens tables by addresses of the form ``connection:table``.
+    """Opens the Spark session, and tables by addresses of the form ``connection:table``.
 
     A connection is either a ``folder`` of Parquet tables or a JDBC ``url``. Passwords stay out of
-    the file: ``password_env`` names the environment variable that holds one.
+    the file: ``password_env`` names the environment variable that holds one. Without a ``path``,
+    ``evenkeel.toml`` in the working directory is read if it exists.
     """
 
-    def __init__(self, spark: SparkSession, path: Path):
-        self._spark = spark
-        try:
-            self._settings = tomllib.loads(path.read_text(encoding="utf-8"))
-        except (OSError, tomllib.TOMLDecodeError) as error:
-            raise BadConfig(f"can't read {path}: {error}") from error
+    def __init__(self, path: Path | None = None):
+        self._settings = {}
+        if path or DEFAULT_PATH.exists():
+            try:
+                self._settings = tomllib.loads((path or DEFAULT_PATH).read_text(encoding="utf-8"))
+            except (OSError, tomllib.TOMLDecodeError) as error:
+                raise BadConfig(f"can't read {path or DEFAULT_PATH}: {error}") from error
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The running session or a new one, with the settings of the file's ``[spark]`` table."""
+        settings = dict(_dotted("spark", self._settings.get("spark", {})))
+        return SparkSession.builder.appName("evenkeel").config(map=settings).getOrCreate()
 
     def table(self, address: str) -> Table:
-        """The table at an address such as ``office:dbo.codes``."""
+        """The table at an address such as ``office:dbo.codes``, which need not exist yet."""
         connection, _, name = address.partition(":")
         if not name:
             raise BadConfig(f"{address!r} is not of the form connection:table")
         return self._database(connection).table(name)
 
+    def existing_table(self, address: str) -> Table:
+        """The table at an address. Raises if there is none."""
+        table = self.table(address)
+        if not table.exists():
+            raise BadConfig(f"there is no table {address}")
+        return table
+
     def pairs(self) -> list[tuple[Table, Table]]:
         """The tables of the file's ``[[pairs]]`` entries, in order."""
-        listed = self._settings.get("pairs", [])
-        return [(self.table(pair["left"]), self.table(pair["right"])) for pair in listed]
+        return [
+            (self.existing_table(pair.get("left", "")), self.existing_table(pair.get("right", "")))
+            for pair in self._settings.get("pairs", [])
+        ]
 
     def _database(self, name: str) -> Database:
         settings = dict(self._settings.get("connections", {}).get(name, {}))
         if settings.keys() == {"folder"}:
-            return ParquetDatabase(self._spark, settings["folder"])
-        if "url" not in settings or not settings.keys() <= _SQL_SETTINGS:
-            raise BadConfig(f"connection {name!r} needs a folder, or some of {sorted(_SQL_SETTINGS)}")
+            return ParquetDatabase(self.spark, settings["folder"])
+        if "url" not in settings or settings.keys() - _SQL_SETTINGS:
+            allowed = ", ".join(_SQL_SETTINGS)
+            raise BadConfig(f"connection {name!r} needs either a folder or some of {allowed}")
         if variable := settings.pop("password_env", None):
             if variable not in os.environ:
                 raise BadConfig(f"connection {name!r} needs the environment variable {variable}")
             settings["password"] = os.environ[variable]
-        return SqlDatabase(self._spark, **settings)
+        return SqlDatabase(self.spark, **settings)
+
+
+def _dotted(prefix: str, settings: Mapping) -> Iterator[tuple[str, object]]:
+    """TOML reads a dotted name as nested tables. Spark wants the name whole."""
+    for name, value in settings.items():
+        if isinstance(value, Mapping):
+            yield from _dotted(f"{prefix}.{name}", value)
+        else:
+            yield f"{prefix}.{name}", value

@@ -57,3 +57,8 @@ def row_hash(names: Sequence[str]) -> Column:
 def row_digest(names: Sequence[str]) -> Column:
     """The SHA-256 of a row in hex. It tells null from the empty string, and column from column."""
     return F.sha2(F.to_json(F.array(*(value.cast("string") for value in columns(names)))), 256)
+
+
+def on_side(side: str, value: Column | str) -> Column:
+    """The value in rows of one ``side`` and null in the others, which aggregates then skip."""
+    return F.when(F.col("side") == side, column(value) if isinstance(value, str) else value)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.frames import union_all
-from evenkeel.functions.rows import labels_that_apply, packed
+from evenkeel.functions.rows import labels_that_apply, on_side, packed
 from evenkeel.operators.graphs import dependency_depths
 from evenkeel.operators.skew import lookup_join, numbered_per_side
 from evenkeel.register import LEFT, RIGHT, SIDES, SURROGATE
@@ -21,10 +21,11 @@ def schema_verdicts(catalog: DataFrame) -> DataFrame:
     ``id`` is dropped and the other columns compare by position on name and type.
     """
     listed = _listed_columns(catalog)
-    placed = numbered_per_side(listed.where(~_is_surrogate()), ["table_name"], "ordinal", "position")
+    compared = listed.where(~_is_surrogate())
+    placed = numbered_per_side(compared, ["table_name"], "ordinal", "position")
     described = packed(["column_name", "data_type"])
     positions = placed.groupBy("table_name", "position").agg(
-        *(F.max(F.when(F.col("side") == side, described)).alias(side) for side in SIDES)
+        *(F.max(on_side(side, described)).alias(side) for side in SIDES)
     )
     differences = positions.where(~F.col(LEFT).eqNullSafe(F.col(RIGHT)))
     first = differences.groupBy("table_name").agg(F.min("position").cast("int").alias("position"))
@@ -52,7 +53,7 @@ def column_drift(catalog: DataFrame) -> DataFrame:
     compared = lookup_join(listed.where(~_is_surrogate()), shared, ["table_name"], "semi")
     definition = packed(["data_type", "max_length", "is_nullable"])
     matched = compared.groupBy("table_name", "column_name").agg(
-        *(F.min_by(definition, F.when(F.col("side") == s, F.col("ordinal"))).alias(s) for s in SIDES)
+        *(F.min_by(definition, on_side(side, "ordinal")).alias(side) for side in SIDES)
     )
     left, right = F.col(LEFT), F.col(RIGHT)
 
@@ -97,9 +98,9 @@ def _listed_columns(catalog: DataFrame) -> DataFrame:
 
 
 def _is_surrogate() -> Column:
-    return F.lower("column_name") == SURROGATE
+    return F.col("column_name").rlike(rf"(?i)\A{SURROGATE}\z")
 
 
 def _table_sides(listed: DataFrame) -> DataFrame:
-    on_side = (F.bool_or(F.col("side") == side).alias(f"on_{side}") for side in SIDES)
-    return listed.groupBy("table_name").agg(*on_side)
+    presence = (F.bool_or(F.col("side") == side).alias(f"on_{side}") for side in SIDES)
+    return listed.groupBy("table_name").agg(*presence)

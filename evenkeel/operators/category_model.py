@@ -1,26 +1,30 @@
-"""Learning a unit's category from its depth and the words of its name.
+"""Learning a unit's category from its depth and the ending of its name.
 
 Place names of one kind tend to end alike. The model counts, per depth, the categories seen with
-each word ending, and a row's endings then vote. Counts can be subtracted, so one pass over the rows
-yields the full model and the models that leave out each fold. The model is a table of any size.
+each ending. A row's ending, its last letters and its depth alone then each cast a vote. Counts can
+be left out of a sum, so one pass over the rows yields the full model and the models that leave out
+each fold. The model is a table of any size.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import Refusal
-from evenkeel.functions.text import normalized
 from evenkeel.functions.units import unit_code, unit_depth
 from evenkeel.operators.skew import lookup_join
 from evenkeel.register import SURROGATE
+from evenkeel.sources.scratch import Snapshot
 
 _FOLDS = 5
-_ENDING_LENGTHS = (2, 4)
+# How many of a name's last letters make a cue. With none, the cue stands for the depth alone.
+_CUE_LENGTHS = (0, 2, 4)
 # A cue's vote is its share of each category, damped as if it had this many more, neutral rows.
 _DAMPING = 5
 _MOST_CATEGORIES = 100
+# All that a prediction depends on.
+_CASE = ["depth", "ending", "fold"]
 
 
 def category_codes(categories: DataFrame) -> list[str]:
@@ -32,10 +36,9 @@ def category_codes(categories: DataFrame) -> list[str]:
 
 
 def learn(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """The model: the number of ``rows`` per ``depth``, ``cue``, ``fold`` and ``category``."""
-    cues = _cues(rows.where(F.col("category").isin(*codes)), codes)
-    counts = cues.groupBy("depth", "cue", "fold", F.col("known_category").alias("category"))
-    return counts.agg(F.count("*").alias("rows"))
+    """The model: the number of ``rows`` per ``depth``, ``ending``, ``fold`` and ``category``."""
+    labelled = _described(rows.where(F.col("category").isin(*codes)))
+    return labelled.groupBy(*_CASE, "category").agg(F.count("*").alias("rows"))
 
 
 def classify(
@@ -46,39 +49,48 @@ def classify(
     If the model was learned from these very rows, each is judged without the counts of its own
     fold, which holds every row with the same unit code.
     """
-    cues, on = _cues(rows, codes), ["depth", "cue"]
+    described, on = _described(rows), ["depth", "cue"]
     if learned_from_rows:
         other_folds = F.array_remove(F.lit(list(range(_FOLDS))), F.col("fold"))
         model, on = model.withColumn("fold", F.explode(other_folds)), [*on, "fold"]
-    shares = (
-        F.sum(F.when(F.col("category") == code, F.col("rows"))) / (F.sum("rows") + _DAMPING)
-        for code in codes
-    )
-    # Whole millionths add up to the same total in any order, so ties always break alike.
-    votes = model.groupBy(*on).agg(F.array(*(F.floor(s * 10**6) for s in shares)).alias("votes"))
     totals = (
         F.struct(F.coalesce(F.sum(F.col("votes")[n]), F.lit(0)), F.lit(code).alias("category"))
         for n, code in enumerate(codes)
     )
-    return (
-        lookup_join(cues, votes, on, "left")
-        .groupBy(SURROGATE, "known_category")
+    # Rows share few cases. Deciding those first leaves a single join for the rows themselves.
+    cases = _with_cues(described.select(*_CASE).distinct())
+    decided = (
+        lookup_join(cases, _votes(model, on, codes), on, "left", probe=_with_cues(model))
+        .groupBy(*_CASE)
         .agg(F.array_max(F.array(*totals))["category"].alias("predicted"))
     )
+    known = F.when(F.col("category").isin(*codes), F.col("category"))
+    judged = lookup_join(described, Snapshot(decided).rows, _CASE, "left")
+    return judged.select(SURROGATE, known.alias("known_category"), "predicted")
 
 
-def _cues(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """One row per row and cue: each word's endings, and the empty cue, which stands for the depth."""
-
-    def endings(length: int) -> Column:
-        return F.regexp_extract_all("name", F.lit(f"[^ ]{{1,{length}}}(?![^ ])"), 0)
-
-    described = rows.select(
+def _described(rows: DataFrame) -> DataFrame:
+    ending = F.right(F.trim("object_name"), F.lit(max(_CUE_LENGTHS)))
+    return rows.select(
         SURROGATE,
-        F.when(F.col("category").isin(*codes), F.col("category")).alias("known_category"),
-        F.pmod(F.hash(unit_code()), F.lit(_FOLDS)).alias("fold"),
+        "category",
         unit_depth().alias("depth"),
-        F.coalesce(normalized(F.col("object_name")), F.lit("")).alias("name"),
+        F.coalesce(F.lower(ending), F.lit("")).alias("ending"),
+        F.pmod(F.hash(unit_code()), F.lit(_FOLDS)).alias("fold"),
     )
-    cues = F.array_distinct(F.concat(F.lit([""]), *map(endings, _ENDING_LENGTHS)))
-    return described.withColumn("cue", F.explode(cues)).drop("name")
+
+
+def _with_cues(cases: DataFrame) -> DataFrame:
+    cues = F.array(*(F.right("ending", F.lit(length)) for length in _CUE_LENGTHS))
+    return cases.withColumn("cue", F.explode(F.array_distinct(cues)))
+
+
+def _votes(model: DataFrame, on: Sequence[str], codes: Sequence[str]) -> DataFrame:
+    """Each cue's ``votes`` for the categories, in the order of their codes."""
+    shares = (
+        F.sum(F.when(F.col("category") == code, F.col("rows"))) / (F.sum("rows") + _DAMPING)
+        for code in codes
+    )
+    # Whole millionths add up to the same total in any order, so ties always break alike.
+    votes = F.array(*(F.floor(share * 10**6) for share in shares))
+    return _with_cues(model).groupBy(*on).agg(votes.alias("votes"))

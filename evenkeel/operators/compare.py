@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.frames import both_sides, union_all
-from evenkeel.functions.rows import column, columns, packed, row_hash
+from evenkeel.functions.rows import column, columns, on_side, packed, row_hash
 from evenkeel.functions.text import normalized
 from evenkeel.operators.schemas import common_columns
-from evenkeel.operators.skew import fits_broadcast, lookup_join, numbered_per_side
+from evenkeel.operators.skew import lookup_join, narrowed_to, numbered_per_side
 from evenkeel.register import LEFT, RIGHT, SIDES, SURROGATE
 from evenkeel.sources.scratch import Snapshot
 
@@ -57,18 +57,6 @@ def missing_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     return counts.where(F.col("_in_target") == 0).drop("_in_source", "_in_target")
 
 
-def narrowed_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows of a large table that equal none of ``wanted``, where that is cheap.
-
-    If the wanted rows are few enough to broadcast, the table is filtered as it is scanned, and a
-    comparison that follows shuffles only the matches. Otherwise the table comes back whole.
-    """
-    keys = wanted.select(packed(wanted.columns).alias("_wanted"))
-    if not fits_broadcast(keys):
-        return table
-    return table.join(keys, packed(wanted.columns) == F.col("_wanted"), "semi")
-
-
 def unequal_copy_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     """The distinct rows that the tables hold a different number of times."""
     return side_counts(left, right).where(F.col("left_copies") != F.col("right_copies"))
@@ -134,11 +122,12 @@ def cosmetic_differences(left: DataFrame, right: DataFrame) -> DataFrame:
             for name in common_columns(left, right)
         )
     ).alias("_plain")
-    differences = Snapshot(symmetric_difference(left, right).select("*", plain)).rows
-    wanted = differences.select("_plain")
-    spellings = side_counts(*(narrowed_to(rows.select(plain), wanted) for rows in (left, right)))
+    differences = Snapshot(symmetric_difference(left, right).select("*", plain))
+    spellings = side_counts(
+        *(narrowed_to(rows.select(plain), differences, ["_plain"]) for rows in (left, right))
+    )
     on_both_sides = spellings.where(F.least("left_copies", "right_copies") > 0)
-    marked = lookup_join(differences, on_both_sides, ["_plain"], "left")
+    marked = lookup_join(differences.rows, on_both_sides, ["_plain"], "left")
     cosmetic = F.col("left_copies").isNotNull()
     return marked.withColumn("cosmetic", cosmetic).drop(*spellings.columns)
 
@@ -172,6 +161,6 @@ def id_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     names = common_columns(left, right)
     copies = numbered_per_side(both_sides(left, right), names, SURROGATE, "copy_no")
-    ids = (F.max(F.when(F.col("side") == s, F.col(SURROGATE))).alias(f"{s}_id") for s in SIDES)
+    ids = (F.max(on_side(side, SURROGATE)).alias(f"{side}_id") for side in SIDES)
     paired = copies.groupBy(*columns(names), "copy_no").agg(*ids)
     return paired.select("left_id", "right_id", "copy_no")

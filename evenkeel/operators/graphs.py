@@ -171,7 +171,7 @@ def _shortened(state: DataFrame, settled: DataFrame) -> Snapshot:
 
 def _continued(state: DataFrame, onward: DataFrame, probe: DataFrame) -> DataFrame:
     """Replace each link to a node of ``onward`` by that node's own rows, of which it has few."""
-    steps = onward.select(F.col("source").alias("target"), F.struct("target", "length").alias("step"))
+    steps = onward.select("source", F.struct("target", "length")).toDF("target", "step")
     joined = lookup_join(state, steps, ["target"], "left", probe=probe)
     target = F.when(F.col("step").isNull(), F.col("target")).otherwise(F.col("step.target"))
     # Lengths double at every step around a cycle. Those are never used, so they may saturate.

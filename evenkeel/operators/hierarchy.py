@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.frames import both_sides, union_all
-from evenkeel.functions.rows import complete
+from evenkeel.functions.rows import complete, on_side
 from evenkeel.functions.units import parent_code, unit_code, unit_depth
 from evenkeel.operators.compare import copy_counts, side_counts
 from evenkeel.operators.graphs import components, reachable
@@ -71,9 +71,7 @@ def orphans(left: DataFrame, right: DataFrame) -> DataFrame:
     )
     # Per side: 0 if the code has a row there, 1 if it is only named as a parent, null if neither.
     codes = mentions.where(F.col("code").isNotNull()).groupBy(F.col("code").alias("parent_code"))
-    codes = codes.agg(
-        *(F.min(F.when(F.col("side") == side, F.col("as_parent"))).alias(side) for side in SIDES)
-    )
+    codes = codes.agg(*(F.min(on_side(side, "as_parent")).alias(side) for side in SIDES))
     missing = codes.where(F.greatest(*SIDES) == 1)
     own, other = (F.when(F.col("side") == s, F.col(LEFT)).otherwise(F.col(RIGHT)) for s in SIDES)
     return (
@@ -87,16 +85,15 @@ def unit_dimension(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per unit, from its highest id, with its category and ancestors spelled out."""
     upper_levels = LEVELS[:4]
     described = F.struct(unit_depth().alias("depth"), "object_name", "category", *upper_levels)
-    newest = with_unit_code(rows).groupBy("unit_code").agg(F.max_by(described, SURROGATE).alias("u"))
-    units = Snapshot(newest.select("unit_code", "u.*")).rows
+    units = Snapshot(_per_unit(rows, described, "unit").select("unit_code", "unit.*")).rows
 
     # Units share few lines of ancestors. Naming those first leaves one join for the units.
     line = F.array(*(F.nullif(F.col(level), F.col("unit_code")) for level in upper_levels))
     lined = units.withColumn("line", line)
     lines = lined.select("line").distinct()
-    steps = Snapshot(lines.select("line", F.posexplode("line").alias("level", "unit_code")).dropna())
+    steps = lines.select("line", F.posexplode("line").alias("level", "unit_code")).dropna()
     named_lines = (
-        lookup_join(steps.rows, units.select("unit_code", "object_name"), ["unit_code"])
+        lookup_join(Snapshot(steps).rows, units.select("unit_code", "object_name"), ["unit_code"])
         .groupBy("line")
         .agg(
             *(
@@ -162,13 +159,13 @@ def control_totals(left_facts: DataFrame, right_facts: DataFrame, units: DataFra
     """
     measures = {"rows": F.lit(1), "population": F.col("population"), "area": F.col("area_km2")}
     sums = {
-        f"{side}_{name}": F.sum(F.when(F.col("side") == side, measure))
+        f"{side}_{name}": F.sum(on_side(side, measure))
         for name, measure in measures.items()
         for side in SIDES
     }
     per_unit = both_sides(left_facts, right_facts).groupBy(*FACT_KEY)
     per_unit = per_unit.agg(*(total.alias(name) for name, total in sums.items()))
-    regions = with_unit_code(units).groupBy("unit_code").agg(F.max_by(REGION, SURROGATE).alias(REGION))
+    regions = _per_unit(units, F.col(REGION), REGION)
     totals = (
         F.coalesce(F.sum(name), F.lit(0))
         .cast("decimal(28,3)" if name.endswith("_area") else "long")
@@ -176,3 +173,8 @@ def control_totals(left_facts: DataFrame, right_facts: DataFrame, units: DataFra
         for name in sums
     )
     return per_unit.join(regions, "unit_code", "left").groupBy(REGION, "as_of").agg(*totals)
+
+
+def _per_unit(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Per ``unit_code``, a value from the unit's row with the highest id."""
+    return with_unit_code(rows).groupBy("unit_code").agg(F.max_by(value, SURROGATE).alias(name))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.frames import both_sides
-from evenkeel.functions.rows import all_of, columns, complete, packed
+from evenkeel.functions.rows import all_of, columns, complete, on_side, packed
 from evenkeel.operators.schemas import common_columns
 from evenkeel.register import LEFT, RIGHT, SIDES, SURROGATE
 
@@ -28,7 +28,7 @@ def pair_by_key(
     are picked in one shuffle, without a join.
     """
     row = packed([SURROGATE, *_other_columns(left, right, key)])
-    chosen = (F.max_by(row, F.when(F.col("side") == s, packed(order))).alias(s) for s in SIDES)
+    chosen = (F.max_by(row, on_side(side, packed(order))).alias(side) for side in SIDES)
     return both_sides(left, right).where(complete(key)).groupBy(*columns(key)).agg(*chosen)
 
 

@@ -4,8 +4,8 @@ A pair is described by a few yes-or-no comparisons, so however many pairs there
 reduces them to a bounded table of patterns and counts. Logistic regression is fitted to that.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +14,11 @@ from evenkeel.functions.rows import row_hash
 from evenkeel.functions.text import normalized
 from evenkeel.functions.units import parent_code, unit_code, unit_depth
 from evenkeel.operators.skew import lookup_join
-from evenkeel.register import CODE_COLUMNS, DISTRICT, LEFT, REGION, RIGHT, SURROGATE
+from evenkeel.register import CODE_COLUMNS, DISTRICT, LEFT, LEVELS, REGION, RIGHT, SURROGATE
 from evenkeel.sources.scratch import Snapshot
 
 _FOLDS = 5
-_PENALTY = 0.003
+_PENALTY = 0.01
 
 
 def compared_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -30,8 +30,7 @@ def compared_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataF
         unit_code().alias("code"),
         parent_code().alias("parent"),
         unit_depth().alias("depth"),
-        REGION,
-        DISTRICT,
+        *LEVELS,
         F.upper("category").alias("category"),
         normalized(F.col("object_name")).alias("name"),
         row_hash(CODE_COLUMNS).alias("hash"),
@@ -52,6 +51,10 @@ def _comparisons() -> dict[str, Column]:
     def same(trait: str) -> Column:
         return left[trait] == right[trait]
 
+    # A level that is missing on one side neither agrees nor contradicts.
+    contradictions = (F.when(~same(level), depth) for depth, level in enumerate(LEVELS, 1))
+    first_contradiction = F.coalesce(*contradictions, F.lit(len(LEVELS) + 1))
+    deepest = F.greatest(left["depth"], right["depth"])
     close_name = F.levenshtein(left["name"], right["name"], 2) >= 0
     return {
         "same_code": same("code"),
@@ -63,6 +66,8 @@ def _comparisons() -> dict[str, Column]:
         "same_name": same("name"),
         "close_name": close_name,
         "close_name_under_same_parent": close_name & same("parent"),
+        "close_name_under_fitting_ancestors": close_name & (first_contradiction >= deepest),
+        "fitting_codes": first_contradiction > deepest,
         "name_missing": left["name"].isNull() | right["name"].isNull(),
     }
 
@@ -70,8 +75,8 @@ def _comparisons() -> dict[str, Column]:
 def learn_and_score(compared: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From `compared_pairs` with a verdict ``same_unit``: a model, and every pair scored.
 
-    The model, one ``weight`` per ``feature``, has seen all verdicts and is for `score` to use on new
-    pairs. The given pairs are each scored by a model that saw no verdict of the pair's own fold.
+    The model, one ``weight`` per ``feature``, has seen all verdicts and is for `score` to use on
+    new pairs. Each given pair is scored by a model that saw no verdict of the pair's own fold.
     """
     spark, compared = compared.sparkSession, Snapshot(compared).rows
     judged = compared.where(F.col("same_unit").isin(0, 1))
@@ -102,7 +107,10 @@ def score(compared: DataFrame, model: DataFrame) -> DataFrame:
 
 def _fit(patterns: DataFrame) -> list[float]:
     """The features' weights, then the intercept."""
-    regression = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-4)
+    # With so few features this solver takes a handful of passes, where L-BFGS takes dozens.
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=_PENALTY, tol=0.01
+    )
     model = regression.fit(patterns.withColumn("features", array_to_vector("features")))
     return [*model.coefficients.toArray().tolist(), model.intercept]
 

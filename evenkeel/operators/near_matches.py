@@ -2,9 +2,9 @@
 
 If a text is cut into k + 1 pieces, k edits leave one piece whole, close to its old position. So
 texts need only be compared within buckets that share such a piece (Li et al., "Pass-Join", 2011).
-Common pieces, such as the usual endings of place names, make crowded buckets. There the shared piece
-is taken out of every member, and what remains is cut and bucketed again, until each bucket is
-small. No candidate is ever dropped, and no large group is paired off in full.
+Common pieces, such as the usual endings of place names, make crowded buckets. There the shared
+piece is taken out of every member, and what remains is cut and bucketed again, until each bucket
+is small. No candidate is ever dropped, and no large group is paired off in full.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +56,7 @@ def near_matches(
 
 
 def similar_texts(texts: DataFrame, max_edits: int, pairs_per_bucket: int) -> DataFrame:
-    """From distinct ``is_left``, ``group`` and ``text``, all close pairs of a left and a right text.
+    """From distinct ``is_left``, ``group`` and ``text``, all close pairs of left and right texts.
 
     Gives ``group``, ``left_text``, ``right_text`` and ``distance``.
     """
@@ -110,8 +110,8 @@ def _bucketed_by_piece(members: DataFrame, max_edits: int) -> DataFrame:
         (left_length * (F.col("piece") + edge) / pieces).cast("int") + F.col("shift")
         for edge in (0, 1)
     )
-    cut = members.select("*", F.inline(F.when(F.col("is_left"), cuts(0)).otherwise(cuts(max_edits))))
-    possible = cut.where(
+    own_cuts = F.when(F.col("is_left"), cuts(0)).otherwise(cuts(max_edits))
+    possible = members.select("*", F.inline(own_cuts)).where(
         (F.coalesce("extra", "longer") == F.col("longer"))
         & (left_length >= 0)
         & (start >= 0)

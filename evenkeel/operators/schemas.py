@@ -14,6 +14,11 @@ def value_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.lower() != SURROGATE]
 
 
+def with_lower_case_names(rows: DataFrame) -> DataFrame:
+    """The same rows with every column's name in lower case."""
+    return rows.toDF(*map(str.lower, rows.columns))
+
+
 def schema_differences(left: StructType, right: StructType) -> list[ColumnDifference]:
     """The positions at which two schemas differ in name or type, once ``id`` is dropped.
 

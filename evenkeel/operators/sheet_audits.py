@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from evenkeel.frames import union_all
 from evenkeel.functions.cells import row_width
 from evenkeel.functions.rows import packed
+from evenkeel.operators.checksums import fingerprints
 from evenkeel.operators.compare import side_counts
-from evenkeel.operators.sheets import SheetLayout, attach, clean, extents, measure
-from evenkeel.operators.sketches import fingerprints
+from evenkeel.operators.sheets import SheetLayout, attach, clean, extents
 from evenkeel.operators.skew import lookup_join
 from evenkeel.sources.scratch import Snapshot
 

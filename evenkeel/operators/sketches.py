@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.rows import all_of, columns, row_digest, row_hash
+from evenkeel.functions.rows import all_of, columns, on_side, row_hash
 from evenkeel.operators.schemas import value_columns
 from evenkeel.operators.skew import lookup_join
 from evenkeel.register import SIDES
@@ -24,21 +24,6 @@ _WORDS = [f"word_{n}" for n in range(4)]
 _ROWS_PER_BLOCK = 12
 
 
-def fingerprints(rows: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
-    """Per group, its number of ``distinct_rows`` and a ``fingerprint`` of that set of rows.
-
-    The fingerprint is the exclusive or of 240 bits of each row's SHA-256. That can be combined in
-    any order, so a large group is neither sorted nor gathered in one task.
-    """
-    distinct = rows.select(*columns(dict.fromkeys([group, *names]))).distinct()
-    digests = distinct.select(group, row_digest(names).alias("_digest"))
-    parts = (F.conv(F.substring("_digest", 1 + 15 * n, 15), 16, 10).cast("long") for n in range(4))
-    return digests.groupBy(group).agg(
-        F.count("*").alias("distinct_rows"),
-        F.format_string("%015x" * 4, *map(F.bit_xor, parts)).alias("fingerprint"),
-    )
-
-
 def size_sketches(rows: DataFrame, group: str) -> DataFrame:
     """Per group, a ``sketch`` of bounded size from which distinct rows can be estimated."""
     sketch = F.theta_sketch_agg(row_hash(value_columns(rows)), _SKETCH_BITS)
@@ -51,9 +36,8 @@ def estimated_sizes(sketches: DataFrame, group: str) -> DataFrame:
     def estimate(sketch: Column) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(sketch, _SKETCH_BITS))
 
-    own = {side: F.when(F.col("side") == side, F.col("sketch")) for side in SIDES}
     return sketches.groupBy(group).agg(
-        *(estimate(sketch).alias(f"{side}_distinct") for side, sketch in own.items()),
+        *(estimate(on_side(side, "sketch")).alias(f"{side}_distinct") for side in SIDES),
         estimate(F.col("sketch")).alias("union_distinct"),
     )
 

@@ -12,19 +12,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.frames import planned_bytes
-from evenkeel.functions.rows import columns, packed
-from evenkeel.settings import hot_key_parts, hot_key_rows
+from evenkeel.functions.rows import column, columns, packed, row_hash
+from evenkeel.settings import broadcast_bytes, hot_key_parts, hot_key_rows, task_count
+from evenkeel.sources.scratch import Snapshot
 
 # A key that isn't among the 1,000 most frequent holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 # The sample is sized to meet a key of the threshold size this often.
 _SIGHTINGS = 200
+# What Spark needs for a row of one 64-bit number.
+_BYTES_PER_HASH = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' planned size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_bytes(rows) <= limit
+    return planned_bytes(rows) <= broadcast_bytes(rows.sparkSession)
+
+
+def narrowed_to(table: DataFrame, wanted: Snapshot, on: Sequence[str]) -> DataFrame:
+    """Drop rows of a large table that agree with no wanted row on some columns, if that is cheap.
+
+    If the wanted rows are few enough, their hashes are broadcast and the table is filtered as it
+    is scanned. Otherwise it comes back whole. Either way other rows may remain, so an exact
+    comparison must follow, which then has little to shuffle.
+    """
+    if wanted.count * _BYTES_PER_HASH > broadcast_bytes(table.sparkSession):
+        return table
+    # A value's hash depends on its type.
+    typed = wanted.rows.select(*(column(n).try_cast(table.schema[n].dataType) for n in on))
+    hashes = F.broadcast(typed.toDF(*on).select(row_hash(on).alias("_wanted")))
+    return table.join(hashes, row_hash(on) == F.col("_wanted"), "semi")
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -115,7 +132,9 @@ def numbered_per_side(rows: DataFrame, group: Sequence[str], order: str, name: s
     so_far = F.sum("_size").over(Window.partitionBy("_run").orderBy("_range"))
     offsets = sizes.select("_run", "_range", (so_far - F.col("_size")).alias("_offset"))
     in_range = F.row_number().over(Window.partitionBy("_run", "_range").orderBy(order))
-    hot_rows = ranged.join(offsets, ["_run", "_range"]).select(
+    # Copies of one row compress so well that Spark would otherwise merge the ranges again.
+    spread = ranged.repartition(task_count(rows.sparkSession), "_run", "_range")
+    hot_rows = spread.join(offsets, ["_run", "_range"]).select(
         *columns(rows.columns), (F.col("_offset") + in_range).alias(name)
     )
     return rows.where(~hot).withColumn(name, in_run).unionByName(hot_rows)

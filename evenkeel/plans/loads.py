@@ -25,7 +25,7 @@ CLAIMED, LOADED, SKIPPED, REFUSED = "claimed", "loaded", "skipped", "refused"
 
 
 class Delivery(NamedTuple):
-    """The records of some spreadsheet files, and the ``path`` and ``reason`` of each refused one."""
+    """The records of some spreadsheets, and the ``path`` and ``reason`` of each refused one."""
 
     records: DataFrame
     refused: DataFrame
@@ -86,7 +86,8 @@ def screen_workbooks(
 
     Returns every workbook's verdict, as `sheets.workbook_verdicts` gives it.
     """
-    verdicts = Snapshot(sheets.workbook_verdicts(decode_workbooks(workbooks, key), layout, key)).rows
+    decoded = decode_workbooks(workbooks, key)
+    verdicts = Snapshot(sheets.workbook_verdicts(decoded, layout, key)).rows
     unusable = verdicts.where(F.col("reason").isNotNull()).select(key, "status", "reason")
     quarantine.write(workbooks.join(unusable, key), "append")
     return verdicts
@@ -99,8 +100,8 @@ def load_each_once(
 
     ``workbooks`` has ``workbook_id``, ``received_at`` and ``content``. Of those with the same bytes
     only the earliest counts. New workbooks are first entered in the ledger, as claimed or skipped,
-    which fixes that choice for all later runs. Then the target receives those records of the claimed
-    ones that it doesn't hold yet. Only then are they marked as loaded or refused.
+    which fixes that choice for all later runs. Then the target receives those records of the
+    claimed ones that it doesn't hold yet. Only then are they marked as loaded or refused.
     """
     key, place = "workbook_id", ["workbook_id", "row_no"]
     _claim_new(workbooks, ledger)
@@ -120,7 +121,7 @@ def load_each_once(
 
 
 def _claim_new(workbooks: DataFrame, ledger: Table) -> None:
-    """Enter each workbook that is new to the ledger: as skipped if it is a copy, else as claimed."""
+    """Enter each new workbook in the ledger: as skipped if it is a copy, else as claimed."""
     no_text = F.lit(None).cast("string")
     entry = "workbook_id", "digest", no_text.alias("status"), no_text.alias("reason")
     digests = workbooks.select("workbook_id", "received_at", F.sha2("content", 256).alias("digest"))

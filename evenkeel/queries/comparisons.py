@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.operators import compare, edits, keyed
+from evenkeel.operators import checksums, compare, edits, keyed
 from evenkeel.operators.hierarchy import control_totals, with_unit_code
 from evenkeel.operators.near_matches import near_matches
 from evenkeel.queries import sql_parts as sql
@@ -38,6 +38,14 @@ def diff_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
 DIFF_SYMMETRIC_SQL = f"SELECT * FROM {sql.differences()}"
 
 
+def diff_by_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same differences, found by comparing only the buckets of rows whose checksums differ."""
+    return compare.symmetric_difference(*checksums.in_unequal_buckets(*read_sides(spark, data_dir)))
+
+
+DIFF_BY_CHECKSUMS_SQL = DIFF_SYMMETRIC_SQL
+
+
 def diff_left_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register rows that a sync would add to the right database."""
     left, right = read_sides(spark, data_dir)
@@ -89,7 +97,8 @@ _PLAIN_ROW = ", ".join(
     for name in CODE_COLUMNS
 )
 DIFF_NORMALIZED_TEXT_SQL = f"""
-WITH spelling AS (SELECT DISTINCT side, concat_ws(chr(9), {_PLAIN_ROW}) AS plain FROM {sql.BOTH_SIDES})
+WITH spelling AS (
+    SELECT DISTINCT side, concat_ws(chr(9), {_PLAIN_ROW}) AS plain FROM {sql.BOTH_SIDES})
 SELECT *, concat_ws(chr(9), {_PLAIN_ROW})
     IN (SELECT plain FROM spelling GROUP BY plain HAVING count(*) = 2) AS cosmetic
 FROM {sql.differences()}"""
@@ -107,14 +116,15 @@ WITH unmatched AS (
     FROM {sql.BOTH_SIDES} GROUP BY {sql.CODES} HAVING min(side) = max(side)),
 pair AS (
     SELECT l.id AS left_id, r.id AS right_id,
-        list_filter(l.letters, lambda c: c <> '') AS a, list_filter(r.letters, lambda c: c <> '') AS b,
+        list_filter(l.letters, lambda c: c <> '') AS a,
+        list_filter(r.letters, lambda c: c <> '') AS b,
         list_distinct(l.letters || r.letters) AS alphabet
     FROM unmatched l JOIN unmatched r USING (second_level)
     WHERE l.side = 'left' AND r.side = 'right' AND abs(len(l.letters) - len(r.letters)) <= 2)
 SELECT * FROM (
     SELECT left_id, right_id, levenshtein(
-        coalesce(array_to_string(list_transform(a, lambda c: chr(list_position(alphabet, c))), ''), ''),
-        coalesce(array_to_string(list_transform(b, lambda c: chr(list_position(alphabet, c))), ''), '')
+        coalesce(array_to_string([chr(list_position(alphabet, c)) FOR c IN a], ''), ''),
+        coalesce(array_to_string([chr(list_position(alphabet, c)) FOR c IN b], ''), '')
     )::INTEGER AS distance FROM pair)
 WHERE distance <= 2"""
 

@@ -137,7 +137,8 @@ earlier AS (SELECT {_DATED} FROM edition JOIN record ON record.file_id = previou
 SELECT office, edition_date, 'added' AS change, {sql.CODES}
 FROM {sql.only_in("later", "earlier", _DATED)}
 UNION ALL
-SELECT office, edition_date, 'removed', {sql.CODES} FROM {sql.only_in("earlier", "later", _DATED)}"""
+SELECT office, edition_date, 'removed', {sql.CODES}
+FROM {sql.only_in("earlier", "later", _DATED)}"""
 
 
 def unit_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def edited(side: str, condition: str = "true") -> str:
         WHERE edit_kind <> 'delete')"""
 
 
-BOTH_SIDES = "(SELECT 'left' AS side, * FROM codes_left UNION ALL SELECT 'right', * FROM codes_right)"
+BOTH_SIDES = """(
+    SELECT 'left' AS side, * FROM codes_left UNION ALL SELECT 'right', * FROM codes_right)"""
 COPIES = f"""(
     SELECT {CODES},
         count(*) FILTER (side = 'left') AS left_copies,

@@ -5,16 +5,10 @@ from pyspark.sql import functions as F
 
 from evenkeel.frames import both_sides
 from evenkeel.queries import sql_parts as sql
-from evenkeel.queries.workspace import (
-    new_table,
-    read_sides,
-    read_table,
-    read_tables,
-    replay,
-    working_copies,
-)
+from evenkeel.queries.workspace import new_table, read_table, read_tables, replay, working_copies
 from evenkeel.register import LEFT, RIGHT, SURROGATE
-from evenkeel.streaming import deliveries, monitors, replication
+from evenkeel.streaming import deliveries, drift, monitors, replication
+from evenkeel.streaming.totals import BATCH_NO
 
 
 def stream_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +67,10 @@ STREAM_WAREHOUSE_UPSERT_SQL = f"SELECT * FROM {sql.edited(RIGHT)}"
 
 def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions in which the edited registers differ, from counts refreshed after each batch."""
-    copy, drift = new_table(spark, "edited_codes"), new_table(spark, "drift")
-    monitors.prepare_drift(*read_sides(spark, data_dir), copy, drift)
-    log = read_table(spark, data_dir, "code_edits")
-    replay(log, lambda edits: monitors.drift_monitor(edits, copy, drift))
-    return drift.read().where("left_only > 0 or right_only > 0").drop("batch_no")
+    left, right, log = read_tables(spark, data_dir, "codes_left", "codes_right", "code_edits")
+    edited, counts = new_table(spark, "edited_rows"), new_table(spark, "drift")
+    replay(log, lambda edits: drift.drift_monitor(edits, left, right, edited, counts))
+    return counts.read().where("left_only > 0 or right_only > 0").drop(BATCH_NO)
 
 
 STREAM_DRIFT_MONITOR_SQL = f"""
@@ -108,7 +101,7 @@ def stream_edit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each database's edits per hour, and how many of them arrived late."""
     counts, log = new_table(spark, "edit_counts"), read_table(spark, data_dir, "code_edits")
     replay(log, lambda edits: monitors.edit_activity(edits, counts))
-    return counts.read()
+    return counts.read().drop(BATCH_NO)
 
 
 STREAM_EDIT_ACTIVITY_SQL = """

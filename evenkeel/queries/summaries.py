@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.frames import both_sides
-from evenkeel.operators import sketches
+from evenkeel.operators import checksums, sketches
 from evenkeel.queries.workspace import read_sides, stored
 from evenkeel.register import CODE_COLUMNS, REGION
 
@@ -26,7 +26,7 @@ def approx_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored checksum per side and region. Regions whose checksums agree need no sync."""
     sides = read_sides(spark, data_dir)
-    left, right = (sketches.fingerprints(rows, REGION, CODE_COLUMNS) for rows in sides)
+    left, right = (checksums.fingerprints(rows, REGION, CODE_COLUMNS) for rows in sides)
     return stored(both_sides(left, right), "fingerprints")
 
 

@@ -3,13 +3,17 @@
 Added rows get ids that no statement can foretell, so the SQL here leaves out the column ``id``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.frames import both_sides, small_frame
+from evenkeel.operators.checksums import in_changed_groups
 from evenkeel.plans import merges, sync
 from evenkeel.queries import sql_parts as sql
+from evenkeel.queries.summaries import region_fingerprints
 from evenkeel.queries.workspace import REGISTERS, WorkingCopy, read_table, working_copies
-from evenkeel.register import FACT_KEY, SURROGATE
+from evenkeel.register import FACT_KEY, REGION, SURROGATE
 
 TABLE_PAIRS = (
     ("codes_left", "codes_right"),
@@ -39,6 +43,18 @@ SELECT 'left' AS side, * FROM ({_topped_up("codes_left", "codes_right")})
 UNION ALL SELECT 'right', * FROM ({_topped_up("codes_right", "codes_left")})"""
 
 
+def sync_changed_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both registers after a two-way sync that skips the regions whose fingerprints agree."""
+    left, right = working_copies(spark, data_dir, "codes_left", "codes_right")
+    stored = region_fingerprints(spark, data_dir)
+    focus = partial(in_changed_groups, stored_fingerprints=stored, group=REGION)
+    sync.sync_two_way(left, right, focus=focus)
+    return both_sides(left.read_with_old_ids(), right.read_with_old_ids())
+
+
+SYNC_CHANGED_REGIONS_SQL = SYNC_TWO_WAY_SQL
+
+
 def sync_left_to_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """The right register, topped up with the rows that only the left one has."""
     right = WorkingCopy(spark, data_dir, "codes_right")

@@ -54,7 +54,8 @@ _UNITS = f"""unit AS (
     FROM {sql.BOTH_SIDES} WHERE {sql.UNIT_CODE} IS NOT NULL)"""
 ORPHAN_UNITS_SQL = f"""
 WITH {_UNITS}
-SELECT side, id, unit_code, parent_code, parent_code IN (SELECT unit_code FROM unit) AS mended_by_sync
+SELECT side, id, unit_code, parent_code,
+    parent_code IN (SELECT unit_code FROM unit) AS mended_by_sync
 FROM unit child
 WHERE parent_code IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM unit WHERE unit.side = child.side AND unit.unit_code = child.parent_code)"""

@@ -16,6 +16,11 @@ def links_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(LINKS_PER_TASK, "250000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold``, in bytes. Nothing larger is ever broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks it takes to keep the whole cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -34,10 +35,10 @@ class NumberStyles:
     def text(self, number: int | float, style: int) -> str:
         """A date in ISO form, a whole number as digits, any other in its shortest plain form."""
         if style in self.date_styles and number >= 0:
-            try:
-                return moment_text(self._day_zero(number) + timedelta(seconds=round(number * 86400)))
-            except OverflowError:
-                pass
+            # A number beyond the calendar stays a number.
+            with suppress(OverflowError):
+                elapsed = timedelta(seconds=round(number * 86400))
+                return moment_text(self._day_zero(number) + elapsed)
         return format(Decimal(repr(number or 0)), "f").removesuffix(".0")
 
     def _day_zero(self, serial: float) -> datetime:

@@ -1,5 +1,6 @@
 """Paths on any file system that the cluster's Hadoop configuration knows."""
 
+import json
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -20,6 +21,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def listed_files(scan: DataFrame) -> list[str]:
     """The paths that Spark listed to plan a scan, empty files included, as the scan spells them."""
-    # `DataFrame.inputFiles` would fetch the names one at a time. A URI never holds a space.
-    uris = scan.sparkSession._jvm.java.util.Arrays.toString(scan._jdf.inputFiles())[1:-1]
-    return [unquote(uri).replace(":///", ":/", 1) for uri in uris.split(", ") if uri]
+    # As JSON the names arrive in one piece. `DataFrame.inputFiles` fetches them one at a time.
+    mapper = scan.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    uris = json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
+    return [unquote(uri).replace(":///", ":/", 1) for uri in uris]

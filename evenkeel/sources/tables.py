@@ -18,6 +18,7 @@ ACTION = "_action"
 INSERT, UPSERT, DELETE = "insert", "upsert", "delete"
 
 WRITE_MODES = ("append", "overwrite")
+PREVIEW_ROWS = 20
 
 
 class Table(ABC):
@@ -63,7 +64,7 @@ class Table(ABC):
         is added if there is none. An insert is always added, also beside a delete of its key.
         """
 
-    def preview(self, rows: int = 20) -> DataFrame:
+    def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
         """Some of the table's rows, unchanged and in no particular order."""
         return self.read().limit(rows)
 

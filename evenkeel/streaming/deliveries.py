@@ -60,14 +60,19 @@ def keep_latest_editions(
     newest = F.max_by(packed(files.columns), packed(["edition_date", "received_at", "file_id"]))
     current = deliveries.join(files, "file_id").groupBy("office").agg(newest.alias("file"))
 
-    def records_of(offices: DataFrame) -> DataFrame:
-        return sheets.records(sheets.attach(grid, offices), layout, "office", "file_id", "row_no")
+    def records_of(offices: DataFrame, rows: DataFrame) -> DataFrame:
+        return sheets.records(sheets.attach(rows, offices), layout, "office", "file_id", "row_no")
 
     def store(batch: DataFrame, _: int) -> None:
-        with Snapshot(batch) as offices:
-            if offices.count:
-                replaced = offices.rows.select("office")
-                target.merge(change_set(deletes=replaced, inserts=records_of(offices.rows)), ["office"])
+        with Snapshot(batch, first=F.min("file_id"), last=F.max("file_id")) as offices:
+            if not offices.count:
+                return
+            # Files of one period have neighbouring ids, so this lets the scan skip most others.
+            nearby = F.col("file_id").between(offices.totals["first"], offices.totals["last"])
+            records = records_of(offices.rows, grid.where(nearby))
+            changes = change_set(deletes=offices.rows.select("office"), inserts=records)
+            target.merge(changes, ["office"])
 
-    target.ensure(records_of(files.withColumn("office", F.lit(""))).schema, ["file_id", "row_no"])
+    schema = records_of(files.withColumn("office", F.lit("")), grid).schema
+    target.ensure(schema, ["file_id", "row_no"])
     return StreamJob(current.select("office", "file.*"), store)

@@ -1,19 +1,14 @@
-"""Stored reports that follow a stream of edits. See `evenkeel.operators.edits` for its columns."""
-
-from collections.abc import Sequence
+"""Stored reports on a stream of edits. See `evenkeel.operators.edits` for its columns."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.frames import both_sides, concurrently, union_all
-from evenkeel.functions.rows import row_digest
-from evenkeel.operators.compare import narrowed_to, side_counts
-from evenkeel.operators.edits import EDIT_KINDS, deciding_edits
-from evenkeel.register import CODE_COLUMNS, REGION, SIDES, SURROGATE
-from evenkeel.sources.scratch import Snapshot
+from evenkeel.functions.rows import on_side, row_digest
+from evenkeel.operators.edits import EDIT_KINDS
+from evenkeel.register import CODE_COLUMNS, SIDES
 from evenkeel.sources.tables import Table, change_set
-from evenkeel.streaming.replication import as_changes
 from evenkeel.streaming.runner import StreamJob
+from evenkeel.streaming.totals import add_once, stamped
 
 
 def edit_activity(edits: DataFrame, counts: Table, late_after_minutes: int = 60) -> StreamJob:
@@ -25,24 +20,28 @@ def edit_activity(edits: DataFrame, counts: Table, late_after_minutes: int = 60)
     parts = (part("edited_at") for part in (F.year, F.month, F.dayofmonth, F.hour))
     hour_start = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0)).alias("hour_start")
     is_late = F.col("received_at") - F.col("edited_at") > _minutes(late_after_minutes)
-    hourly = (
-        edits.select("edit_id", "side", "edit_kind", hour_start, is_late.alias("is_late"))
-        .dropDuplicates(["edit_id"])
-        .groupBy("side", "hour_start")
-        .agg(
-            F.count("*").alias("edits"),
-            *(F.count_if(F.col("edit_kind") == kind).alias(f"{kind}s") for kind in EDIT_KINDS),
-            F.count_if("is_late").alias("late_edits"),
-        )
-    )
-    return _upserting(hourly, counts, ["side", "hour_start"])
+    key = ["side", "hour_start"]
+
+    # The current time is one and the same throughout a batch, so it tells a first delivery from a
+    # repeat. Unlike dropDuplicates, an aggregate folds an edit's copies before the shuffle.
+    timed = edits.withColumn("batch_time", F.current_timestamp())
+    copies = timed.groupBy("edit_id", "side", "edit_kind", hour_start, is_late.alias("is_late"))
+    seen = copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+    def hourly(batch: DataFrame) -> DataFrame:
+        kinds = (F.count_if(F.col("edit_kind") == kind).alias(f"{kind}s") for kind in EDIT_KINDS)
+        late = F.count_if("is_late").alias("late_edits")
+        return batch.where("is_new").groupBy(*key).agg(F.count("*").alias("edits"), *kinds, late)
+
+    counts.ensure(stamped(hourly(seen)).schema, key)
+    return StreamJob(seen, lambda batch, batch_no: add_once(counts, hourly(batch), key, batch_no))
 
 
 def replication_lag(edits: DataFrame, arrivals: Table, slow_after_minutes: int = 60) -> StreamJob:
     """Per distinct inserted row, when each side first got it, and the ``status`` that follows.
 
-    The status is ``left_only``, ``right_only``, ``in_time`` or ``slow``. The stored table is keyed by
-    ``row_key``, a digest of the row, since the code columns may be null or too long for a key.
+    The status is ``left_only``, ``right_only``, ``in_time`` or ``slow``. The stored table is keyed
+    by ``row_key``, a digest of the row, since the code columns may be null or too long for a key.
     """
     left_at, right_at = F.col("left_at"), F.col("right_at")
     status = (
@@ -51,88 +50,17 @@ def replication_lag(edits: DataFrame, arrivals: Table, slow_after_minutes: int =
         .when(F.abs(left_at - right_at) <= _minutes(slow_after_minutes), "in_time")
         .otherwise("slow")
     )
-    firsts = (F.min(F.when(F.col("side") == s, F.col("edited_at"))).alias(f"{s}_at") for s in SIDES)
+    firsts = (F.min(on_side(side, "edited_at")).alias(f"{side}_at") for side in SIDES)
     lags = (
         edits.where((F.col("edit_kind") == "insert") & F.col("side").isin(*SIDES))
         .groupBy(*CODE_COLUMNS)
         .agg(*firsts)
         .withColumns({"status": status, "row_key": row_digest(CODE_COLUMNS)})
     )
-    return _upserting(lags, arrivals, ["row_key"])
+    key = ["row_key"]
+    arrivals.ensure(lags.schema, key)
+    return StreamJob(change_set(upserts=lags), lambda batch, _: arrivals.merge(batch, key))
 
 
 def _minutes(count: int) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
-
-
-def _upserting(aggregates: DataFrame, table: Table, key: Sequence[str]) -> StreamJob:
-    """Store each changed group's new totals, never increments, so a repeated batch is harmless."""
-    table.ensure(aggregates.schema, key)
-    return StreamJob(change_set(upserts=aggregates), lambda batch, _: table.merge(batch, key))
-
-
-def prepare_drift(left: DataFrame, right: DataFrame, copy: Table, drift: Table) -> None:
-    """Set up the tables of `drift_monitor` from both databases as they stand before the edits."""
-    one_sided = _one_sided(F.col("left_copies"), F.col("right_copies"))
-    counts = (F.sum(flag).alias(name) for name, flag in one_sided.items())
-    regions = side_counts(left, right).groupBy(REGION).agg(*counts)
-    contents = {
-        copy: both_sides(left, right),
-        drift: regions.withColumn("batch_no", F.lit(-1).cast("long")),
-    }
-    concurrently(copy.spark, lambda table: table.write(contents[table], "overwrite"), contents)
-
-
-def drift_monitor(edits: DataFrame, copy: Table, drift: Table) -> StreamJob:
-    """Keep each region's ``left_only`` and ``right_only`` counts current as both sides are edited.
-
-    ``copy`` holds both sides' rows as edited so far. The tables are never compared again: a batch
-    looks up only the rows that it touches, and moves the counts by the difference. The counts are
-    written first, stamped with the batch, and the copy after them. A repeated batch thus either
-    finds its stamp, or finds the copy already edited and no difference.
-    """
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        with Snapshot(batch) as edited:
-            if edited.count:
-                steps = _drift_steps(copy.read_frozen(), edited.rows)
-                drift.overwrite(_advanced(drift.read_frozen(), steps, batch_no))
-                copy.merge(as_changes(edited.rows), ["side", SURROGATE])
-
-    decided = deciding_edits(edits.where(F.col("side").isin(*SIDES)))
-    return StreamJob(decided.drop("last_edit_id"), store)
-
-
-def _one_sided(left_copies: Column, right_copies: Column) -> dict[str, Column]:
-    return {
-        "left_only": ((left_copies > 0) & (right_copies == 0)).cast("long"),
-        "right_only": ((right_copies > 0) & (left_copies == 0)).cast("long"),
-    }
-
-
-def _drift_steps(rows: DataFrame, edited: DataFrame) -> DataFrame:
-    """For each distinct row that the edits touch, by how much its region's counts move."""
-    replaced = rows.join(edited, ["side", SURROGATE], "semi").withColumn("step", F.lit(-1))
-    entered = edited.where(~F.col("deleted")).drop("deleted").withColumn("step", F.lit(1))
-    touched = Snapshot(replaced.unionByName(entered)).rows
-    held = narrowed_to(rows, touched.select(*CODE_COLUMNS)).withColumn("copies", F.lit(1))
-
-    def totals(name: str) -> list[Column]:
-        amount = F.coalesce(name, F.lit(0))
-        return [F.sum(F.when(F.col("side") == side, amount).otherwise(0)) for side in SIDES]
-
-    before = _one_sided(*totals("copies"))
-    after = _one_sided(*(copies + step for copies, step in zip(totals("copies"), totals("step"))))
-    moves = ((after[name] - before[name]).alias(name) for name in before)
-    return union_all([touched, held]).groupBy(*CODE_COLUMNS).agg(*moves).select(REGION, *before)
-
-
-def _advanced(counts: DataFrame, steps: DataFrame, batch_no: int) -> DataFrame:
-    """The stored counts plus the steps, except where they already bear this batch's number."""
-    is_stored, is_done = F.col("batch_no").isNotNull(), F.max("batch_no") == batch_no
-    totals = (
-        F.when(is_done, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
-        for name in ("left_only", "right_only")
-    )
-    advanced = union_all([counts, steps]).groupBy(REGION).agg(*totals)
-    return advanced.withColumn("batch_no", F.lit(batch_no))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.frames import concurrently
-from evenkeel.operators.compare import missing_rows, narrowed_to
+from evenkeel.operators.compare import missing_rows
 from evenkeel.operators.edits import deciding_edits
+from evenkeel.operators.skew import narrowed_to
 from evenkeel.register import CODE_COLUMNS, SURROGATE
 from evenkeel.sources.scratch import Snapshot
 from evenkeel.sources.tables import ACTION, DELETE, UPSERT, Table
@@ -21,7 +22,8 @@ def spread_inserts(edits: DataFrame, tables: list[Table]) -> StreamJob:
 
     def store(batch: DataFrame, _: int) -> None:
         def top_up(table: Table) -> None:
-            table.append(missing_rows(entered.rows, narrowed_to(table.read(), entered.rows)))
+            held = narrowed_to(table.read(), entered, CODE_COLUMNS)
+            table.append(missing_rows(entered.rows, held))
 
         with Snapshot(batch.distinct()) as entered:
             if entered.count:

@@ -1,13 +1,15 @@
 """Starting a streaming job, for what has arrived so far or for good."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# No edit is ever too late to count, so state grows with the data and belongs on disk, not on the
-# heap. These apply where the session hasn't chosen otherwise.
+from evenkeel.sources.scratch import runs_in_one_process
+
+# No edit is too late to count, so state grows with the data and belongs on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,8 +22,8 @@ _STATE_SETTINGS = {
 class StreamJob:
     """A stream of new or changed rows, and how to store one numbered batch of them.
 
-    After a stop, Spark delivers the unfinished batch again, so ``store`` must be harmless to repeat.
-    A job's checkpoint folder and its stored tables belong together: reset both or neither.
+    After a stop, Spark delivers the unfinished batch again, so ``store`` must be harmless to
+    repeat. A job's checkpoint folder and its stored tables belong together: reset both or neither.
     """
 
     updates: DataFrame
@@ -31,16 +33,26 @@ class StreamJob:
         """Start or resume. Runs a batch ``every`` so often, or else ends once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
-        conf = self.updates.sparkSession.conf
-        borrowed = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-        for name in borrowed:
-            conf.set(name, _STATE_SETTINGS[name])
-        try:
+        with _stream_defaults(self.updates.sparkSession):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-        finally:
-            for name in borrowed:
-                conf.unset(name)
 
     def catch_up(self, checkpoint: str) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self.start(checkpoint).awaitTermination()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session hasn't chosen. A stream copies them as it starts."""
+    defaults = dict(_STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # A stream never merges its partitions, and each has a state store of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -102,7 +102,9 @@ def made_up_rows(seed: int) -> dict[str, list[tuple]]:
         "facts_left": _facts(rng),
         "facts_right": _facts(rng),
         "workbooks": [(n, "units.xlsx", pick(_TIMES), pick(files)) for n in range(30)],
-        "sheet_files": [(n, "units.xlsx", pick("ab"), pick(_DAYS), pick(_TIMES)) for n in range(3, 54)],
+        "sheet_files": [
+            (n, "units.xlsx", pick("ab"), pick(_DAYS), pick(_TIMES)) for n in range(3, 54)
+        ],
         "sheet_rows": [
             (file_id, row_no, cells)
             for file_id, grid in enumerate(grids)
@@ -111,7 +113,9 @@ def made_up_rows(seed: int) -> dict[str, list[tuple]]:
         ],
         "code_edits": _edits(rng, units),
         "catalog_columns": _catalog(rng),
-        "match_labels": [(n, pick(_IDS[:20]), pick(_IDS), pick([0, 1, None, 2])) for n in range(120)],
+        "match_labels": [
+            (n, pick(_IDS[:20]), pick(_IDS), pick([0, 1, None, 2])) for n in range(120)
+        ],
     }
 
 

@@ -1,5 +1,6 @@
 """Helpers for building small frames and comparing results."""
 
+import math
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,7 +13,11 @@ from evenkeel.frames import small_frame
 from evenkeel.register import CODE_COLUMNS
 from evenkeel.settings import HOT_KEY_ROWS, LINKS_PER_TASK
 
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "4", LINKS_PER_TASK: "16"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    HOT_KEY_ROWS: "4",
+    LINKS_PER_TASK: "16",
+}
 CODES_SCHEMA = ", ".join(f"{name} string" for name in CODE_COLUMNS)
 PAIR_SCHEMA = "id long, k string, v string"
 
@@ -40,7 +45,9 @@ def bag(rows) -> Counter:
     """Rows as a multiset, in which NaN equals NaN."""
 
     def hashable(value):
-        return tuple(value) if isinstance(value, list) else "not a number" if value != value else value
+        if isinstance(value, float) and math.isnan(value):
+            return "not a number"
+        return tuple(value) if isinstance(value, list) else value
 
     listed = tuples(rows) if isinstance(rows, DataFrame) else rows
     return Counter(tuple(map(hashable, row)) for row in listed)

@@ -2,7 +2,8 @@ import pytest
 
 from evenkeel import cli
 from evenkeel.config import Config
-from tests.support import bag, pair_frame, pair_table, values_of
+from evenkeel.settings import HOT_KEY_ROWS, hot_key_rows
+from tests.support import bag, pair_frame, pair_table, session_settings, values_of
 from tests.xlsx_files import register_workbook, text_workbook
 
 A, B, C = ("a", None), ("b", "x"), ("c", "y")
@@ -45,16 +46,57 @@ def test_watch_loads_each_file_once(run, lake, tmp_path):
 
 
 def test_compare_and_the_kinds_of_sync(run, lake, sql_database, capsys):
-    a, b, c = pair_table(lake, "a", [A, A]), pair_table(sql_database, "b", [B]), pair_table(lake, "c", [C])
+    a, c = pair_table(lake, "a", [A, A]), pair_table(lake, "c", [C])
+    b = pair_table(sql_database, "b", [B])
+    assert run("diff lake:a db:b --into lake:differences") == 0
+    assert values_of(lake.table("differences")) == bag([("left", *A), ("right", *B)])
     assert run("compare lake:a db:b") == 0 and "both_lack" in capsys.readouterr().out
     assert run("top-up lake:a db:b") == 0 and values_of(b) == bag([A, B])
-    assert run("sync lake:a db:b --live") == 0 and values_of(a) == bag([A, A, B])
+    assert run("sync-live lake:a db:b") == 0 and values_of(a) == bag([A, A, B])
     assert run("remove-repeats lake:a") == 0 and values_of(a) == bag([A, B])
     assert run("mirror lake:c db:b") == 0 and values_of(b) == bag([C])
     assert run("sync-all lake:a db:b lake:c") == 0 and values_of(c) == bag([A, B, C])
     assert run("compact lake:a") == 0 and values_of(a) == bag([A, B, C])
 
 
+def test_column_names_may_differ_in_case_only_on_request(spark, run, lake, sql_database):
+    left = pair_table(lake, "a", [A])
+    right = sql_database.table("b").write(pair_frame(spark, [B]).toDF("ID", "K", "V"), "append")
+    assert run("sync lake:a db:b") == 1
+    assert run("sync lake:a db:b --ignore-case --by-checksums") == 0
+    assert values_of(left) == values_of(right) == bag([A, B])
+
+
+def test_the_newest_row_of_each_key_is_kept(run, lake):
+    left, right = pair_table(lake, "a", [("k", "1"), B]), pair_table(lake, "b", [("k", "2")])
+    assert run("keep-newest lake:a lake:b --key k --updated-at v") == 0
+    assert values_of(left) == values_of(right) == bag([("k", "2"), B])
+
+
+def test_plain_parquet_files_are_adopted_once(spark, run, lake, tmp_path):
+    pair_frame(spark, [A, B]).write.parquet(str(tmp_path / "plain"))
+    assert [run("adopt {}/plain lake:a") for _ in range(2)] == [0, 1]
+    assert values_of(lake.table("a")) == bag([A, B])
+
+
+def test_ready_made_jobs_are_listed_and_run(run, lake, odd_dir, capsys):
+    assert run("jobs") == 0 and "column_profile" in capsys.readouterr().out
+    assert run(f"run sync_report {odd_dir}") == 0 and "both_lack" in capsys.readouterr().out
+    assert run(f"run column_profile {odd_dir} --into lake:profile") == 0
+    assert lake.table("profile").read().count() == 21
+    assert run(f"run no_such_job {odd_dir}") == 1
+
+
+def test_spark_settings_come_from_the_file(spark, tmp_path):
+    (tmp_path / "own.toml").write_text("[spark]\nevenkeel.hotKeyRows = 77")
+    with session_settings(spark, {HOT_KEY_ROWS: "1"}):
+        assert hot_key_rows(Config(tmp_path / "own.toml").spark) == 77
+
+
+def test_a_missing_configuration_file_is_refused(tmp_path):
+    assert cli.main(["--config", str(tmp_path / "absent.toml"), "jobs"]) == 1
+
+
 def test_a_refused_pair_fails_the_command_but_not_the_other_pairs(spark, run, lake, sql_database):
     pair_table(lake, "a", [A])
     right = pair_table(sql_database, "b", [])
@@ -76,7 +118,9 @@ def test_export_copy_and_the_whole_routine(run, lake, sql_database, tmp_path, ca
     assert values_of(lake.table("a")) == values_of(lake.table("mart")) == bag([A, A, B])
 
 
-@pytest.mark.parametrize("address", ["codes", "nowhere:codes", "locked:codes"])
+@pytest.mark.parametrize(
+    "address", ["codes", "nowhere:codes", "locked:codes", "lake:absent", "db:absent"]
+)
 def test_a_bad_address_is_refused(run, address):
     assert run(f"preview {address}") == 1
 
@@ -84,5 +128,5 @@ def test_a_bad_address_is_refused(run, address):
 def test_the_password_comes_from_the_environment(spark, run, tmp_path, monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("MADE_UP_PASSWORD", "sesame")
-    table = Config(spark, tmp_path / "evenkeel.toml").table("locked:codes")
+    table = Config(tmp_path / "evenkeel.toml").table("locked:codes")
     assert table.database.properties["password"] == "sesame"

@@ -73,7 +73,8 @@ def test_without_a_list_of_names_the_header_names_the_columns(spark, tmp_path):
     delivery = loads.read_delivery(found, layout, own_names=True)
     assert delivery.records.columns == ["size", "Unnamed: 1", "size.1", "town"]
     assert tuples(delivery.records) == [("1", "2", None, "A")]
-    assert sorted(path[-6:] for path, _ in tuples(delivery.refused)) == ["b.xlsx", "c.xlsx", "d.xlsx"]
+    refused = sorted(path[-6:] for path, _ in tuples(delivery.refused))
+    assert refused == ["b.xlsx", "c.xlsx", "d.xlsx"]
 
 
 @pytest.mark.parametrize(("footer_rows", "kept"), [(0, [1, 3, 4]), (1, [1, 3]), (2, [1])])
@@ -98,7 +99,12 @@ def test_screening_quarantines_the_bytes_unchanged(spark, database):
     quarantine = database.table("quarantine")
     verdicts = loads.screen_workbooks(archive(spark, *contents), "workbook_id", quarantine)
     assert bag(verdicts.drop("reason")) == bag(
-        [(0, "ok", 7, 1), (1, "no_records", 7, 0), (2, "wrong_width", 0, 0), (3, "unreadable", None, 0)]
+        [
+            (0, "ok", 7, 1),
+            (1, "no_records", 7, 0),
+            (2, "wrong_width", 0, 0),
+            (3, "unreadable", None, 0),
+        ]
     )
     held = quarantine.read().where("reason is not null").select("workbook_id", "content")
     assert bag(held) == bag([(2, contents[2]), (3, contents[3])])

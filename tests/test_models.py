@@ -49,7 +49,8 @@ def test_held_out_pairs_agree_with_the_verdicts_without_having_seen_them(spark,
 
 def test_a_stored_match_model_scores_new_pairs(spark, given_dir):
     pairs, left, right = read_tables(spark, given_dir, *PAIR_TABLES)
-    old, new = (match_model.compared_pairs(p, left, right) for p in pairs.randomSplit([0.6, 0.4], 1))
+    parts = pairs.randomSplit([0.6, 0.4], seed=1)
+    old, new = (match_model.compared_pairs(part, left, right) for part in parts)
     model, _ = match_model.learn_and_score(old)
     assert agreement(match_model.score(new, stored(model, "model"))) >= 0.93
 
@@ -85,5 +86,5 @@ def test_a_units_own_labels_inform_new_rows_but_not_its_own(spark):
     model = stored(category_model.learn(known, codes), "model")
     own = category_model.classify(known, model, codes, learned_from_rows=True)
     assert tuples(own.select("predicted").distinct()) == [("V",)]
-    new = category_model.classify(rows(("x", None, "Old  OTHERBURG"), ("y", "?", None)), model, codes)
-    assert bag(new) == bag([(0, None, "C"), (1, None, "V")])
+    new = rows(("x", None, "Old  OTHERBURG"), ("y", "?", None))
+    assert bag(category_model.classify(new, model, codes)) == bag([(0, None, "C"), (1, None, "V")])

@@ -11,7 +11,8 @@ def edit_distance(a, b):
     for i, letter in enumerate(a, 1):
         current = [i]
         for j, other in enumerate(b, 1):
-            current.append(min(previous[j] + 1, current[-1] + 1, previous[j - 1] + (letter != other)))
+            substitution = previous[j - 1] + (letter != other)
+            current.append(min(previous[j] + 1, current[-1] + 1, substitution))
         previous = current
     return previous[-1]
 

@@ -2,9 +2,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from evenkeel.frames import small_frame
 from evenkeel.operators import sheets
-from evenkeel.operators.skew import hot_keys, lookup_join, numbered_per_side, pairing_join
+from evenkeel.operators.skew import (
+    hot_keys,
+    lookup_join,
+    narrowed_to,
+    numbered_per_side,
+    pairing_join,
+)
 from evenkeel.settings import HOT_KEY_ROWS
+from evenkeel.sources.scratch import Snapshot
 from tests.support import bag, session_settings
 
 ROWS = 6000
@@ -29,12 +37,14 @@ def skewed(spark):
 
 
 def largest_task_share(rows, computed):
-    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(computed)).collect()]
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count(computed))
+    sizes = [size for _, size in per_task.collect()]
     return max(sizes) / sum(sizes)
 
 
 def test_only_frequent_keys_are_hot(skewed):
-    assert bag(skewed.where(hot_keys(skewed, ["key"])).select("key").distinct()) == bag([[0], [None]])
+    hot_rows = skewed.where(hot_keys(skewed, ["key"]))
+    assert bag(hot_rows.select("key").distinct()) == bag([[0], [None]])
     assert hot_keys(skewed, ["id"]) is None
 
 
@@ -58,6 +68,20 @@ def test_pairing_join_spreads_a_key_that_is_hot_on_both_sides(skewed):
     assert largest_task_share(paired, "b") < 0.3
 
 
+@pytest.mark.parametrize(("limit", "kept"), [("48", 3), ("47", ROWS)])
+def test_narrowing_broadcasts_only_what_fits(spark, limit, kept):
+    table = spark.range(ROWS).select(F.col("id").cast("int"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert narrowed_to(table, Snapshot(spark.range(3)), ["id"]).count() == kept
+
+
+def test_narrowing_keeps_nulls_nan_and_either_zero(spark):
+    table = small_frame(spark, [[None], [float("nan")], [-0.0], [1.0]], "x double")
+    wanted = small_frame(spark, [[None], [float("nan")], [0.0]], "x double")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert bag(narrowed_to(table, Snapshot(wanted), ["x"])) == bag(wanted)
+
+
 def test_numbering_equals_a_plain_window_and_spreads_hot_groups(skewed):
     numbered = numbered_per_side(skewed, ["key"], "id", "place")
     plain = F.row_number().over(Window.partitionBy("key", "side").orderBy("id"))

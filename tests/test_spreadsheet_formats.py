@@ -45,6 +45,14 @@ def test_xlsx_cells_without_an_address_follow_the_one_before():
     assert list(xlsx.first_sheet_cells(package(rows))) == [(2, 27, "1"), (2, 28, "2"), (3, 0, "3")]
 
 
+def test_xlsx_rows_and_strings_may_span_many_reads():
+    texts = ["ї" * (n * 97 % 30_000) + str(n) for n in range(400)]
+    strings = "".join(f"<si><t>{text}</t></si>" for text in texts)
+    rows = "".join(f'<row><c t="s"><v>{n % 400}</v></c></row>' for n in range(4000))
+    cells = xlsx.first_sheet_cells(package(rows, shared_strings=strings))
+    assert list(cells) == [(n, 0, texts[n % 400]) for n in range(4000)]
+
+
 def test_xlsx_dates_may_count_from_1904():
     content = package('<row><c s="1"><v>1</v></c></row>', settings='<workbookPr date1904="1"/>')
     assert list(xlsx.first_sheet_cells(content)) == [(0, 0, "1904-01-02")]

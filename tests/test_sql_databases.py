@@ -81,7 +81,9 @@ def test_portions_hold_every_row_once_and_are_even_despite_jumps(spark, sql_data
 def test_a_copy_keeps_values_and_the_targets_definition(spark, sql_database):
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     row = (1, date(1999, 12, 31), moment, Decimal("-0.001"), 0.1 + 0.2, True, "😀 " * 20000, b"\0")
-    schema = "id long, d date, t timestamp_ntz, n decimal(12,3), x double, b boolean, s string, y binary"
+    schema = (
+        "id long, d date, t timestamp_ntz, n decimal(12,3), x double, b boolean, s string, y binary"
+    )
     source, target = small_frame(spark, [row, (2, *[None] * 7)], schema), sql_database.table("copy")
     for _ in range(2):
         copy_table(source, target, ["id"])
@@ -95,7 +97,10 @@ def test_a_copy_keeps_values_and_the_targets_definition(spark, sql_database):
     ("vendor", "types"),
     [
         (vendors.POSTGRESQL, ["VARCHAR(16)", "BOOLEAN", "TIMESTAMP", "DECIMAL(38,10)"]),
-        (vendors.MYSQL, ["VARCHAR(16) COLLATE utf8mb4_bin", "BOOLEAN", "DATETIME(6)", "DECIMAL(38,10)"]),
+        (
+            vendors.MYSQL,
+            ["VARCHAR(16) COLLATE utf8mb4_bin", "BOOLEAN", "DATETIME(6)", "DECIMAL(38,10)"],
+        ),
         (vendors.SQL_SERVER, ["NVARCHAR(32)", "BIT", "DATETIME2(6)", "DECIMAL(38,10)"]),
         (vendors.REDSHIFT, ["VARCHAR(64)", "BOOLEAN", "TIMESTAMP", "DECIMAL(38,10)"]),
         (vendors.DERBY, ["VARCHAR(32)", "BOOLEAN", "TIMESTAMP", "DECIMAL(31,3)"]),
@@ -138,7 +143,8 @@ def test_what_no_database_can_hold_is_refused():
 def test_names_are_quoted_and_passwords_are_not_shown(spark):
     assert vendors.SQL_SERVER.quoted("a]b") == "[a]]b]"
     # The password is made up for the test.
-    assert "sesame" not in repr(SqlDatabase(spark, "jdbc:mysql://h/d?password=sesame", "u", "sesame"))
+    database = SqlDatabase(spark, "jdbc:mysql://h/d?password=sesame", "u", "sesame")
+    assert "sesame" not in repr(database)
 
 
 def test_the_type_mapping_accounts_for_every_value(spark, data_dir):

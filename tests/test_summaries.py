@@ -5,7 +5,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from evenkeel.frames import both_sides
-from evenkeel.operators import sketches
+from evenkeel.operators import checksums, sketches
 from evenkeel.queries import summaries
 from tests.support import bag, file_rows, pair_frame, tuples
 
@@ -52,7 +52,8 @@ def test_the_filter_is_small_and_rarely_wrong(spark):
     held, others = spark.range(120_000).toDF("n"), spark.range(100_000, 320_000).toDF("n")
     membership = sketches.membership_filter(held)
     assert membership.count() <= 10_001
-    lowest, count = sketches.certainly_absent(others, membership).agg(F.min("n"), F.count("n")).first()
+    absent = sketches.certainly_absent(others, membership)
+    lowest, count = absent.agg(F.min("n"), F.count("n")).first()
     assert lowest >= 120_000 and count > 0.999 * 200_000
 
 
@@ -69,18 +70,36 @@ def test_fingerprints_agree_exactly_where_the_sets_do(spark, data_dir):
 def test_fingerprints_see_nulls_and_moved_values_but_not_order_or_repeats(spark):
     def fingerprint(*rows):
         grouped = pair_frame(spark, rows).withColumn("region", F.lit("r"))
-        return sketches.fingerprints(grouped, "region", ["k", "v"]).first().fingerprint
+        return checksums.fingerprints(grouped, "region", ["k", "v"]).first().fingerprint
 
     variants = [("a", None), ("a", ""), (None, "a"), ("a", "null"), ('a",null', None)]
     assert len({fingerprint(row) for row in variants}) == len(variants)
     assert fingerprint(*variants) == fingerprint(*variants[::-1], variants[0])
 
 
+def test_only_groups_with_equal_fingerprints_are_left_out(spark, either_size):
+    left = pair_frame(spark, [(None, "a"), (None, "a"), ("x", "a"), ("x", "b"), ("y", "a")])
+    right = pair_frame(spark, [(None, "a"), ("x", "a"), ("", "a")])
+    stored = both_sides(*(checksums.fingerprints(rows, "k", ["v"]) for rows in (left, right)))
+    kept_left, kept_right = checksums.in_changed_groups(left, right, stored, "k")
+    assert bag(kept_left) == bag(left.where("k is not null"))
+    assert bag(kept_right) == bag(right.where("k is not null"))
+
+
+def test_buckets_with_equal_sums_are_left_out_but_no_difference_is(spark):
+    shared = [("k", str(n)) for n in range(2000)]
+    own = {"left": [("a", None)] * 2, "right": [(None, "a")] * 2}
+    sides = [pair_frame(spark, shared + rows) for rows in own.values()]
+    for kept, rows in zip(checksums.in_unequal_buckets(*sides, buckets=100), own.values()):
+        assert bag(rows) <= bag(kept.drop("id")) and kept.count() < 100
+
+
 def test_quantile_ranks_are_within_half_a_percent(spark, data_dir):
     found = tuples(summaries.approx_fact_quantiles(spark, data_dir))
     assert len({row[:3] for row in found}) == len(found) == 30
     for side, name, percent, count, estimate in found:
-        column = (row[3 + summaries.FIGURES.index(name)] for row in file_rows(data_dir, f"facts_{side}"))
+        position = 3 + summaries.FIGURES.index(name)
+        column = (row[position] for row in file_rows(data_dir, f"facts_{side}"))
         values = [float(value) for value in column if value is not None and value == value]
         assert count == len(values)
         assert estimate in (values or [None])

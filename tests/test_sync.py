@@ -120,7 +120,9 @@ def test_the_newest_version_replaces_all_others_on_both_sides(spark, database, m
 
     keyless = (None, 1, "no key")
     left = table("a", [(1, 1, 5, "old"), (2, 1, None, "older"), (3, 2, 7, "tie"), (4, *keyless)])
-    right = table("b", [(1, 1, 6, "new"), (2, 1, 6, "new"), (3, 2, 7, "lost"), (4, 3, None, "only")])
+    right = table(
+        "b", [(1, 1, 6, "new"), (2, 1, 6, "new"), (3, 2, 7, "lost"), (4, 3, None, "only")]
+    )
     winners = merges.keep_newest(left, right, ["k"], "changed")
     expected = [(1, 6, "new", "right", 2), (2, 7, "tie", "left", 3), (3, None, "only", "right", 4)]
     assert bag(winners) == bag(expected)

@@ -110,6 +110,20 @@ def test_compacting_keeps_the_rows_and_removes_no_file(spark, lake):
     assert table.highest_id() == 3
 
 
+def test_a_table_started_from_plain_files_never_changes_them(spark, lake, tmp_path):
+    def plain_files():
+        return {file: file.read_bytes() for file in (tmp_path / "plain").rglob("*.parquet")}
+
+    pair_frame(spark, [("a", "x"), ("b", "y")]).write.parquet(f"{tmp_path}/plain", partitionBy="v")
+    before, table = plain_files(), lake.table("units").create_from(f"{tmp_path}/plain")
+    table.append(pair_frame(spark, [("c", None)]).drop("id"))
+    table.merge(change_set(upserts=pair_frame(spark, [("a", "changed")])), ["id"])
+    assert values_of(table) == bag([("a", "changed"), ("b", "y"), ("c", None)])
+    assert_unique_ids(table.read())
+    table.overwrite(pair_frame(spark, []))
+    assert table.read().isEmpty() and plain_files() == before
+
+
 def test_the_slower_of_two_writers_is_refused(spark, lake, monkeypatch):
     table, publish = pair_table(lake, "units", []), parquet.publish_manifest
 

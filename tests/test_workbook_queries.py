@@ -81,5 +81,9 @@ def test_the_whole_routine(spark, data_dir, records):
 
 
 def test_streaming(spark, data_dir, contents):
-    expected = [(n, *record) for n, content in contents.items() for record in plain_records(content)]
+    expected = [
+        (workbook_id, *record)
+        for workbook_id, content in contents.items()
+        for record in plain_records(content)
+    ]
     assert bag(streams.stream_workbook_load(spark, data_dir)) == bag(expected)

@@ -20,7 +20,8 @@ def workbook(settings: list[bytes], cells: list[bytes]) -> bytes:
     """A file whose first tab is a chart and whose second, stored last, has these cell records."""
 
     def start(offset):
-        return section(record(0x85, "IxB", offset, 2), record(0x85, "IxB", offset + 24, 0), *settings)
+        tabs = record(0x85, "IxB", offset, 2), record(0x85, "IxB", offset + 24, 0)
+        return section(*tabs, *settings)
 
     return _container(start(len(start(0))) + section() + section(*cells))
 
@@ -50,7 +51,8 @@ def _container(stream: bytes) -> bytes:
     is_small = len(stream) < _SMALL_LIMIT
     first = chain(stream, _SMALL_SECTOR, small, small_links) if is_small else store(stream)
     root = entry("Root Entry", store(b"".join(small)), _SMALL_SECTOR * len(small))
-    directory, small_table = store(root + entry("Workbook", first, len(stream))), store(table(small_links))
+    directory = store(root + entry("Workbook", first, len(stream)))
+    small_table = store(table(small_links))
 
     allocation = table(following) + b"\xff" * (-4 * len(following) % _SECTOR)
     places = list(range(len(sectors), len(sectors) + len(allocation) // _SECTOR))
