@@ -1,10 +1,10 @@
 """Load spreadsheets, and compare, reconcile and export tables, as Spark jobs."""
 
-from evenkeel.errors import KeyViolation, Refusal, SchemaMismatch
+from evenkeel.errors import KeyViolation, Refusal, SchemaMismatch, UnusableFiles
 from evenkeel.operators.compare import summary, symmetric_difference
 from evenkeel.operators.sheets import SheetLayout
 from evenkeel.plans.exports import copy_table, export
-from evenkeel.plans.loads import load_workbooks
+from evenkeel.plans.loads import load_workbooks, read_workbooks
 from evenkeel.plans.merges import keep_newest, mirror
 from evenkeel.plans.refresh import refresh
 from evenkeel.plans.sync import sync_all, sync_two_way, top_up
@@ -20,11 +20,13 @@ __all__ = [
     "SchemaMismatch",
     "SheetLayout",
     "SqlDatabase",
+    "UnusableFiles",
     "copy_table",
     "export",
     "keep_newest",
     "load_workbooks",
     "mirror",
+    "read_workbooks",
     "refresh",
     "summary",
     "symmetric_difference",

@@ -11,7 +11,7 @@ from pathlib import Path
 
 from evenkeel import commands
 from evenkeel.config import DEFAULT_PATH, Config
-from evenkeel.errors import KeyViolation, Refusal
+from evenkeel.errors import KeyViolation, Refusal, UnusableFiles
 from evenkeel.operators.sheets import REGISTER_LAYOUT
 from evenkeel.plans.sync import MOST_PASSES
 from evenkeel.register import SURROGATE
@@ -34,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("refused: %s", refusal)
         if isinstance(refusal, KeyViolation):
             refusal.keys.show(truncate=False)
+        elif isinstance(refusal, UnusableFiles):
+            refusal.files.show(truncate=False)
         return 1
     return 0
 
@@ -64,6 +66,7 @@ def _add_load_commands(command: AddCommand) -> None:
     load.add_argument("targets", nargs="+")
     load.add_argument("--mode", required=True, help="append or overwrite")
     load.add_argument("--own-names", action="store_true", help="name columns by the header row")
+    load.add_argument("--strict", action="store_true", help="write nothing if a file is refused")
 
     watch = command("watch", commands.watch, "folder", "target", "quarantine", "checkpoint")
     watch.add_argument("--every", help="as in '5 minutes'; without it, stop once caught up")

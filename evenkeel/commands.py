@@ -30,6 +30,7 @@ def load(config: Config, args: Namespace) -> None:
         args.mode,
         _layout(args, [args.required] if args.own_names else args.names),
         own_names=args.own_names,
+        strict=args.strict,
         refusals=args.refusals and config.table(args.refusals),
     )
     _show_refused(delivery)

@@ -41,6 +41,14 @@ class KeyViolation(Refusal):
         self.keys = keys
 
 
+class UnusableFiles(Refusal):
+    """A strict load met files that it can't use. ``files`` lists each with the reason."""
+
+    def __init__(self, files: DataFrame):
+        super().__init__("some spreadsheets are unreadable or don't fit the layout")
+        self.files = files
+
+
 class UnknownWriteMode(Refusal, ValueError):
     """A write named a mode other than ``append`` or ``overwrite``."""
 

@@ -113,8 +113,8 @@ def dependency_depths(links: DataFrame) -> DataFrame:
     # A row with a target is an open link of some length. A row without one is a chain known so far.
     ends = F.explode(F.array("source", "target")).alias("source")
     nodes = links.select(ends, F.lit(0).alias("length"))
-    state = Snapshot(union_all([nodes, links.withColumn("length", F.lit(1))]).distinct())
-    depths = [state.rows.where(F.col("target").isNull()).select("source")]
+    state = first = Snapshot(union_all([nodes, links.withColumn("length", F.lit(1))]).distinct())
+    depths = [first.rows.where(F.col("target").isNull()).select("source")]
     while True:
         tasks = _tasks_for(state)
         open_links = state.rows.where(F.col("target").isNotNull())
@@ -128,7 +128,9 @@ def dependency_depths(links: DataFrame) -> DataFrame:
         # If nothing settles, every node left has an open link, and so leads to a cycle.
         if tasks == 1 or settled.count == 0:
             return union_all(depths).groupBy("source").agg(F.max("depth").alias("depth"))
-        state = _shortened(state.rows, settled.rows)
+        previous, state = state, _shortened(state.rows, settled.rows)
+        if previous is not first:
+            previous.discard()
 
 
 def _settled_in_tasks(nodes_and_links: DataFrame) -> DataFrame:

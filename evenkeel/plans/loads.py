@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.errors import UnusableFiles
 from evenkeel.frames import concurrently, union_all
 from evenkeel.functions.rows import columns, packed
 from evenkeel.operators import sheets
@@ -31,16 +32,20 @@ class Delivery(NamedTuple):
     refused: DataFrame
 
 
-def read_delivery(
-    workbooks: DataFrame, layout: SheetLayout = REGISTER_LAYOUT, *, own_names: bool = False
+def read_workbooks(
+    spark: SparkSession,
+    path: str,
+    layout: SheetLayout = REGISTER_LAYOUT,
+    *,
+    own_names: bool = False,
 ) -> Delivery:
-    """Decode `workbook_files` once, and clean them.
+    """Decode and clean one spreadsheet file, or all under a folder.
 
     Columns take the layout's names by position, and a sheet of another width is refused. With
     ``own_names`` they are named by the sheets' header rows instead, and a sheet is refused if its
     header lacks the required column.
     """
-    decoded = Snapshot(decode_workbooks(workbooks, "path")).rows
+    decoded = Snapshot(decode_workbooks(workbook_files(spark, path), "path")).rows
     refused = sheets.refused_workbooks(decoded, layout, "path")
     if not own_names:
         return Delivery(sheets.records(decoded, layout), refused.drop("status"))
@@ -62,15 +67,19 @@ def load_workbooks(
     *,
     own_names: bool = False,
     refusals: Table | None = None,
+    strict: bool = False,
 ) -> Delivery:
     """Load one spreadsheet file, or all under a folder, into each of the targets.
 
     ``mode`` is ``append`` or ``overwrite``. A bad file doesn't stop the load: it is listed in the
-    result and, if given, added to the ``refusals`` table.
+    result and, if given, added to the ``refusals`` table. A ``strict`` load instead raises
+    `UnusableFiles` and writes nothing, so that a damaged delivery can't replace a good table.
     """
     require_write_mode(mode)
     spark = targets[0].spark
-    delivery = read_delivery(workbook_files(spark, path), layout, own_names=own_names)
+    delivery = read_workbooks(spark, path, layout, own_names=own_names)
+    if strict and not delivery.refused.isEmpty():
+        raise UnusableFiles(delivery.refused)
     writes = [(target, delivery.records, mode) for target in targets]
     if refusals:
         writes.append((refusals, delivery.refused, "append"))

@@ -116,15 +116,18 @@ def scratch_sql_table(spark: SparkSession) -> Iterator[SqlTable]:
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[SqlDatabase]:
-    """A new, empty database in the memory of a local session, for the length of the block."""
+    """A new, empty Derby database inside a local session's JVM, for the length of the block."""
     if not runs_in_one_process(spark):
         raise RuntimeError(f"executors can't reach an embedded database: set {SCRATCH_DATABASE}")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    scheme, _, path = scratch_folder(spark).partition(":")
+    # Its tables are kept on disk, where Derby can reach the scratch folder, and so may be large.
+    url = f"jdbc:derby:{'directory' if scheme == 'file' else 'memory'}:{path}/database"
+    SqlDatabase(spark, f"{url};create=true").execute()
     try:
-        yield SqlDatabase(spark, f"{url};create=true", connections=4)
+        yield SqlDatabase(spark, url, connections=4)
     finally:
-        # Derby reports a successful drop as an exception.
+        # Derby reports a successful shutdown as an exception.
         with suppress(Py4JJavaError):
-            SqlDatabase(spark, f"{url};drop=true").execute()
+            SqlDatabase(spark, f"{url};shutdown=true").execute()

@@ -7,6 +7,7 @@ DataFrame expression in `evenkeel.operators.sheets`.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from evenkeel.frames import planned_bytes, small_frame
 from evenkeel.sources import cell_text, xls, xlsx
-from evenkeel.sources.files import listed_files
+from evenkeel.sources.files import listed_files, qualified
 
 # The readers travel with the tasks, so executors need no copy of this package.
 for _reader in (cell_text, xls, xlsx):
@@ -43,7 +44,10 @@ def workbook_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def arriving_workbook_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of ``path`` and ``content`` of the spreadsheet files that land in a folder."""
+    """A stream of ``path`` and ``content`` of the spreadsheet files that land in a folder.
+
+    Files must land whole, as by a rename. Those of zero bytes are passed over.
+    """
     options = {"pathGlobFilter": _FILE_NAMES, "maxFilesPerTrigger": files_per_batch}
     files = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options)
     return files.select("path", "content")
@@ -51,9 +55,11 @@ def arriving_workbook_files(spark: SparkSession, folder: str, files_per_batch: i
 
 def write_workbook_files(workbooks: DataFrame, file_name: Column, folder: str) -> None:
     """Unpack archived or quarantined workbooks into an existing folder, each from its own task."""
+    # Tasks write through Arrow's file systems, which have their own name for Hadoop's s3a.
+    uri = quote(qualified(workbooks.sparkSession, folder), safe=":/@").replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(folder)
+        file_system, base = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(*batch.to_pydict().values()):
                 with file_system.open_output_stream(f"{base}/{name}", compression=None) as file:

@@ -7,7 +7,7 @@ from evenkeel.frames import concurrently
 from evenkeel.functions.rows import packed
 from evenkeel.operators import sheets
 from evenkeel.operators.sheets import REGISTER_LAYOUT, SheetLayout
-from evenkeel.operators.skew import lookup_join
+from evenkeel.operators.skew import lookup_join, narrowed_to
 from evenkeel.sources.scratch import Snapshot
 from evenkeel.sources.tables import Table, change_set
 from evenkeel.sources.workbooks import decode_workbooks
@@ -35,7 +35,8 @@ def load_arrivals(
         def append(table: Table) -> None:
             rows = additions[table]
             if may_repeat and table.exists():
-                rows = lookup_join(rows, table.read().select(key).distinct(), [key], "anti")
+                stored = narrowed_to(table.read().select(key), decoded, [key]).distinct()
+                rows = lookup_join(rows, stored, [key], "anti")
             table.write(rows, "append")
 
         with Snapshot(decode_workbooks(batch, key)) as decoded:

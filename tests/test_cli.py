@@ -34,6 +34,7 @@ def test_load_and_preview(run, tmp_path, capsys):
     assert "Öby" in capsys.readouterr().out
     assert run("load {}/files lake:own --mode overwrite --own-names --required category") == 0
     assert run("load {}/files db:dbo.codes --mode upsert") == 1
+    assert run("load {}/files db:dbo.codes --mode overwrite --strict") == 1
 
 
 def test_watch_loads_each_file_once(run, lake, tmp_path):

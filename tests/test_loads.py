@@ -2,8 +2,9 @@ import logging
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from evenkeel.errors import BadConfig, SchemaMismatch, UnknownWriteMode
+from evenkeel.errors import BadConfig, SchemaMismatch, UnknownWriteMode, UnusableFiles
 from evenkeel.frames import small_frame
 from evenkeel.operators import sheets
 from evenkeel.operators.quality import with_broken_rules
@@ -11,7 +12,7 @@ from evenkeel.operators.sheets import SheetLayout
 from evenkeel.plans import loads
 from evenkeel.plans.refresh import refresh
 from evenkeel.queries.workspace import read_tables
-from evenkeel.sources.workbooks import workbook_files
+from evenkeel.sources.workbooks import write_workbook_files
 from tests import xls_files
 from tests.support import bag, pair_frame, pair_table, tuples, values_of
 from tests.xlsx_files import package, register_workbook, text_workbook
@@ -65,12 +66,28 @@ def test_a_folder_is_loaded_and_every_bad_file_is_listed(database, tmp_path):
         loads.load_workbooks(folder, [target], "replace")
 
 
+def test_a_strict_load_writes_nothing_if_a_sheet_has_the_wrong_width(lake, tmp_path):
+    files = {"a.xlsx": register_workbook("A"), "narrow.xlsx": BAD_FILES["narrow.xlsx"]}
+    target = lake.table("units")
+    with pytest.raises(UnusableFiles) as refusal:
+        loads.load_workbooks(folder_of(tmp_path, files), [target], "overwrite", strict=True)
+    assert refusal.value.files.count() == 1 and not target.exists()
+
+
+def test_workbooks_are_unpacked_into_a_folder_of_any_name(spark, tmp_path):
+    (folder := tmp_path / "set aside 100%").mkdir()
+    name = F.format_string("%d.xlsx", "workbook_id")
+    write_workbook_files(archive(spark, b"first", b""), name, str(folder))
+    unpacked = {file.name: file.read_bytes() for file in folder.iterdir()}
+    assert unpacked == {"0.xlsx": b"first", "1.xlsx": b""}
+
+
 def test_without_a_list_of_names_the_header_names_the_columns(spark, tmp_path):
     rows = [["size", None, "size", "town"], ["1", "2", "NA", "A"], ["1", "2", "3"], ["end"]]
     files = {"a.xlsx": text_workbook(rows), "b.xlsx": register_workbook("B"), "c.xlsx": package("")}
     layout = SheetLayout(("town",), header_row=0, required="town")
-    found = workbook_files(spark, folder_of(tmp_path, {**files, "d.xlsx": b"?"}))
-    delivery = loads.read_delivery(found, layout, own_names=True)
+    folder = folder_of(tmp_path, {**files, "d.xlsx": b"?"})
+    delivery = loads.read_workbooks(spark, folder, layout, own_names=True)
     assert delivery.records.columns == ["size", "Unnamed: 1", "size.1", "town"]
     assert tuples(delivery.records) == [("1", "2", None, "A")]
     refused = sorted(path[-6:] for path, _ in tuples(delivery.refused))
