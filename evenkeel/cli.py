@@ -14,7 +14,7 @@ from evenkeel.config import DEFAULT_PATH, Config
 from evenkeel.errors import KeyViolation, Refusal, UnusableFiles
 from evenkeel.operators.sheets import REGISTER_LAYOUT
 from evenkeel.plans.sync import MOST_PASSES
-from evenkeel.register import SURROGATE
+from evenkeel.register import SIDES, SURROGATE
 from evenkeel.sources.tables import PREVIEW_ROWS
 
 log = logging.getLogger("evenkeel")
@@ -56,6 +56,7 @@ def _parser() -> ArgumentParser:
     _add_load_commands(command)
     _add_sync_commands(command)
     _add_table_commands(command)
+    _add_stream_commands(command)
     command("jobs", commands.list_jobs)
     _add_result_options(command("run", commands.run_job, "job", "folder"))
     return parser
@@ -67,10 +68,7 @@ def _add_load_commands(command: AddCommand) -> None:
     load.add_argument("--mode", required=True, help="append or overwrite")
     load.add_argument("--own-names", action="store_true", help="name columns by the header row")
     load.add_argument("--strict", action="store_true", help="write nothing if a file is refused")
-
-    watch = command("watch", commands.watch, "folder", "target", "quarantine", "checkpoint")
-    watch.add_argument("--every", help="as in '5 minutes'; without it, stop once caught up")
-    watch.add_argument("--files-per-batch", type=int, default=10_000)
+    load_once = command("load-once", commands.load_once, "path", "target", "ledger")
 
     operands = "path", "left", "right", "stage", "warehouse"
     refresh = command("refresh", commands.load_sync_export, *operands)
@@ -78,7 +76,7 @@ def _add_load_commands(command: AddCommand) -> None:
 
     for sub in (load, refresh):
         sub.add_argument("--refusals", help="table to which refused files are added")
-    for sub in (load, watch, refresh):
+    for sub in (load, load_once, refresh):
         _add_layout_options(sub)
 
 
@@ -113,6 +111,22 @@ def _add_table_commands(command: AddCommand) -> None:
     command("compact", commands.compact, "table")
 
 
+def _add_stream_commands(command: AddCommand) -> None:
+    def stream(name: str, run: Callable, *tables: str) -> ArgumentParser:
+        sub = command(name, run, "folder", *tables, "checkpoint")
+        sub.add_argument("--every", help="as in '5 minutes'; without it, stop once caught up")
+        sub.add_argument("--files-per-batch", type=int, default=10_000)
+        return sub
+
+    _add_layout_options(stream("watch", commands.watch, "target", "quarantine"))
+    follow = stream("follow-edits", commands.follow_edits, "target")
+    follow.add_argument("--side", choices=SIDES, required=True)
+    stream("spread-inserts", commands.spread_inserts, "left", "right")
+    stream("track-activity", commands.track_activity, "target")
+    stream("track-lag", commands.track_lag, "target")
+    stream("track-drift", commands.track_drift, "left", "right", "edited", "target")
+
+
 def _add_layout_options(parser: ArgumentParser) -> None:
     usual = REGISTER_LAYOUT
     parser.add_argument("--names", nargs="+", default=usual.names, help="columns, left to right")

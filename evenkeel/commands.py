@@ -14,10 +14,12 @@ from evenkeel.operators.sheets import SheetLayout
 from evenkeel.plans import exports, loads, merges, sync
 from evenkeel.plans.refresh import refresh
 from evenkeel.queries.index import jobs
+from evenkeel.sources.edit_log import arriving_edits
 from evenkeel.sources.parquet import ParquetTable
 from evenkeel.sources.sql import SqlTable
-from evenkeel.sources.workbooks import arriving_workbook_files
-from evenkeel.streaming.deliveries import load_arrivals
+from evenkeel.sources.workbooks import arriving_workbook_files, workbook_files
+from evenkeel.streaming import deliveries, drift, monitors, replication
+from evenkeel.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +38,11 @@ def load(config: Config, args: Namespace) -> None:
     _show_refused(delivery)
 
 
-def watch(config: Config, args: Namespace) -> None:
-    """Load the spreadsheet files that land in a folder, each exactly once."""
-    target, quarantine = config.table(args.target), config.table(args.quarantine)
-    files = arriving_workbook_files(config.spark, args.folder, args.files_per_batch)
-    job = load_arrivals(files, "path", target, quarantine, _layout(args, args.names))
-    job.start(args.checkpoint, args.every).awaitTermination()
+def load_once(config: Config, args: Namespace) -> None:
+    """Load the files that a ledger doesn't list yet, skipping copies. Resumes after a stop."""
+    files, layout = workbook_files(config.spark, args.path), _layout(args, args.names)
+    target, ledger = config.table(args.target), config.table(args.ledger)
+    loads.load_each_once(files, target, ledger, layout, key="path")
 
 
 def load_sync_export(config: Config, args: Namespace) -> None:
@@ -152,6 +153,43 @@ def compact(config: Config, args: Namespace) -> None:
     print(*table.unused_folders(), sep="\n")
 
 
+def watch(config: Config, args: Namespace) -> None:
+    """Load the spreadsheet files that land in a folder, each exactly once."""
+    target, quarantine = config.table(args.target), config.table(args.quarantine)
+    files = arriving_workbook_files(config.spark, args.folder, args.files_per_batch)
+    layout = _layout(args, args.names)
+    _stream(deliveries.load_arrivals(files, "path", target, quarantine, layout), args)
+
+
+def follow_edits(config: Config, args: Namespace) -> None:
+    """Apply one side's edits to a copy of its table that has a further column, last_edit_id."""
+    target = config.existing_table(args.target)
+    _stream(replication.follow_edits(_edits(config, args), args.side, target), args)
+
+
+def spread_inserts(config: Config, args: Namespace) -> None:
+    """Add each row that is entered on either side to the tables that lack it."""
+    tables = [config.existing_table(address) for address in (args.left, args.right)]
+    _stream(replication.spread_inserts(_edits(config, args), tables), args)
+
+
+def track_activity(config: Config, args: Namespace) -> None:
+    """Keep a table of each side's edits per hour, and of how many came late."""
+    _stream(monitors.edit_activity(_edits(config, args), config.table(args.target)), args)
+
+
+def track_lag(config: Config, args: Namespace) -> None:
+    """Keep a table of when each newly entered row reached each side."""
+    _stream(monitors.replication_lag(_edits(config, args), config.table(args.target)), args)
+
+
+def track_drift(config: Config, args: Namespace) -> None:
+    """Keep a table of the rows that each region lacks, given both tables from before the edits."""
+    left, right = (config.existing_table(address).read() for address in (args.left, args.right))
+    edited, counts = config.table(args.edited), config.table(args.target)
+    _stream(drift.drift_monitor(_edits(config, args), left, right, edited, counts), args)
+
+
 def list_jobs(*_) -> None:
     """List the ready-made jobs for the register, with what each returns."""
     for name, job in jobs().items():
@@ -172,6 +210,14 @@ def _deliver(result: DataFrame, config: Config, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _edits(config: Config, args: Namespace) -> DataFrame:
+    return arriving_edits(config.spark, args.folder, args.files_per_batch)
+
+
+def _stream(job: StreamJob, args: Namespace) -> None:
+    job.start(args.checkpoint, args.every).awaitTermination()
+
+
 def _layout(args: Namespace, names: Sequence[str]) -> SheetLayout:
     markers = tuple(args.null_markers)
     return SheetLayout(tuple(names), args.header_row, args.footer_rows, markers, args.required)

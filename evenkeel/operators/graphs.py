@@ -22,12 +22,29 @@ from evenkeel.sources.scratch import Snapshot
 def reachable(links: DataFrame) -> DataFrame:
     """Every ``source`` and other ``target`` that it leads to, with the least ``distance``.
 
+    In a hierarchy most nodes are leaves, which no link leads to. Chains are therefore followed
+    among the other nodes only, and one last join puts every link in front of them.
+    """
+    source, target, distance = F.col("source"), F.col("target"), F.col("distance")
+    direct = Snapshot(links.where(source != target).distinct()).rows
+    entered = Snapshot(direct.select(target.alias("source")).distinct()).rows
+    onward = _by_doubling(lookup_join(direct, entered, ["source"], "semi"))
+    first = direct.withColumnRenamed("target", "via")
+    rest = onward.withColumnRenamed("source", "via")
+    longer = pairing_join(first, rest, ["via"]).select(source, target, distance + 1)
+    paths = direct.select(source, target, F.lit(1).alias("distance")).union(longer)
+    shortest = F.min(distance).alias("distance")
+    return paths.where(source != target).groupBy(source, target).agg(shortest)
+
+
+def _by_doubling(direct: DataFrame) -> DataFrame:
+    """What `reachable` gives, for distinct links between different nodes.
+
     Once all distances up to n are known, a longer shortest path up to 2n is one of exactly n links
     followed by a known one. So only the paths of exactly n links are extended.
     """
     source, target = F.col("source"), F.col("target")
-    direct = links.where(source != target).distinct().withColumn("distance", F.lit(1))
-    found = Snapshot(direct, longest=F.max("distance"))
+    found = Snapshot(direct.withColumn("distance", F.lit(1)), longest=F.max("distance"))
     known, reach = found.rows, 1
     while found.totals["longest"] == reach:
         first = found.rows.where(F.col("distance") == reach).select(source, target.alias("via"))

@@ -4,8 +4,8 @@ A pair is described by a few yes-or-no comparisons, so however many pairs there
 reduces them to a bounded table of patterns and counts. Logistic regression is fitted to that.
 """
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from evenkeel.register import CODE_COLUMNS, DISTRICT, LEFT, LEVELS, REGION, RIGH
 from evenkeel.sources.scratch import Snapshot
 
 _FOLDS = 5
-_PENALTY = 0.01
+_PENALTY = 0.003
 
 
 def compared_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -107,10 +107,7 @@ def score(compared: DataFrame, model: DataFrame) -> DataFrame:
 
 def _fit(patterns: DataFrame) -> list[float]:
     """The features' weights, then the intercept."""
-    # With so few features this solver takes a handful of passes, where L-BFGS takes dozens.
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=_PENALTY, tol=0.01
-    )
+    regression = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-4)
     model = regression.fit(patterns.withColumn("features", array_to_vector("features")))
     return [*model.coefficients.toArray().tolist(), model.intercept]
 

@@ -72,11 +72,11 @@ def similar_texts(texts: DataFrame, max_edits: int, pairs_per_bucket: int) -> Da
         if crowded.count == 0:
             on_left, on_right = _sides(members)
             # Spark underestimates exploded rows, and might otherwise broadcast a large side.
-            candidates.append(on_left.hint("shuffle_hash").join(on_right, ["group", "bucket"]))
+            candidates.append(on_left.hint("merge").join(on_right, ["bucket", "group"]))
             break
         marked = Snapshot(lookup_join(members, crowded.rows, ["bucket"], "left")).rows
         final = marked.where(~F.col("cut_again").eqNullSafe(True))
-        candidates.append(pairing_join(*_sides(final), ["group", "bucket"]))
+        candidates.append(pairing_join(*_sides(final), ["bucket", "group"]))
         if crowded.totals["to_cut"] == 0:
             break
         members = _without_shared_ends(marked.where("cut_again").drop("cut_again"))

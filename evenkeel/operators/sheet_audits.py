@@ -11,7 +11,7 @@ from evenkeel.functions.rows import packed
 from evenkeel.operators.checksums import fingerprints
 from evenkeel.operators.compare import side_counts
 from evenkeel.operators.sheets import SheetLayout, attach, clean, extents
-from evenkeel.operators.skew import lookup_join
+from evenkeel.operators.skew import lookup_join, narrowed_to
 from evenkeel.sources.scratch import Snapshot
 
 
@@ -84,10 +84,10 @@ def load_verification(
 ) -> DataFrame:
     """Per file, how many of its distinct records each of two tables holds."""
     record = packed(layout.names).alias("record")
-    delivered = clean(grid, layout).drop("row_no").distinct().select("file_id", record)
-    held = side_counts(left, right).select(record, "left_copies", "right_copies")
-    raw_rows = grid.select(*layout.values()).select(record)
-    checked = lookup_join(delivered, held, ["record"], "left", probe=raw_rows)
+    delivered = Snapshot(clean(grid, layout).drop("row_no").distinct())
+    counts = side_counts(*(narrowed_to(rows, delivered, layout.names) for rows in (left, right)))
+    held = counts.select(record, "left_copies", "right_copies")
+    checked = lookup_join(delivered.rows.select("file_id", record), held, ["record"], "left")
     in_left, in_right = (F.coalesce(n, F.lit(0)) > 0 for n in ("left_copies", "right_copies"))
     return checked.groupBy("file_id").agg(
         F.count("*").alias("distinct_records"),

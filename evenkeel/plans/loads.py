@@ -14,10 +14,10 @@ from evenkeel.functions.rows import columns, packed
 from evenkeel.operators import sheets
 from evenkeel.operators.schemas import common_columns
 from evenkeel.operators.sheets import REGISTER_LAYOUT, SheetLayout
-from evenkeel.operators.skew import lookup_join
+from evenkeel.operators.skew import lookup_join, narrowed_to
 from evenkeel.sources.scratch import Snapshot
 from evenkeel.sources.tables import Table, change_set, require_write_mode
-from evenkeel.sources.workbooks import decode_workbooks, workbook_files
+from evenkeel.sources.workbooks import decode_files, decode_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def read_workbooks(
     ``own_names`` they are named by the sheets' header rows instead, and a sheet is refused if its
     header lacks the required column.
     """
-    decoded = Snapshot(decode_workbooks(workbook_files(spark, path), "path")).rows
+    decoded = decode_files(spark, path)
     refused = sheets.refused_workbooks(decoded, layout, "path")
     if not own_names:
         return Delivery(sheets.records(decoded, layout), refused.drop("status"))
@@ -84,7 +84,9 @@ def load_workbooks(
     if refusals:
         writes.append((refusals, delivery.refused, "append"))
     concurrently(spark, lambda write: Table.write(*write), writes)
-    log.info("loaded %s into %s by %s", path, ", ".join(target.name for target in targets), mode)
+    if log.isEnabledFor(logging.INFO):
+        names = ", ".join(target.name for target in targets)
+        log.info("%s took %d records from %s by %s", names, delivery.records.count(), path, mode)
     return delivery
 
 
@@ -103,47 +105,52 @@ def screen_workbooks(
 
 
 def load_each_once(
-    workbooks: DataFrame, target: Table, ledger: Table, layout: SheetLayout = REGISTER_LAYOUT
+    workbooks: DataFrame,
+    target: Table,
+    ledger: Table,
+    layout: SheetLayout = REGISTER_LAYOUT,
+    key: str = "workbook_id",
 ) -> None:
     """Load the workbooks that the ledger doesn't list as done. Safe to stop and run again.
 
-    ``workbooks`` has ``workbook_id``, ``received_at`` and ``content``. Of those with the same bytes
+    ``workbooks`` has the ``key``, ``received_at`` and ``content``. Of those with the same bytes
     only the earliest counts. New workbooks are first entered in the ledger, as claimed or skipped,
     which fixes that choice for all later runs. Then the target receives those records of the
     claimed ones that it doesn't hold yet. Only then are they marked as loaded or refused.
     """
-    key, place = "workbook_id", ["workbook_id", "row_no"]
-    _claim_new(workbooks, ledger)
-    claimed = Snapshot(ledger.read().where(F.col("status") == CLAIMED).select(key, "digest"))
-    decoded = decode_workbooks(workbooks.join(claimed.rows, key, "semi"), key)
-    target.ensure(sheets.records(decoded, layout, *place).schema, place)
-    if claimed.count:
+    place = [key, "row_no"]
+    _claim_new(workbooks, key, ledger)
+    with Snapshot(ledger.read().where(F.col("status") == CLAIMED).select(key, "digest")) as claimed:
+        log.info("%d workbooks are due for %s", claimed.count, target.name)
+        decoded = decode_workbooks(workbooks.join(claimed.rows, key, "semi"), key)
+        target.ensure(sheets.records(decoded, layout, *place).schema, place)
+        if not claimed.count:
+            return
         with Snapshot(decoded) as sheet_rows:
+            stored = narrowed_to(target.read().select(*place), claimed, [key])
             records = sheets.records(sheet_rows.rows, layout, *place)
-            target.append(records.join(target.read().select(*place), place, "anti"))
+            target.append(records.join(stored, place, "anti"))
             verdicts = sheets.workbook_verdicts(sheet_rows.rows, layout, key)
             status = F.when(F.col("reason").isNull(), LOADED).otherwise(REFUSED).alias("status")
             done = claimed.rows.join(verdicts.select(key, status, "reason"), key)
             ledger.merge(change_set(upserts=done), [key])
-    claimed.discard()
-    log.info("%d workbooks were due for %s", claimed.count, target.name)
 
 
-def _claim_new(workbooks: DataFrame, ledger: Table) -> None:
+def _claim_new(workbooks: DataFrame, key: str, ledger: Table) -> None:
     """Enter each new workbook in the ledger: as skipped if it is a copy, else as claimed."""
     no_text = F.lit(None).cast("string")
-    entry = "workbook_id", "digest", no_text.alias("status"), no_text.alias("reason")
-    digests = workbooks.select("workbook_id", "received_at", F.sha2("content", 256).alias("digest"))
-    entered = ledger.ensure(digests.select(*entry).schema, ["workbook_id"]).read()
-    with Snapshot(digests.join(entered, "workbook_id", "anti")) as new:
+    entry = key, "digest", no_text.alias("status"), no_text.alias("reason")
+    digests = workbooks.select(key, "received_at", F.sha2("content", 256).alias("digest"))
+    entered = ledger.ensure(digests.select(*entry).schema, [key]).read()
+    with Snapshot(digests.join(entered, key, "anti")) as new:
         if not new.count:
             return
-        earliest = F.min_by("workbook_id", packed(["received_at", "workbook_id"]))
+        earliest = F.min_by(key, packed(["received_at", key]))
         originals = new.rows.groupBy("digest").agg(earliest.alias("original"))
         unseen = originals.join(entered.where(F.col("status") != SKIPPED), "digest", "anti")
-        status = F.when(F.col("workbook_id") == F.col("original"), CLAIMED).otherwise(SKIPPED)
+        status = F.when(F.col(key) == F.col("original"), CLAIMED).otherwise(SKIPPED)
         judged = lookup_join(new.rows, unseen, ["digest"], "left")
-        ledger.append(judged.select("workbook_id", "digest", status.alias("status")))
+        ledger.append(judged.select(key, "digest", status.alias("status")))
 
 
 def insert_new_records(records: DataFrame, origin: Sequence[str], target: Table) -> DataFrame:

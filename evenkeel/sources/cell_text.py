@@ -1,4 +1,4 @@
-"""How a spreadsheet's numbers and dates are written as text, for both file formats."""
+"""How a spreadsheet's cells become rows of text, for both file formats."""
 
 import re
 from collections.abc import Iterable, Mapping
@@ -51,3 +51,14 @@ class NumberStyles:
 def moment_text(moment: datetime) -> str:
     """``yyyy-MM-dd``, followed by ``HH:mm:ss`` unless it is midnight."""
     return moment.replace(tzinfo=None).isoformat(" ", "seconds").removesuffix(" 00:00:00")
+
+
+def rows_of(cells: Iterable[tuple[int, int, str | None]]) -> dict[int, list[str | None]]:
+    """The non-empty rows by number, each up to its last non-empty cell, with None in the gaps."""
+    rows = {}
+    for row_no, position, text in cells:
+        if text:
+            row = rows.setdefault(row_no, [])
+            row.extend([None] * (position + 1 - len(row)))
+            row[position] = text
+    return rows

@@ -1,9 +1,8 @@
 """A Parquet stage: the folder from which a warehouse bulk-loads a table."""
 
-import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +10,6 @@ from evenkeel.functions.rows import column
 from evenkeel.sources.manifests import latest_manifest, new_rows_folder, publish_manifest
 
 _PART = "stage_part"
-_NULL_PART = "null"
 
 
 @dataclass(frozen=True)
@@ -24,10 +22,9 @@ class Stage:
     def write(self, rows: DataFrame, split_by: str | None = None) -> str:
         """Stage the rows, and return the folder that holds their files and nothing else.
 
-        ``split_by`` gives each value of a text column its own subfolder. Spark's usual folder names
-        would merge null with the empty string, and upper with lower case on some file systems. So
-        a subfolder is named by the value's SHA-256, and the value itself stays in the files. Rows
-        are not shuffled: every task writes its share of a value, however common that is.
+        ``split_by`` gives each value of a text column its own subfolder, and the value itself stays
+        in the files. Rows are not shuffled: every task writes its share of a value, however common
+        that is.
         """
         try:
             version = latest_manifest(self.spark, self.path)["version"] + 1
@@ -35,8 +32,7 @@ class Stage:
             version = 0
         folder, writer = new_rows_folder(), rows.write
         if split_by:
-            part = F.coalesce(F.sha2(column(split_by), 256), F.lit(_NULL_PART))
-            rows = rows.withColumn(_PART, part)
+            rows = rows.withColumn(_PART, _part_name(column(split_by)))
             writer = rows.write.partitionBy(_PART)
         writer.parquet(f"{self.path}/{folder}")
         manifest = {"version": version, "folder": folder, "definition": rows.schema.jsonValue()}
@@ -49,10 +45,20 @@ class Stage:
 
     def read_part(self, value: str | None) -> DataFrame:
         """The rows with one value of the ``split_by`` column. No other subfolder is read."""
-        part = _NULL_PART if value is None else hashlib.sha256(value.encode()).hexdigest()
+        part = _part_name(F.lit(value).cast("string"))
         return self._scan().where(F.col(_PART) == part).drop(_PART)
 
     def _scan(self) -> DataFrame:
         manifest = latest_manifest(self.spark, self.path)
         schema = StructType.fromJson(manifest["definition"])
         return self.spark.read.schema(schema).parquet(f"{self.path}/{manifest['folder']}")
+
+
+def _part_name(value: Column) -> Column:
+    """A subfolder's name: a short code of capitals and digits as it is, any other text's SHA-256.
+
+    Spark's usual names would merge null with the empty string, and upper with lower case on some
+    file systems.
+    """
+    plain = F.when(value.rlike(r"\A[A-Z0-9]{1,32}\z"), value)
+    return F.coalesce(plain, F.sha2(value, 256), F.lit("no_value"))

@@ -5,8 +5,8 @@ Spark spreads the files over its tasks. A task only turns cells into text; every
 DataFrame expression in `evenkeel.operators.sheets`.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched, chain, starmap
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from evenkeel.frames import planned_bytes, small_frame
+from evenkeel.frames import planned_bytes, small_frame, union_all
 from evenkeel.sources import cell_text, xls, xlsx
 from evenkeel.sources.files import listed_files, qualified
+from evenkeel.sources.scratch import Snapshot
 
 # The readers travel with the tasks, so executors need no copy of this package.
 for _reader in (cell_text, xls, xlsx):
@@ -34,13 +35,20 @@ _BYTES_PER_CORE = 128 * 2**20
 
 
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path`` and ``content`` of one spreadsheet file, or of all under a folder."""
+    """``path``, ``received_at`` and ``content`` of a spreadsheet file, or of all under a folder."""
     options = {"pathGlobFilter": _FILE_NAMES, "recursiveFileLookup": "true"}
-    files = spark.read.load(path, "binaryFile", **options).select("path", "content")
+    files = spark.read.load(path, "binaryFile", **options)
+    return files.select("path", F.col("modificationTime").alias("received_at"), "content")
+
+
+def decode_files(spark: SparkSession, path: str) -> DataFrame:
+    """`decode_workbooks` for `workbook_files`, done only once however often the result is used."""
+    files = workbook_files(spark, path)
+    decoded = Snapshot(decode_workbooks(files, "path")).rows
     # Spark's scan passes over empty files, but they must be reported like any other bad file.
     listed = small_frame(spark, zip(listed_files(files)), "path string")
-    empty = listed.join(files.select("path"), "path", "anti")
-    return files.unionByName(empty.withColumn("content", F.lit(b"")))
+    empty = listed.join(decoded.where(F.col("row_no").isNull()), "path", "anti")
+    return union_all([decoded, empty.withColumn("error", F.lit("the file is empty"))])
 
 
 def arriving_workbook_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -80,32 +88,26 @@ def decode_workbooks(workbooks: DataFrame, key: str) -> DataFrame:
     schema = StructType([workbooks.schema[key], *StructType.fromDDL(_DECODED)])
     arrow_schema = to_arrow_schema(schema)
 
-    def lines(content: bytes) -> list[tuple]:
-        rows = defaultdict(dict)
+    def lines(workbook: object, content: bytes) -> Iterator[tuple]:
         try:
             reader = xls if content.startswith(xls.SIGNATURE) else xlsx
-            for row_no, position, text in reader.first_sheet_cells(content):
-                if text:
-                    rows[row_no][position] = text
+            rows = cell_text.rows_of(reader.first_sheet_cells(content))
         except MemoryError:
             raise
         except Exception as error:
             # Damaged bytes can fail in any layer, from the zip archive to a string's index.
-            return [(None, None, None, None, f"{type(error).__name__}: {error}")]
-        cells = {row_no: list(map(row.get, range(max(row) + 1))) for row_no, row in rows.items()}
-        extent = max(map(len, cells.values()), default=0), max(cells, default=None)
-        return [(*row, *extent, None) for row in (*cells.items(), (None, None))]
+            yield workbook, None, None, None, None, f"{type(error).__name__}: {error}"
+            return
+        width, last_row = max(map(len, rows.values()), default=0), max(rows, default=None)
+        for row_no, cells in rows.items():
+            yield workbook, row_no, cells, width, last_row, None
+        yield workbook, None, None, width, last_row, None
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
         for batch in batches:
-            for workbook, content in zip(batch[key].to_pylist(), batch["content"]):
-                pending += [(workbook, *line) for line in lines(content.as_py())]
-                if len(pending) >= _ROWS_PER_BATCH:
-                    yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
-                    pending = []
-        if pending:
-            yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
+            sheets = starmap(lines, zip(batch[key].to_pylist(), batch["content"].to_pylist()))
+            for some_lines in batched(chain.from_iterable(sheets), _ROWS_PER_BATCH):
+                yield pa.record_batch(list(zip(*some_lines)), schema=arrow_schema)
 
     files = workbooks.select(key, "content")
     cores = files.sparkSession.sparkContext.defaultParallelism

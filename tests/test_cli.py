@@ -1,9 +1,26 @@
+import shutil
+from datetime import datetime
+
 import pytest
+from pyspark.sql.types import StructType
 
 from evenkeel import cli
 from evenkeel.config import Config
+from evenkeel.frames import small_frame
+from evenkeel.queries import streams
+from evenkeel.register import SIDES
 from evenkeel.settings import HOT_KEY_ROWS, hot_key_rows
-from tests.support import bag, pair_frame, pair_table, session_settings, values_of
+from evenkeel.sources.edit_log import EDIT_SCHEMA
+from tests.support import (
+    CODES_SCHEMA,
+    bag,
+    pair_frame,
+    pair_table,
+    session_settings,
+    sql_result,
+    tuples,
+    values_of,
+)
 from tests.xlsx_files import register_workbook, text_workbook
 
 A, B, C = ("a", None), ("b", "x"), ("c", "y")
@@ -27,6 +44,7 @@ def run(lake, sql_database, tmp_path):
 
 def test_load_and_preview(run, tmp_path, capsys):
     (tmp_path / "files/a.xlsx").write_bytes(register_workbook("Öby"))
+    # A damaged file, made up for the test.
     (tmp_path / "files/bad.xlsx").write_bytes(b"")
     assert run("load {}/files db:dbo.codes lake:codes --mode append") == 0
     assert "bad.xlsx" in capsys.readouterr().out
@@ -40,12 +58,55 @@ def test_load_and_preview(run, tmp_path, capsys):
 def test_watch_loads_each_file_once(run, lake, tmp_path):
     for name in "AB":
         (tmp_path / f"files/{name}.xlsx").write_bytes(register_workbook(name))
+        # A damaged file, made up for the test.
         (tmp_path / f"files/bad {name}.xlsx").write_bytes(b"?")
         assert run("watch {}/files lake:codes lake:quarantine {}/checkpoint") == 0
     assert bag(lake.table("codes").read().select("object_name")) == bag(["A", "B"])
     assert bag(lake.table("quarantine").read().select("content")) == bag([[b"?"]] * 2)
 
 
+def test_load_once_skips_copies_and_files_already_loaded(run, lake, tmp_path):
+    first, second = register_workbook("A"), register_workbook("B")
+    for arrivals in ({"a": first}, {"copy of a": first, "b": second}):
+        for name, content in arrivals.items():
+            (tmp_path / f"files/{name}.xlsx").write_bytes(content)
+        assert run("load-once {}/files lake:codes db:ledger") == 0
+    assert bag(lake.table("codes").read().select("object_name")) == bag(["A", "B"])
+
+
+@pytest.mark.parametrize(
+    ("line", "statement"),
+    [
+        ("track-activity {}/files lake:out", streams.STREAM_EDIT_ACTIVITY_SQL),
+        ("track-lag {}/files lake:out", streams.STREAM_REPLICATION_LAG_SQL),
+        ("track-drift {}/files lake:l lake:r db:edited lake:out", streams.STREAM_DRIFT_MONITOR_SQL),
+    ],
+    ids=["activity", "lag", "drift"],
+)
+def test_a_folder_of_edits_is_tracked(run, lake, odd_dir, tmp_path, line, statement):
+    for name in ("first", "again"):
+        shutil.copy(f"{odd_dir}/code_edits.parquet", tmp_path / f"files/{name}.parquet")
+    for side in SIDES:
+        lake.table(side[0]).create_from(f"{odd_dir}/codes_{side}.parquet")
+    assert run(line + " {}/checkpoint --files-per-batch 1") == 0
+    names, expected = sql_result(odd_dir, statement)
+    stored = tuples(lake.table("out").read().select(*names))
+    assert bag(row for row in stored if row[1:] != (0, 0)) == expected
+
+
+def test_a_folder_of_edits_is_replicated(spark, run, lake, sql_database, tmp_path):
+    unit, moment = ("x", *[None] * 6), datetime(2024, 7, 1)
+    edits = small_frame(spark, [(7, "left", "insert", 1, moment, moment, *unit)], EDIT_SCHEMA)
+    edits.write.parquet(str(tmp_path / "edits"))
+    schema = StructType.fromDDL(f"id long, {CODES_SCHEMA}")
+    left, right = lake.table("a").create(schema), sql_database.table("b").create(schema)
+    mart = sql_database.table("mart").create(schema.add("last_edit_id", "long"), ["id"])
+    assert run("spread-inserts {0}/edits lake:a db:b {0}/inserts") == 0
+    assert run("follow-edits {0}/edits db:mart {0}/follow --side left") == 0
+    assert values_of(left) == values_of(right) == bag([unit])
+    assert tuples(mart.read()) == [(1, *unit, 7)]
+
+
 def test_compare_and_the_kinds_of_sync(run, lake, sql_database, capsys):
     a, c = pair_table(lake, "a", [A, A]), pair_table(lake, "c", [C])
     b = pair_table(sql_database, "b", [B])

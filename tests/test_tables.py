@@ -140,11 +140,13 @@ def test_the_slower_of_two_writers_is_refused(spark, lake, monkeypatch):
 
 def test_a_stage_keeps_awkward_values_apart(spark, tmp_path):
     values = [None, "", "null", "V", "v", "\N{CYRILLIC CAPITAL LETTER EN}", "H", "../=%", "x" * 999]
+    values += ["7", "007", "NULL", "no_value", "V\n"]
     stage = Stage(spark, str(tmp_path))
     stage.write(spark.range(5))
     folder = stage.write(pair_frame(spark, [(value, "row") for value in values]), split_by="k")
     assert bag(stage.read().select("k")) == bag([value] for value in values)
     assert len(list(Path(folder).glob("*=*"))) == len(values)
+    assert Path(folder, "stage_part=V").exists()
     for row_id, value in enumerate(values, 1):
         assert bag(stage.read_part(value)) == bag([(row_id, value, "row")])
     assert stage.read_part("unknown").isEmpty()
