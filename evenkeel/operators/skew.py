@@ -145,4 +145,6 @@ def _with_ranges(rows: DataFrame, order: str) -> DataFrame:
     parts = hot_key_parts(rows.sparkSession)
     bounds = rows.approxQuantile(order, [part / parts for part in range(parts)], 0.25 / parts)
     splits = [-math.inf, *sorted({0.0, *bounds}), math.inf]
-    return Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)
+    ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)
+    # A join on a floating-point number can't reuse a partitioning by that number.
+    return ranged.withColumn("_range", F.col("_range").cast("int"))

@@ -8,21 +8,18 @@ import pytest
 from evenkeel.queries import comparisons, syncs, units
 from tests.support import AS_IF_LARGE, assert_unique_ids, bag, session_settings, sql_result
 
-# Spark gives up on a stage whose input disappears four times in a row.
-MOST_LOSSES_PER_STAGE = 1
-
 
 @contextmanager
 def losing_executors(spark):
-    """Do to each running stage what a lost executor does. Yields the stages that were hit."""
+    """Do once to each stage what a lost executor does. Yields the stages that were hit."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    hit, finished = [], threading.Event()
+    hit, finished = set(), threading.Event()
 
     def lose_tasks_and_shuffle_output():
         while not finished.wait(0.02):
-            stages = list(tracker.getActiveStageIds())
-            if stages and all(hit.count(stage) < MOST_LOSSES_PER_STAGE for stage in stages):
-                hit.extend(stages)
+            stages = set(tracker.getActiveStageIds())
+            if stages and hit.isdisjoint(stages):
+                hit.update(stages)
                 context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
                 for task in context.taskScheduler().taskIdToTaskSetManager().keySet().toArray():
                     context.killTaskAttempt(task, False, "lost on purpose")

@@ -89,6 +89,12 @@ def test_numbering_equals_a_plain_window_and_spreads_hot_groups(skewed):
     assert largest_task_share(numbered, F.nullif("place", F.lit(0))) < 0.3
 
 
+def test_hot_groups_stay_spread_when_spark_merges_small_partitions(spark, skewed):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        numbered = numbered_per_side(skewed.where("key = 0"), ["key"], "id", "place")
+        assert largest_task_share(numbered, F.nullif("place", F.lit(0))) < 0.3
+
+
 def test_one_long_sheet_is_cleaned_by_many_tasks(spark):
     cells = F.array_repeat(F.lit("x"), 7).alias("cells")
     grid = spark.range(ROWS).select(F.lit(1).alias("file_id"), F.col("id").alias("row_no"), cells)
