@@ -64,40 +64,61 @@ def _by_doubling(direct: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Link each text ``source`` to the smallest member of its connected component, its ``target``.
 
-    Direction is ignored, and the smallest members themselves get no row. A step merges what each
-    task can see, then re-points every link at its target's own smallest target. This is the
-    alternation of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), with a
-    union-find in each task. The number of links never grows.
+    Direction is ignored, and the smallest members themselves get no row. A step merges neighbouring
+    nodes and keeps only the links between different merged nodes (Bögeholz et al., "In-database
+    connected component analysis", 2020). Finished components drop out and the others shrink by a
+    factor, until what is left is small enough to finish in memory.
     """
+    state, merges = Snapshot(_undirected(links)), []
+    while _tasks_for(state) > 1:
+        with state as earlier:
+            merged = Snapshot(_merged_neighbours(earlier.rows, step=len(merges))).rows
+            halfway = _renamed(earlier.rows, "source", merged, probe=earlier.rows)
+            state = Snapshot(_undirected(_renamed(halfway, "target", merged, probe=earlier.rows)))
+        merges.append(merged)
+    members = Snapshot(_remaining_components(state.rows)).rows
+    for merged in reversed(merges):
+        absorbed = Snapshot(_renamed(merged, "target", members, probe=merged)).rows
+        members = members.unionByName(absorbed)
+    return members
+
+
+def _undirected(links: DataFrame) -> DataFrame:
+    """Each linked pair of different nodes once, from the greater to the smaller."""
     ends = "source", "target"
-    downward = links.select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
-    state = Snapshot(downward.where(F.col("source") != F.col("target")).distinct())
-    # At first one source may have very many links. After one merge it has at most one per task.
-    spread_by = ends
-    while True:
-        tasks = _tasks_for(state)
-        with state:
-            merging = _merged_in_tasks(state.rows.repartition(tasks, *spread_by))
-            merged = Snapshot(merging, moved=F.count_if("moved"))
-        pointers = merged.rows.drop("moved")
-        if tasks == 1:
-            return pointers
-        onward = pointers.groupBy("source").agg(F.min("target")).toDF("target", "onward")
-        jumped = lookup_join(pointers, onward, ["target"], "left").select(
-            "source", F.coalesce("onward", "target").alias("target"), "onward"
-        )
-        with merged:
-            state = Snapshot(jumped, moved=F.count("onward"))
-        if spread_by != ends and merged.totals["moved"] == state.totals["moved"] == 0:
-            return state.rows.select(*ends)
-        spread_by = ("source",)
+    downward = links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends)
+    return downward.where(F.col("source") != F.col("target")).distinct()
+
+
+def _merged_neighbours(links: DataFrame, step: int) -> DataFrame:
+    """Merge the nodes that choose the same leader, itself or a neighbour, into their smallest.
+
+    At first the smallest name leads, which folds up the usual stars at once. Later steps go by a
+    new random order each, so that no order of the names can keep a chain long.
+    """
+    ends = "source", "target"
+    ranked = (
+        F.struct((F.xxhash64(F.lit(step), end) if step else F.lit(0)), F.col(end).alias("node"))
+        for end in ends
+    )
+    offers = links.select(F.explode(F.array(*ends)), F.least(*ranked)).toDF("source", "leader")
+    choices = offers.groupBy("source").agg(F.min("leader").alias("leader"))
+    smallest = choices.groupBy("leader").agg(F.min("source").alias("target"))
+    merged = lookup_join(choices, smallest, ["leader"], probe=offers).drop("leader")
+    return merged.where(F.col("source") != F.col("target"))
+
+
+def _renamed(links: DataFrame, end: str, merged: DataFrame, probe: DataFrame) -> DataFrame:
+    """The links with the node at one end replaced by the one it was merged into, if any."""
+    joined = lookup_join(links, merged.toDF(end, "merged"), [end], "left", probe=probe)
+    return joined.withColumn(end, F.coalesce("merged", end)).select("source", "target")
 
 
-def _merged_in_tasks(links: DataFrame) -> DataFrame:
-    """Replace each task's links by links to the smallest node that they connect within the task."""
+def _remaining_components(links: DataFrame) -> DataFrame:
+    """What `components` gives, by union-find, for no more links than one task may hold."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, highest_target = {}, {}
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
 
         def root(node: str) -> str:
             while (parent := parents.get(node, node)) != node:
@@ -106,18 +127,14 @@ def _merged_in_tasks(links: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            for source, target in zip(*batch.to_pydict().values()):
-                highest_target[source] = max(target, highest_target.get(source, target))
-                low, high = sorted((root(source), root(target)))
+            for link in zip(*batch.to_pydict().values()):
+                low, high = sorted(map(root, link))
                 if low != high:
                     parents[high] = low
         if nodes := list(parents):
-            roots = [root(node) for node in nodes]
-            moved = [highest_target.get(node) != found for node, found in zip(nodes, roots)]
-            yield pa.record_batch({"source": nodes, "target": roots, "moved": moved})
+            yield pa.record_batch({"source": nodes, "target": [root(node) for node in nodes]})
 
-    schema = "source string, target string, moved boolean"
-    return links.select("source", "target").mapInArrow(merge, schema)
+    return links.coalesce(1).mapInArrow(connect, "source string, target string")
 
 
 def dependency_depths(links: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def narrowed_to(table: DataFrame, wanted: Snapshot, on: Sequence[str]) -> DataFr
     if wanted.count * _BYTES_PER_HASH > broadcast_bytes(table.sparkSession):
         return table
     # A value's hash depends on its type.
-    typed = wanted.rows.select(*(column(n).try_cast(table.schema[n].dataType) for n in on))
+    fields = table.select(*columns(on)).schema
+    typed = wanted.rows.select(*(column(field.name).try_cast(field.dataType) for field in fields))
     hashes = F.broadcast(typed.toDF(*on).select(row_hash(on).alias("_wanted")))
     return table.join(hashes, row_hash(on) == F.col("_wanted"), "semi")
 
