@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from evenkeel.errors import UnusableFiles
 from evenkeel.frames import concurrently, union_all
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 
 # What the ledger says about a workbook.
 CLAIMED, LOADED, SKIPPED, REFUSED = "claimed", "loaded", "skipped", "refused"
+_LEDGER_COLUMNS = "digest string, status string, reason string"
 
 
 class Delivery(NamedTuple):
@@ -100,7 +102,9 @@ def screen_workbooks(
     decoded = decode_workbooks(workbooks, key)
     verdicts = Snapshot(sheets.workbook_verdicts(decoded, layout, key)).rows
     unusable = verdicts.where(F.col("reason").isNotNull()).select(key, "status", "reason")
-    quarantine.write(workbooks.join(unusable, key), "append")
+    # Knowing how few they are lets Spark pick them out without shuffling every workbook's bytes.
+    with Snapshot(unusable) as counted:
+        quarantine.write(workbooks.join(counted.rows, key), "append")
     return verdicts
 
 
@@ -136,13 +140,17 @@ def load_each_once(
             ledger.merge(change_set(upserts=done), [key])
 
 
+def unlisted_digests(workbooks: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The key, ``received_at`` and ``digest`` of each workbook whose key is not listed."""
+    digests = workbooks.select(key, "received_at", F.sha2("content", 256).alias("digest"))
+    return digests.join(listed, key, "anti")
+
+
 def _claim_new(workbooks: DataFrame, key: str, ledger: Table) -> None:
     """Enter each new workbook in the ledger: as skipped if it is a copy, else as claimed."""
-    no_text = F.lit(None).cast("string")
-    entry = key, "digest", no_text.alias("status"), no_text.alias("reason")
-    digests = workbooks.select(key, "received_at", F.sha2("content", 256).alias("digest"))
-    entered = ledger.ensure(digests.select(*entry).schema, [key]).read()
-    with Snapshot(digests.join(entered, key, "anti")) as new:
+    entry = StructType([workbooks.schema[key], *StructType.fromDDL(_LEDGER_COLUMNS)])
+    entered = ledger.ensure(entry, [key]).read()
+    with Snapshot(unlisted_digests(workbooks, entered, key)) as new:
         if not new.count:
             return
         earliest = F.min_by(key, packed(["received_at", key]))

@@ -17,7 +17,7 @@ def links_per_task(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold``, in bytes. Nothing larger is ever broadcast."""
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes, the limit for every broadcast."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 

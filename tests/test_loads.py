@@ -11,10 +11,10 @@ from evenkeel.operators.quality import with_broken_rules
 from evenkeel.operators.sheets import SheetLayout
 from evenkeel.plans import loads
 from evenkeel.plans.refresh import refresh
-from evenkeel.queries.workspace import read_tables
+from evenkeel.queries.workspace import read_table, read_tables
 from evenkeel.sources.workbooks import write_workbook_files
 from tests import xls_files
-from tests.support import bag, pair_frame, pair_table, tuples, values_of
+from tests.support import bag, pair_frame, pair_table, plan_of, tuples, values_of
 from tests.xlsx_files import package, register_workbook, text_workbook
 
 # Deliberately damaged or unfitting files, made up for the test.
@@ -155,6 +155,15 @@ def test_a_stopped_load_resumes_without_loss_or_repeat(
     )
 
 
+def test_finding_new_workbooks_shuffles_digests_and_not_bytes(spark, lake, as_if_large, odd_dir):
+    workbooks = read_table(spark, odd_dir, "workbooks")
+    ledger = lake.table("ledger").write(spark.range(5).toDF("workbook_id"), "append")
+    new = loads.unlisted_digests(workbooks, ledger.read(), "workbook_id")
+    assert new.count() == workbooks.count() - 5
+    plan = plan_of(new)
+    assert plan.index("Exchange") < plan.index("sha2(")
+
+
 def test_inserting_new_records_is_harmless_to_repeat(spark, database):
     target = pair_table(database, "units", [("a", None)])
     records = pair_frame(spark, [("a", None), ("a", ""), ("a", "")]).withColumnRenamed("id", "line")
