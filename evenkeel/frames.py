@@ -30,6 +30,14 @@ def both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column: this one, after as many underscores as make it new to all."""
+    taken = {existing.lower() for rows in frames for existing in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few report lines as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)

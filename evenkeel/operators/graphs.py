@@ -62,21 +62,21 @@ def _by_doubling(direct: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Link each text ``source`` to the smallest member of its connected component, its ``target``.
+    """Link each ``source`` to the smallest member of its connected component, its ``target``.
 
     Direction is ignored, and the smallest members themselves get no row. A step merges neighbouring
     nodes and keeps only the links between different merged nodes (Bögeholz et al., "In-database
     connected component analysis", 2020). Finished components drop out and the others shrink by a
-    factor, until what is left is small enough to finish in memory.
+    factor, until no link is left. Nodes may be of any type that Spark can order.
     """
     state, merges = Snapshot(_undirected(links)), []
-    while _tasks_for(state) > 1:
+    while state.count:
         with state as earlier:
             merged = Snapshot(_merged_neighbours(earlier.rows, step=len(merges))).rows
             halfway = _renamed(earlier.rows, "source", merged, probe=earlier.rows)
             state = Snapshot(_undirected(_renamed(halfway, "target", merged, probe=earlier.rows)))
         merges.append(merged)
-    members = Snapshot(_remaining_components(state.rows)).rows
+    members = merges.pop() if merges else state.rows
     for merged in reversed(merges):
         absorbed = Snapshot(_renamed(merged, "target", members, probe=merged)).rows
         members = members.unionByName(absorbed)
@@ -114,29 +114,6 @@ def _renamed(links: DataFrame, end: str, merged: DataFrame, probe: DataFrame) ->
     return joined.withColumn(end, F.coalesce("merged", end)).select("source", "target")
 
 
-def _remaining_components(links: DataFrame) -> DataFrame:
-    """What `components` gives, by union-find, for no more links than one task may hold."""
-
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node: str) -> str:
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = parents.get(parent, parent)
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for link in zip(*batch.to_pydict().values()):
-                low, high = sorted(map(root, link))
-                if low != high:
-                    parents[high] = low
-        if nodes := list(parents):
-            yield pa.record_batch({"source": nodes, "target": [root(node) for node in nodes]})
-
-    return links.coalesce(1).mapInArrow(connect, "source string, target string")
-
-
 def dependency_depths(links: DataFrame) -> DataFrame:
     """For each linked text node, as ``source``, the ``depth`` of the longest chain that it starts.
 
