@@ -42,7 +42,12 @@ def composed(text: Column) -> Column:
     return F.when(F.octet_length(text) > F.length(text), by_icu).otherwise(text)
 
 
+def lower_case(text: Column) -> Column:
+    """The text in lower case by Unicode's own rules. Plain ``lower`` follows the JVM's language."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def normalized(text: Column) -> Column:
     """The text composed, in lower case, with white space collapsed and trimmed; null if empty."""
-    spaced = F.regexp_replace(F.lower(composed(text)), "[ \t\r\n\N{NO-BREAK SPACE}]+", " ")
+    spaced = F.regexp_replace(lower_case(composed(text)), "[ \t\r\n\N{NO-BREAK SPACE}]+", " ")
     return F.nullif(F.trim(spaced), F.lit(""))
