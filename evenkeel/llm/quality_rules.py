@@ -17,7 +17,7 @@ from evenkeel.llm.expressions import let, text_or_empty
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _BULLET_LINE = r"\A\s*+(?:[•‣◦▪●]|[-*]\s)"
-_REPEAT_WINDOW = 8
+_REPEAT_WINDOW, _HASHED_WORDS = 8, 6
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = {
@@ -153,19 +153,29 @@ def _measures(text: Column, stop_words: Iterable[str]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words in repeated windows. Only a text that has any pays for sorting them."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
-    all_windows = F.transform(
-        firsts, lambda _, place: F.concat_ws(" ", F.slice(words, place + 1, _REPEAT_WINDOW))
-    )
-
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda one, at: F.struct(one.alias("window"), at.alias("at")))
-        starts = F.sort_array(let(F.sort_array(placed), _beside_an_equal)["at"])
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(starts, _words_from)).otherwise(0)
+    """The number of words in repeated windows.
 
-    return let(all_windows, covered)
+    Most texts have none, which hashes of a few words from each window prove. Only the others have
+    their windows spelled out and sorted.
+    """
+    places = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
+
+    def window(at: Column, steps: Iterable[int]) -> list[Column]:
+        # Spark's slice would copy the whole array for each window.
+        return [words[at + step] for step in steps]
+
+    def spelled_out(at: Column) -> Column:
+        whole = F.concat_ws(" ", *window(at, range(_REPEAT_WINDOW)))
+        return F.struct(whole.alias("window"), at.alias("at"))
+
+    hashes = F.transform(places, lambda at: F.xxhash64(*window(at, range(_HASHED_WORDS))))
+    placed = F.sort_array(F.transform(places, spelled_out))
+    starts = F.sort_array(let(placed, _beside_an_equal)["at"])
+    return (
+        F.when(F.size(words) <= _REPEAT_WINDOW, 0)
+        .when(F.size(F.array_distinct(hashes)) > F.size(words) - _REPEAT_WINDOW, 0)
+        .otherwise(let(starts, _words_from))
+    )
 
 
 def _beside_an_equal(placed: Column) -> Column:
