@@ -11,6 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.functions.text import lower_case
 from evenkeel.llm.expressions import let, text_or_empty
 from evenkeel.llm.licence_texts import NAMES, NOTICE_PHRASES, full_texts
 from evenkeel.operators.skew import lookup_join
@@ -52,8 +53,7 @@ _BROADCAST_DIGESTS = 100_000
 
 def _canonical_lines(text: Column) -> Column:
     """The letters and digits of each line, after a line feed each, with spellings made uniform."""
-    # The collation makes lower-casing independent of the machine's language.
-    form = F.concat(F.lit("\n"), F.collate(F.lower(F.collate(text, "UTF8_LCASE")), "UTF8_BINARY"))
+    form = F.concat(F.lit("\n"), lower_case(text))
     form = F.regexp_replace(form, f"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_NUMBER})", "\n")
     form = F.regexp_replace(form, r"copyright([^\p{L}]++)owner", "copyright$1holder")
     for spelling, uniform in EQUIVALENT_SPELLINGS.items():
