@@ -4,7 +4,6 @@ The file's own normaliser and pre-tokenizer find the words. `MergeTable` turns t
 """
 
 import json
-import re
 from functools import cached_property
 from pathlib import Path
 
@@ -17,52 +16,42 @@ from tokenizers import Tokenizer
 from evenkeel.llm.merge_table import MergeTable
 from evenkeel.llm.ragged import nest, row_sums
 from evenkeel.llm.tasks import broadcast_model, with_computed, with_computed_from_text
-from evenkeel.llm.tokenizing import PROBE, ChunkMemo, packed_ids
+from evenkeel.llm.tokenizing import (
+    CHUNK_END,
+    PROBE,
+    ChunkMemo,
+    joined_chunks,
+    load_tokenizer,
+    packed_ids,
+    split_at,
+)
 
 # Byte-level vocabularies write a visible Latin-1 byte as itself, and the others from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted({*range(256)} - {*_VISIBLE}))
 }
-# Among the words, the nth special token stands as the nth character beyond that alphabet.
-_FIRST_SPECIAL = ord(max(_BYTE_OF)) + 1
-_MATCHING_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+_OTHER_KINDS_OF_BPE = ("dropout", "continuing_subword_prefix", "ignore_merges")
 
 
 class Encoder:
     """Gives the ids that ``tokenizers`` does without added special tokens, truncation or padding.
 
-    A file that works in another way than plain byte-level BPE is refused with a ``ValueError``.
+    A file that works in another way than plain BPE is refused with a ``ValueError``.
     """
 
     def __init__(self, tokenizer_file: str | Path):
-        library = Tokenizer.from_file(str(tokenizer_file))
-        library.no_truncation()
-        library.no_padding()
-        settings = json.loads(library.to_str())
-        model, added = settings["model"], settings["added_tokens"]
-        ids, suffix = library.get_vocab(), model.get("end_of_word_suffix") or ""
-        if (
-            model["type"] != "BPE"
-            or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
-            or any(token[option] for token in added for option in _MATCHING_OPTIONS)
-            or not all(char in ids and char + suffix in ids for char in _BYTE_OF)
-        ):
-            raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
-        self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
+        library = load_tokenizer(tokenizer_file)
+        settings, ids = json.loads(library.to_str()), library.get_vocab()
+        model = settings["model"]
+        if model["type"] != "BPE" or any(map(model.get, _OTHER_KINDS_OF_BPE)):
+            raise ValueError(f"{tokenizer_file} is not a plain BPE tokenizer")
+        # Without its merges, the tokenizer only finds the words and spells them in single symbols.
+        self._speller = Tokenizer.from_str(json.dumps(settings | {"model": model | {"merges": []}}))
+        self._speller.add_special_tokens([CHUNK_END])
+        self._chunk_end = self._speller.token_to_id(CHUNK_END)
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]]
-        self.table = MergeTable(np.array(merges, np.int64).reshape(-1, 3), max(ids.values()) + 1)
-
-        specials = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._stand_ins = {token: chr(_FIRST_SPECIAL + n) for n, token in enumerate(specials)}
-        self._inner_symbols, self._final_symbols = (
-            np.array(
-                [ids.get(chr(point) + ending, -1) for point in range(_FIRST_SPECIAL)]
-                + [ids[token] for token in specials]
-            )
-            for ending in ("", suffix)
-        )
+        self._table = MergeTable(np.array(merges, np.int64).reshape(-1, 3), self._chunk_end + 1)
         found = ChunkMemo(self._encode_chunks)(pa.array([PROBE]))[0].as_py()
         if found != library.encode(PROBE, add_special_tokens=False).ids:
             raise ValueError(f"the tokens of {tokenizer_file} reach across white space")
@@ -72,26 +61,16 @@ class Encoder:
         """The function from an array of texts to their lists of ids."""
         return ChunkMemo(self._encode_chunks)
 
-    def _words(self, chunk: str) -> list[str]:
-        words = []
-        for part in self._special.split(chunk):
-            if part in self._stand_ins:
-                words.append(self._stand_ins[part])
-            else:
-                normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                words += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
-        return words
-
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        split = [self._words(chunk) for chunk in chunks]
-        words = [word for some_words in split for word in some_words]
-        lengths = np.fromiter(map(len, words), np.int64)
-        points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        symbols, finals = self._inner_symbols[points], np.cumsum(lengths) - 1
-        symbols[finals] = self._final_symbols[points[finals]]
-        tokens, per_word = self.table.encode(symbols, lengths)
-        per_chunk = row_sums(per_word, np.fromiter(map(len, split), np.int64))
-        return nest(tokens.astype(np.int32), per_chunk)
+        spelled, word_numbers = [], []
+        for text in joined_chunks(chunks):
+            spelling = self._speller.encode(text, add_special_tokens=False)
+            spelled += spelling.ids
+            word_numbers += spelling.word_ids
+        symbols = np.array(spelled, np.int64)
+        is_last = (np.diff(word_numbers, append=-1) != 0) | (symbols == self._chunk_end)
+        tokens = self._table.encode(symbols, np.diff(np.flatnonzero(is_last), prepend=-1))
+        return split_at(tokens, self._chunk_end)
 
 
 class Decoder:

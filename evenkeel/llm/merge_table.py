@@ -5,14 +5,12 @@ two neighbours in it are compatible: merging their own text would leave them as
 tested for all neighbours together, and only the words that fail are merged pair by pair.
 """
 
-from functools import cached_property
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 
 from evenkeel.llm.ragged import offsets_of, owners_of
-from evenkeel.llm.tokenizing import merge_exactly
 
 _NONE = -1
 
@@ -51,25 +49,36 @@ class MergeTable:
         token_at[final_states] = list(spellings)
         return pd.Index(list(edges)), token_at
 
-    @cached_property
-    def _merge_by_pair(self) -> dict[tuple[int, int], tuple[int, int]]:
-        ranked = enumerate(self._merges.tolist())
-        return {(left, right): (rank, joined) for rank, (left, right, joined) in ranked}
-
-    def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of words with these symbols and lengths, and the number of tokens per word."""
+    def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The tokens of words with these symbols and lengths, one word after the other."""
         tokens, words = self.propose(symbols, lengths)
         inner = np.flatnonzero(words[1:] == words[:-1])
-        failed = np.unique(words[inner[~self.compatible(tokens[inner], tokens[inner + 1])]])
-        starts = offsets_of(lengths)
-        redone = [
-            merge_exactly(symbols[start:end].tolist(), self._merge_by_pair.get)
-            for start, end in zip(starts[failed], starts[failed + 1])
-        ]
-        verified = ~np.isin(words, failed)
-        tokens = np.append(tokens[verified], np.fromiter(chain.from_iterable(redone), np.int64))
-        words = np.append(words[verified], failed.repeat(np.fromiter(map(len, redone), np.int64)))
-        return tokens[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(lengths))
+        failed = np.zeros(len(lengths), bool)
+        failed[words[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]] = True
+        verified, redone = ~failed[words], failed.repeat(lengths)
+        parts = [(tokens[verified], words[verified])]
+        parts += self._merged_exactly(symbols[redone], owners_of(lengths)[redone])
+        tokens, words = map(np.concatenate, zip(*parts))
+        return tokens[np.argsort(words, kind="stable")]
+
+    def _merged_exactly(
+        self, tokens: np.ndarray, words: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Join each word's best-ranked pair, over and over. Gives the words as they get finished."""
+        no_rank = len(self._merges)
+        while len(tokens):
+            ranks = np.append(self._pairs.get_indexer(tokens[:-1] * self._size + tokens[1:]), _NONE)
+            starts = np.flatnonzero(np.diff(words, prepend=-1))
+            ranks[ranks == _NONE] = ranks[starts - 1] = no_rank
+            best = np.minimum.reduceat(ranks, starts).repeat(np.diff(starts, append=len(words)))
+            going = best < no_rank
+            yield tokens[~going], words[~going]
+            places = np.flatnonzero(going & (ranks == best))
+            # In a run of one token the pairs overlap, and every other one from the left is joined.
+            run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
+            places = places[(places - run_starts) % 2 == 0]
+            tokens[places], going[places + 1] = self._merges[ranks[places], 2], False
+            tokens, words = tokens[going], words[going]
 
     def propose(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of greedy longest match, and the number of the word that each belongs to."""

@@ -16,13 +16,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from evenkeel.frames import small_frame
 from evenkeel.functions.rows import columns
 from evenkeel.llm.ragged import nest, offsets_of, unnest
 from evenkeel.llm.tasks import broadcast_model, with_computed_from_text
-from evenkeel.llm.tokenizing import PROBE, ChunkMemo, packed_ids
+from evenkeel.llm.tokenizing import (
+    CHUNK_END,
+    PROBE,
+    ChunkMemo,
+    joined_chunks,
+    load_tokenizer,
+    packed_ids,
+    split_at,
+)
 from evenkeel.settings import hot_key_parts
 from evenkeel.sources.scratch import Snapshot
 
@@ -30,13 +37,13 @@ _SLOTS = "array<struct<first: long, last: long, copies: int, sequence: long, off
 
 
 class _LibraryEncoder:
-    """The ids of any ``tokenizers`` file whose tokens don't run on from a word into white space."""
+    """The ids of any ``tokenizers`` file whose tokens don't reach beyond the ends of words."""
 
     def __init__(self, tokenizer_file: str | Path):
-        self._library = Tokenizer.from_file(str(tokenizer_file))
-        self._library.no_truncation()
-        self._library.no_padding()
-        if ChunkMemo(self._encode_chunks)(pa.array([PROBE])) != self._encode_chunks([PROBE]):
+        self._library = load_tokenizer(tokenizer_file)
+        expected = self._library.encode(PROBE, add_special_tokens=False).ids
+        self._library.add_special_tokens([CHUNK_END])
+        if ChunkMemo(self._encode_chunks)(pa.array([PROBE]))[0].as_py() != expected:
             raise ValueError(f"the tokens of {tokenizer_file} reach across white space")
 
     @cached_property
@@ -46,11 +53,10 @@ class _LibraryEncoder:
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids = []
-        for start in range(0, len(chunks), 2048):
-            some = chunks[start : start + 2048]
-            ids += [e.ids for e in self._library.encode_batch_fast(some, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
+        encode, found = self._library.encode_batch_fast, []
+        for text in joined_chunks(chunks):
+            found += encode([text], add_special_tokens=False)[0].ids
+        return split_at(np.array(found, np.int32), self._library.token_to_id(CHUNK_END))
 
 
 def cut_into_pieces(

@@ -6,8 +6,8 @@ it. One pass from left to right finds that piece for every prefix, and with it t
 Questions about truncation and budgets are then lookups in that table.
 """
 
-import re
 from functools import cached_property, lru_cache
+from itertools import chain
 from pathlib import Path
 
 import ahocorasick
@@ -21,10 +21,9 @@ from sentencepiece import SentencePieceProcessor
 from evenkeel.functions.rows import column
 from evenkeel.llm.ragged import nest, offsets_of, unnest
 from evenkeel.llm.tasks import broadcast_model, with_computed_from_text
-from evenkeel.llm.tokenizing import PROBE, ChunkMemo, merge_exactly
+from evenkeel.llm.tokenizing import CROSSES_CHUNKS, PROBE, ChunkMemo, merge_exactly
 
 _SPACE_MARK = "▁"
-_CROSSES_CHUNKS = re.compile(f"[^{_SPACE_MARK}][{_SPACE_MARK}\n]")
 _REMEMBERED_PAIRS = 2**18
 
 
@@ -44,7 +43,7 @@ class PrefixCounter:
         }
         expected = [len(model.encode(PROBE[: end + 1])) for end in range(len(PROBE))]
         found = _Recurrence(self._merges).counts(" " + PROBE)[2:]
-        if found != expected or any(map(_CROSSES_CHUNKS.search, self._merges)):
+        if found != expected or any(map(CROSSES_CHUNKS.search, self._merges)):
             raise ValueError(f"{model_file} is not a plain BPE model with byte fallback")
 
     @cached_property
@@ -69,7 +68,7 @@ class _Recurrence:
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
         self._pieces = ahocorasick.Automaton()
         for piece in merges:
-            self._pieces.add_word(piece, piece)
+            self._pieces.add_word(piece, (piece, len(piece)))
         self._pieces.make_automaton()
 
     def _stay_apart(self, previous: str, piece: str) -> bool:
@@ -80,22 +79,30 @@ class _Recurrence:
     def counts(self, chunk: str) -> list[int]:
         """The tokens in each prefix, from the empty one. An unknown character costs its bytes."""
         last, may_follow = [""] * (len(chunk) + 1), self._may_follow
-        for end, piece in self._pieces.iter(chunk.replace(" ", _SPACE_MARK)):
-            if not last[end + 1] and may_follow(last[end + 1 - len(piece)], piece):
-                last[end + 1] = piece
-        counts = [0]
-        for piece, char in zip(last[1:], chunk):
-            counts.append(counts[-len(piece)] + 1 if piece else counts[-1] + len(char.encode()))
+        counts, known = [0] * (len(chunk) + 1), 0
+        # With a mark in front, a match ends at the length of its prefix.
+        for end, (piece, length) in self._pieces.iter(" " + chunk.replace(" ", _SPACE_MARK)):
+            if end > known and may_follow(last[end - length], piece):
+                if end > known + 1:
+                    _count_bytes(chunk, counts, known, end - 1)
+                last[end], counts[end], known = piece, counts[end - length] + 1, end
+        if known < len(chunk):
+            _count_bytes(chunk, counts, known, len(chunk))
         return counts
 
     def steps(self, chunks: list[str]) -> pa.ListArray:
         """By how much each character of each chunk changes the count."""
-        counts = [count for chunk in chunks for count in self.counts(chunk)]
-        counts = np.array(counts, np.int32)
+        counts = np.fromiter(chain.from_iterable(map(self.counts, chunks)), np.int32)
         steps = np.diff(counts)[counts[1:] > 0].astype(np.int16)
         return nest(steps, np.fromiter(map(len, chunks), np.int64))
 
 
+def _count_bytes(chunk: str, counts: list[int], start: int, end: int) -> None:
+    """Fill in the counts over a run of characters that no piece holds."""
+    for place in range(start, end):
+        counts[place + 1] = counts[place] + len(chunk[place].encode())
+
+
 def count_tokens(
     docs: DataFrame,
     model_file: str | Path,

@@ -2,21 +2,29 @@
 
 import heapq
 import os
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
-from evenkeel.llm.ragged import offsets_of
+from evenkeel.llm.ragged import nest, offsets_of
 
 # A made-up text on which an operator must agree with a tokenizer's own library before it starts.
 PROBE = " It's  a probe:\n\nthe 2024 naïve  Ｗords,\tслова\r\n   and 字 🦉 interleaved\nonce "
 
+_CLOSING_MARKS = '.,;:!?)"#$%&*'
+# Finds, in a token, a place at which `split_chunks` would cut it.
+CROSSES_CHUNKS = re.compile(rf"[^\s▁][ ▁\n]|[A-Za-z][{_CLOSING_MARKS}]")
 # The first bytes in UTF-8 of all white space beyond ASCII, and of SentencePiece's space mark.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_MEMO_BYTES = 40 * 2**20
+# No chunk can hold this, as it would be cut at the space.
+CHUNK_END = "<chunk end>"
+_CHUNKS_PER_CALL = 128
+_MEMO_BYTES = 48 * 2**20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -24,6 +32,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def load_tokenizer(path: str | Path) -> Tokenizer:
+    """A ``tokenizers`` file without truncation and padding. None of its tokens may span chunks."""
+    library = Tokenizer.from_file(str(path))
+    if any(map(CROSSES_CHUNKS.search, library.get_vocab())):
+        raise ValueError(f"the tokens of {path} reach beyond the ends of words")
+    library.no_truncation()
+    library.no_padding()
+    return library
+
+
+def joined_chunks(chunks: list[str]) -> Iterator[str]:
+    """Texts of many chunks, each closed by `CHUNK_END`. A call of the library is costly by itself."""
+    for start in range(0, len(chunks), _CHUNKS_PER_CALL):
+        yield CHUNK_END.join(chunks[start : start + _CHUNKS_PER_CALL]) + CHUNK_END
+
+
+def split_at(ids: np.ndarray, chunk_end: int) -> pa.ListArray:
+    """The ids of `joined_chunks`, as one list for each chunk."""
+    is_end = ids == chunk_end
+    return nest(ids[~is_end].astype(np.int32), np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
+
 def packed_ids(ids: pa.ListArray) -> pa.Array:
     """Each list of token ids as bytes: little-endian unsigned 32-bit integers."""
     offsets = pa.array(4 * offsets_of(ids.value_lengths().to_numpy()), pa.int32())
@@ -34,7 +64,8 @@ def packed_ids(ids: pa.ListArray) -> pa.Array:
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into chunks that no token crosses; also give the index of each text's first chunk.
 
-    A cut lies before a space or line feed that follows a character which is surely no white space.
+    A cut lies before a space or line feed that follows a character which is surely no white space,
+    and between an ASCII letter and a closing mark such as a comma.
     """
     text_offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
     content = texts.buffers()[2][text_offsets[0] : text_offsets[-1]]
@@ -44,6 +75,10 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lead = np.where(last < 0x80, last, np.where(second_last >= 0xC0, second_last, third_last))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[gaps[(lead > ord(" ")) & ~np.isin(lead, _SPACE_LEADS)]] = True
+    marks = np.flatnonzero((data > ord(" ")) & (data < ord("A")))
+    marks = marks[np.isin(data[marks], list(_CLOSING_MARKS.encode()))]
+    folded = data.take(marks - 1, mode="clip") | 0x20
+    is_cut[marks[(folded >= ord("a")) & (folded <= ord("z"))]] = True
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
