@@ -85,7 +85,8 @@ def _joined(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
     )
     links = _links_between(sets, similarity, block_size)
     degrees = links.groupBy("source").agg(F.sum("links").alias("links"))
-    answers = (
+    # Once stored, the answers bring no partitioning along, so Spark may split a crowded digest.
+    answers = Snapshot(
         sets.select("digest", "copies", F.col("key").alias("source"))
         .join(degrees, "source", "left")
         .join(components(links), "source", "left")
@@ -98,7 +99,7 @@ def _joined(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
     members = linkable.select("digest", "key", "size")
     return union_all(
         [
-            lookup_join(members, answers, ["digest"]).drop("digest"),
+            lookup_join(members, answers.rows, ["digest"]).drop("digest"),
             lone.select("key", "size", F.col("key").alias("component"), F.lit(0).alias("links")),
         ]
     )
