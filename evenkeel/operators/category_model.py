@@ -22,17 +22,16 @@ _FOLDS = 5
 _CUE_LENGTHS = (0, 2, 4)
 # A cue's vote is its share of each category, damped as if it had this many more, neutral rows.
 _DAMPING = 5
-_MOST_CATEGORIES = 100
 # All that a prediction depends on.
 _CASE = ["depth", "ending", "fold"]
 
 
 def category_codes(categories: DataFrame) -> list[str]:
-    """The codes of the short list of categories, in order."""
-    found = categories.select("category").take(_MOST_CATEGORIES + 1)
-    if not 0 < len(found) <= _MOST_CATEGORIES:
-        raise Refusal(f"there must be between 1 and {_MOST_CATEGORIES} categories")
-    return sorted(row.category for row in found)
+    """The codes of the list of categories, in order. They are the model's classes."""
+    [codes] = categories.agg(F.sort_array(F.collect_set("category"))).first()
+    if not codes:
+        raise Refusal("there must be at least one category")
+    return codes
 
 
 def learn(rows: DataFrame, codes: Sequence[str]) -> DataFrame:

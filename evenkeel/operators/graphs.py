@@ -5,19 +5,16 @@ so a chain of n links takes about log n steps. A step ends in a `Snapshot`, whic
 survives lost executors and yields the count that decides whether to go on.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.frames import union_all
 from evenkeel.operators.skew import lookup_join, pairing_join
-from evenkeel.settings import links_per_task
 from evenkeel.sources.scratch import Snapshot
 
+# Lengths double at every step around a cycle, until they stay at this one.
+_ENDLESS = 2**31 - 1
+
 
 def reachable(links: DataFrame) -> DataFrame:
     """Every ``source`` and other ``target`` that it leads to, with the least ``distance``.
@@ -114,84 +111,64 @@ def _renamed(links: DataFrame, end: str, merged: DataFrame, probe: DataFrame) ->
     return joined.withColumn(end, F.coalesce("merged", end)).select("source", "target")
 
 
-def dependency_depths(links: DataFrame) -> DataFrame:
+def dependency_depths(links: DataFrame, most_new_links: int = 64) -> DataFrame:
     """For each linked text node, as ``source``, the ``depth`` of the longest chain that it starts.
 
-    The depth is null for a node that leads to a cycle. A step settles every node whose targets are
-    all settled, as far as each task can see, and then skips over nodes with one open target. Tasks
-    take ranges of names, so nodes of one schema or family mostly settle together.
+    The depth is null for a node that leads to a cycle. A step lets links bypass the `_passable`
+    nodes, and sets aside the nodes that no link leads to any more. When the rest can't shrink,
+    the depths are handed back to the nodes set aside, the latest first. ``most_new_links`` is what
+    bypassing one node may add; a node that would add more waits until its neighbours are gone.
     """
     # A row with a target is an open link of some length. A row without one is a chain known so far.
     ends = F.explode(F.array("source", "target")).alias("source")
     nodes = links.select(ends, F.lit(0).alias("length"))
-    state = first = Snapshot(union_all([nodes, links.withColumn("length", F.lit(1))]).distinct())
-    depths = [first.rows.where(F.col("target").isNull()).select("source")]
-    while True:
-        tasks = _tasks_for(state)
-        open_links = state.rows.where(F.col("target").isNotNull())
-        nodes = state.rows.groupBy("source").agg(
-            F.max(F.when(F.col("target").isNull(), F.col("length"))).alias("length"),
-            F.count("target").alias("waiting"),
+    states = [_with_degrees(union_all([nodes, links.withColumn("length", F.lit(1))]).distinct())]
+    while states[-1].totals["awaited_ends"]:
+        entered = states[-1].rows.where("entering > 0")
+        states.append(_with_degrees(_continued(entered, _passable(entered, most_new_links))))
+    length = F.when(F.col("leaving") > 0, _ENDLESS).otherwise(F.col("length")).alias("length")
+    depths = states.pop().rows.where(F.col("target").isNull()).select("source", "target", length)
+    for state in reversed(states):
+        with state:
+            set_aside = Snapshot(_continued(state.rows.where("entering = 0"), depths))
+        depths = depths.union(set_aside.rows)
+    return depths.select("source", F.nullif("length", F.lit(_ENDLESS)).alias("depth"))
+
+
+def _with_degrees(state: DataFrame) -> Snapshot:
+    """The rows with the number of links ``entering`` and ``leaving`` their source."""
+    with Snapshot(state) as stored:
+        ends = stored.rows.select("target", F.posexplode(F.array("source", "target")))
+        degrees = ends.groupBy(F.col("col").alias("source")).agg(
+            *(
+                F.count(F.when(F.col("pos") == end, F.col("target"))).alias(name)
+                for end, name in enumerate(["leaving", "entering"])
+            )
         )
-        spread = union_all([nodes, open_links]).repartitionByRange(tasks, "source", "target")
-        settled = Snapshot(_settled_in_tasks(spread))
-        depths.append(settled.rows)
-        # If nothing settles, every node left has an open link, and so leads to a cycle.
-        if tasks == 1 or settled.count == 0:
-            return union_all(depths).groupBy("source").agg(F.max("depth").alias("depth"))
-        previous, state = state, _shortened(state.rows, settled.rows)
-        if previous is not first:
-            previous.discard()
-
-
-def _settled_in_tasks(nodes_and_links: DataFrame) -> DataFrame:
-    """The ``depth`` of each node all of whose links, and their targets, settle within its task."""
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        depths, waiting, dependents = {}, {}, defaultdict(list)
-        for batch in batches:
-            for source, target, length, open_links in zip(*batch.to_pydict().values()):
-                if target is None:
-                    depths[source], waiting[source] = length, open_links
-                else:
-                    dependents[target].append((source, length))
-        settled = [node for node, open_links in waiting.items() if open_links == 0]
-        for node in settled:
-            for source, length in dependents[node]:
-                if source in waiting:
-                    depths[source] = max(depths[source], depths[node] + length)
-                    waiting[source] -= 1
-                    if waiting[source] == 0:
-                        settled.append(source)
-        if settled:
-            found = pa.array([depths[node] for node in settled], pa.int32())
-            yield pa.record_batch({"source": settled, "depth": found})
-
-    rows = nodes_and_links.select("source", "target", "length", "waiting")
-    return rows.mapInArrow(settle, "source string, depth int")
-
-
-def _shortened(state: DataFrame, settled: DataFrame) -> Snapshot:
-    """Drop settled nodes and close the links to them; then skip nodes with one open link."""
-    no_target = F.lit(None).cast("string").alias("target")
-    finished = settled.select("source", no_target, F.col("depth").alias("length"))
-    unsettled = lookup_join(state, settled, ["source"], "anti")
-    with Snapshot(_continued(unsettled, finished, probe=state)) as closed:
-        open_links = closed.rows.groupBy("source").agg(F.count("target").alias("waiting"))
-        passable = lookup_join(closed.rows, open_links.where("waiting = 1"), ["source"], "semi")
-        return Snapshot(_continued(closed.rows, passable, probe=closed.rows))
-
-
-def _continued(state: DataFrame, onward: DataFrame, probe: DataFrame) -> DataFrame:
-    """Replace each link to a node of ``onward`` by that node's own rows, of which it has few."""
-    steps = onward.select("source", F.struct("target", "length")).toDF("target", "step")
-    joined = lookup_join(state, steps, ["target"], "left", probe=probe)
-    target = F.when(F.col("step").isNull(), F.col("target")).otherwise(F.col("step.target"))
-    # Lengths double at every step around a cycle. Those are never used, so they may saturate.
-    length = F.try_add("length", F.coalesce("step.length", F.lit(0)))
-    longest = F.max(F.coalesce(length, F.lit(2**31 - 1)))
-    return joined.groupBy("source", target.alias("target")).agg(longest.alias("length"))
+        awaited_ends = F.count_if((F.col("leaving") == 0) & (F.col("entering") > 0))
+        return Snapshot(lookup_join(stored.rows, degrees, ["source"]), awaited_ends=awaited_ends)
 
 
-def _tasks_for(links: Snapshot) -> int:
-    return max(1, math.ceil(links.count / links_per_task(links.rows.sparkSession)))
+def _passable(state: DataFrame, most_new_links: int) -> DataFrame:
+    """The rows of the nodes that this step bypasses.
+
+    Those are all nodes with at most one open link, and an independent set of the others: the nodes
+    whose bypassing adds fewer links than that of any neighbour. Ties are drawn anew in each step.
+    """
+    new_links = (F.col("entering") - 1) * (F.col("leaving") - 1)
+    rank = F.struct(new_links, F.xxhash64("source", "length", "entering", "leaving")).alias("rank")
+    ranks = state.where(F.col("target").isNull()).select(F.col("source").alias("target"), rank)
+    links = state.where(F.col("target").isNotNull()).select("source", "target", rank.alias("own"))
+    loser = F.when(F.col("own") < F.col("rank"), F.col("target")).otherwise(F.col("source"))
+    losers = lookup_join(links, ranks, ["target"]).select(loser.alias("source")).distinct()
+    branching = state.where((F.col("leaving") > 1) & (new_links <= most_new_links))
+    return state.where("leaving <= 1").unionByName(lookup_join(branching, losers, ["source"], "anti"))
+
+
+def _continued(state: DataFrame, onward: DataFrame) -> DataFrame:
+    """Replace each link to a node of ``onward`` by that node's own rows."""
+    steps = onward.select("source", F.struct("target", "length")).toDF("target", "step")
+    joined = lookup_join(state, steps, ["target"], "left")
+    target = F.when(F.col("step").isNull(), F.col("target")).otherwise(F.col("step.target"))
+    length = F.coalesce(F.try_add("length", F.coalesce("step.length", F.lit(0))), F.lit(_ENDLESS))
+    return joined.groupBy("source", target.alias("target")).agg(F.max(length).alias("length"))

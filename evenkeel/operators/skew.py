@@ -16,8 +16,8 @@ from evenkeel.functions.rows import column, columns, packed, row_hash
 from evenkeel.settings import broadcast_bytes, hot_key_parts, hot_key_rows, task_count
 from evenkeel.sources.scratch import Snapshot
 
-# A key that isn't among the 1,000 most frequent holds under a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+# A key needs splitting from this fraction of what a task would get if all got the same.
+_TASK_SHARE = 1 / 8
 # The sample is sized to meet a key of the threshold size this often.
 _SIGHTINGS = 200
 # What Spark needs for a row of one 64-bit number.
@@ -48,14 +48,17 @@ def narrowed_to(table: DataFrame, wanted: Snapshot, on: Sequence[str]) -> DataFr
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that picks the keys too frequent for one task, or None if there are none.
 
-    The keys come from a sample. They decide only where rows are processed, never the result.
+    The keys come from a sample. They decide only where rows are processed, never the result. Every
+    key above both the session's threshold and an eighth of a task's share is picked. There can't be
+    more than eight of those per task, so their number follows the cluster's size and not the data's.
     """
     threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS / threshold)
     key_hash = F.xxhash64(*columns(key))
     counts = rows.sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
     frequent = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    hashes = [row.key_hash for row in frequent.take(_MOST_HOT_KEYS)]
+    above_share = frequent.take(math.ceil(task_count(rows.sparkSession) / _TASK_SHARE))
+    hashes = [row.key_hash for row in above_share]
     return key_hash.isin(hashes) if hashes else None
 
 

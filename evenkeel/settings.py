@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.evenkeel.hotKeyRows"
-LINKS_PER_TASK = "spark.evenkeel.linksPerTask"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -11,11 +10,6 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 
-def links_per_task(spark: SparkSession) -> int:
-    """Links that one task of a graph job holds in memory."""
-    return int(spark.conf.get(LINKS_PER_TASK, "250000"))
-
-
 def broadcast_bytes(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes, the limit for every broadcast."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -11,13 +11,9 @@ from pyspark.sql import DataFrame
 
 from evenkeel.frames import small_frame
 from evenkeel.register import CODE_COLUMNS
-from evenkeel.settings import HOT_KEY_ROWS, LINKS_PER_TASK
+from evenkeel.settings import HOT_KEY_ROWS
 
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    HOT_KEY_ROWS: "4",
-    LINKS_PER_TASK: "16",
-}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "4"}
 CODES_SCHEMA = ", ".join(f"{name} string" for name in CODE_COLUMNS)
 PAIR_SCHEMA = "id long, k string, v string"
 
@@ -88,3 +84,32 @@ def assert_unique_ids(rows: DataFrame, *within: str) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def spark_work(spark):
+    """Yields a counter that, after the block, holds the rows read and shuffled within it."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for stage_id in {stage_id for job in jobs if job for stage_id in job.stageIds}:
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        work.update(
+            read=stage.inputRecords(),
+            shuffled=stage.shuffleWriteRecords(),
+            shuffled_bytes=stage.shuffleWriteBytes(),
+        )
+
+
+@contextmanager
+def jvm_default(kind, value):
+    """Give the JVM another default ``TimeZone`` or ``Locale`` for the length of the block."""
+    before = kind.getDefault()
+    kind.setDefault(value)
+    try:
+        yield
+    finally:
+        kind.setDefault(before)

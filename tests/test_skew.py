@@ -48,6 +48,13 @@ def test_only_frequent_keys_are_hot(skewed):
     assert hot_keys(skewed, ["id"]) is None
 
 
+def test_a_large_cluster_splits_as_many_keys_as_would_hold_up_a_task(spark):
+    rows = spark.range(1500 * 100).select((F.col("id") % 1500).alias("key"))
+    merged = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with session_settings(spark, {**merged, "spark.sql.shuffle.partitions": "2000"}):
+        assert rows.where(~hot_keys(rows, ["key"])).isEmpty()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, how):
     lookup = spark.range(200).select(F.col("id").alias("key"), (F.col("id") * 2).alias("found"))
