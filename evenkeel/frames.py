@@ -23,10 +23,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows of two tables under a leading ``side`` column that tells them apart."""
+def both_sides(left: DataFrame, right: DataFrame, holder: str = "side") -> DataFrame:
+    """The rows of two tables under a leading column, ``holder``, that tells them apart."""
     return union_all(
-        rows.select(F.lit(side).alias("side"), "*") for side, rows in ((LEFT, left), (RIGHT, right))
+        rows.select(F.lit(side).alias(holder), "*") for side, rows in ((LEFT, left), (RIGHT, right))
     )
 
 

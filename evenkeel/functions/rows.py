@@ -59,6 +59,6 @@ def row_digest(names: Sequence[str]) -> Column:
     return F.sha2(F.to_json(F.array(*(value.cast("string") for value in columns(names)))), 256)
 
 
-def on_side(side: str, value: Column | str) -> Column:
+def on_side(side: str, value: Column | str, holder: str = "side") -> Column:
     """The value in rows of one ``side`` and null in the others, which aggregates then skip."""
-    return F.when(F.col("side") == side, column(value) if isinstance(value, str) else value)
+    return F.when(F.col(holder) == side, column(value) if isinstance(value, str) else value)

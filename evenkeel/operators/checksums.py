@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from evenkeel.frames import union_all
 from evenkeel.functions.rows import all_of, columns, packed, row_digest, row_hash
 from evenkeel.operators.schemas import common_columns
-from evenkeel.operators.skew import lookup_join, narrowed_to
+from evenkeel.operators.skew import lookup_join
+from evenkeel.settings import broadcast_bytes
 from evenkeel.sources.scratch import Snapshot
 
-# Few enough for any set of them to be broadcast under Spark's default limit.
-BUCKETS = 2**18
+# Buckets are marked as the bits of 64-bit words, and Spark needs this much for a numbered word.
+_BYTES_PER_WORD = 24
+# A broadcast that any cluster can take, whatever limit the session sets for Spark's own choices.
+_SMALL_BROADCAST = 2**20
 
 
 def fingerprints(rows: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
@@ -50,25 +53,31 @@ def in_changed_groups(
 
 
 def in_unequal_buckets(
-    left: DataFrame, right: DataFrame, buckets: int = BUCKETS
+    left: DataFrame, right: DataFrame, by: Sequence[str] = (), rows_per_bucket: int = 32
 ) -> list[DataFrame]:
     """Both tables without the hash buckets in which their rows' hashes add up alike.
 
-    This pays when nearly all rows agree: for one more scan, only sums and the few unequal buckets
-    are shuffled. A bucket that differs passes for equal about once in 2^64 times.
+    Rows are dealt to buckets by the columns ``by``, or else by all. This pays when nearly all rows,
+    or most such groups, agree: for one more scan, only sums and the unequal buckets are shuffled.
+    The buckets grow in number with the rows, as far as one bit for each can be broadcast. A bucket
+    that differs passes for equal about once in 2^64 times.
     """
     names = common_columns(left, right)
-    bucket = F.pmod(F.hash(*columns(names)), F.lit(buckets)).alias("_bucket")
-    hashes = union_all(
-        rows.select(bucket, row_hash(names).alias("hash"), F.lit(sign).alias("sign"))
+    most_words = max(broadcast_bytes(left.sparkSession), _SMALL_BROADCAST) // _BYTES_PER_WORD
+    pooled = union_all(
+        rows.select(*columns(names), F.lit(sign).alias("_sign"))
         for rows, sign in ((left, 1), (right, -1))
     )
+    buckets = min(pooled.count() // rows_per_bucket + 1, 64 * most_words)
+    bucket = F.pmod(F.xxhash64(*columns(by or names)), F.lit(buckets)).alias("_bucket")
     # Halves leave room for billions of rows. A sum that overflows even so is null, and unequal.
-    halves = F.shiftright("hash", 32), F.col("hash").bitwiseAND(2**32 - 1)
-    balanced = all_of(F.try_sum(half * F.col("sign")).eqNullSafe(0) for half in halves)
-    sums = hashes.groupBy("_bucket").agg(balanced.alias("balanced"))
-    unequal = Snapshot(sums.where(~F.col("balanced")))
+    halves = F.shiftright(row_hash(names), 32), row_hash(names).bitwiseAND(2**32 - 1)
+    balanced = all_of(F.try_sum(half * F.col("_sign")).eqNullSafe(0) for half in halves)
+    unequal = pooled.groupBy(bucket).agg(balanced.alias("balanced")).where("not balanced")
+    word, bit = F.shiftright("_bucket", 6), F.expr("shiftleft(1L, int(_bucket % 64))")
+    marks = Snapshot(unequal.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))).rows
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return [
-        narrowed_to(rows.select("*", bucket), unequal, ["_bucket"]).drop("_bucket")
+        rows.select("*", bucket).join(F.broadcast(marks), is_marked, "semi").drop("_bucket")
         for rows in (left, right)
     ]

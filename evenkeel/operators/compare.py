@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.frames import both_sides, union_all
+from evenkeel.frames import both_sides, union_all, unused_name
 from evenkeel.functions.rows import column, columns, on_side, packed, row_hash
 from evenkeel.functions.text import normalized
 from evenkeel.operators.schemas import common_columns
@@ -45,10 +45,17 @@ def side_counts(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def symmetric_difference(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The distinct rows held by exactly one table, with that table's ``side``."""
-    holder = F.when(F.col("right_copies") == 0, LEFT).when(F.col("left_copies") == 0, RIGHT)
-    one_sided = side_counts(left, right).where(holder.isNotNull())
-    return one_sided.select(holder.alias("side"), "*").drop("left_copies", "right_copies")
+    """The distinct rows held by exactly one table, with that table's ``side``.
+
+    If the tables have a column of that name themselves, the new one is ``_side``.
+    """
+    return _one_sided(copy_counts({"_in_left": left, "_in_right": right}))
+
+
+def _one_sided(counts: DataFrame) -> DataFrame:
+    holder = F.when(F.col("_in_right") == 0, LEFT).when(F.col("_in_left") == 0, RIGHT)
+    marked = counts.where(holder.isNotNull()).select(holder.alias(unused_name("side", counts)), "*")
+    return marked.drop("_in_left", "_in_right")
 
 
 def missing_rows(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -113,7 +120,8 @@ def _outcome() -> Column:
 def cosmetic_differences(left: DataFrame, right: DataFrame) -> DataFrame:
     """The symmetric difference, with ``cosmetic`` marking rows that are only spelled differently.
 
-    A row is cosmetic if the other table has one that equals it once both are `normalized`.
+    A row is cosmetic if the other table has one that equals it once both are `normalized`. The
+    tables are scanned once: the differences and the spellings both come from their distinct rows.
     """
     texts = {name for name, data_type in left.dtypes if data_type == "string"}
     plain = F.struct(
@@ -122,14 +130,12 @@ def cosmetic_differences(left: DataFrame, right: DataFrame) -> DataFrame:
             for name in common_columns(left, right)
         )
     ).alias("_plain")
-    differences = Snapshot(symmetric_difference(left, right).select("*", plain))
-    spellings = side_counts(
-        *(narrowed_to(rows.select(plain), differences, ["_plain"]) for rows in (left, right))
-    )
-    on_both_sides = spellings.where(F.least("left_copies", "right_copies") > 0)
-    marked = lookup_join(differences.rows, on_both_sides, ["_plain"], "left")
-    cosmetic = F.col("left_copies").isNotNull()
-    return marked.withColumn("cosmetic", cosmetic).drop(*spellings.columns)
+    counts = Snapshot(copy_counts({"_in_left": left, "_in_right": right})).rows
+    differences = Snapshot(_one_sided(counts).select("*", plain))
+    spellings = narrowed_to(counts.select(plain, "_in_left", "_in_right"), differences, ["_plain"])
+    on_both_sides = (F.max("_in_left") > 0) & (F.max("_in_right") > 0)
+    verdicts = spellings.groupBy("_plain").agg(on_both_sides.alias("cosmetic"))
+    return lookup_join(differences.rows, verdicts, ["_plain"]).drop("_plain")
 
 
 def difference_sample(

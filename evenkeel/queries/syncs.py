@@ -8,10 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.frames import both_sides, small_frame
-from evenkeel.operators.checksums import in_changed_groups
+from evenkeel.operators.checksums import in_changed_groups, in_unequal_buckets
 from evenkeel.plans import merges, sync
 from evenkeel.queries import sql_parts as sql
-from evenkeel.queries.summaries import region_fingerprints
 from evenkeel.queries.workspace import REGISTERS, WorkingCopy, read_table, working_copies
 from evenkeel.register import FACT_KEY, REGION, SURROGATE
 
@@ -43,11 +42,19 @@ SELECT 'left' AS side, * FROM ({_topped_up("codes_left", "codes_right")})
 UNION ALL SELECT 'right', * FROM ({_topped_up("codes_right", "codes_left")})"""
 
 
-def sync_changed_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both registers after a two-way sync that skips the regions whose fingerprints agree."""
+def sync_changed_regions(
+    spark: SparkSession, data_dir: str, fingerprints: DataFrame | None = None
+) -> DataFrame:
+    """Both registers after a two-way sync that skips the regions which are known to agree.
+
+    Current ``fingerprints``, as `region_fingerprints` stores them, tell those without any scan.
+    Otherwise each region's rows are summed up as they are scanned, which shuffles only the sums.
+    """
     left, right = working_copies(spark, data_dir, "codes_left", "codes_right")
-    stored = region_fingerprints(spark, data_dir)
-    focus = partial(in_changed_groups, stored_fingerprints=stored, group=REGION)
+    if fingerprints is None:
+        focus = partial(in_unequal_buckets, by=[REGION])
+    else:
+        focus = partial(in_changed_groups, stored_fingerprints=fingerprints, group=REGION)
     sync.sync_two_way(left, right, focus=focus)
     return both_sides(left.read_with_old_ids(), right.read_with_old_ids())
 

@@ -14,7 +14,16 @@ from evenkeel.operators import compare
 from evenkeel.operators.quality import all_as_text, without_nan_text
 from evenkeel.operators.schemas import schema_differences
 from evenkeel.queries import comparisons, quality
-from tests.support import bag, file_rows, pair_frame, plan_of, sql_result, tuples
+from tests.support import (
+    bag,
+    file_rows,
+    jvm_default,
+    pair_frame,
+    plan_of,
+    spark_work,
+    sql_result,
+    tuples,
+)
 
 texts = st.sampled_from([None, "", "a", "A", "a "])
 tables = st.lists(st.tuples(texts, texts), max_size=12)
@@ -144,3 +153,19 @@ def test_text_repairs_work_on_any_column_name(spark):
     rows = pair_frame(spark, [("nan", "nan "), ("NaN", "nan")]).toDF("id", "name.1", "b c")
     assert tuples(without_nan_text(rows, "b c")) == [(1, None, "nan ")]
     assert bag(all_as_text(rows)) == bag([("1", None, "nan "), ("2", "NaN", None)])
+
+
+def test_normalizing_ignores_the_machines_language(spark):
+    locales = spark._jvm.java.util.Locale
+    icu_locales = spark._jvm.com.ibm.icu.util.ULocale
+    with jvm_default(locales, locales("tr")), jvm_default(icu_locales, icu_locales("tr")):
+        rows = small_frame(spark, [["IVÉ"], ["IV"]], "name string")
+        assert tuples(rows.select(normalized(F.col("name")))) == [("ivé",), ("iv",)]
+
+
+def test_cosmetic_differences_come_from_one_scan_of_each_table(spark, either_size):
+    left, right = (spark.range(5000).select(F.lit(name).alias("name")) for name in ("Öby", "öby "))
+    with spark_work(spark) as work:
+        found = bag(compare.cosmetic_differences(left, right))
+    assert found == bag([("left", "Öby", True), ("right", "öby ", True)])
+    assert 10_000 <= work["read"] < 10_100

@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.frames import both_sides
 from evenkeel.operators import checksums, sketches
-from evenkeel.queries import summaries
-from tests.support import bag, file_rows, pair_frame, tuples
+from evenkeel.operators.compare import symmetric_difference
+from evenkeel.queries import summaries, syncs
+from tests.support import bag, file_rows, pair_frame, spark_work, sql_result, tuples
 
 
 def distinct_rows(data_dir):
@@ -90,10 +92,30 @@ def test_buckets_with_equal_sums_are_left_out_but_no_difference_is(spark):
     shared = [("k", str(n)) for n in range(2000)]
     own = {"left": [("a", None)] * 2, "right": [(None, "a")] * 2}
     sides = [pair_frame(spark, shared + rows) for rows in own.values()]
-    for kept, rows in zip(checksums.in_unequal_buckets(*sides, buckets=100), own.values()):
+    for kept, rows in zip(checksums.in_unequal_buckets(*sides), own.values()):
         assert bag(rows) <= bag(kept.drop("id")) and kept.count() < 100
 
 
+@pytest.mark.parametrize("by", [[], ["k"]], ids=["rows", "groups"])
+def test_checksums_shuffle_far_less_of_nearly_identical_tables(spark, as_if_large, by):
+    rows = spark.range(50_000, numPartitions=2).selectExpr(
+        "id", "string(id % 200) AS k", "sha2(string(id), 256) AS v"
+    )
+    left, right = rows.where("id <> 7"), rows.where("id <> 40000")
+    with spark_work(spark) as plain:
+        expected = bag(symmetric_difference(left, right))
+    with spark_work(spark) as focused:
+        found = bag(symmetric_difference(*checksums.in_unequal_buckets(left, right, by)))
+    assert found == expected and len(found) == 2
+    assert focused["shuffled_bytes"] < plain["shuffled_bytes"] / 10
+
+
+def test_stored_fingerprints_give_the_same_sync(spark, odd_dir):
+    stored = summaries.region_fingerprints(spark, odd_dir)
+    synced = syncs.sync_changed_regions(spark, odd_dir, stored).drop("id")
+    assert bag(synced) == sql_result(odd_dir, syncs.SYNC_CHANGED_REGIONS_SQL)[1]
+
+
 def test_quantile_ranks_are_within_half_a_percent(spark, data_dir):
     found = tuples(summaries.approx_fact_quantiles(spark, data_dir))
     assert len({row[:3] for row in found}) == len(found) == 30
