@@ -18,15 +18,18 @@ def row_width(cells: Column) -> Column:
 def column_names(header: Column, width: Column) -> Column:
     """A name for each of a sheet's columns, from its header row.
 
-    A blank label gives ``Unnamed: N``, N being the position from 0. A repeated label gets ``.1``
-    at its second occurrence, ``.2`` at its third, and so on.
+    A blank label stands for ``Unnamed: N``, N being the position from 0. The first column with a
+    label gets it as its name, and real labels come before blank ones. Later ones get ``.1``, ``.2``
+    and so on, passing over the names that are labels themselves, so no name is given twice.
     """
 
     def name(_: Column, position: Column) -> Column:
-        label = F.get(header, position)
-        repeats = F.size(F.filter(F.slice(header, 1, position), lambda other: other == label))
-        suffix = F.when(repeats > 0, F.concat(F.lit("."), repeats.cast("string"))).otherwise("")
-        unnamed = F.concat(F.lit("Unnamed: "), position.cast("string"))
-        return F.when(label != "", F.concat(label, suffix)).otherwise(unnamed)
+        label = cell(header, position)
+        base = F.coalesce(label, F.format_string("Unnamed: %d", position))
+        rivals = F.when(label.isNull(), header).otherwise(F.slice(header, 1, position))
+        repeats = F.size(F.filter(rivals, lambda other: other == base))
+        numbers = F.sequence(F.lit(1), F.size(header))
+        numbered = F.transform(numbers, lambda number: F.format_string("%s.%d", base, number))
+        return F.when(repeats > 0, F.array_except(numbered, header)[repeats - 1]).otherwise(base)
 
     return F.transform(F.array_repeat(F.lit(0), width), name)

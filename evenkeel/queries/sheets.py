@@ -38,13 +38,19 @@ SHEET_HEADER_NAMES_SQL = f"""
 WITH {sql.SHEETS},
 labelled AS (
     SELECT file_id, (place - 1)::INTEGER AS position, nullif(text, '') AS label,
-        row_number() OVER (PARTITION BY file_id, text ORDER BY place) - 1 AS repeats
+        coalesce(label, 'Unnamed: ' || position) AS base,
+        row_number() OVER (PARTITION BY file_id, base ORDER BY label IS NULL, place) - 1 AS repeats
     FROM (SELECT file_id, unnest(range(1, width + 1)) AS place FROM extent WHERE last_row >= 2)
-    LEFT JOIN (SELECT * FROM cell WHERE row_no = 2) USING (file_id, place))
-SELECT file_id, position, label,
-    CASE WHEN label IS NULL THEN 'Unnamed: ' || position WHEN repeats = 0 THEN label
-        ELSE label || '.' || repeats END AS column_name
-FROM labelled"""
+    LEFT JOIN (SELECT * FROM cell WHERE row_no = 2) USING (file_id, place)),
+numbered AS (
+    SELECT DISTINCT file_id, base, number, base || '.' || number AS name FROM labelled
+    JOIN (SELECT file_id, position + 1 AS number FROM labelled) USING (file_id) WHERE repeats > 0),
+unused AS (
+    SELECT file_id, base, name,
+        row_number() OVER (PARTITION BY file_id, base ORDER BY number) AS repeats
+    FROM numbered ANTI JOIN (SELECT file_id, base AS name FROM labelled) USING (file_id, name))
+SELECT file_id, position, label, coalesce(name, base) AS column_name
+FROM labelled LEFT JOIN unused USING (file_id, base, repeats)"""
 
 
 def sheet_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

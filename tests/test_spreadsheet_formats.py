@@ -3,6 +3,7 @@ from struct import pack
 import pytest
 
 from evenkeel.sources import xls, xlsx
+from evenkeel.sources.cell_text import NumberStyles
 from tests import xls_files
 from tests.xls_files import record, section
 from tests.xlsx_files import package
@@ -53,6 +54,11 @@ def test_xlsx_rows_and_strings_may_span_many_reads():
     assert list(cells) == [(n, 0, texts[n % 400]) for n in range(4000)]
 
 
+def test_east_asian_built_in_formats_are_dates():
+    styles = NumberStyles.of([31, 57, 37], {}, from_1904=False)
+    assert [styles.text(45000, style) for style in range(3)] == ["2023-03-15"] * 2 + ["45000"]
+
+
 def test_xlsx_dates_may_count_from_1904():
     content = package('<row><c s="1"><v>1</v></c></row>', settings='<workbookPr date1904="1"/>')
     assert list(xlsx.first_sheet_cells(content)) == [(0, 0, "1904-01-02")]
