@@ -1,7 +1,7 @@
 """Load spreadsheets, and compare, reconcile and export tables.
 
 Tables are addressed as CONNECTION:TABLE, with the connections named in the configuration file.
-The exit status is 0 on success and 1 if a job refused its input.
+The exit status is 0 on success and 1 if a job refused any of its input or did not finish.
 """
 
 import logging
@@ -13,7 +13,6 @@ from evenkeel import commands
 from evenkeel.config import DEFAULT_PATH, Config
 from evenkeel.errors import KeyViolation, Refusal, UnusableFiles
 from evenkeel.operators.sheets import REGISTER_LAYOUT
-from evenkeel.plans.sync import MOST_PASSES
 from evenkeel.register import SIDES, SURROGATE
 from evenkeel.sources.tables import PREVIEW_ROWS
 
@@ -68,6 +67,7 @@ def _add_load_commands(command: AddCommand) -> None:
     load.add_argument("--mode", required=True, help="append or overwrite")
     load.add_argument("--own-names", action="store_true", help="name columns by the header row")
     load.add_argument("--strict", action="store_true", help="write nothing if a file is refused")
+    load.add_argument("--allow-empty", action="store_true", help="overwrite even with no records")
     load_once = command("load-once", commands.load_once, "path", "target", "ledger")
 
     operands = "path", "left", "right", "stage", "warehouse"
@@ -88,7 +88,7 @@ def _add_sync_commands(command: AddCommand) -> None:
     sync.add_argument("--ignore-case", action="store_true", help="in column names, not in values")
     sync.add_argument("--by-checksums", action="store_true", help="for nearly identical tables")
     live = command("sync-live", commands.sync_live, "left", "right")
-    live.add_argument("--most-passes", type=int, default=MOST_PASSES)
+    live.add_argument("--most-passes", type=int, help="fail if the tables still differ after these")
     command("sync-all", commands.sync_all).add_argument("tables", nargs="+")
     command("sync-list", commands.sync_list)
     command("top-up", commands.top_up, "source", "target")
@@ -106,6 +106,7 @@ def _add_table_commands(command: AddCommand) -> None:
     export.add_argument("--key", nargs="+", default=[SURROGATE], help="the warehouse's key")
     copy = command("copy", commands.copy, "source", "target")
     copy.add_argument("--key", nargs="+", default=[], help="primary key of a new target")
+    copy.add_argument("--allow-changes", action="store_true", help="store what the vendor can hold")
     command("remove-repeats", commands.remove_repeats, "table")
     command("adopt", commands.adopt, "path", "table")
     command("compact", commands.compact, "table")
@@ -121,10 +122,11 @@ def _add_stream_commands(command: AddCommand) -> None:
     _add_layout_options(stream("watch", commands.watch, "target", "quarantine"))
     follow = stream("follow-edits", commands.follow_edits, "target")
     follow.add_argument("--side", choices=SIDES, required=True)
-    stream("spread-inserts", commands.spread_inserts, "left", "right")
+    spread = stream("spread-inserts", commands.spread_inserts, "left", "right")
+    spread.add_argument("--live", action="store_true", help="the edits were made to these tables")
     stream("track-activity", commands.track_activity, "target")
     stream("track-lag", commands.track_lag, "target")
-    stream("track-drift", commands.track_drift, "left", "right", "edited", "target")
+    stream("track-drift", commands.track_drift, "left", "right", "target")
 
 
 def _add_layout_options(parser: ArgumentParser) -> None:

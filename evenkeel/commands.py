@@ -1,13 +1,13 @@
 """What each command of the command line does. A function's docstring is its command's help."""
 
-import logging
 from argparse import Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from evenkeel.config import Config
-from evenkeel.errors import BadConfig, Refusal
+from evenkeel.errors import BadConfig, Refusal, UnusableFiles
 from evenkeel.operators.checksums import in_unequal_buckets
 from evenkeel.operators.compare import summary, symmetric_difference
 from evenkeel.operators.sheets import SheetLayout
@@ -17,12 +17,11 @@ from evenkeel.queries.index import jobs
 from evenkeel.sources.edit_log import arriving_edits
 from evenkeel.sources.parquet import ParquetTable
 from evenkeel.sources.sql import SqlTable
-from evenkeel.sources.workbooks import arriving_workbook_files, workbook_files
+from evenkeel.sources.workbooks import arriving_workbook_files, unscanned_files, workbook_files
 from evenkeel.streaming import deliveries, drift, monitors, replication
+from evenkeel.streaming.journal import Journal
 from evenkeel.streaming.runner import StreamJob
 
-log = logging.getLogger(__name__)
-
 
 def load(config: Config, args: Namespace) -> None:
     """Load a spreadsheet file, or a folder of them, into one or more tables."""
@@ -33,9 +32,10 @@ def load(config: Config, args: Namespace) -> None:
         _layout(args, [args.required] if args.own_names else args.names),
         own_names=args.own_names,
         strict=args.strict,
+        allow_empty=args.allow_empty,
         refusals=args.refusals and config.table(args.refusals),
     )
-    _show_refused(delivery)
+    _fail_if_any(delivery.refused)
 
 
 def load_once(config: Config, args: Namespace) -> None:
@@ -43,6 +43,8 @@ def load_once(config: Config, args: Namespace) -> None:
     files, layout = workbook_files(config.spark, args.path), _layout(args, args.names)
     target, ledger = config.table(args.target), config.table(args.ledger)
     loads.load_each_once(files, target, ledger, layout, key="path")
+    refused = ledger.read().where(F.col("status") == loads.REFUSED).join(files, "path", "semi")
+    _fail_if_any(refused.select("path", "reason").union(unscanned_files(config.spark, args.path)))
 
 
 def load_sync_export(config: Config, args: Namespace) -> None:
@@ -57,7 +59,7 @@ def load_sync_export(config: Config, args: Namespace) -> None:
         key=args.key,
         refusals=args.refusals and config.table(args.refusals),
     )
-    _show_refused(delivery)
+    _fail_if_any(delivery.refused)
 
 
 def compare(config: Config, args: Namespace) -> None:
@@ -134,7 +136,7 @@ def copy(config: Config, args: Namespace) -> None:
     if not isinstance(target := config.table(args.target), SqlTable):
         raise BadConfig("the target of a copy must be in a SQL database")
     rows = config.existing_table(args.source).read_frozen()
-    for plan in exports.copy_table(rows, target, args.key):
+    for plan in exports.copy_table(rows, target, args.key, allow_changes=args.allow_changes):
         print(f"{plan.column_name} {plan.target_type}: {plan.altered_values} values altered")
 
 
@@ -158,6 +160,7 @@ def watch(config: Config, args: Namespace) -> None:
     target, quarantine = config.table(args.target), config.table(args.quarantine)
     files = arriving_workbook_files(config.spark, args.folder, args.files_per_batch)
     layout = _layout(args, args.names)
+    deliveries.quarantine_unscanned(args.folder, quarantine)
     _stream(deliveries.load_arrivals(files, "path", target, quarantine, layout), args)
 
 
@@ -169,8 +172,9 @@ def follow_edits(config: Config, args: Namespace) -> None:
 
 def spread_inserts(config: Config, args: Namespace) -> None:
     """Add each row that is entered on either side to the tables that lack it."""
-    tables = [config.existing_table(address) for address in (args.left, args.right)]
-    _stream(replication.spread_inserts(_edits(config, args), tables), args)
+    left, right = map(config.existing_table, (args.left, args.right))
+    edits, journal = _edits(config, args), _journal(config, args)
+    _stream(replication.spread_inserts(edits, left, right, journal, live=args.live), args)
 
 
 def track_activity(config: Config, args: Namespace) -> None:
@@ -186,8 +190,8 @@ def track_lag(config: Config, args: Namespace) -> None:
 def track_drift(config: Config, args: Namespace) -> None:
     """Keep a table of the rows that each region lacks, given both tables from before the edits."""
     left, right = (config.existing_table(address).read() for address in (args.left, args.right))
-    edited, counts = config.table(args.edited), config.table(args.target)
-    _stream(drift.drift_monitor(_edits(config, args), left, right, edited, counts), args)
+    counts, journal = config.table(args.target), _journal(config, args)
+    _stream(drift.drift_monitor(_edits(config, args), left, right, counts, journal), args)
 
 
 def list_jobs(*_) -> None:
@@ -214,8 +218,15 @@ def _edits(config: Config, args: Namespace) -> DataFrame:
     return arriving_edits(config.spark, args.folder, args.files_per_batch)
 
 
+def _journal(config: Config, args: Namespace) -> Journal:
+    return Journal(config.spark, f"{args.checkpoint}/journal")
+
+
 def _stream(job: StreamJob, args: Namespace) -> None:
-    job.start(args.checkpoint, args.every).awaitTermination()
+    if args.every:
+        job.start(args.checkpoint, args.every).awaitTermination()
+    else:
+        job.catch_up(args.checkpoint)
 
 
 def _layout(args: Namespace, names: Sequence[str]) -> SheetLayout:
@@ -223,7 +234,6 @@ def _layout(args: Namespace, names: Sequence[str]) -> SheetLayout:
     return SheetLayout(tuple(names), args.header_row, args.footer_rows, markers, args.required)
 
 
-def _show_refused(delivery: loads.Delivery) -> None:
-    if count := delivery.refused.count():
-        log.warning("%d files were refused", count)
-        delivery.refused.show(truncate=False)
+def _fail_if_any(refused: DataFrame) -> None:
+    if not refused.isEmpty():
+        raise UnusableFiles(refused, "the others were loaded")

@@ -11,10 +11,19 @@ from pyspark.sql import SparkSession
 from evenkeel.errors import BadConfig
 from evenkeel.sources.parquet import ParquetDatabase
 from evenkeel.sources.sql import SqlDatabase
-from evenkeel.sources.tables import Database, Table
+from evenkeel.sources.tables import Table
 
 DEFAULT_PATH = Path("evenkeel.toml")
-_SQL_SETTINGS = ("url", "user", "password_env", "connections", "options")
+_SQL_SETTINGS = (
+    "url",
+    "driver",
+    "user",
+    "password_env",
+    "connections",
+    "direct_append",
+    "split_by",
+    "options",
+)
 
 
 class Config:
@@ -22,7 +31,8 @@ class Config:
 
     A connection is either a ``folder`` of Parquet tables or a JDBC ``url``. Passwords stay out of
     the file: ``password_env`` names the environment variable that holds one. Without a ``path``,
-    ``evenkeel.toml`` in the working directory is read if it exists.
+    ``evenkeel.toml`` in the working directory is read if it exists. ``split_by`` maps the names of
+    tables without an ``id`` to the whole-number column by which they are read in parallel.
     """
 
     def __init__(self, path: Path | None = None):
@@ -44,7 +54,7 @@ class Config:
         connection, _, name = address.partition(":")
         if not name:
             raise BadConfig(f"{address!r} is not of the form connection:table")
-        return self._database(connection).table(name)
+        return self._table(connection, name)
 
     def existing_table(self, address: str) -> Table:
         """The table at an address. Raises if there is none."""
@@ -60,10 +70,10 @@ class Config:
             for pair in self._settings.get("pairs", [])
         ]
 
-    def _database(self, name: str) -> Database:
+    def _table(self, name: str, table: str) -> Table:
         settings = dict(self._settings.get("connections", {}).get(name, {}))
         if settings.keys() == {"folder"}:
-            return ParquetDatabase(self.spark, settings["folder"])
+            return ParquetDatabase(self.spark, settings["folder"]).table(table)
         if "url" not in settings or settings.keys() - _SQL_SETTINGS:
             allowed = ", ".join(_SQL_SETTINGS)
             raise BadConfig(f"connection {name!r} needs either a folder or some of {allowed}")
@@ -71,7 +81,8 @@ class Config:
             if variable not in os.environ:
                 raise BadConfig(f"connection {name!r} needs the environment variable {variable}")
             settings["password"] = os.environ[variable]
-        return SqlDatabase(self.spark, **settings)
+        split_by = settings.pop("split_by", {}).get(table)
+        return SqlDatabase(self.spark, **settings).table(table, split_by)
 
 
 def _dotted(prefix: str, settings: Mapping) -> Iterator[tuple[str, object]]:

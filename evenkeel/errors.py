@@ -1,13 +1,13 @@
 """The reasons for which a job declines to write."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 
 class Refusal(Exception):
-    """A job found its input unfit and stopped before changing the target."""
+    """A job left some or all of its work undone, on purpose and for a reason that it can name."""
 
 
 class ColumnDifference(NamedTuple):
@@ -34,21 +34,38 @@ class SchemaMismatch(Refusal):
 
 
 class KeyViolation(Refusal):
-    """Staged rows break the declared primary key. ``keys`` lists every offending key."""
+    """Rows break a key that a job relies on. ``keys`` lists every offending key."""
 
-    def __init__(self, key: Sequence[str], keys: DataFrame):
-        super().__init__(f"the key ({', '.join(key)}) is null or repeated in the staged rows")
+    def __init__(self, key: Sequence[str], keys: DataFrame, holder: str):
+        super().__init__(f"the key ({', '.join(key)}) is null or repeated in {holder}")
         self.keys = keys
 
 
 class UnusableFiles(Refusal):
-    """A strict load met files that it can't use. ``files`` lists each with the reason."""
+    """A load met files that it can't use. ``files`` lists each with the reason."""
 
-    def __init__(self, files: DataFrame):
-        super().__init__("some spreadsheets are unreadable or don't fit the layout")
+    def __init__(self, files: DataFrame, consequence: str):
+        super().__init__(f"not every spreadsheet could be used; {consequence}")
         self.files = files
 
 
+class AlteredValues(Refusal):
+    """A copy would change values. ``counts`` says how many in each column."""
+
+    def __init__(self, vendor: str, counts: Mapping[str, int]):
+        listed = ", ".join(f"{count} of {name}" for name, count in counts.items())
+        super().__init__(f"{vendor} can't hold some values as they are: {listed}")
+        self.counts = dict(counts)
+
+
+class NotConverged(Refusal):
+    """A live sync used up the passes that it was allowed. ``reports`` says what each one did."""
+
+    def __init__(self, reports: Sequence[tuple]):
+        super().__init__("the last pass allowed still found differences; run the sync again")
+        self.reports = list(reports)
+
+
 class UnknownWriteMode(Refusal, ValueError):
     """A write named a mode other than ``append`` or ``overwrite``."""
 

@@ -11,7 +11,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.frames import both_sides
+from evenkeel.errors import KeyViolation
+from evenkeel.frames import both_sides, unused_name
 from evenkeel.functions.rows import all_of, columns, complete, on_side, packed
 from evenkeel.operators.schemas import common_columns
 from evenkeel.register import LEFT, RIGHT, SIDES, SURROGATE
@@ -28,8 +29,9 @@ def pair_by_key(
     are picked in one shuffle, without a join.
     """
     row = packed([SURROGATE, *_other_columns(left, right, key)])
-    chosen = (F.max_by(row, on_side(side, packed(order))).alias(side) for side in SIDES)
-    return both_sides(left, right).where(complete(key)).groupBy(*columns(key)).agg(*chosen)
+    holder = unused_name("side", left)
+    chosen = (F.max_by(row, on_side(side, packed(order), holder)).alias(side) for side in SIDES)
+    return both_sides(left, right, holder).where(complete(key)).groupBy(*columns(key)).agg(*chosen)
 
 
 def changed_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -87,6 +89,12 @@ def breaks_key(rows: DataFrame, key: Sequence[str]) -> bool:
     return not counts.where((F.col("_rows") > 1) | ~complete(key)).isEmpty()
 
 
+def require_key(rows: DataFrame, key: Sequence[str], holder: str) -> None:
+    """Raise `KeyViolation`, which names the rows' ``holder``, if they break the key."""
+    if breaks_key(rows, key):
+        raise KeyViolation(key, key_violations(rows, key), holder)
+
+
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``null_key`` or ``repeated_key``, with its number of rows and of distinct versions."""
     versions = rows.groupBy(*columns(rows.columns)).agg(F.count("*").alias("_copies"))

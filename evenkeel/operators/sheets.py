@@ -7,11 +7,12 @@ plain filter. Decoded workbooks come measured; `measure` does it for grids store
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.errors import BadConfig, Refusal
+from evenkeel.errors import BadConfig
 from evenkeel.functions.cells import cell, column_names, row_width
 from evenkeel.functions.text import null_if_marker
 from evenkeel.register import CODE_COLUMNS
@@ -23,9 +24,6 @@ NULL_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null",
 )
 
-# As many columns as one sheet can have.
-_MOST_COLUMNS = 16_384
-
 
 @dataclass(frozen=True)
 class SheetLayout:
@@ -194,14 +192,22 @@ def header_names(files: DataFrame, key: str = "file_id") -> DataFrame:
     return named.select(key, "position", label.alias("label"), "column_name")
 
 
-def names_in_use(files: DataFrame, layout: SheetLayout, key: str = "file_id") -> tuple[str, ...]:
-    """From `headers`, the column names of all loadable sheets, for a load that is given none."""
+def names_in_use(files: DataFrame, layout: SheetLayout, key: str = "file_id") -> dict[str, str]:
+    """From `headers`, the schema for a load that is given none: a column for each name in a sheet.
+
+    A table can't hold two names that differ in letter case alone. So the required one, or else the
+    first, keeps its spelling, and the columns of the others get a number.
+    """
     named = header_names(files.where(_names_required(layout)), key)
     first_seen = named.groupBy("column_name").agg(F.min("position").alias("position"))
-    found = first_seen.orderBy("position", "column_name").take(_MOST_COLUMNS + 1)
-    if len(found) > _MOST_COLUMNS:
-        raise Refusal(f"the sheets use over {_MOST_COLUMNS} different column names")
-    return tuple(row.column_name for row in found) or (layout.required,)
+    names = first_seen.orderBy("position", "column_name").toArrow()["column_name"].to_pylist()
+    owners = {name.lower(): name for name in (*reversed(names), layout.required)}
+
+    def column_for(name: str) -> str:
+        spellings = (f"{name}.{number}" if number else name for number in count())
+        return next(own for own in spellings if owners.setdefault(own.lower(), name) == name)
+
+    return {name: column_for(name) for name in names or [layout.required]}
 
 
 def records_by_header(
@@ -210,13 +216,16 @@ def records_by_header(
     layout: SheetLayout,
     key: str = "file_id",
     keep: Sequence[str] = ("file_id", "row_no"),
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """The records of a grid after the ``keep`` columns, each value from under its header label.
 
-    ``files`` is the grid's `headers`. A column that a sheet lacks is null, and the sheet's other
-    columns are ignored. Sheets that lack the required column have no records.
+    ``files`` is the grid's `headers`. The ``labels`` are the layout's names unless they are given.
+    A column that a sheet lacks is null, and the sheet's other columns are ignored. Sheets that lack
+    the required column have no records.
     """
-    positions = F.array(*(F.array_position("own_names", name) - 1 for name in layout.names))
+    wanted = labels or layout.names
+    positions = F.array(*(F.array_position("own_names", label) - 1 for label in wanted))
     loadable = files.where(_names_required(layout)).select(
         key, "last_row", "end_row", positions.cast("array<int>").alias("positions")
     )

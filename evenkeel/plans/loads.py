@@ -53,10 +53,11 @@ def read_workbooks(
         return Delivery(sheets.records(decoded, layout), refused.drop("status"))
     readable = decoded.where(F.col("error").isNull()).select("path", "row_no", "cells")
     files = Snapshot(sheets.headers(readable, layout, "path")).rows
-    layout = replace(layout, names=sheets.names_in_use(files, layout, "path"))
+    names = sheets.names_in_use(files, layout, "path")
+    layout = replace(layout, names=tuple(names.values()))
     unreadable = refused.where(F.col("status") == "unreadable").drop("status")
     return Delivery(
-        sheets.records_by_header(readable, files, layout, "path", keep=()),
+        sheets.records_by_header(readable, files, layout, "path", keep=(), labels=list(names)),
         unreadable.unionByName(sheets.refused_for_header(files, layout, "path")),
     )
 
@@ -70,18 +71,22 @@ def load_workbooks(
     own_names: bool = False,
     refusals: Table | None = None,
     strict: bool = False,
+    allow_empty: bool = False,
 ) -> Delivery:
     """Load one spreadsheet file, or all under a folder, into each of the targets.
 
     ``mode`` is ``append`` or ``overwrite``. A bad file doesn't stop the load: it is listed in the
     result and, if given, added to the ``refusals`` table. A ``strict`` load instead raises
-    `UnusableFiles` and writes nothing, so that a damaged delivery can't replace a good table.
+    `UnusableFiles` and writes nothing, so that a damaged delivery can't replace a good table. So
+    does an overwrite that has no records at all, unless ``allow_empty`` lets it empty the targets.
     """
     require_write_mode(mode)
     spark = targets[0].spark
     delivery = read_workbooks(spark, path, layout, own_names=own_names)
     if strict and not delivery.refused.isEmpty():
-        raise UnusableFiles(delivery.refused)
+        raise UnusableFiles(delivery.refused, "nothing was written")
+    if mode == "overwrite" and not allow_empty and delivery.records.isEmpty():
+        raise UnusableFiles(delivery.refused, "none has any records, so the old rows were kept")
     writes = [(target, delivery.records, mode) for target in targets]
     if refusals:
         writes.append((refusals, delivery.refused, "append"))

@@ -1,7 +1,8 @@
 """Jobs that update and delete as well as insert.
 
 Each settles all changes to a table first and applies them in one merge by ``id``, so a failure
-leaves the old rows, and a second run finds nothing to change. The tables' ids must be unique.
+leaves the old rows, and a second run finds nothing to change. A table whose ids are null or
+repeated is refused, since a change by id would hit other rows as well.
 """
 
 import logging
@@ -10,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.errors import UnknownColumns
 from evenkeel.frames import concurrently
 from evenkeel.functions.rows import all_of, columns, complete, packed
 from evenkeel.operators.compare import copy_counts
 from evenkeel.operators.hierarchy import with_unit_code
-from evenkeel.operators.keyed import pair_by_key
+from evenkeel.operators.keyed import pair_by_key, require_key
 from evenkeel.operators.schemas import common_columns, value_columns
 from evenkeel.operators.skew import lookup_join
 from evenkeel.register import CODE_COLUMNS, LEFT, RIGHT, SURROGATE
@@ -26,7 +28,7 @@ log = logging.getLogger(__name__)
 
 def mirror(master: DataFrame, replica: Table) -> None:
     """Make the replica hold the master's distinct rows: add what it lacks, delete what is extra."""
-    rows = replica.read_frozen()
+    rows = _rows_by_id(replica)
     counts = copy_counts({"_in_master": master, "_in_replica": rows})
     row = packed(value_columns(rows)).alias("_row")
     with Snapshot(counts.where("_in_master = 0 or _in_replica = 0")) as differences:
@@ -44,7 +46,7 @@ def remove_repeats(table: Table) -> DataFrame:
     The column ``removed`` says how many. Only copies are ever deleted, so no distinct row is at
     risk at any moment.
     """
-    rows = table.read_frozen()
+    rows = _rows_by_id(table)
     names = value_columns(rows)
     row = packed(names).alias("_row")
     groups = rows.groupBy(*columns(names)).agg(
@@ -66,7 +68,7 @@ def keep_newest(left: Table, right: Table, key: Sequence[str], updated_at: str)
     incomplete key are untouched. Returns the winners with their ``source_side`` and ``source_id``.
     """
     tables = {LEFT: left, RIGHT: right}
-    rows = {side: table.read_frozen() for side, table in tables.items()}
+    rows = {side: _rows_by_id(table) for side, table in tables.items()}
     best = Snapshot(pair_by_key(rows[LEFT], rows[RIGHT], key, [updated_at, SURROGATE])).rows
     values = [name for name in value_columns(rows[LEFT]) if name not in key]
     left_time, right_time = (F.array(F.col(side)[updated_at]) for side in tables)
@@ -99,7 +101,7 @@ def upsert_by_unit_code(records: DataFrame, order: Sequence[str], target: Table)
 
     Nulls in ``order`` come first. Returns the ids of the rows in which a value changed.
     """
-    rows = target.read_frozen()
+    rows = _rows_by_id(target)
     record = packed(common_columns(rows, records.select(*CODE_COLUMNS)))
     newest = with_unit_code(records).groupBy("unit_code")
     with Snapshot(newest.agg(F.max_by(record, packed(order)).alias("winner"))) as winners:
@@ -113,6 +115,15 @@ def upsert_by_unit_code(records: DataFrame, order: Sequence[str], target: Table)
     return applied.rows.where(F.col(ACTION) == UPSERT).select(SURROGATE)
 
 
+def _rows_by_id(table: Table) -> DataFrame:
+    """The table's frozen rows, once it is certain that an id names exactly one of them."""
+    rows = table.read_frozen()
+    if value_columns(rows) == rows.columns:
+        raise UnknownColumns(f"{table.name} has no column {SURROGATE}")
+    require_key(rows, [SURROGATE], table.name)
+    return rows
+
+
 def _merge_settled(table: Table, changes: DataFrame) -> Snapshot:
     """Settle and count the changes, and merge them by id if there are any."""
     actions = {action: F.count_if(F.col(ACTION) == action) for action in (INSERT, UPSERT, DELETE)}

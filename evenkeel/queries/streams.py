@@ -7,7 +7,9 @@ from evenkeel.frames import both_sides
 from evenkeel.queries import sql_parts as sql
 from evenkeel.queries.workspace import new_table, read_table, read_tables, replay, working_copies
 from evenkeel.register import LEFT, RIGHT, SURROGATE
+from evenkeel.sources.scratch import scratch_folder
 from evenkeel.streaming import deliveries, drift, monitors, replication
+from evenkeel.streaming.journal import Journal
 from evenkeel.streaming.totals import BATCH_NO
 
 
@@ -41,8 +43,8 @@ SELECT office, file_id, row_no, {sql.CODES} FROM newest JOIN record USING (file_
 def stream_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a continuous insert-only sync added to each register."""
     left, right = working_copies(spark, data_dir, "codes_left", "codes_right")
-    log = read_table(spark, data_dir, "code_edits")
-    replay(log, lambda edits: replication.spread_inserts(edits, [left, right]))
+    log, journal = read_table(spark, data_dir, "code_edits"), Journal(spark, scratch_folder(spark))
+    replay(log, lambda edits: replication.spread_inserts(edits, left, right, journal))
     rows = both_sides(left.read_with_old_ids(), right.read_with_old_ids())
     return rows.where(F.col("old_id").isNull()).drop("old_id", SURROGATE)
 
@@ -68,8 +70,8 @@ STREAM_WAREHOUSE_UPSERT_SQL = f"SELECT * FROM {sql.edited(RIGHT)}"
 def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions in which the edited registers differ, from counts refreshed after each batch."""
     left, right, log = read_tables(spark, data_dir, "codes_left", "codes_right", "code_edits")
-    edited, counts = new_table(spark, "edited_rows"), new_table(spark, "drift")
-    replay(log, lambda edits: drift.drift_monitor(edits, left, right, edited, counts))
+    counts, journal = new_table(spark, "drift"), Journal(spark, scratch_folder(spark))
+    replay(log, lambda edits: drift.drift_monitor(edits, left, right, counts, journal))
     return counts.read().where("left_only > 0 or right_only > 0").drop(BATCH_NO)
 
 

@@ -53,6 +53,14 @@ def workbook_load_own_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def legacy_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new table loaded from the deliveries in the older .xls format, under the same rules."""
+    target, refusals = new_table(spark, "units"), new_table(spark, "refused_workbooks")
+    folder = unpack_workbooks(spark, data_dir, "legacy_workbooks", "xls")
+    load_workbooks(folder, [target], "append", refusals=refusals)
+    return target.read()
+
+
 def workbook_load_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What replacing all three registers by the workbooks' records does to each of them."""
     targets = working_copies(spark, data_dir, *REGISTERS)
@@ -82,4 +90,4 @@ def load_sync_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load(data_dir: str, targets: list[Table], mode: str, own_names: bool = False) -> None:
     spark = targets[0].spark
     folder, refusals = unpack_workbooks(spark, data_dir), new_table(spark, "refused_workbooks")
-    load_workbooks(folder, targets, mode, own_names=own_names, refusals=refusals)
+    load_workbooks(folder, targets, mode, own_names=own_names, refusals=refusals, allow_empty=True)

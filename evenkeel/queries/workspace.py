@@ -1,8 +1,10 @@
 """Reading a data folder, and working copies on which jobs can write."""
 
+import secrets
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
+from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -72,10 +74,12 @@ def working_copies(spark: SparkSession, data_dir: str, *names: str) -> list[Work
     return concurrently(spark, lambda name: WorkingCopy(spark, data_dir, name), names)
 
 
-def unpack_workbooks(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the data folder's archive of workbooks into a folder of files, and return that."""
-    folder, file_name = scratch_folder(spark), F.format_string("%d.xlsx", "workbook_id")
-    write_workbook_files(read_table(spark, data_dir, "workbooks"), file_name, folder)
+def unpack_workbooks(
+    spark: SparkSession, data_dir: str, archive: str = "workbooks", ending: str = "xlsx"
+) -> str:
+    """Unpack one of the data folder's archives into a folder of files, and return that."""
+    folder, file_name = scratch_folder(spark), F.format_string(f"%d.{ending}", "workbook_id")
+    write_workbook_files(read_table(spark, data_dir, archive), file_name, folder)
     return folder
 
 
@@ -115,8 +119,11 @@ def scratch_sql_table(spark: SparkSession) -> Iterator[SqlTable]:
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[SqlDatabase]:
-    """A new, empty Derby database inside a local session's JVM, for the length of the block."""
+def embedded_database(spark: SparkSession, *, guarded: bool = False) -> Iterator[SqlDatabase]:
+    """A new, empty Derby database inside a local session's JVM, for the length of the block.
+
+    A ``guarded`` one checks passwords and rights, and comes with its owner's account.
+    """
     if not runs_in_one_process(spark):
         raise RuntimeError(f"executors can't reach an embedded database: set {SCRATCH_DATABASE}")
     # Derby would otherwise leave a log file in the working directory.
@@ -124,10 +131,20 @@ def embedded_database(spark: SparkSession) -> Iterator[SqlDatabase]:
     scheme, _, path = scratch_folder(spark).partition(":")
     # Its tables are kept on disk, where Derby can reach the scratch folder, and so may be large.
     url = f"jdbc:derby:{'directory' if scheme == 'file' else 'memory'}:{path}/database"
-    SqlDatabase(spark, f"{url};create=true").execute()
-    try:
-        yield SqlDatabase(spark, url, connections=4)
-    finally:
+    account = ("keeper", secrets.token_hex()) if guarded else ()
+    database = SqlDatabase(spark, url, *account, connections=4)
+
+    def shut_down() -> None:
         # Derby reports a successful shutdown as an exception.
         with suppress(Py4JJavaError):
-            SqlDatabase(spark, f"{url};shutdown=true").execute()
+            replace(database, url=f"{url};shutdown=true").execute()
+
+    replace(database, url=f"{url};create=true").execute()
+    try:
+        if guarded:
+            # The first account switches the checks on, from the next start.
+            database.execute(f"CALL SYSCS_UTIL.SYSCS_CREATE_USER{account}")
+            shut_down()
+        yield database
+    finally:
+        shut_down()

@@ -1,10 +1,13 @@
 """Paths on any file system that the cluster's Hadoop configuration knows."""
 
-import json
-from urllib.parse import unquote
+from contextlib import closing
+from itertools import count
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from evenkeel.frames import small_frame
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -19,9 +22,39 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """The paths that Spark listed to plan a scan, empty files included, as the scan spells them."""
-    # As JSON the names arrive in one piece. `DataFrame.inputFiles` fetches them one at a time.
-    mapper = scan.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
-    uris = json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
-    return [unquote(uri).replace(":///", ":/", 1) for uri in uris]
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, located = locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file this content."""
+    file_system, located = locate(spark, path)
+    with closing(file_system.create(located)) as stream:
+        stream.write(content)
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of everything at or under a path, and whether it is ``hidden`` from Spark's scans.
+
+    Those pass over names that start with ``_`` or ``.``. Like the listing that plans a scan, this
+    one stays inside the JVM.
+    """
+    listed = small_frame(spark, [], "path string, hidden boolean")
+    for depth in count():
+        file_system, pattern = locate(spark, path + "/*" * depth)
+        if not (found := file_system.globStatus(pattern)):
+            return listed
+        hidden = F.substring_index("path", "/", -max(depth, 1)).rlike(r"(\A|/)[_.]")
+        listed = listed.union(_paths_of(spark, found).select("path", hidden))
+
+
+def _paths_of(spark: SparkSession, statuses: JavaObject) -> DataFrame:
+    apache = spark._jvm.org.apache
+    commons = apache.commons.collections4
+    paths = commons.IteratorUtils.getIterator(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    texts = commons.CollectionUtils.collect(paths, commons.TransformerUtils.stringValueTransformer())
+    dataset = spark._jsparkSession.createDataset(texts, apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark).toDF("path")

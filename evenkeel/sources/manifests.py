@@ -6,12 +6,17 @@ subfolders that count. Readers follow the highest number.
 """
 
 import json
+import threading
 import uuid
+from bisect import bisect
 
 from pyspark.sql import SparkSession
 
 from evenkeel.errors import ConcurrentWrite
-from evenkeel.sources.files import locate
+from evenkeel.sources.files import locate, read_bytes, write_bytes
+
+# A rename on a local disk replaces its target, so the threads of an application take turns.
+_PUBLISHING = threading.Lock()
 
 
 def new_rows_folder() -> str:
@@ -26,26 +31,33 @@ def rows_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def latest_manifest(spark: SparkSession, path: str) -> dict:
-    """What was last published under a path. Raises FileNotFoundError if nothing was."""
-    file_system, pattern = locate(spark, f"{path}/_manifests/*.json")
-    published = file_system.globStatus(pattern)
+    """What was last published under a path. Raises FileNotFoundError if nothing was.
+
+    Versions have no gaps, so the last is found by bisection, however many there are.
+    """
+    file_system, folder = locate(spark, f"{path}/_manifests")
+
+    def is_unused(version: int) -> bool:
+        return not file_system.exists(folder.suffix(f"/{_file_name(version)}"))
+
+    beyond = 1
+    while not is_unused(beyond):
+        beyond *= 2
+    published = bisect(range(beyond), False, lo=beyond // 2, key=is_unused)
     if not published:
         raise FileNotFoundError(f"nothing has been written to {path}")
-    stream = file_system.open(published[len(published) - 1].getPath())
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, f"{path}/_manifests/{_file_name(published - 1)}"))
 
 
 def publish_manifest(spark: SparkSession, path: str, manifest: dict) -> None:
     """Make a manifest the latest. Its ``version`` must be one above the one it was based on."""
-    file_system, final = locate(spark, f"{path}/_manifests/{manifest['version']:012d}.json")
+    file_system, final = locate(spark, f"{path}/_manifests/{_file_name(manifest['version'])}")
     _, draft = locate(spark, f"{path}/_manifests/{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft)
-    try:
-        stream.write(json.dumps(manifest).encode())
-    finally:
-        stream.close()
-    if file_system.exists(final) or not file_system.rename(draft, final):
-        raise ConcurrentWrite(f"another job wrote to {path} first; this write was not applied")
+    write_bytes(spark, draft.toString(), json.dumps(manifest).encode())
+    with _PUBLISHING:
+        if file_system.exists(final) or not file_system.rename(draft, final):
+            raise ConcurrentWrite(f"another job wrote to {path} first; this write was not applied")
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"

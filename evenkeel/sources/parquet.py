@@ -1,7 +1,7 @@
 """Tables kept as Parquet folders on shared storage."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from evenkeel.functions.rows import all_of, column, columns
-from evenkeel.settings import task_count
-from evenkeel.sources.files import qualified
+from evenkeel.functions.rows import column, packed
+from evenkeel.operators.skew import lookup_join
+from evenkeel.sources.files import locate, qualified
 from evenkeel.sources.manifests import (
     latest_manifest,
     new_rows_folder,
@@ -31,6 +31,8 @@ from evenkeel.sources.tables import (
 
 # Stored with every row: the number of the write that added it.
 _VERSION = "_version"
+# The number of subfolders from which a write first folds the latest ones into one.
+_CROWDED = 16
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,13 @@ class _Manifest:
     """A table's definition and content.
 
     ``origin`` is the Parquet data that the table was started from, as long as its rows count.
-    ``folders`` maps the subfolder of each later write to its merge key, if it has one.
+    ``folders`` maps the subfolder of each later write to its merge key, if it has one. The
+    ``highest_id`` is None while nobody has looked for it in the origin.
     """
 
     definition: dict
     version: int = 0
-    highest_id: int = 0
+    highest_id: int | None = 0
     origin: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
 
@@ -61,16 +64,17 @@ class _Manifest:
 
 
 class ParquetTable(Table):
-    """A table in a folder, for one writer at a time and any number of readers.
+    """A table in a folder. Of two writes that overlap, the slower raises `ConcurrentWrite`.
 
     Every write adds a subfolder and changes no earlier one. An append or a merge writes only its
     own rows, so its cost doesn't depend on the size of the table; reading leaves out the rows that
-    a later merge replaced. `compact` folds many small writes into one.
+    a later merge replaced. Small writes are folded together as they pile up; `compact` folds all.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         super().__init__(spark, name or path)
         self.path = path
+        self._highest_first_id = None
 
     def exists(self) -> bool:
         try:
@@ -83,17 +87,16 @@ class ParquetTable(Table):
         self._publish(_Manifest.of(schema))
         return self
 
-    def create_from(self, parquet_path: str) -> Self:
-        """Create the table with the rows of a plain Parquet file or folder.
+    def create_from(self, parquet_path: str, without: Sequence[str] = ()) -> Self:
+        """Create the table with the rows of a plain Parquet file or folder, less some columns.
 
-        The files stay where they are and are never changed, so this takes one scan of the ids
-        however wide the rows. They must be kept until the table is overwritten or compacted.
+        The files stay where they are, and are neither changed nor scanned. They must be kept until
+        the table is overwritten or compacted.
         """
-        rows, highest_id = self.spark.read.parquet(parquet_path), 0
-        if surrogate := surrogate_of(rows.schema):
-            [highest_id] = rows.agg(F.greatest(F.max(surrogate), F.lit(0))).first()
+        schema = self.spark.read.parquet(parquet_path).drop(*without).schema
         origin = qualified(self.spark, parquet_path)
-        self._publish(replace(_Manifest.of(rows.schema), highest_id=highest_id, origin=origin))
+        highest_id = None if surrogate_of(schema) else 0
+        self._publish(replace(_Manifest.of(schema), highest_id=highest_id, origin=origin))
         return self
 
     def read(self) -> DataFrame:
@@ -105,33 +108,28 @@ class ParquetTable(Table):
                 return first_rows
             first_rows = first_rows.withColumn(_VERSION, F.lit(0))
             rows = rows.unionByName(first_rows, allowMissingColumns=True)
-        merges = defaultdict(list)
-        for folder, key in manifest.folders.items():
-            if key:
-                merges[tuple(key)].append(folder)
-        for key, folders in merges.items():
-            rows = _not_replaced(rows, self._scan(manifest, folders), key)
-        return rows.drop(ACTION, _VERSION)
+        stored = rows.where(~F.col(ACTION).eqNullSafe(DELETE))
+        return self._unreplaced(stored, manifest, manifest.folders).drop(ACTION, _VERSION)
 
     def read_frozen(self) -> DataFrame:
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
-        self._add(self._manifest(), rows)
+        self._add(self._tidied(), rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._add(self._manifest().emptied(), rows)
+        self._add(self._numbered().emptied(), rows)
 
     def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
-        self._add(self._manifest(), changes, key)
+        self._add(self._tidied(), changes, key)
 
     def highest_id(self) -> int:
         """The highest id that the table has ever held. Fresh ids lie above it."""
-        return self._manifest().highest_id
+        return self._numbered().highest_id
 
     def compact(self) -> None:
         """Rewrite the current rows as one subfolder, which makes reading a plain scan again."""
-        self._add(self._manifest().emptied(), self.read())
+        self._add(self._numbered().emptied(), self.read())
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by replaced or failed writes, for the storage's retention job."""
@@ -141,6 +139,50 @@ class ParquetTable(Table):
     def _manifest(self) -> _Manifest:
         return _Manifest(**latest_manifest(self.spark, self.path))
 
+    def _numbered(self) -> _Manifest:
+        """The manifest, with its highest id known."""
+        manifest = self._manifest()
+        if manifest.highest_id is not None:
+            return manifest
+        if self._highest_first_id is None:
+            rows = self.spark.read.schema(manifest.schema).parquet(manifest.origin)
+            highest = F.greatest(F.max(surrogate_of(manifest.schema)), F.lit(0))
+            [self._highest_first_id] = rows.agg(highest).first()
+        return replace(manifest, highest_id=self._highest_first_id)
+
+    def _tidied(self) -> _Manifest:
+        """The manifest for a write to build on, with its latest subfolders folded if they crowd.
+
+        The fold starts at the first subfolder that is no larger than all after it. So a row is only
+        rewritten when its subfolder doubles, and a stream of small writes never copies the table.
+        """
+        manifest = self._numbered()
+        names = list(manifest.folders)
+        if len(names) < _CROWDED:
+            return manifest
+        places = (locate(self.spark, f"{self.path}/{name}") for name in names)
+        sizes = [file_system.getContentSummary(path).getLength() for file_system, path in places]
+        start = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2)
+        keys = {tuple(key) for name in names[start:] if (key := manifest.folders[name])}
+        if len(keys) > 1:
+            # A subfolder can only have one merge key.
+            self.compact()
+            return self._numbered()
+        folder, folders = new_rows_folder(), {name: manifest.folders[name] for name in names[:start]}
+        folded = self._unreplaced(self._scan(manifest, names[start:]), manifest, names[start:])
+        folded.write.parquet(f"{self.path}/{folder}")
+        return replace(manifest, folders={**folders, folder: list(*keys)})
+
+    def _unreplaced(self, rows: DataFrame, manifest: _Manifest, by: Iterable[str]) -> DataFrame:
+        """The rows that no merge in one of these subfolders has replaced."""
+        merges = defaultdict(list)
+        for folder in by:
+            if key := manifest.folders[folder]:
+                merges[tuple(key)].append(folder)
+        for key, folders in merges.items():
+            rows = _not_replaced(rows, self._scan(manifest, folders), key)
+        return rows
+
     def _publish(self, manifest: _Manifest) -> None:
         publish_manifest(self.spark, self.path, asdict(manifest))
 
@@ -167,7 +209,7 @@ class ParquetTable(Table):
         if surrogate:
             row_id, given = column(surrogate), F.col("_given")
             rows = rows.withColumn("_given", row_id if surrogate in rows.columns else F.lit(None))
-            rows = with_fresh_ids(rows, surrogate, base.highest_id, task_count(self.spark))
+            rows = with_fresh_ids(rows, surrogate, base.highest_id)
             clash = F.min(F.when(given.isNull(), row_id)) <= F.max(given)
             rows = rows.observe(ids, F.max(row_id).alias("highest"), clash.alias("clash"))
         rows = rows.to(schema.add(ACTION, "string") if ACTION in rows.columns else schema)
@@ -179,15 +221,13 @@ class ParquetTable(Table):
 def _not_replaced(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key no later change has updated or deleted.
 
-    Both sides are plain scans, so Spark broadcasts the changed keys if their files are small, and
-    otherwise is free to split a skewed partition of the join.
+    Rows meet only the latest change of their key, however often that was changed.
     """
-    aliases = [f"_key_{position}" for position in range(len(key))]
-    replaced = changes.where(F.col(ACTION) != INSERT).select(*columns(key), _VERSION)
-    same_key = all_of(column(name).eqNullSafe(F.col(alias)) for name, alias in zip(key, aliases))
-    outdated = same_key & (F.col(_VERSION) < F.col("_since"))
-    stored = rows.where(~F.col(ACTION).eqNullSafe(DELETE))
-    return stored.join(replaced.toDF(*aliases, "_since"), outdated, "anti")
+    whole_key = packed(key).alias("_key")
+    replacing = changes.where(F.col(ACTION) != INSERT)
+    latest = replacing.groupBy(whole_key).agg(F.max(_VERSION).alias("_since"))
+    dated = lookup_join(rows.select("*", whole_key), latest, ["_key"], "left")
+    return dated.where(F.col(_VERSION) >= F.coalesce("_since", F.lit(0))).drop("_key", "_since")
 
 
 @dataclass(frozen=True)

@@ -1,17 +1,19 @@
 """What the jobs need from a stored table, wherever it is kept."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from evenkeel.errors import UnknownColumns, UnknownWriteMode
-from evenkeel.frames import union_all
+from evenkeel.errors import ConcurrentWrite, UnknownColumns, UnknownWriteMode
+from evenkeel.frames import Result, union_all
 from evenkeel.functions.rows import column
 from evenkeel.register import SURROGATE
+from evenkeel.sources.scratch import Snapshot
 
 # The column that tells `Table.merge` what to do with a row, and its three values.
 ACTION = "_action"
@@ -97,6 +99,13 @@ def require_write_mode(mode: str) -> None:
         raise UnknownWriteMode(f"unknown write mode {mode!r}: use {' or '.join(WRITE_MODES)}")
 
 
+def retrying(write: Callable[[], Result]) -> Result:
+    """Repeat a write for as long as other writers get in first."""
+    while True:
+        with suppress(ConcurrentWrite):
+            return write()
+
+
 def change_set(
     *,
     inserts: DataFrame | None = None,
@@ -128,16 +137,20 @@ def spelled_as_in(schema: StructType, names: Iterable[str]) -> list[str]:
     return list(spelled.values())
 
 
-def with_fresh_ids(rows: DataFrame, surrogate: str, highest_id: int, tasks: int) -> DataFrame:
+def with_fresh_ids(rows: DataFrame, surrogate: str, highest_id: int) -> DataFrame:
     """Number the added rows that have no id, above ``highest_id``.
 
     Task t of n takes the numbers t, t + n, t + 2n and so on, which needs no shuffle and no
-    counting pass. The result must be written as it is: a task that is run again then replaces its
-    own output and can't clash with another's.
+    counting pass. Rows that come out of a shuffle are stored first, as only then is n known. The
+    result must be written as it is: a task that is run again then replaces its own output and can't
+    clash with another's.
     """
     has_ids = surrogate in rows.columns
     if has_ids and ACTION not in rows.columns:
         return rows
+    if rows._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        rows = Snapshot(rows).rows
+    tasks = max(1, rows._jdf.queryExecution().toRdd().getNumPartitions())
     place_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     fresh = place_in_task * tasks + F.spark_partition_id() + (highest_id + 1)
     if has_ids:

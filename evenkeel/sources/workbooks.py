@@ -17,46 +17,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from evenkeel.frames import planned_bytes, small_frame, union_all
+from evenkeel.frames import union_all
 from evenkeel.sources import cell_text, xls, xlsx
-from evenkeel.sources.files import listed_files, qualified
+from evenkeel.sources.files import listing, qualified
 from evenkeel.sources.scratch import Snapshot
 
 # The readers travel with the tasks, so executors need no copy of this package.
 for _reader in (cell_text, xls, xlsx):
     cloudpickle.register_pickle_by_value(_reader)
 
-_FILE_NAMES = "*.[xX][lL][sS]{,[xX],[mM]}"
+_SCAN_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS]{,[xX],[mM]}", "recursiveFileLookup": "true"}
+_FILE_ENDINGS = r"(?i)\.xls[xm]?\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _DECODED = "row_no int, cells array<string>, width int, last_row int, error string"
 _ROWS_PER_BATCH = 20_000
-# Decoding costs far more per byte than scanning, so it pays to spread even a small input.
-_BYTES_PER_CORE = 128 * 2**20
 
 
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """``path``, ``received_at`` and ``content`` of a spreadsheet file, or of all under a folder."""
-    options = {"pathGlobFilter": _FILE_NAMES, "recursiveFileLookup": "true"}
-    files = spark.read.load(path, "binaryFile", **options)
+    files = spark.read.load(path, "binaryFile", **_SCAN_OPTIONS)
     return files.select("path", F.col("modificationTime").alias("received_at"), "content")
 
 
+def unscanned_files(spark: SparkSession, path: str, scanned: DataFrame | None = None) -> DataFrame:
+    """The ``path`` and ``reason`` of the spreadsheets that Spark passes over: empty or hidden ones.
+
+    ``scanned`` has the ``path`` of those that were read, by default of all `workbook_files`.
+    """
+    scanned = workbook_files(spark, path) if scanned is None else scanned
+    reason = F.when(F.col("hidden"), "its name or its folder's starts with _ or .")
+    return (
+        listing(spark, path)
+        .where(F.col("path").rlike(_FILE_ENDINGS))
+        .join(scanned, "path", "anti")
+        .select("path", reason.otherwise("the file is empty or arrived too late").alias("reason"))
+    )
+
+
 def decode_files(spark: SparkSession, path: str) -> DataFrame:
-    """`decode_workbooks` for `workbook_files`, done only once however often the result is used."""
-    files = workbook_files(spark, path)
-    decoded = Snapshot(decode_workbooks(files, "path")).rows
-    # Spark's scan passes over empty files, but they must be reported like any other bad file.
-    listed = small_frame(spark, zip(listed_files(files)), "path string")
-    empty = listed.join(decoded.where(F.col("row_no").isNull()), "path", "anti")
-    return union_all([decoded, empty.withColumn("error", F.lit("the file is empty"))])
+    """`decode_workbooks` for `workbook_files`, done only once however often the result is used.
+
+    The `unscanned_files` are reported like any other bad file.
+    """
+    decoded = Snapshot(_decoded(workbook_files(spark, path), "path")).rows
+    unscanned = unscanned_files(spark, path, decoded.where(F.col("row_no").isNull()))
+    return union_all([decoded, unscanned.withColumnRenamed("reason", "error")])
 
 
 def arriving_workbook_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of ``path`` and ``content`` of the spreadsheet files that land in a folder.
+    """A stream of ``path`` and ``content`` of the spreadsheet files that land under a folder.
 
-    Files must land whole, as by a rename. Those of zero bytes are passed over.
+    Files must land whole, as by a rename. It doesn't hold the `unscanned_files`.
     """
-    options = {"pathGlobFilter": _FILE_NAMES, "maxFilesPerTrigger": files_per_batch}
+    options = {**_SCAN_OPTIONS, "maxFilesPerTrigger": files_per_batch}
     files = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options)
     return files.select("path", "content")
 
@@ -85,6 +98,12 @@ def decode_workbooks(workbooks: DataFrame, key: str) -> DataFrame:
     cleaning them needs no shuffle. The closing line has a null ``row_no``. For content that is no
     readable .xlsx or .xls file it is the only line, with a null width and the ``error``.
     """
+    # Decoding costs far more per byte than a shuffle, and an archive's rows may lie in few files.
+    cores = workbooks.sparkSession.sparkContext.defaultParallelism
+    return _decoded(workbooks.select(key, "content").repartition(cores, key), key)
+
+
+def _decoded(workbooks: DataFrame, key: str) -> DataFrame:
     schema = StructType([workbooks.schema[key], *StructType.fromDDL(_DECODED)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -109,8 +128,4 @@ def decode_workbooks(workbooks: DataFrame, key: str) -> DataFrame:
             for some_lines in batched(chain.from_iterable(sheets), _ROWS_PER_BATCH):
                 yield pa.record_batch(list(zip(*some_lines)), schema=arrow_schema)
 
-    files = workbooks.select(key, "content")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if planned_bytes(workbooks) < cores * _BYTES_PER_CORE:
-        files = files.repartition(cores, key)
-    return files.mapInArrow(decode, schema)
+    return workbooks.select(key, "content").mapInArrow(decode, schema)

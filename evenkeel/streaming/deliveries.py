@@ -10,7 +10,7 @@ from evenkeel.operators.sheets import REGISTER_LAYOUT, SheetLayout
 from evenkeel.operators.skew import lookup_join, narrowed_to
 from evenkeel.sources.scratch import Snapshot
 from evenkeel.sources.tables import Table, change_set
-from evenkeel.sources.workbooks import decode_workbooks
+from evenkeel.sources.workbooks import decode_workbooks, unscanned_files
 from evenkeel.streaming.runner import StreamJob
 
 
@@ -49,6 +49,17 @@ def load_arrivals(
     return StreamJob(workbooks, store)
 
 
+def quarantine_unscanned(folder: str, quarantine: Table) -> None:
+    """List a folder's empty and hidden spreadsheets, which no stream of files holds, once each."""
+    files = unscanned_files(quarantine.spark, folder)
+    if quarantine.exists():
+        files = files.join(quarantine.read(), "path", "anti")
+    no_content, status = F.lit(None).cast("binary").alias("content"), F.lit("unreadable")
+    with Snapshot(files.select("path", no_content, status.alias("status"), "reason")) as unlisted:
+        if unlisted.count:
+            quarantine.write(unlisted.rows, "append")
+
+
 def keep_latest_editions(
     deliveries: DataFrame, grid: DataFrame, target: Table, layout: SheetLayout = REGISTER_LAYOUT
 ) -> StreamJob:

@@ -1,68 +1,83 @@
 """Following, region by region, how far two edited databases have drifted apart.
 
-The tables are compared in full only once. After that a batch of edits looks up just the rows that
-it touches, and moves the stored counts by the difference that it makes to them.
-"""
+The tables are read only once, to seed the stream's state. That state has two kinds of key:
+
+- per side and id, the newest edit, and the row that the counts have been told of;
+- per distinct row, its copies on each side.
 
-from collections.abc import Sequence
+Where a batch of edits parts the two rows of an id, the old one loses a copy and the new one gains
+one. These steps go through the job's `Journal` into the next batch, which finds the rows that they
+make or stop being one-sided, and moves the stored counts. So a batch costs only its own edits.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.frames import both_sides, union_all
-from evenkeel.operators.compare import side_counts
-from evenkeel.operators.edits import deciding_edits
-from evenkeel.operators.skew import narrowed_to
+from evenkeel.functions.rows import packed
+from evenkeel.operators.edits import EDIT_KINDS
 from evenkeel.register import CODE_COLUMNS, REGION, SIDES, SURROGATE
 from evenkeel.sources.scratch import Snapshot
-from evenkeel.sources.tables import Table, change_set
+from evenkeel.sources.tables import Table
+from evenkeel.streaming.journal import Journal
 from evenkeel.streaming.runner import StreamJob
-from evenkeel.streaming.totals import add_once, stamped
-
-_ROW_KEY = ["side", SURROGATE]
+from evenkeel.streaming.totals import BATCH_NO, add_once, stamped
 
 
 def drift_monitor(
-    edits: DataFrame, left: DataFrame, right: DataFrame, edited: Table, counts: Table
+    edits: DataFrame, left: DataFrame, right: DataFrame, counts: Table, journal: Journal
 ) -> StreamJob:
     """Keep each region's ``left_only`` and ``right_only`` in ``counts`` up to date.
 
-    ``left`` and ``right`` are the frozen tables from before the first edit. A batch of ordinary
-    size scans them but never shuffles or rewrites them: ``edited`` holds what has become of each
-    edited row. The counts are written first, stamped with the batch, and ``edited`` after them. A
-    repeated batch thus either finds its stamp, or finds its rows edited already and no difference.
+    ``left`` and ``right`` are the tables from before the first edit, each with unique ids.
     """
-    decided = deciding_edits(edits.where(F.col("side").isin(*SIDES))).drop("last_edit_id")
-    edited.ensure(decided.schema, _ROW_KEY)
-    first_counts = _first_counts(left, right)
-    if counts.ensure(first_counts.schema).read().isEmpty():
-        counts.overwrite(first_counts)
-
-    def rows_like(wanted: Snapshot, on: Sequence[str]) -> DataFrame:
-        """Of both sides' rows as edited so far, those that may agree with a wanted row."""
-        earlier = edited.read()
-        untouched = narrowed_to(both_sides(left, right), wanted, on).join(earlier, _ROW_KEY, "anti")
-        return untouched.unionByName(_remaining(earlier))
+    row, row_id = packed(CODE_COLUMNS), F.col(SURROGATE).cast("long")
+    first_rows = both_sides(left, right).select("side", row_id, row.alias("new"))
+    seed = _entry(first_rows.withColumn("old", F.when(F.lit(False), F.col("new"))), batch_no=-1)
+    outcome = F.when(F.col("edit_kind") != "delete", row).alias("row")
+    made = edits.where(F.col("side").isin(*SIDES) & F.col("edit_kind").isin(*EDIT_KINDS)).select(
+        "side",
+        F.col("row_id").alias(SURROGATE),
+        F.struct("edited_at", "edit_id", outcome).alias("edit"),
+    )
+    state = (
+        union_all([journal.starting_with(seed), made])
+        .groupBy("side", SURROGATE, *CODE_COLUMNS)
+        .agg(
+            F.max("edit").alias("edit"),
+            F.max_by("told", BATCH_NO).alias("old"),
+            *(F.sum(side).alias(side) for side in SIDES),
+            *(F.max_by(side, BATCH_NO).alias(f"{side}_step") for side in SIDES),
+        )
+    )
+    before = _one_sided(*(F.col(side) - F.col(f"{side}_step") for side in SIDES))
+    after = _one_sided(*map(F.col, SIDES))
+    moves = {name: after[name] - before[name] for name in before}
+    is_changed = F.col("edit").isNotNull() & ~F.col("edit.row").eqNullSafe(F.col("old"))
+    is_moved = (F.col("left_only") != 0) | (F.col("right_only") != 0)
+    updates = state.withColumns(moves).select("side", SURROGATE, "edit", "old", REGION, *moves)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        with Snapshot(batch) as changes:
-            if not changes.count:
-                return
-            leaving = rows_like(changes, _ROW_KEY).join(changes.rows, _ROW_KEY, "semi")
-            steps = [
-                leaving.withColumn("step", F.lit(-1)),
-                _remaining(changes.rows).withColumn("step", F.lit(1)),
-            ]
-            with Snapshot(union_all(steps)) as touched:
-                moves = _moves(touched.rows, rows_like(touched, CODE_COLUMNS))
-                add_once(counts, moves, [REGION], batch_no)
-            edited.merge(change_set(upserts=changes.rows), _ROW_KEY)
+        with Snapshot(batch.where(is_changed | is_moved), moved=F.count_if(is_moved)) as due:
+            if due.totals["moved"]:
+                add_once(counts, due.rows.where(is_moved).select(REGION, *moves), [REGION], batch_no)
+            if due.count > due.totals["moved"]:
+                changes = due.rows.where(is_changed).withColumn("new", F.col("edit.row"))
+                journal.add(f"batch-{batch_no}", _entry(changes, batch_no))
 
-    return StreamJob(decided, store)
+    counts.ensure(stamped(updates.select(REGION, *moves)).schema)
+    return StreamJob(updates, store, feeds_itself=True)
 
 
-def _remaining(decided: DataFrame) -> DataFrame:
-    return decided.where(~F.col("deleted")).drop("deleted")
+def _entry(changes: DataFrame, batch_no: int) -> DataFrame:
+    """For ids whose ``old`` row became a ``new`` one: that news, and each distinct row's steps."""
+    both = F.array(F.struct("old", F.lit(-1)), F.struct(F.col("new").alias("old"), F.lit(1)))
+    steps = changes.select("side", F.inline(both).alias("row", "step")).where("row IS NOT NULL")
+    per_row = steps.groupBy(*(F.col("row")[name].alias(name) for name in CODE_COLUMNS)).agg(
+        *(F.sum(F.col("step") * (F.col("side") == side).cast("int")).alias(side) for side in SIDES)
+    )
+    told = changes.select("side", SURROGATE, F.col("new").alias("told"))
+    return stamped(union_all([told, per_row]), batch_no)
 
 
 def _one_sided(left_copies: Column, right_copies: Column) -> dict[str, Column]:
@@ -71,21 +86,3 @@ def _one_sided(left_copies: Column, right_copies: Column) -> dict[str, Column]:
         "left_only": ((left_copies > 0) & (right_copies == 0)).cast("long"),
         "right_only": ((right_copies > 0) & (left_copies == 0)).cast("long"),
     }
-
-
-def _first_counts(left: DataFrame, right: DataFrame) -> DataFrame:
-    one_sided = _one_sided(F.col("left_copies"), F.col("right_copies"))
-    sums = (F.sum(flag).alias(name) for name, flag in one_sided.items())
-    return stamped(side_counts(left, right).groupBy(REGION).agg(*sums))
-
-
-def _moves(touched: DataFrame, held: DataFrame) -> DataFrame:
-    """For each distinct row that gains or loses copies, by how much its region's counts move."""
-
-    def per_side(amount: Column) -> list[Column]:
-        return [F.sum(F.when(F.col("side") == side, amount).otherwise(0)) for side in SIDES]
-
-    before = _one_sided(*per_side(F.col("step").isNull().cast("int")))
-    after = _one_sided(*per_side(F.coalesce("step", F.lit(1))))
-    moves = ((after[name] - before[name]).alias(name) for name in before)
-    return union_all([touched, held]).groupBy(*CODE_COLUMNS).agg(*moves).select(REGION, *before)

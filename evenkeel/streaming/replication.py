@@ -3,33 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.frames import concurrently
-from evenkeel.operators.compare import missing_rows
+from evenkeel.frames import concurrently, union_all
+from evenkeel.operators.compare import copy_counts, missing_rows
 from evenkeel.operators.edits import deciding_edits
-from evenkeel.operators.skew import narrowed_to
-from evenkeel.register import CODE_COLUMNS, SURROGATE
+from evenkeel.register import CODE_COLUMNS, LEFT, RIGHT, SURROGATE
 from evenkeel.sources.scratch import Snapshot
 from evenkeel.sources.tables import ACTION, DELETE, UPSERT, Table
+from evenkeel.streaming.journal import Journal
 from evenkeel.streaming.runner import StreamJob
 
 
-def spread_inserts(edits: DataFrame, tables: list[Table]) -> StreamJob:
+def spread_inserts(
+    edits: DataFrame, left: Table, right: Table, journal: Journal, *, live: bool = False
+) -> StreamJob:
     """Add each newly entered row to every table that doesn't hold it yet.
 
-    The tables themselves are the record of what was added, so a repeated batch adds nothing. A
-    batch of ordinary size costs one scan of each table and no shuffle of it.
+    The tables are read once, to seed the stream's state with the rows that each holds, so a batch
+    costs only its own edits. Only a batch that is repeated after a stop consults them again. Pass
+    ``live`` if the edits were made to these very tables, so that a row's own side has it already.
     """
-
-    def store(batch: DataFrame, _: int) -> None:
-        def top_up(table: Table) -> None:
-            held = narrowed_to(table.read(), entered, CODE_COLUMNS)
-            table.append(missing_rows(entered.rows, held))
-
-        with Snapshot(batch.distinct()) as entered:
-            if entered.count:
-                concurrently(batch.sparkSession, top_up, tables)
-
-    return StreamJob(edits.where(F.col("edit_kind") == "insert").select(*CODE_COLUMNS), store)
+    tables = {LEFT: left, RIGHT: right}
+    seed = copy_counts({side: table.read() for side, table in tables.items()})
+    inserts = edits.where(F.col("edit_kind") == "insert").select(
+        *CODE_COLUMNS,
+        *(F.when((F.col("side") == side) & live, 1).otherwise(0).alias(side) for side in tables),
+        # The current time is one and the same throughout a batch, and again when it is repeated.
+        F.current_timestamp().alias("batch_time"),
+    )
+    rows = union_all([journal.starting_with(seed), inserts]).groupBy(*CODE_COLUMNS)
+    is_new = F.min("batch_time") == F.max("batch_time")
+    lacking = rows.agg(*((is_new & (F.max(side) == 0)).alias(side) for side in tables))
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        def top_up(side: str) -> None:
+            due = entered.rows.where(F.col(side)).select(*CODE_COLUMNS)
+            tables[side].append(due if is_first_try else missing_rows(due, tables[side].read()))
+
+        totals = {side: F.count_if(side) for side in tables}
+        with Snapshot(batch.where(F.col(LEFT) | F.col(RIGHT)), **totals) as entered:
+            is_first_try = journal.begin(batch_no)
+            concurrently(batch.sparkSession, top_up, filter(entered.totals.get, tables))
+
+    return StreamJob(lacking, store)
 
 
 def follow_edits(edits: DataFrame, side: str, warehouse: Table) -> StreamJob:

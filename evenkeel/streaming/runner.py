@@ -23,22 +23,33 @@ class StreamJob:
     """A stream of new or changed rows, and how to store one numbered batch of them.
 
     After a stop, Spark delivers the unfinished batch again, so ``store`` must be harmless to
-    repeat. A job's checkpoint folder and its stored tables belong together: reset both or neither.
+    repeat. A job's checkpoint folder and its stored tables belong together: reset both or neither. A
+    job that ``feeds_itself`` has only caught up once it has also read what its own batches added.
     """
 
     updates: DataFrame
     store: Callable[[DataFrame, int], None]
+    feeds_itself: bool = False
 
-    def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Runs a batch ``every`` so often, or else ends once it has caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
-        with _stream_defaults(self.updates.sparkSession):
-            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+    def start(self, checkpoint: str, every: str) -> StreamingQuery:
+        """Start or resume, with a batch ``every`` so often, as in ``5 minutes``."""
+        return self._start(checkpoint, processingTime=every)
 
     def catch_up(self, checkpoint: str) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(checkpoint).awaitTermination()
+        if not self.feeds_itself:
+            self._start(checkpoint, availableNow=True).awaitTermination()
+            return
+        query = self.start(checkpoint, "0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def _start(self, checkpoint: str, **trigger: object) -> StreamingQuery:
+        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
+        with _stream_defaults(self.updates.sparkSession):
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 @contextmanager

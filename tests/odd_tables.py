@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from evenkeel.register import CODE_COLUMNS
+from tests import xls_files
 from tests.xlsx_files import text_workbook
 
 _LONG, _INT, _TEXT, _TIME = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us")
@@ -27,10 +28,12 @@ _FACTS = dict(
     updated_at=_TIME,
     remark=_TEXT,
 )
+_WORKBOOKS = dict(workbook_id=_LONG, file_name=_TEXT, received_at=_TIME, content=pa.binary())
 _SCHEMAS = {
     **dict.fromkeys(["codes_left", "codes_right", "codes_third"], dict(id=_LONG, **_CODES)),
     **dict.fromkeys(["facts_left", "facts_right"], _FACTS),
-    "workbooks": dict(workbook_id=_LONG, file_name=_TEXT, received_at=_TIME, content=pa.binary()),
+    "archive_facts": dict(**_FACTS, object_name=_TEXT),
+    **dict.fromkeys(["workbooks", "legacy_workbooks"], _WORKBOOKS),
     "sheet_files": dict(
         file_id=_LONG, file_name=_TEXT, office=_TEXT, edition_date=pa.date32(), received_at=_TIME
     ),
@@ -116,6 +119,11 @@ def made_up_rows(seed: int) -> dict[str, list[tuple]]:
         "match_labels": [
             (n, pick(_IDS[:20]), pick(_IDS), pick([0, 1, None, 2])) for n in range(120)
         ],
+        "archive_facts": [(*row, pick(["a\0b", *_NAMES])) for row in _facts(rng)],
+        "legacy_workbooks": [
+            (n, "units.xls", _TIMES[0], content)
+            for n, content in enumerate([*map(xls_files.text_workbook, grids), b"", b"a;b;c"])
+        ],
     }
 
 

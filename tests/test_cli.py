@@ -34,6 +34,7 @@ def run(lake, sql_database, tmp_path):
         f"""
         connections.lake.folder = "{lake.folder}"
         connections.db = {{ url = "{sql_database.url}", connections = 2 }}
+        connections.split = {{ url = "{sql_database.url}", split_by = {{ numbers = "n" }} }}
         connections.locked = {{ url = "jdbc:mysql://host/db", password_env = "MADE_UP_PASSWORD" }}
         pairs = [{{ left = "lake:a", right = "lake:odd" }}, {{ left = "lake:a", right = "db:b" }}]
         """
@@ -46,13 +47,16 @@ def test_load_and_preview(run, tmp_path, capsys):
     (tmp_path / "files/a.xlsx").write_bytes(register_workbook("Öby"))
     # A damaged file, made up for the test.
     (tmp_path / "files/bad.xlsx").write_bytes(b"")
-    assert run("load {}/files db:dbo.codes lake:codes --mode append") == 0
+    assert run("load {}/files db:dbo.codes lake:codes --mode append") == 1
     assert "bad.xlsx" in capsys.readouterr().out
     assert run("preview db:dbo.codes") == 0
     assert "Öby" in capsys.readouterr().out
-    assert run("load {}/files lake:own --mode overwrite --own-names --required category") == 0
+    assert run("load {}/files/a.xlsx lake:own --mode overwrite --own-names --required category") == 0
     assert run("load {}/files db:dbo.codes --mode upsert") == 1
     assert run("load {}/files db:dbo.codes --mode overwrite --strict") == 1
+    assert run("load {}/files/bad.xlsx db:dbo.codes --mode overwrite") == 1
+    assert run("preview db:dbo.codes") == 0
+    assert "Öby" in capsys.readouterr().out
 
 
 def test_watch_loads_each_file_once(run, lake, tmp_path):
@@ -65,6 +69,19 @@ def test_watch_loads_each_file_once(run, lake, tmp_path):
     assert bag(lake.table("quarantine").read().select("content")) == bag([[b"?"]] * 2)
 
 
+def test_no_file_under_a_folder_goes_unmentioned(run, lake, tmp_path):
+    (tmp_path / "files/sub").mkdir()
+    files = {"sub/a.xlsx": register_workbook("A"), "_b.xlsx": register_workbook("B"), "c.xlsx": b""}
+    for name, content in files.items():
+        (tmp_path / "files" / name).write_bytes(content)
+    for _ in range(2):
+        assert run("watch {}/files lake:codes lake:quarantine {}/checkpoint") == 0
+    assert bag(lake.table("codes").read().select("object_name")) == bag(["A"])
+    listed = [path.rpartition("/")[2] for path, *_ in tuples(lake.table("quarantine").read())]
+    assert sorted(listed) == ["_b.xlsx", "c.xlsx"]
+    assert run("load-once {}/files lake:once lake:ledger") == 1
+
+
 def test_load_once_skips_copies_and_files_already_loaded(run, lake, tmp_path):
     first, second = register_workbook("A"), register_workbook("B")
     for arrivals in ({"a": first}, {"copy of a": first, "b": second}):
@@ -79,7 +96,7 @@ def test_load_once_skips_copies_and_files_already_loaded(run, lake, tmp_path):
     [
         ("track-activity {}/files lake:out", streams.STREAM_EDIT_ACTIVITY_SQL),
         ("track-lag {}/files lake:out", streams.STREAM_REPLICATION_LAG_SQL),
-        ("track-drift {}/files lake:l lake:r db:edited lake:out", streams.STREAM_DRIFT_MONITOR_SQL),
+        ("track-drift {}/files lake:l lake:r lake:out", streams.STREAM_DRIFT_MONITOR_SQL),
     ],
     ids=["activity", "lag", "drift"],
 )
@@ -135,6 +152,29 @@ def test_the_newest_row_of_each_key_is_kept(run, lake):
     assert values_of(left) == values_of(right) == bag([("k", "2"), B])
 
 
+def test_a_column_may_be_called_side(spark, run, lake):
+    left, right = (
+        lake.table(name).write(pair_frame(spark, [("k", name)]).toDF("id", "side", "v"), "append")
+        for name in "ab"
+    )
+    assert run("diff lake:a lake:b --into lake:out") == 0
+    assert lake.table("out").read().columns == ["_side", "side", "v"]
+    assert run("keep-newest lake:a lake:b --key side --updated-at v") == 0
+    assert values_of(left) == values_of(right) == bag([("k", "b")])
+
+
+def test_a_live_sync_that_runs_out_of_passes_fails(run, lake):
+    pair_table(lake, "a", [A])
+    pair_table(lake, "b", [])
+    assert [run("sync-live lake:a lake:b --most-passes 1") for _ in range(2)] == [1, 0]
+
+
+def test_the_file_may_name_the_column_by_which_a_table_is_read(spark, run, sql_database, tmp_path):
+    sql_database.table("numbers").write(spark.range(100).toDF("n"), "append")
+    table = Config(tmp_path / "evenkeel.toml").table("split:numbers")
+    assert table.read().rdd.getNumPartitions() == 8
+
+
 def test_plain_parquet_files_are_adopted_once(spark, run, lake, tmp_path):
     pair_frame(spark, [A, B]).write.parquet(str(tmp_path / "plain"))
     assert [run("adopt {}/plain lake:a") for _ in range(2)] == [0, 1]

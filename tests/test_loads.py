@@ -1,5 +1,6 @@
 import logging
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from evenkeel.queries.workspace import read_table, read_tables
 from evenkeel.sources.workbooks import write_workbook_files
 from tests import xls_files
 from tests.support import bag, pair_frame, pair_table, plan_of, tuples, values_of
-from tests.xlsx_files import package, register_workbook, text_workbook
+from tests.xlsx_files import package, plain_names, register_workbook, text_workbook
 
 # Deliberately damaged or unfitting files, made up for the test.
 BAD_FILES = {
@@ -25,6 +26,9 @@ BAD_FILES = {
     "broken inside.xlsx": package('<row><c><v>1</v></c></row><row><c t="s"><v>5</v></c></row>'),
     "cut off.xls": xls_files.workbook([], [])[:600],
     "narrow.xlsx": text_workbook([["a", "b"]] * 6),
+    "_hidden.xlsx": register_workbook("passed over"),
+    ".hidden.xlsx": register_workbook("passed over"),
+    "sub/_drafts/in a hidden folder.xlsx": register_workbook("passed over"),
 }
 
 
@@ -56,7 +60,7 @@ def test_a_folder_is_loaded_and_every_bad_file_is_listed(database, tmp_path):
     target, refusals = database.table("dbo.units"), database.table("refusals")
     loads.load_workbooks(folder, [target], "append", refusals=refusals)
     assert names_in(target) == ["A", "A", "B"]
-    reasons = {path.rpartition("/")[2]: reason for path, reason in tuples(refusals.read())}
+    reasons = {path.rpartition("/files/")[2]: reason for path, reason in tuples(refusals.read())}
     assert reasons.keys() == BAD_FILES.keys() and all(reasons.values())
     assert reasons["narrow.xlsx"] == "the sheet is 2 cells wide, not 7"
 
@@ -74,6 +78,17 @@ def test_a_strict_load_writes_nothing_if_a_sheet_has_the_wrong_width(lake, tmp_p
     assert refusal.value.files.count() == 1 and not target.exists()
 
 
+def test_an_overwrite_without_any_record_keeps_the_old_rows(lake, tmp_path):
+    folder = folder_of(tmp_path, {"good/a.xlsx": register_workbook("A"), "bad/b.xlsx": b"PK"})
+    target = lake.table("units")
+    loads.load_workbooks(f"{folder}/good", [target], "overwrite")
+    with pytest.raises(UnusableFiles):
+        loads.load_workbooks(f"{folder}/bad", [target], "overwrite")
+    assert names_in(target) == ["A"]
+    loads.load_workbooks(f"{folder}/bad", [target], "overwrite", allow_empty=True)
+    assert names_in(target) == []
+
+
 def test_workbooks_are_unpacked_into_a_folder_of_any_name(spark, tmp_path):
     (folder := tmp_path / "set aside 100%").mkdir()
     name = F.format_string("%d.xlsx", "workbook_id")
@@ -94,6 +109,27 @@ def test_without_a_list_of_names_the_header_names_the_columns(spark, tmp_path):
     assert refused == ["b.xlsx", "c.xlsx", "d.xlsx"]
 
 
+def test_clashing_labels_keep_all_their_columns(lake, tmp_path):
+    files = {
+        "a.xlsx": text_workbook([["a", "a", "a.1", "Code", "TOWN", "town"], list("123456")]),
+        "b.xlsx": text_workbook([["town", "A", None, None, "code"], ["7", "8", None, None, "9"]]),
+    }
+    target, layout = lake.table("units"), SheetLayout(("town",), 0, 0, required="town")
+    loads.load_workbooks(folder_of(tmp_path, files), [target], "append", layout, own_names=True)
+    rows = target.read().orderBy("town").toArrow().to_pylist()
+    assert [{name: text for name, text in row.items() if text} for row in rows] == [
+        {"a": "1", "a.2": "2", "a.1": "3", "Code": "4", "TOWN.1": "5", "town": "6"},
+        {"town": "7", "A.3": "8", "code.1": "9"},
+    ]
+
+
+def test_no_header_gives_a_name_twice(spark):
+    headers = list(map(list, product(["a", "a.1", "Unnamed: 1", None], repeat=4)))
+    grid = grid_of(spark, *([header, ["x"] * 5] for header in headers))
+    files = sheets.headers(grid, SheetLayout(header_row=0)).select("file_id", "own_names")
+    assert bag(files) == bag(enumerate(plain_names(header, 5) for header in headers))
+
+
 @pytest.mark.parametrize(("footer_rows", "kept"), [(0, [1, 3, 4]), (1, [1, 3]), (2, [1])])
 def test_every_part_of_the_layout_is_a_parameter(spark, footer_rows, kept):
     fitting = [["head"], ["NA", "-"], ["-", "x"], ["b"], ["c", ""], [None, ""], None]

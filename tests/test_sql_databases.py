@@ -1,6 +1,7 @@
 """SQL tables, against a Derby database inside the test's own JVM."""
 
 import math
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from evenkeel.errors import BadConfig, Refusal
+from evenkeel.errors import AlteredValues, BadConfig, Refusal
 from evenkeel.frames import small_frame
 from evenkeel.operators import portability
 from evenkeel.plans import merges, sync
@@ -19,7 +20,7 @@ from evenkeel.queries.workspace import read_table
 from evenkeel.sources import vendors
 from evenkeel.sources.sql import SqlDatabase, SqlTable
 from tests import odd_tables
-from tests.support import bag, file_rows, pair_frame, pair_table, values_of
+from tests.support import bag, file_rows, jvm_default, pair_frame, pair_table, values_of
 
 
 def self_numbering_table(database, name, width, pairs):
@@ -45,6 +46,50 @@ def test_tables_that_number_their_own_rows_can_be_synced_and_mirrored(spark, sql
     assert table_count(sql_database) == 2
 
 
+def test_ids_are_copied_into_a_table_that_numbers_its_own_rows(spark, sql_database):
+    table = self_numbering_table(sql_database, "a", 20, [("old", None)])
+    source = small_frame(spark, [(1, "a", None), (70, "b", None)], "id int, k string, v string")
+    copy_table(source, table)
+    table.append(pair_frame(spark, [("next", None)]).drop("id"))
+    assert bag(table.read()) == bag(source) + bag([(71, "next", None)])
+    assert not sql_database.accepts("INSERT INTO a (id) SELECT id FROM a WHERE 1 = 0")
+
+
+@pytest.mark.parametrize("direct", [False, True], ids=["staged", "direct"])
+def test_times_keep_their_wall_clock_in_a_jvm_with_summer_time(spark, sql_database, direct):
+    skipped, repeated = datetime(2024, 3, 10, 2, 30, 0, 1), datetime(2024, 11, 3, 1, 30)
+    times = [skipped, repeated, *(repeated.replace(hour=n) for n in (5, 6)), datetime.max, None]
+    rows = small_frame(spark, zip(times, ["a", None] * 3), "t timestamp_ntz, s string")
+    table = replace(sql_database, direct_append=direct).table("times")
+    zones = spark._jvm.java.util.TimeZone
+    with jvm_default(zones, zones.getTimeZone("America/New_York")):
+        table.create(rows.schema, lengths={"s": 5}).append(rows)
+        assert bag(table.read()) == bag(rows)
+    assert bag(table.read()) == bag(rows)
+    assert sql_database.count("times WHERE \"t\" = TIMESTAMP('2024-11-03 06:30:00')") == 1
+
+
+def test_any_vendor_will_do_if_its_class_is_named(spark, sql_database, monkeypatch):
+    monkeypatch.setattr(vendors, "VENDORS", ())
+    database = SqlDatabase(spark, sql_database.url, driver=vendors.DERBY.jdbc_class)
+    left, right = pair_table(database, "a", [("a", None)]), pair_table(database, "b", [("b", "")])
+    assert database.vendor is vendors.GENERIC
+    assert sync.sync_two_way(left, right).outcome == "both_lack"
+    assert values_of(left) == values_of(right)
+    zones = spark._jvm.java.util.TimeZone
+    with jvm_default(zones, zones.getTimeZone("Asia/Tokyo")), pytest.raises(Refusal, match="UTC"):
+        database.table("c").write(small_frame(spark, [], "t timestamp_ntz"), "append")
+
+
+def test_no_value_is_altered_without_consent(spark, sql_database):
+    rows, target = small_frame(spark, [[math.nan], [1.0]], "x double"), sql_database.table("copy")
+    with pytest.raises(AlteredValues) as refusal:
+        copy_table(rows, target)
+    assert refusal.value.counts == {"x": 1} and not target.exists()
+    copy_table(rows, target, allow_changes=True)
+    assert bag(target.read()) == bag([[None], [1.0]])
+
+
 @pytest.mark.parametrize("mode", ["append", "overwrite"])
 def test_a_row_that_the_database_rejects_undoes_the_whole_write(spark, sql_database, mode):
     table = pair_table(sql_database, "units", [("old", "row")])
@@ -162,6 +207,8 @@ def test_the_type_mapping_accounts_for_every_value(spark, data_dir):
     assert bag(altered) == bag((row_id, "elevation_m", None) for row_id in non_finite)
     assert sum(line.altered_values for line in report if line.id is None) == len(non_finite)
     listed = databases.vendor_altered_values(spark, data_dir).where("vendor = 'derby'")
+    archived = file_rows(data_dir, "archive_facts")
+    altered += [(row[0], "elevation_m", None) for row in archived if not math.isfinite(row[5] or 0)]
     assert bag(listed.select("id", "column_name", "stored_as")) == bag(altered)
 
 

@@ -1,11 +1,14 @@
+import threading
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from evenkeel.errors import KeyViolation, SchemaMismatch
+from evenkeel.errors import KeyViolation, NotConverged, SchemaMismatch
 from evenkeel.frames import small_frame
 from evenkeel.plans import merges, sync
 from evenkeel.plans.exports import export
+from evenkeel.sources import parquet
 from evenkeel.sources.parquet import ParquetDatabase
 from evenkeel.sources.scratch import scratch_folder
 from evenkeel.sources.tables import change_set
@@ -97,6 +100,58 @@ def test_a_live_sync_neither_doubles_nor_revives_rows(spark, database, either_si
     assert values_of(left) == values_of(right) == bag([B, C, D])
 
 
+def test_a_live_sync_goes_on_until_the_tables_agree_or_says_that_they_dont(
+    spark, lake, monkeypatch
+):
+    left, right = pair_table(lake, "a", [A]), pair_table(lake, "b", [])
+    waiting, append = [("new", str(n)) for n in range(8)], right.append
+
+    def append_while_the_left_gains_a_row(rows):
+        append(rows)
+        if waiting:
+            left.append(pair_frame(spark, [waiting.pop()]).drop("id"))
+
+    monkeypatch.setattr(right, "append", append_while_the_left_gains_a_row)
+    with pytest.raises(NotConverged) as unfinished:
+        sync.sync_live(left, right, most_passes=2)
+    assert unfinished.value.reports[-1] == (2, "b", 1, 0, 1)
+    assert sync.sync_live(left, right)[-1] == (8, "b", 0, 0, 0)
+    assert values_of(left) == values_of(right)
+
+
+def test_a_live_sync_writes_again_after_another_thread_got_in_first(spark, lake, monkeypatch):
+    left, right = pair_table(lake, "a", [A, B]), pair_table(lake, "b", [])
+    publish, own_rows = parquet.publish_manifest, pair_frame(spark, [B, C]).drop("id")
+
+    def overtaken(*args):
+        monkeypatch.undo()
+        application = threading.Thread(target=lake.table("b").append, args=[own_rows])
+        application.start()
+        application.join()
+        publish(*args)
+
+    monkeypatch.setattr(parquet, "publish_manifest", overtaken)
+    assert sync.sync_live(left, right)[1] == (1, "b", 2, 1, 1)
+    assert values_of(left) == values_of(right) == bag([A, B, C])
+    assert_unique_ids(right.read())
+
+
+@pytest.mark.parametrize("second_id", [1, None], ids=["shared_id", "null_id"])
+def test_no_row_is_changed_by_an_id_that_does_not_name_one(spark, lake, monkeypatch, second_id):
+    rows = small_frame(spark, [(0, *A), (1, *A), (second_id, *C)], "id long, k string, v string")
+    table, other = lake.table("a").write(rows, "append"), pair_table(lake, "b", [C])
+    forbid_writes(monkeypatch, table, other)
+    for job, arguments in [
+        (merges.mirror, (other.read(), table)),
+        (merges.remove_repeats, (table,)),
+        (merges.keep_newest, (other, table, ["k"], "v")),
+        (merges.upsert_by_unit_code, (other.read(), ["id"], table)),
+    ]:
+        with pytest.raises(KeyViolation) as refusal:
+            job(*arguments)
+    assert bag(refusal.value.keys.select("id")) == bag([[second_id]])
+
+
 def test_a_mirror_deletes_all_copies_of_extra_rows(spark, database, monkeypatch):
     replica, master = pair_table(database, "b", [A, A, B, B, D]), pair_frame(spark, [A, C, C])
     merges.mirror(master, replica)

@@ -17,6 +17,8 @@ from tests.support import (
     bag,
     pair_frame,
     pair_table,
+    session_settings,
+    spark_work,
     values_of,
 )
 
@@ -65,6 +67,14 @@ def test_fresh_ids_avoid_those_given_in_the_same_merge(spark, database):
     assert_unique_ids(table.read())
 
 
+def test_fresh_ids_are_not_used_up_by_tasks_that_write_nothing(spark, lake):
+    table = lake.table("units").write(small_frame(spark, [], "id int, n long"), "append")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        table.append(spark.range(1000, numPartitions=1).toDF("n"))
+        table.append(spark.range(1000, numPartitions=1).toDF("n").distinct())
+    assert table.highest_id() == 2000
+
+
 @pytest.mark.parametrize("mode", ["append", "overwrite"])
 def test_a_failed_write_leaves_the_old_rows(spark, database, mode):
     table = pair_table(database, "units", ROWS)
@@ -110,6 +120,29 @@ def test_compacting_keeps_the_rows_and_removes_no_file(spark, lake):
     assert table.highest_id() == 3
 
 
+def test_small_writes_are_folded_without_rewriting_the_large_one(spark, lake, monkeypatch):
+    monkeypatch.setattr(parquet, "_CROWDED", 4)
+    expected = {n: (n, str(n**5), None) for n in range(1, 5001)}
+    table = pair_table(lake, "units", [row[1:] for row in expected.values()])
+    first_files = set(table.read().inputFiles())
+    for turn in range(9):
+        changed, deleted = (turn % 3 + 1, "changed", str(turn)), turn + 2
+        expected = {n: row for n, row in expected.items() if n != deleted} | {changed[0]: changed}
+        upserts = small_frame(spark, [changed], PAIR_SCHEMA)
+        table.merge(change_set(upserts=upserts, deletes=spark.range(deleted, deleted + 1)), ["id"])
+    files = set(table.read().inputFiles())
+    assert bag(table.read()) == bag(expected.values())
+    assert first_files < files and len({Path(file).parent for file in files}) <= 4
+
+
+def test_adopting_and_previewing_files_scans_no_ids(spark, lake, tmp_path):
+    spark.range(100_000, numPartitions=1).write.parquet(f"{tmp_path}/plain")
+    with spark_work(spark) as work:
+        table = lake.table("units").create_from(f"{tmp_path}/plain")
+        assert len(table.preview().collect()) == 20
+    assert work["read"] < 10_000 and table.highest_id() == 99_999
+
+
 def test_a_table_started_from_plain_files_never_changes_them(spark, lake, tmp_path):
     def plain_files():
         return {file: file.read_bytes() for file in (tmp_path / "plain").rglob("*.parquet")}

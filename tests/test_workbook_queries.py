@@ -5,8 +5,9 @@ import pytest
 from evenkeel.operators.sheets import NULL_MARKERS
 from evenkeel.queries import streams, workbooks
 from evenkeel.queries.workspace import REGISTERS
+from evenkeel.sources import cell_text, xls
 from tests.support import assert_unique_ids, bag, file_rows
-from tests.xlsx_files import plain_reading, plain_records
+from tests.xlsx_files import plain_names, plain_reading, plain_records, text_workbook
 
 
 @pytest.fixture
@@ -55,12 +56,25 @@ def test_append(spark, data_dir, records):
 def test_own_names(spark, data_dir, contents):
     expected = []
     for rows in filter(None, map(plain_reading, contents.values())):
-        if "object_name" in rows.get(2, []):
-            position = rows[2].index("object_name")
-            body = (cells for row_no, cells in rows.items() if 2 < row_no < max(rows))
-            expected += [cells[position : position + 1] for cells in body]
-    loaded = workbooks.workbook_load_own_names(spark, data_dir).select("object_name")
-    assert bag(loaded) == bag(c for c in expected if c and c[0] not in (None, *NULL_MARKERS))
+        names = plain_names(rows.get(2, []), max(map(len, rows.values())))
+        for cells in (cells for row_no, cells in rows.items() if 2 < row_no < max(rows)):
+            record = {n: text for n, text in zip(names, cells) if text not in (None, *NULL_MARKERS)}
+            expected += [sorted(record.items())] if "object_name" in record else []
+    loaded = workbooks.workbook_load_own_names(spark, data_dir).toArrow().to_pylist()
+    assert bag(sorted(item for item in row.items() if item[1]) for row in loaded) == bag(expected)
+
+
+def test_the_older_format_is_cleaned_like_the_newer(spark, data_dir):
+    def saved_as_xlsx(content):
+        try:
+            rows = cell_text.rows_of(xls.first_sheet_cells(content))
+        except Exception:
+            return content
+        return text_workbook([rows.get(row_no) for row_no in range(max(rows, default=0) + 1)])
+
+    resaved = (saved_as_xlsx(row[3]) for row in file_rows(data_dir, "legacy_workbooks"))
+    expected = [record[1:] for content in resaved for record in plain_records(content)]
+    assert bag(workbooks.legacy_workbook_load(spark, data_dir)) == bag(expected)
 
 
 def test_all_targets(spark, data_dir, records):

@@ -26,6 +26,17 @@ def workbook(settings: list[bytes], cells: list[bytes]) -> bytes:
     return _container(start(len(start(0))) + section() + section(*cells))
 
 
+def text_workbook(rows: list[list | None]) -> bytes:
+    """A file whose sheet holds these rows of texts."""
+    cells = [
+        record(0x204, "HHHHB", row_no, position, 0, len(utf16) // 2, 1, tail=utf16)
+        for row_no, texts in enumerate(rows)
+        for position, text in enumerate(texts or [])
+        if (utf16 := (text or "").encode("utf-16-le"))
+    ]
+    return workbook([], cells)
+
+
 def _container(stream: bytes) -> bytes:
     """A compound file. Each chain of sectors is laid out backwards, so it has to be followed."""
     sectors, following = [], []

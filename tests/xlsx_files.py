@@ -118,3 +118,16 @@ def plain_records(content: bytes) -> list[tuple]:
         for number, cells in rows.items()
         if 2 < number < max(rows) and len(cells) == 7 and cells[6] not in NULL_MARKERS
     ]
+
+
+def plain_names(header: list, width: int) -> list[str]:
+    """A sheet's column names, given one by one: to labelled columns first, then to the others."""
+    labels = (header + [None] * width)[:width]
+    bases, names = [label or f"Unnamed: {n}" for n, label in enumerate(labels)], {}
+    for position in sorted(range(width), key=lambda n: not labels[n]):
+        name, number = bases[position], 0
+        while name in names.values() or number and name in bases:
+            number += 1
+            name = f"{bases[position]}.{number}"
+        names[position] = name
+    return [names[position] for position in range(width)]
