@@ -3,10 +3,13 @@
 A family stores one set, its pivot, and for each member only the shingles that the member adds or
 lacks. With sets as vectors of ones, members P + a and Q + b overlap by P·Q + P·b + a·Q + a·b. So
 only pivots are ever intersected in full, and every further answer costs as much as the changes.
+
+The links within a family are settled as it is made. They divide it into connected groups, and
+between families only those groups are linked, however many of their members are.
 """
 
 from collections.abc import Iterator
-from functools import cached_property
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +26,61 @@ from evenkeel.sources.scratch import Snapshot
 # A longer set counts as several members, so that a family's size in memory is bounded too.
 _SHINGLES_PER_MEMBER = 1024
 _CHANGES_AT_ONCE = 2048
-_ROWS_AT_ONCE = 20_000
+_ROWS_AT_ONCE = 1024
+
+
+def _places(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where values stand in a sorted, non-empty array, and whether they are in it at all."""
+    places = np.searchsorted(among, values)
+    return places, among.take(places, mode="clip") == values
+
+
+class Family:
+    """Sets of these ``sizes``, as a sorted ``pivot`` and so many ``changes`` to it for each."""
+
+    def __init__(
+        self, sizes: np.ndarray, pivot: np.ndarray, changes: np.ndarray, counts: np.ndarray
+    ):
+        self._sizes, self._pivot, self._changes = sizes, pivot, changes
+        self._members = owners_of(counts)
+        self._signs = np.where(_places(changes, pivot)[1], -1, 1)
+
+    def links_with(self, other: "Family", similarity: Similarity) -> np.ndarray:
+        """Whether each member is linked with each member of the other family."""
+        between_pivots = np.count_nonzero(_places(self._pivot, other._pivot)[1])
+        pivot_overlaps = between_pivots + other._gains(self._pivot)
+        overlaps = pivot_overlaps + self._gains(other._pivot)[:, None]
+        common = np.intersect1d(self._changes, other._changes)
+        for start in range(0, len(common), _CHANGES_AT_ONCE):
+            some = common[start : start + _CHANGES_AT_ONCE]
+            overlaps += self._signs_of(some) @ other._signs_of(some).T
+        return similarity.links(overlaps, self._sizes[:, None] + other._sizes)
+
+    def _gains(self, shingles: np.ndarray) -> np.ndarray:
+        """By how much each member's overlap with a set exceeds that of the pivot."""
+        gains = self._signs * _places(self._changes, shingles)[1]
+        return np.bincount(self._members, gains, len(self._sizes)).astype(np.float64)
+
+    def _signs_of(self, shingles: np.ndarray) -> np.ndarray:
+        """By member and shingle: 1 if added to the pivot, -1 if taken from it, else 0."""
+        places, found = _places(self._changes, shingles)
+        signs = np.zeros((len(self._sizes), len(shingles)), np.float32)
+        signs[self._members[found], places[found]] = self._signs[found]
+        return signs
 
 
 def group_into_families(sets: DataFrame, similarity: Similarity, family_size: int) -> DataFrame:
     """Group distinct sets by their anchor, in families of about ``family_size`` at most.
 
-    Gives each ``family`` a number, its ``content`` as `Family` reads it, and the ``postings`` of
-    its prefixes. Any grouping gives the same links; a good one only makes them cheap.
+    Gives each ``family`` a number, the ``content`` that `compare_families` needs, the ``postings``
+    of its prefixes, and its ``members``: each one's digest, the smallest key of its group, and its
+    links within the family. Any grouping gives the same result; a good one only makes it cheap.
     """
     weight = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_MEMBER, F.lit(1)))
     loads = sets.groupBy("anchor").agg(F.ceil(weight / family_size).alias("parts"))
     crowded = Snapshot(loads.where("parts > 1")).rows
     part = F.coalesce(F.pmod(F.xxhash64("digest"), "parts"), F.lit(0))
-    member = F.struct("key", "copies", "size", "shared")
+    member = F.struct("key", "digest", "copies", "size", "shared")
     grouped = (
         lookup_join(sets, crowded, ["anchor"], "left")
         .groupBy(F.xxhash64("anchor", part).alias("family"))
@@ -44,46 +88,64 @@ def group_into_families(sets: DataFrame, similarity: Similarity, family_size: in
     )
     key = sets.schema["key"].dataType.simpleString()
     schema = StructType.fromDDL(
-        f"family long, content struct<keys: array<{key}>, copies: array<long>, sizes: array<long>,"
-        " pivot: array<long>, changes: array<array<long>>>,"
-        " postings struct<shingle: array<long>, size: array<long>, position: array<long>>"
+        "family long,"
+        " content struct<copies: array<long>, sizes: array<long>, pivot: array<long>,"
+        f"  changes: array<array<long>>, group_starts: array<long>, group_keys: array<{key}>>,"
+        " postings struct<shingle: array<long>, size: array<long>, position: array<long>>,"
+        f" members array<struct<digest: binary, group_key: {key}, links: long>>"
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def describe(family: pa.Scalar, members: pa.ListScalar) -> dict:
-        keys, copies, sizes, shared = members.values.flatten()
-        shingles, lengths = unnest(shared)
-        ordered = np.split(shingles, offsets_of(lengths)[1:-1])
-        pivot = np.sort(max(ordered, key=len))
-        content = {
-            "keys": keys.to_pylist(),
-            "copies": copies.to_numpy(),
-            "sizes": sizes.to_numpy(),
-            "pivot": pivot,
-            "changes": [np.setxor1d(own, pivot, assume_unique=True) for own in ordered],
-        }
-        postings = _postings(ordered, content["sizes"], similarity)
-        return {"family": family.as_py(), "content": content, "postings": postings}
-
-    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch["members"].value_lengths().to_numpy(), family_size):
-                rows = list(map(describe, *batch[portion].columns))
+                rows = [
+                    {"family": family.as_py(), **_described(members.values, similarity)}
+                    for family, members in zip(*batch[portion].columns)
+                ]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return grouped.mapInArrow(describe_all, schema)
-
-
-def _postings(ordered: list[np.ndarray], sizes: np.ndarray, similarity: Similarity) -> dict:
+    return grouped.mapInArrow(describe, schema)
+
+
+def _described(members: pa.StructArray, similarity: Similarity) -> dict:
+    """The columns of one family, from its members in the order of their keys."""
+    keys, digests = (members.field(name).to_pylist() for name in ("key", "digest"))
+    copies, sizes = (members.field(name).to_numpy() for name in ("copies", "size"))
+    shingles, lengths = unnest(members.field("shared"))
+    ranked = np.split(shingles, offsets_of(lengths)[1:-1])
+    pivot = np.sort(max(ranked, key=len))
+    changes = [np.setxor1d(own, pivot, assume_unique=True) for own in ranked]
+    family = Family(sizes, pivot, np.concatenate(changes), np.fromiter(map(len, changes), int))
+    linked = family.links_with(family, similarity) | np.eye(len(sizes), dtype=bool)
+    roots, links = _first_connected(linked), linked @ copies - 1
+    order = np.argsort(roots, kind="stable")
+    group_roots, group_starts = np.unique(roots[order], return_index=True)
+    content = {
+        "copies": copies[order],
+        "sizes": sizes[order],
+        "pivot": pivot,
+        "changes": [changes[member] for member in order],
+        "group_starts": group_starts,
+        "group_keys": [keys[root] for root in group_roots],
+    }
+    return {
+        "content": content,
+        "postings": _postings(ranked, sizes, similarity),
+        "members": [(digests[member], keys[roots[member]], links[member]) for member in order],
+    }
+
+
+def _postings(ranked: list[np.ndarray], sizes: np.ndarray, similarity: Similarity) -> dict:
     """One index entry per shingle in any member's prefix, as permissive as all of theirs together.
 
     Its size is the least, and its position leaves the most shingles, among those members.
     """
     remaining = [
         np.arange(len(own), similarity.least_overlap(size) - 1, -1)
-        for own, size in zip(ordered, sizes)
+        for own, size in zip(ranked, sizes)
     ]
-    prefixes = [own[: len(counts)] for own, counts in zip(ordered, remaining)]
+    prefixes = [own[: len(counts)] for own, counts in zip(ranked, remaining)]
     shingles, entry = np.unique(np.concatenate(prefixes), return_inverse=True)
     least_size, most_left = np.full(len(shingles), sizes.max()), np.zeros(len(shingles), np.int64)
     np.minimum.at(least_size, entry, sizes.repeat([len(prefix) for prefix in prefixes]))
@@ -91,93 +153,60 @@ def _postings(ordered: list[np.ndarray], sizes: np.ndarray, similarity: Similari
     return {"shingle": shingles, "size": least_size, "position": least_size - most_left}
 
 
-def _places(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where values stand in a sorted, non-empty array, and whether they are in it at all."""
-    places = np.searchsorted(among, values)
-    return places, among.take(places, mode="clip") == values
-
-
-class Family:
-    """The ``content`` of one family inside a task."""
-
-    def __init__(self, content: pa.StructScalar):
-        self._content = content
-        self.copies, self.sizes, self.pivot = (
-            content[name].values.to_numpy() for name in ("copies", "sizes", "pivot")
-        )
-        self.changes, lengths = unnest(content["changes"].values)
-        self._members = owners_of(lengths)
-        self._signs = np.where(_places(self.changes, self.pivot)[1], -1, 1)
-
-    @cached_property
-    def keys(self) -> list[tuple]:
-        return [tuple(key.values()) for key in self._content["keys"].as_py()]
-
-    def overlaps(self, other: "Family") -> np.ndarray:
-        """The number of shingles that each member shares with each member of the other family."""
-        between_pivots = np.count_nonzero(_places(self.pivot, other.pivot)[1])
-        pivot_answers = between_pivots + other._gains(self.pivot)
-        answers = pivot_answers + self._gains(other.pivot)[:, None]
-        common = np.intersect1d(self.changes, other.changes)
-        for start in range(0, len(common), _CHANGES_AT_ONCE):
-            some = common[start : start + _CHANGES_AT_ONCE]
-            answers += (self._signs_of(some) @ other._signs_of(some).T).astype(np.int64)
-        return answers
-
-    def _gains(self, shingles: np.ndarray) -> np.ndarray:
-        """By how much each member's overlap with a set exceeds that of the pivot."""
-        gains = self._signs * _places(self.changes, shingles)[1]
-        return np.bincount(self._members, gains, len(self.sizes)).astype(np.int64)
-
-    def _signs_of(self, shingles: np.ndarray) -> np.ndarray:
-        """By member and shingle: 1 if added to the pivot, -1 if taken from it, else 0."""
-        places, found = _places(self.changes, shingles)
-        signs = np.zeros((len(self.sizes), len(shingles)), np.float32)
-        signs[self._members[found], places[found]] = self._signs[found]
-        return signs
+def _first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each node of a symmetric matrix of links, the first node that it is connected to."""
+    roots, waiting = np.arange(len(linked)), linked.any(axis=1)
+    for root in np.flatnonzero(waiting):
+        reached = [root] if waiting[root] else []
+        while len(reached):
+            roots[reached], waiting[reached] = root, False
+            reached = np.flatnonzero(linked[reached].any(axis=0) & waiting)
+    return roots
 
 
-def spanning_links(pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the families ``first`` and ``second``, or the first with itself if that is null.
+def compare_families(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the families ``low`` and ``high``, whose contents are ``first`` and ``second``.
 
-    Linked pairs of sets are never listed. Each set with a link in such a comparison gives one row:
-    its key as ``source``, the smallest key that it reaches there as ``target``, and as ``links``
-    the number of documents that it is linked with there.
+    If any members are linked, each of the two gives a row: the ``family``, and the ``links`` that
+    each member has with documents of the other. The first also has ``edges``, just enough pairs of
+    group keys to connect the groups as those links do.
     """
-    key = pairs.schema["first"].dataType["keys"].dataType.elementType.simpleString()
-    schema = StructType.fromDDL(f"source {key}, target {key}, links long")
+    key = pairs.schema["first"].dataType["group_keys"].dataType.elementType.simpleString()
+    edges = f"array<struct<source: {key}, target: {key}>>"
+    schema = StructType.fromDDL(f"family long, links array<long>, edges {edges}")
     arrow_schema = to_arrow_schema(schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for batch in batches:
-            for first, second in zip(*batch.columns):
-                families = [Family(content) for content in (first, second) if content.is_valid]
-                rows += _compared(families, similarity)
-                if len(rows) >= _ROWS_AT_ONCE:
-                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-                    rows = []
-        if rows:
+        compared = (
+            _compared(row[:2], row[2:], similarity)
+            for batch in batches
+            for row in zip(*batch.columns)
+        )
+        for rows in batched(chain.from_iterable(compared), _ROWS_AT_ONCE):
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    return pairs.select("first", "second").mapInArrow(compare, schema)
-
-
-def _compared(families: list[Family], similarity: Similarity) -> Iterator[tuple]:
-    """The rows of `spanning_links` for one family or two."""
-    first, second = families[0], families[-1]
-    largest = similarity.largest_partner(first.sizes[:, None], first.overlaps(second))
-    copies = np.concatenate([family.copies for family in families])
-    linked = np.zeros((len(copies), len(copies)), bool)
-    linked[: len(first.sizes), -len(second.sizes) :] = second.sizes <= largest
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
-    links = linked @ copies
-    waiting = links > 0
-    keys = [key for family in families for key in family.keys] if waiting.any() else []
-    for root in sorted(np.flatnonzero(waiting), key=keys.__getitem__):
-        reached = [root] if waiting[root] else []
-        while len(reached):
-            waiting[reached] = False
-            yield from ((keys[member], keys[root], links[member]) for member in reached)
-            reached = np.flatnonzero(linked[reached].any(axis=0) & waiting)
+    return pairs.select("low", "high", "first", "second").mapInArrow(compare, schema)
+
+
+def _compared(
+    numbers: tuple[pa.Scalar, ...], contents: tuple[pa.StructScalar, ...], similarity: Similarity
+) -> Iterator[tuple]:
+    """The rows of `compare_families` for one pair."""
+
+    def both(name: str) -> list[np.ndarray]:
+        return [content[name].values.to_numpy() for content in contents]
+
+    changes = zip(*(unnest(content["changes"].values) for content in contents))
+    first, second = map(Family, both("sizes"), both("pivot"), *changes)
+    linked = first.links_with(second, similarity)
+    if not linked.any():
+        return
+    copies, (rows, places) = both("copies"), both("group_starts")
+    keys = [key for content in contents for key in content["group_keys"].as_py()]
+    groups = np.zeros((len(keys), len(keys)), bool)
+    by_group = np.logical_or.reduceat(linked, places, axis=1)
+    groups[: len(rows), len(rows) :] = np.logical_or.reduceat(by_group, rows)
+    roots = _first_connected(groups | groups.T)
+    edges = [(keys[group], keys[root]) for group, root in enumerate(roots) if group != root]
+    yield numbers[0].as_py(), np.einsum("ij,j", linked, copies[1]), edges
+    yield numbers[1].as_py(), np.einsum("ij,i", linked, copies[0]), []

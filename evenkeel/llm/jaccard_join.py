@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.frames import union_all, unused_name
-from evenkeel.llm.families import group_into_families, spanning_links
+from evenkeel.llm.families import compare_families, group_into_families
 from evenkeel.llm.prefix_index import candidate_pairs
 from evenkeel.llm.shingles import Similarity, ranked_sets
 from evenkeel.operators.graphs import components
 from evenkeel.operators.skew import lookup_join
+from evenkeel.settings import task_count
 from evenkeel.sources.scratch import Snapshot
 
 NEAR_COPIES = Similarity(width=5, percent=80)
@@ -83,19 +84,9 @@ def _joined(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
         F.count("*").alias("copies"),
         *(F.first(name).alias(name) for name in ("size", "shared", "anchor")),
     )
-    links = _links_between(sets, similarity, block_size)
-    degrees = links.groupBy("source").agg(F.sum("links").alias("links"))
     # Once stored, the answers bring no partitioning along, so Spark may split a crowded digest.
-    answers = Snapshot(
-        sets.select("digest", "copies", F.col("key").alias("source"))
-        .join(degrees, "source", "left")
-        .join(components(links), "source", "left")
-        .select(
-            "digest",
-            F.coalesce("target", "source").alias("component"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
-        )
-    )
+    with Snapshot(group_into_families(sets, similarity, block_size)) as families:
+        answers = Snapshot(_answers(families.rows, similarity, block_size))
     members = linkable.select("digest", "key", "size")
     return union_all(
         [
@@ -105,17 +96,32 @@ def _joined(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
     )
 
 
-def _links_between(sets: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """The `spanning_links` within every family of distinct sets, and between all candidates."""
-    with Snapshot(group_into_families(sets, similarity, block_size)) as stored:
-        families = stored.rows
-        postings = families.select("family", "postings.*").select(
-            "family", F.inline(F.arrays_zip("shingle", "size", "position"))
+def _answers(families: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """The ``component`` and ``links`` of each ``digest``: its family's, and what others add."""
+    postings = families.select("family", "postings.*").select(
+        "family", F.inline(F.arrays_zip("shingle", "size", "position"))
+    )
+    candidates = pairs = Snapshot(candidate_pairs(postings, similarity, block_size)).rows
+    for end, name in (("low", "first"), ("high", "second")):
+        contents = families.select("family", "content").toDF(end, name)
+        pairs = lookup_join(pairs, contents, [end], probe=candidates)
+    # The work goes by the number of pairs, which neither their bytes nor either family tell.
+    spread = pairs.repartition(task_count(families.sparkSession), "low", "high")
+    compared = Snapshot(compare_families(spread, similarity)).rows
+    further = (
+        compared.select("family", F.posexplode("links").alias("place", "links"))
+        .groupBy("family", "place")
+        .agg(F.sum("links").alias("further"))
+    )
+    merged = components(compared.select(F.inline("edges"))).toDF("group_key", "smaller_key")
+    return (
+        families.select("family", F.posexplode("members").alias("place", "member"))
+        .select("family", "place", "member.*")
+        .join(further, ["family", "place"], "left")
+        .join(merged, "group_key", "left")
+        .select(
+            "digest",
+            F.coalesce("smaller_key", "group_key").alias("component"),
+            (F.col("links") + F.coalesce("further", F.lit(0))).alias("links"),
         )
-        candidates = pairs = Snapshot(candidate_pairs(postings, similarity, block_size)).rows
-        for end, name in (("low", "first"), ("high", "second")):
-            contents = families.select("family", "content").toDF(end, name)
-            pairs = lookup_join(pairs, contents, [end], probe=candidates)
-        several = families.where(F.size("content.sizes") > 1)
-        within = several.select(F.col("content").alias("first"))
-        return Snapshot(spanning_links(union_all([pairs, within]), similarity)).rows
+    )

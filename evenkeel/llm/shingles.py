@@ -28,7 +28,7 @@ _RANKED = "size long, digest binary, shared array<long>, anchor long"
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are linked if their sets of ``width``-word shingles share ``percent`` of their union."""
+    """Texts are linked if they share ``percent`` of all their shingles of ``width`` words."""
 
     width: int = 5
     percent: int = 80
@@ -37,6 +37,10 @@ class Similarity:
         if self.width < 1 or not 0 < self.percent <= 100:
             raise ValueError("a shingle needs a word, and the percentage must be from 1 to 100")
 
+    def links(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        """Whether this overlap links two sets whose sizes have this sum."""
+        return (100 + self.percent) * overlap >= self.percent * both_sizes
+
     def least_overlap(self, size: int) -> int:
         """The fewest shingles that a set of this size shares with any partner."""
         return -(-size * self.percent // 100)
