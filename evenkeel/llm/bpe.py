@@ -128,3 +128,16 @@ def decode(rows: DataFrame, tokenizer_file: str | Path, *, ids: str = "token_ids
     """Add ``decoded``, the text of ids in either form. Null and empty ids give the empty text."""
     decoder = broadcast_model(rows.sparkSession, Decoder(tokenizer_file))
     return with_computed(rows, ids, "decoded string", lambda some: [decoder.value.decode(some)])
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str | Path, *, text: str = "text") -> DataFrame:
+    """`encode` with packed ids and then `decode`, in one pass: what a model will see of a text."""
+    codec = broadcast_model(docs.sparkSession, (Encoder(tokenizer_file), Decoder(tokenizer_file)))
+
+    def compute(texts: pa.Array) -> list:
+        encoder, decoder = codec.value
+        ids = encoder.encode(texts)
+        return [packed_ids(ids), ids.value_lengths(), decoder.decode(ids)]
+
+    added = "token_ids binary, n_tokens long, decoded string"
+    return with_computed_from_text(docs, text, added, compute)

@@ -112,8 +112,7 @@ def token_round_trip(
 ) -> DataFrame:
     """The digests of each document's token ids, and of the text that these decode to."""
     vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    encoded = bpe.encode(_texts(spark, data_dir), vocabulary, packed=True).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -85,7 +85,7 @@ def test_broken_and_unknown_ids_are_decoded_as_far_as_they_go(spark):
     rows = small_frame(spark, enumerate(lists), "doc_id long, token_ids array<int>")
     decoded = [row.decoded for row in by_id(bpe.decode(rows, BYTE_BPE))]
     assert decoded == ["", "", library.decode(cut_off), "ab"]
-    assert bpe.Decoder(BYTE_BPE).decode(pa.array([None, b""], pa.binary())) == ["", ""]
+    assert bpe.Decoder(BYTE_BPE).decode(pa.array([None, b"", b"@\0\0\0"])) == ["", "", "a"]
 
 
 def test_only_wrong_proposals_fail_the_check_of_neighbours():
