@@ -54,6 +54,10 @@ class Codebooks:
         first, second = (distances.argmin(axis=1) for distances in self._distances(vectors))
         return first * len(self.second) + second
 
+    def costs(self, query: np.ndarray) -> np.ndarray:
+        """For all cells at once, the sums by which `traverse` orders them."""
+        return np.add.outer(*self._distances(query)).ravel()
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells from the nearest to the farthest, found one by one with a heap.
 

@@ -134,16 +134,11 @@ class MultiIndex:
 
         truth = _ranked(self.entries.mapInArrow(brute_force, _FOUND), k).toArrow()
         asker, true_cell = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
-        sizes, passed = self.cell_sizes.tolist(), [0]
+        passed = [0]
         for query in queries.to_pylist():
-            wanted, before, visited = true_cell[asker == query["vec_id"]].tolist(), {}, 0
-            missing = set(wanted)
-            cells = self.codebooks.traverse(np.array(query["embedding"]))
-            while missing:
-                cell = next(cells)
-                missing.discard(cell)
-                before[cell], visited = visited, visited + sizes[cell]
-            passed += map(before.get, wanted)
+            costs = self.codebooks.costs(np.array(query["embedding"]))
+            wanted = costs[true_cell[asker == query["vec_id"]]]
+            passed += [self.cell_sizes.sum(where=costs < cost) for cost in wanted]
         return int(np.quantile(passed, recall, method="higher")) + 1
 
     def search(self, queries: DataFrame, entries: int, k: int = 10) -> DataFrame:
