@@ -42,13 +42,17 @@ MEASURES = {
 
 @dataclass(frozen=True)
 class Rule:
-    """Bounds on one of the `MEASURES`, or on its ratio to another. The bounds themselves pass."""
+    """Bounds on one of the `MEASURES`, or on its ratio to another. The bounds themselves pass.
+
+    A ratio of very few words or lines is mostly chance, so it needs ``min_count`` of them.
+    """
 
     name: str
     measure: str
     per: str | None = None
     least: float | None = None
     most: float | None = None
+    min_count: int = 0
 
     def __post_init__(self):
         if unknown := {self.measure, self.per} - {None, *MEASURES}:
@@ -64,7 +68,7 @@ class Rule:
 
         too_low = [] if self.least is None else [excess(self.least) < 0]
         too_high = [] if self.most is None else [excess(self.most) > 0]
-        return any_of(too_low + too_high)
+        return (per >= self.min_count) & any_of(too_low + too_high)
 
 
 # A text that breaks one of these is rejected whatever other rules are chosen.
@@ -75,10 +79,10 @@ BASE_RULES = (
 RULES = (
     Rule("word_length", "word_chars", per="n_words", least=2.5, most=14),
     Rule("symbols", "n_symbols", per="n_words", most=0.1),
-    Rule("stop_words", "n_stop_words", per="n_words", least=0.02),
+    Rule("stop_words", "n_stop_words", per="n_words", least=0.02, min_count=50),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", most=0.5),
-    Rule("bullet_lines", "n_bullet_lines", per="n_lines", most=0.9),
-    Rule("ellipsis_lines", "n_ellipsis_lines", per="n_lines", most=0.3),
+    Rule("bullet_lines", "n_bullet_lines", per="n_lines", most=0.9, min_count=4),
+    Rule("ellipsis_lines", "n_ellipsis_lines", per="n_lines", most=0.3, min_count=4),
 )
 _ALL_STOP_WORDS = tuple(" ".join(STOP_WORDS.values()).split())
 

@@ -44,7 +44,7 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         "stop_words": " ".join(word for word in words if len(word) > 3),
         "repeated_lines": " ".join(words) + "\nagain" * 4,
         "bullet_lines": "\n• ".join(["", *words]),
-        "ellipsis_lines": "... \r\n".join(words),
+        "ellipsis_lines": " ... \r\n".join(words),
     }
     at_the_bounds = [words[:20], words[:85] + words[:15], ["#" * 10, *words[1:]]]
     docs = documents(spark, [*junk.values(), *map(" ".join, at_the_bounds)])
@@ -54,6 +54,12 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
     assert by_id(keep_passing(docs)) == by_id(docs)[len(junk) :]
 
 
+def test_a_ratio_of_few_words_or_lines_rejects_nothing(spark):
+    content_words = [word for word in prose(1, 100).split() if len(word) > 3]
+    docs = documents(spark, ["• " + " ".join(content_words[:48]) + "..."])
+    assert assess(docs).first().failed_rules == []
+
+
 def test_the_table_of_rules_is_the_callers_but_the_base_rules_stay(spark):
     docs = documents(spark, [prose(0, words) for words in (10, 30, 50)])
     kept = keep_passing(docs, [Rule("too_long", "n_words", most=40)], stop_words=[])
@@ -63,9 +69,8 @@ def test_the_table_of_rules_is_the_callers_but_the_base_rules_stay(spark):
 
 
 def test_the_corpus_report_agrees_with_its_sql_and_with_the_labels(spark, given_dir):
-    report, labels = queries.quality_report(spark, given_dir), table_column(
-        given_dir, "labels", "quality"
-    )
+    report = queries.quality_report(spark, given_dir)
+    labels = table_column(given_dir, "labels", "quality")
     names, expected = sql_result(given_dir, queries.BASE_MEASURES_SQL)
     assert bag(report.select(*names)) == expected
     judged = [row for row in report.collect() if row.doc_id in labels and not row.base_failed]
