@@ -82,7 +82,7 @@ class FieldLayout:
 
 @dataclass(frozen=True)
 class ListLayout:
-    """Records with a list of messages. ``names`` translates their roles; others stay as they are."""
+    """Records with a list of messages. Roles are kept unless ``names`` translates them."""
 
     name: str
     messages: str

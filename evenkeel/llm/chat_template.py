@@ -96,7 +96,7 @@ def format_chats(
 
 
 def parse_chats(chats: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """Add the ``turns`` that each ``formatted`` text holds; null if the template didn't write it."""
+    """Add the ``turns`` of each ``formatted`` text; null if the template didn't write it."""
 
     def parse(texts: pa.Array) -> list[list]:
         return [[template.parse(text or "") for text in texts.to_pylist()]]

@@ -124,7 +124,7 @@ NOTICE_PHRASES = (
 
 
 def full_texts() -> Iterator[tuple[str, str]]:
-    """Each licence with the wordings of its text: bare, under a title, and by its first paragraph."""
+    """Each licence with its wordings: bare, under a title, and as its first paragraph."""
     for licence, text in TEXTS.items():
         for title in ("", f"{licence} License", f"The {licence} License ({licence})"):
             yield licence, f"{title}\n{text}"

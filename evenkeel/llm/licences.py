@@ -113,11 +113,12 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         parts = F.array_union(F.split(lines, "\n\n+"), F.split(lines, "\n"))
         return F.transform(F.array_union(F.array(lines), parts), _digest)
 
-    hashed = docs.select("doc_id", let(_canonical_lines(text_or_empty("text")), digests).alias("of"))
+    whole_and_parts = let(_canonical_lines(text_or_empty("text")), digests)
+    hashed = docs.select("doc_id", whole_and_parts.alias("digests"))
     # Texts of one digest may be broken into lines differently, and then hold different notices.
-    identity = F.col("of")[0].alias("digest"), F.xxhash64("of").alias("lining")
-    parts = hashed.select("doc_id", *identity, "of").select(
-        "doc_id", "digest", "lining", F.posexplode_outer("of").alias("place", "part")
+    identity = F.col("digests")[0].alias("digest"), F.xxhash64("digests").alias("lining")
+    parts = hashed.select("doc_id", *identity, "digests").select(
+        "doc_id", "digest", "lining", F.posexplode_outer("digests").alias("place", "part")
     )
     if known.count <= _BROADCAST_DIGESTS:
         matched = parts.join(F.broadcast(known.rows), "part", "left")

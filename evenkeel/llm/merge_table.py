@@ -64,7 +64,7 @@ class MergeTable:
     def _merged_exactly(
         self, tokens: np.ndarray, words: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Join each word's best-ranked pair, over and over. Gives the words as they get finished."""
+        """Join each word's best-ranked pair, over and over. Gives the words as they finish."""
         no_rank = len(self._merges)
         while len(tokens):
             ranks = np.append(self._pairs.get_indexer(tokens[:-1] * self._size + tokens[1:]), _NONE)

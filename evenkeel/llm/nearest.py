@@ -86,7 +86,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """All vectors as stored ``entries`` with their ``cell``, and the number of them in each cell."""
+    """All vectors as stored ``entries`` with their ``cell``, and the size of each cell."""
 
     entries: DataFrame
     codebooks: Codebooks
@@ -157,7 +157,7 @@ class MultiIndex:
         own_block = F.pmod(F.xxhash64("vec_id"), "n")
         every_block = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
         asking, asked = (
-            rows.join(blocks, "shard").withColumn("block", block).drop("n").groupBy("shard", "block")
+            rows.join(blocks, "shard").withColumn("block", block).drop("n")
             for rows, block in ((routed, own_block), (self._sharded(shard_rows), every_block))
         )
         nothing = to_arrow_schema(StructType.fromDDL(_FOUND)).empty_table()
@@ -169,7 +169,8 @@ class MultiIndex:
             rows = (held.in_cells(cells.values.to_numpy()) for cells in block["cells"])
             return held.rerank(block, rows, k)
 
-        found = _ranked(asking.cogroup(asked).applyInArrow(rerank, _FOUND), k)
+        pairs = asking.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+        found = _ranked(pairs.applyInArrow(rerank, _FOUND), k)
         return found.select("query_id", "rank", "vec_id", "score")
 
     def _sharded(self, shard_rows: int) -> DataFrame:

@@ -102,7 +102,9 @@ def packing_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.pack(checked, SEQUENCE_TOKENS)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The `packing_list` of all documents."""
     return packing_list(read_table(spark, data_dir, "documents"), tokenizer_dir)
 

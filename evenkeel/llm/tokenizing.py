@@ -43,7 +43,7 @@ def load_tokenizer(path: str | Path) -> Tokenizer:
 
 
 def joined_chunks(chunks: list[str]) -> Iterator[str]:
-    """Texts of many chunks, each closed by `CHUNK_END`. A call of the library is costly by itself."""
+    """Texts of many chunks, each closed by `CHUNK_END`. This saves calls of the library."""
     for start in range(0, len(chunks), _CHUNKS_PER_CALL):
         yield CHUNK_END.join(chunks[start : start + _CHUNKS_PER_CALL]) + CHUNK_END
 

@@ -1,4 +1,4 @@
-"""Labelled examples for the classifiers: which rows are held out, and a bounded sample of the rest."""
+"""Labelled examples for the classifiers: the held-out rows, and a bounded sample of the rest."""
 
 from typing import NamedTuple
 

@@ -67,7 +67,8 @@ def test_one_table_may_mix_layouts_row_by_row(spark, tmp_path):
     rows = in_order(chats)
     assert [(row.layout, row.turns) for row in rows] == [case[1:] for case in cases]
     assert rows[4].fingerprint == fingerprint(["prompt", "completion"])
-    assert (rows[4].formatted, rows[4].loss_spans) == ("<s>[INST]Hi[/INST][REPLY]Yo</s>", [(25, 27)])
+    assert rows[4].formatted == "<s>[INST]Hi[/INST][REPLY]Yo</s>"
+    assert rows[4].loss_spans == [(25, 27)]
     assert [row.turns for row in in_order(parse_chats(chats))] == [case[2] for case in cases]
 
 
@@ -88,7 +89,8 @@ def test_turn_rows_with_nulls_ties_and_repeats_keep_a_fixed_order(spark):
     ordered = [(0, "user", None), (1, "assistant", "a"), (1, "assistant", "a"), (1, "user", "a")]
     ordered += [(2, None, "who?"), (None, "assistant", long_text)]
     rows = [(1, *turn, "clashes") for turn in reversed(ordered)] + [(None, 0, "user", "lost", None)]
-    [chat] = parse_chats(format_chats(nest_turn_rows(small_frame(spark, rows, TURN_ROWS)))).collect()
+    nested = nest_turn_rows(small_frame(spark, rows, TURN_ROWS))
+    [chat] = parse_chats(format_chats(nested)).collect()
     assert chat.turns == [(role or "", text or "") for _, role, text in ordered]
     masked = [INSTRUCT.unescape(chat.formatted[start:end]) for start, end in chat.loss_spans]
     assert masked == ["a", "a", long_text]

@@ -1,4 +1,4 @@
-"""What every operator on documents promises for empty tables and for columns that aren't its own."""
+"""What every operator on documents promises for empty tables and for others' columns."""
 
 import numpy as np
 import pyarrow as pa
