@@ -125,7 +125,8 @@ def dependency_depths(links: DataFrame, most_new_links: int = 64) -> DataFrame:
     states = [_with_degrees(union_all([nodes, links.withColumn("length", F.lit(1))]).distinct())]
     while states[-1].totals["awaited_ends"]:
         entered = states[-1].rows.where("entering > 0")
-        states.append(_with_degrees(_continued(entered, _passable(entered, most_new_links))))
+        passable = _passable(entered, most_new_links, step=len(states))
+        states.append(_with_degrees(_continued(entered, passable)))
     length = F.when(F.col("leaving") > 0, _ENDLESS).otherwise(F.col("length")).alias("length")
     depths = states.pop().rows.where(F.col("target").isNull()).select("source", "target", length)
     for state in reversed(states):
@@ -149,20 +150,21 @@ def _with_degrees(state: DataFrame) -> Snapshot:
         return Snapshot(lookup_join(stored.rows, degrees, ["source"]), awaited_ends=awaited_ends)
 
 
-def _passable(state: DataFrame, most_new_links: int) -> DataFrame:
+def _passable(state: DataFrame, most_new_links: int, step: int) -> DataFrame:
     """The rows of the nodes that this step bypasses.
 
     Those are all nodes with at most one open link, and an independent set of the others: the nodes
     whose bypassing adds fewer links than that of any neighbour. Ties are drawn anew in each step.
     """
     new_links = (F.col("entering") - 1) * (F.col("leaving") - 1)
-    rank = F.struct(new_links, F.xxhash64("source", "length", "entering", "leaving")).alias("rank")
+    rank = F.struct(new_links, F.xxhash64(F.lit(step), "source")).alias("rank")
     ranks = state.where(F.col("target").isNull()).select(F.col("source").alias("target"), rank)
     links = state.where(F.col("target").isNotNull()).select("source", "target", rank.alias("own"))
     loser = F.when(F.col("own") < F.col("rank"), F.col("target")).otherwise(F.col("source"))
     losers = lookup_join(links, ranks, ["target"]).select(loser.alias("source")).distinct()
     branching = state.where((F.col("leaving") > 1) & (new_links <= most_new_links))
-    return state.where("leaving <= 1").unionByName(lookup_join(branching, losers, ["source"], "anti"))
+    independent = lookup_join(branching, losers, ["source"], "anti")
+    return state.where("leaving <= 1").unionByName(independent)
 
 
 def _continued(state: DataFrame, onward: DataFrame) -> DataFrame:
