@@ -11,7 +11,7 @@ from evenkeel.plans.sync import sync_all, sync_two_way, top_up
 from evenkeel.sources.parquet import ParquetDatabase
 from evenkeel.sources.sql import SqlDatabase
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "KeyViolation",

@@ -50,7 +50,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
 
     The keys come from a sample. They decide only where rows are processed, never the result. Every
     key above both the session's threshold and an eighth of a task's share is picked. There can't be
-    more than eight of those per task, so their number follows the cluster's size and not the data's.
+    more than eight of those per task, so their number follows the cluster's size, not the data's.
     """
     threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS / threshold)

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from typing import Self
 
-# Ids of the built-in number formats that show a date or a time of day, the East Asian ones included.
+# Ids of the built-in number formats that show a date or a time of day, East Asian ones included.
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), 45, 47, *range(50, 59)}
 # Parts of a format code that are shown as they stand: quoted, escaped, padding and bracketed.
 _LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')

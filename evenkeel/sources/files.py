@@ -37,10 +37,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def listing(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` of everything at or under a path, and whether it is ``hidden`` from Spark's scans.
+    """The ``path`` of everything at or under a path, and whether it is ``hidden``.
 
-    Those pass over names that start with ``_`` or ``.``. Like the listing that plans a scan, this
-    one stays inside the JVM.
+    Spark's scans pass over names that start with ``_`` or ``.``. Like the listing that plans a
+    scan, this one stays inside the JVM.
     """
     listed = small_frame(spark, [], "path string, hidden boolean")
     for depth in count():
@@ -55,6 +55,7 @@ def _paths_of(spark: SparkSession, statuses: JavaObject) -> DataFrame:
     apache = spark._jvm.org.apache
     commons = apache.commons.collections4
     paths = commons.IteratorUtils.getIterator(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
-    texts = commons.CollectionUtils.collect(paths, commons.TransformerUtils.stringValueTransformer())
+    to_text = commons.TransformerUtils.stringValueTransformer()
+    texts = commons.CollectionUtils.collect(paths, to_text)
     dataset = spark._jsparkSession.createDataset(texts, apache.spark.sql.Encoders.STRING())
     return DataFrame(dataset.toDF(), spark).toDF("path")

@@ -168,10 +168,10 @@ class ParquetTable(Table):
             # A subfolder can only have one merge key.
             self.compact()
             return self._numbered()
-        folder, folders = new_rows_folder(), {name: manifest.folders[name] for name in names[:start]}
+        folder, kept = new_rows_folder(), {name: manifest.folders[name] for name in names[:start]}
         folded = self._unreplaced(self._scan(manifest, names[start:]), manifest, names[start:])
         folded.write.parquet(f"{self.path}/{folder}")
-        return replace(manifest, folders={**folders, folder: list(*keys)})
+        return replace(manifest, folders={**kept, folder: list(*keys)})
 
     def _unreplaced(self, rows: DataFrame, manifest: _Manifest, by: Iterable[str]) -> DataFrame:
         """The rows that no merge in one of these subfolders has replaced."""

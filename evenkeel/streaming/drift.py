@@ -60,7 +60,8 @@ def drift_monitor(
     def store(batch: DataFrame, batch_no: int) -> None:
         with Snapshot(batch.where(is_changed | is_moved), moved=F.count_if(is_moved)) as due:
             if due.totals["moved"]:
-                add_once(counts, due.rows.where(is_moved).select(REGION, *moves), [REGION], batch_no)
+                amounts = due.rows.where(is_moved).select(REGION, *moves)
+                add_once(counts, amounts, [REGION], batch_no)
             if due.count > due.totals["moved"]:
                 changes = due.rows.where(is_changed).withColumn("new", F.col("edit.row"))
                 journal.add(f"batch-{batch_no}", _entry(changes, batch_no))

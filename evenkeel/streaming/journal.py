@@ -16,7 +16,7 @@ class Journal:
     folder: str
 
     def starting_with(self, seed: DataFrame) -> DataFrame:
-        """A stream of the seed's rows, and of all added later. Only the first run reads the seed."""
+        """A stream of the seed, and of all rows added later. Only the first run reads the seed."""
         self.add("seed", seed)
         options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
         return self.spark.readStream.load(f"{self.folder}/rows", "parquet", seed.schema, **options)

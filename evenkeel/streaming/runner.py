@@ -23,8 +23,8 @@ class StreamJob:
     """A stream of new or changed rows, and how to store one numbered batch of them.
 
     After a stop, Spark delivers the unfinished batch again, so ``store`` must be harmless to
-    repeat. A job's checkpoint folder and its stored tables belong together: reset both or neither. A
-    job that ``feeds_itself`` has only caught up once it has also read what its own batches added.
+    repeat. A job's checkpoint folder and its stored tables belong together: reset both or neither.
+    A job that ``feeds_itself`` has only caught up once it has also read what its own batches added.
     """
 
     updates: DataFrame

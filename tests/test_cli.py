@@ -51,7 +51,7 @@ def test_load_and_preview(run, tmp_path, capsys):
     assert "bad.xlsx" in capsys.readouterr().out
     assert run("preview db:dbo.codes") == 0
     assert "Öby" in capsys.readouterr().out
-    assert run("load {}/files/a.xlsx lake:own --mode overwrite --own-names --required category") == 0
+    assert run("load {}/files/a.xlsx lake:a --mode overwrite --own-names --required category") == 0
     assert run("load {}/files db:dbo.codes --mode upsert") == 1
     assert run("load {}/files db:dbo.codes --mode overwrite --strict") == 1
     assert run("load {}/files/bad.xlsx db:dbo.codes --mode overwrite") == 1
