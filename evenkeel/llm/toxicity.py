@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from evenkeel.llm.ragged import offsets_of, owners_of, portions, ranges, window_hashes
 from evenkeel.llm.tasks import broadcast_model, with_computed_from_text
 from evenkeel.llm.training import Examples, sample_examples
-from evenkeel.llm.words import Words, split_words
+from evenkeel.llm.words import split_words
 
 THRESHOLD = 0.5
 
@@ -30,7 +30,7 @@ _NEUTRAL_WORDS = 100
 # An n-gram gets a vector if it is this many times as common in toxic texts, with a G statistic
 # that chance gives once in 10,000 tries. Its steps have full size from the third figure on.
 _LEAST_RATIO, _LEAST_EVIDENCE, _TELLING_RATIO = 2.0, 15.0, 30.0
-_BYTES_AT_ONCE = 2**20
+_TEXT_BYTES_AT_ONCE, _WORD_BYTES_AT_ONCE = 4 * 2**20, 2**16
 
 
 class _Bags(NamedTuple):
@@ -48,35 +48,54 @@ class _Bags(NamedTuple):
         return _Bags(self.row, self.text, self.share)
 
 
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each character n-gram of each word: the word's index and the n-gram's bucket."""
-    bare = pc.utf8_trim(pc.utf8_lower(words), _PUNCTUATION)
-    marked = pc.binary_join_element_wise("<", bare, ">", "")
-    joined = "".join(marked.to_numpy(zero_copy_only=False))
-    points, lengths = np.frombuffer(joined.encode("utf-32-le"), "<u4"), pc.utf8_length(marked)
-    hashes, counts = zip(*(window_hashes(points, lengths.to_numpy(), n) for n in _GRAM_SIZES))
-    buckets = (np.concatenate(hashes) % _BUCKETS).view(np.int64)
-    return np.concatenate(list(map(owners_of, counts))), buckets
+class _WordCounts(NamedTuple):
+    """Each ``text`` with each ``word`` of the ``vocabulary`` that it holds, and its ``share``."""
 
-
-def _word_counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text and word that it holds, and how often it does."""
-    pairs, times = np.unique(owners_of(words.counts) << 32 | words.codes, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, times
+    vocabulary: pa.Array
+    text: np.ndarray
+    word: np.ndarray
+    share: np.ndarray
 
 
-def _bags(texts: pa.Array, rows: np.ndarray, first_text: int = 0) -> _Bags:
+def _count_words(texts: pa.Array) -> _WordCounts:
+    vocabularies, entries = [], []
+    for portion in portions(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE):
+        words = split_words(texts[portion])
+        pairs, times = np.unique(owners_of(words.counts) << 32 | words.codes, return_counts=True)
+        text, word = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        share = times / (words.counts[text] + _NEUTRAL_WORDS)
+        entries.append((portion.start + text, sum(map(len, vocabularies)) + word, share))
+        vocabularies.append(pc.utf8_trim(pc.utf8_lower(words.distinct), _PUNCTUATION))
+    text, word, share = map(np.concatenate, zip(*entries))
+    coded = pa.concat_arrays(vocabularies).dictionary_encode()
+    return _WordCounts(coded.dictionary, text, coded.indices.to_numpy()[word], share)
+
+
+def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, for each character n-gram of each word: the word's index and the bucket."""
+    marked = pc.binary_join_element_wise("<", vocabulary, ">", "")
+    lengths = pc.utf8_length(marked).to_numpy()
+    for portion in portions(lengths, _WORD_BYTES_AT_ONCE):
+        joined = "".join(marked[portion].to_numpy(zero_copy_only=False))
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        for size in _GRAM_SIZES:
+            hashes, counts = window_hashes(points, lengths[portion], size)
+            yield portion.start + owners_of(counts), (hashes & _BUCKETS - 1).view(np.int64)
+
+
+def _bags(words: _WordCounts, rows: np.ndarray) -> _Bags:
     """The texts' n-grams that have a row of the embeddings. The others count as zero vectors."""
-    words = split_words(texts)
-    gram_word, bucket = _grams(words.distinct)
-    known = np.flatnonzero(rows[bucket] >= 0)
-    known = known[np.argsort(gram_word[known], kind="stable")]
-    per_word = np.bincount(gram_word[known], minlength=len(words.distinct))
-    text, word, times = _word_counts(words)
-    share = times / np.bincount(gram_word)[word] / (words.counts[text] + _NEUTRAL_WORDS)
-    entries = per_word[word]
-    row = rows[bucket[known]][ranges(offsets_of(per_word)[word], entries)]
-    return _Bags(first_text + text.repeat(entries), row, share.repeat(entries))
+    gram_counts, known = np.zeros(len(words.vocabulary)), [np.empty((2, 0), np.int64)]
+    for word, bucket in _grams(words.vocabulary):
+        np.add.at(gram_counts, word, 1.0)
+        row = rows[bucket]
+        known.append(np.stack([word[row >= 0], row[row >= 0]]))
+    word, row = np.hstack(known)
+    per_word = np.bincount(word, minlength=len(words.vocabulary))
+    held = np.flatnonzero(per_word[words.word])
+    text, own, share = words.text[held], words.word[held], words.share[held]
+    row = row[np.argsort(word, kind="stable")][ranges(offsets_of(per_word)[own], per_word[own])]
+    return _Bags(text.repeat(per_word[own]), row, (share / gram_counts[own]).repeat(per_word[own]))
 
 
 @dataclass(frozen=True)
@@ -90,7 +109,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
-        return self.probabilities(_bags(texts, self.rows), len(texts))[:, 1]
+        return self.probabilities(_bags(_count_words(texts), self.rows), len(texts))[:, 1]
 
     def probabilities(self, bags: _Bags, texts: int) -> np.ndarray:
         # The average is linear, so the output layer may be applied before it, to fewer vectors.
@@ -99,23 +118,17 @@ class ToxicityModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _in_portions(examples: Examples) -> Iterator[slice]:
-    return portions(pc.binary_length(examples.texts).to_numpy(), _BYTES_AT_ONCE)
-
-
-def _step_sizes(examples: Examples) -> np.ndarray:
+def _step_sizes(words: _WordCounts, labels: np.ndarray) -> np.ndarray:
     """For each bucket, from 0 to 1, how clearly its n-grams belong to toxic texts.
 
     A toxic text is mostly ordinary words. Left alone, training would remember it by those, and
     would let harmless words excuse insults. So the vectors of such n-grams stay zero.
     """
     seen = np.zeros((2, _BUCKETS))
-    for portion in _in_portions(examples):
-        words = split_words(examples.texts[portion])
-        (gram_word, bucket), (text, word, _) = _grams(words.distinct), _word_counts(words)
+    holders = [np.bincount(words.word, labels[words.text] == label) for label in (0, 1)]
+    for word, bucket in _grams(words.vocabulary):
         for label in (0, 1):
-            holders = np.bincount(word, examples.labels[portion][text] == label)
-            np.add.at(seen[label], bucket, holders[gram_word])
+            np.add.at(seen[label], bucket, holders[label][word])
     steps, met = np.zeros(_BUCKETS), np.flatnonzero(seen[1])
     if seen.any(axis=1).all():
         shares, seen = seen.sum(axis=1, keepdims=True) / seen.sum(), seen[:, met]
@@ -131,28 +144,30 @@ def train(
     examples: Examples, dimensions: int = 8, epochs: int = 200, decay: float = 5e-7
 ) -> ToxicityModel:
     """Minimise the cross-entropy over embeddings, output layer and bias together, with Adam."""
-    steps, count = _step_sizes(examples), len(examples.labels)
+    count, random = len(examples.labels), np.random.default_rng(0)
+    output, bias = random.normal(0, 0.3, (dimensions, 2)), np.zeros(2)
+    if not count:
+        no_rows = np.full(_BUCKETS, -1, np.int32)
+        return ToxicityModel(no_rows, np.empty((0, dimensions)), output, bias)
+    words = _count_words(examples.texts)
+    steps = _step_sizes(words, examples.labels)
     rows = np.where(steps > 0, np.cumsum(steps > 0) - 1, -1).astype(np.int32)
+    bags, truth = _bags(words, rows), np.eye(2)[examples.labels]
     # Averaging dilutes a vector some hundred times, which its scale makes up for.
     scale = _NEUTRAL_WORDS * steps[steps > 0, None]
-    random = np.random.default_rng(0)
     unscaled = random.normal(0, 0.01, (len(scale), dimensions))
-    output, bias = random.normal(0, 0.3, (dimensions, 2)), np.zeros(2)
-    if count:
-        parts = [_bags(examples.texts[some], rows, some.start) for some in _in_portions(examples)]
-        bags, truth = _Bags(*map(np.concatenate, zip(*parts))), np.eye(2)[examples.labels]
-        optimizers = [_Adam(weights) for weights in (unscaled, output, bias)]
-        for _ in range(epochs):
-            model = ToxicityModel(rows, scale * unscaled, output, bias)
-            errors = (model.probabilities(bags, count) - truth) / count
-            by_row = bags.transposed().average(errors, len(scale))
-            gradients = (
-                scale * (by_row @ output.T) + decay * unscaled,
-                model.embeddings.T @ by_row + decay * output,
-                errors.sum(axis=0),
-            )
-            for optimizer, gradient in zip(optimizers, gradients):
-                optimizer.step(gradient)
+    optimizers = [_Adam(weights) for weights in (unscaled, output, bias)]
+    for _ in range(epochs):
+        model = ToxicityModel(rows, scale * unscaled, output, bias)
+        errors = (model.probabilities(bags, count) - truth) / count
+        by_row = bags.transposed().average(errors, len(scale))
+        gradients = (
+            scale * (by_row @ output.T) + decay * unscaled,
+            model.embeddings.T @ by_row + decay * output,
+            errors.sum(axis=0),
+        )
+        for optimizer, gradient in zip(optimizers, gradients):
+            optimizer.step(gradient)
     return ToxicityModel(rows, scale * unscaled, output, bias)
 
 
