@@ -125,7 +125,7 @@ def dependency_depths(links: DataFrame, most_new_links: int = 64) -> DataFrame:
     states = [_with_degrees(union_all([nodes, links.withColumn("length", F.lit(1))]).distinct())]
     while states[-1].totals["awaited_ends"]:
         entered = states[-1].rows.where("entering > 0")
-        passable = _passable(entered, most_new_links, step=len(states))
+        passable = _passable(entered, most_new_links, len(states))
         states.append(_with_degrees(_continued(entered, passable)))
     length = F.when(F.col("leaving") > 0, _ENDLESS).otherwise(F.col("length")).alias("length")
     depths = states.pop().rows.where(F.col("target").isNull()).select("source", "target", length)
