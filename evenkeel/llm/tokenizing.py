@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from evenkeel.llm.ragged import nest, offsets_of
+from evenkeel.llm.ragged import nest, offsets_of, portions
 
 # A made-up text on which an operator must agree with a tokenizer's own library before it starts.
 PROBE = " It's  a probe:\n\nthe 2024 naïve  Ｗords,\tслова\r\n   and 字 🦉 interleaved\nonce "
@@ -24,6 +24,7 @@ _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # No chunk can hold this, as it would be cut at the space.
 CHUNK_END = "<chunk end>"
 _CHUNKS_PER_CALL = 128
+_NEW_BYTES_AT_ONCE = 2**18
 _MEMO_BYTES = 48 * 2**20
 
 
@@ -114,8 +115,11 @@ class ChunkMemo:
         places[asked[known]] = known
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(new))
-        results = self._compute(new.to_numpy(zero_copy_only=False).tolist())
-        self._results = pa.concat_arrays([self._results, results])
+        results = (
+            self._compute(new[some].to_numpy(zero_copy_only=False).tolist())
+            for some in portions(pc.binary_length(new).to_numpy(), _NEW_BYTES_AT_ONCE)
+        )
+        self._results = pa.concat_arrays([self._results, *results])
         self._chunks = pa.concat_arrays([self._chunks, new])
         return places
 
