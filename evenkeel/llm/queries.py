@@ -151,7 +151,9 @@ FROM parts LEFT JOIN covered USING (doc_id)
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the quality rules that it breaks, and whether it is kept."""
-    return quality_rules.assess(_texts(spark, data_dir)).drop("text")
+    report = quality_rules.assess(_texts(spark, data_dir)).drop("text")
+    base = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+    return report.select(*dict.fromkeys(["doc_id", *base, "kept", *report.columns]))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def test_the_corpus_report_agrees_with_its_sql_and_with_the_labels(spark, given_
     report = queries.quality_report(spark, given_dir)
     labels = table_column(given_dir, "labels", "quality")
     names, expected = sql_result(given_dir, queries.BASE_MEASURES_SQL)
-    assert bag(report.select(*names)) == expected
+    assert report.columns[: len(names)] == names and bag(report.select(*names)) == expected
     judged = [row for row in report.collect() if row.doc_id in labels and not row.base_failed]
     assert sum(row.kept != labels[row.doc_id] for row in judged) <= len(judged) / 100
     assert not re.search("Python|Arrow|Exchange|Generate", plan_of(report))
