@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from evenkeel.llm.codebooks import Codebooks
 from evenkeel.llm.ragged import nest, offsets_of, ranges, unnest
 from evenkeel.llm.tasks import broadcast_model, with_computed
+from evenkeel.settings import task_count
 from evenkeel.sources.scratch import Snapshot
 
 _FOUND = "query_id long, vec_id long, cell int, score double"
@@ -150,8 +151,10 @@ class MultiIndex:
         shard_rows = max(1, _SHARD_BYTES // (8 * self.dimensions))
         usable = _usable(queries).where(F.size("embedding") == self.dimensions)
         distinct = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+        # A traversal costs far more than a query's few bytes suggest to Spark.
+        spread = distinct.repartition(task_count(queries.sparkSession), "vec_id")
         # One of the entries may be the query itself.
-        routed = Snapshot(self._routed(distinct, max(entries, k + 1), shard_rows)).rows
+        routed = Snapshot(self._routed(spread, max(entries, k + 1), shard_rows)).rows
         # A shard that many queries want is repeated, once for each block of them.
         blocks = routed.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("n"))
         own_block = F.pmod(F.xxhash64("vec_id"), "n")
