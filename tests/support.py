@@ -2,11 +2,12 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from evenkeel.frames import small_frame
@@ -96,12 +97,14 @@ def spark_work(spark):
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     for stage_id in {stage_id for job in jobs if job for stage_id in job.stageIds}:
-        stage = context.statusStore().lastStageAttempt(stage_id)
-        work.update(
-            read=stage.inputRecords(),
-            shuffled=stage.shuffleWriteRecords(),
-            shuffled_bytes=stage.shuffleWriteBytes(),
-        )
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            work.update(
+                read=stage.inputRecords(),
+                shuffled=stage.shuffleWriteRecords(),
+                shuffled_bytes=stage.shuffleWriteBytes(),
+            )
 
 
 @contextmanager
