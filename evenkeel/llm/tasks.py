@@ -19,6 +19,7 @@ from evenkeel.llm.ragged import portions, row_sums
 _PORTION_BYTES = 4 * 2**20
 # Added to each row's size, so that a portion of tiny texts has few enough rows as well.
 _ROW_BYTES = 512
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Compute = Callable[[pa.Array], Sequence]
 
@@ -55,8 +56,12 @@ def _sizes(values: pa.Array) -> np.ndarray:
 def with_computed(rows: DataFrame, source: str, added: str, compute: Compute) -> DataFrame:
     """Add the columns of the schema ``added``, which ``compute`` makes from the column ``source``.
 
-    ``compute`` gets a portion of that column, and returns one sequence per new column.
+    ``compute`` gets a portion of that column, and returns one sequence per new column. Unless the
+    session has chosen a size for Arrow's batches, it is set to fit a portion: a task would
+    otherwise hold several copies of 64 MB outside the heap.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, _PORTION_BYTES * 3 // 4)
     new = StructType.fromDDL(added)
     new_types = to_arrow_schema(new).types
     carried = rows.drop(*new.names).schema
@@ -73,6 +78,8 @@ def with_computed(rows: DataFrame, source: str, added: str, compute: Compute) ->
                 made = map(pa.array, compute(values[portion]), new_types)
                 arrays = [*batch[portion].select(places).columns, *made]
                 yield pa.record_batch(arrays, names=names[: len(arrays)])
+        # The worker lives on, and its next task may need numpy's memory rather than Arrow's.
+        pa.default_memory_pool().release_unused()
 
     numbered = StructType()
     for name, field in zip(names, schema):
