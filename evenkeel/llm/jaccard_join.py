@@ -27,6 +27,8 @@ NEAR_COPIES = Similarity(width=5, percent=80)
 # Sets in a family, and entries in a segment of an index list. Its square bounds a task's memory.
 BLOCK_SIZE = 1024
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def jaccard_join(
     docs: DataFrame, similarity: Similarity = NEAR_COPIES, block_size: int = BLOCK_SIZE
@@ -62,11 +64,10 @@ def drop_near_copies(
 
 def _document_key() -> Column:
     """Orders rows by id, nulls last, and tells apart different texts under one id."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    doc_id = F.col("doc_id").cast("long")
+    key = F.struct(doc_id.isNull(), F.coalesce(doc_id, F.lit(0)), F.xxhash64("text"))
+    # This is the type that a stored key has. A join across two types would shuffle once more.
+    return key.cast("struct<unnamed: boolean, id: long, text_hash: long>")
 
 
 def _id_in(key: str) -> Column:
@@ -77,7 +78,7 @@ def _joined(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
     """Each row's ``key``, set ``size``, number of ``links``, and smallest key in ``component``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(_document_key().alias("key"), text.alias("text"))
-    ranked = Snapshot(ranked_sets(texts, similarity)).rows
+    ranked = _stored_without_shuffle_files(ranked_sets(texts, similarity))
     lone, linkable = ranked.where("digest IS NULL"), ranked.where("digest IS NOT NULL")
     sets = linkable.groupBy("digest").agg(
         F.min("key").alias("key"),
@@ -96,6 +97,17 @@ def _joined(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
     )
 
 
+def _stored_without_shuffle_files(rows: DataFrame) -> DataFrame:
+    """A snapshot's rows. Spark frees its shuffles at once, not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return Snapshot(rows).rows
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def _answers(families: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """The ``component`` and ``links`` of each ``digest``: its family's, and what others add."""
     postings = families.select("family", "postings.*").select(
