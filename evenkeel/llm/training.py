@@ -33,14 +33,16 @@ def sample_examples(
 
     It has at most ``max_rows`` texts and ``max_bytes`` of text. Labels other than 0 and 1 are
     ignored, and of two labels for one id the higher counts. Copies of a text with the same label
-    count once, so that a much-copied document can't crowd out the rest.
+    count once, and a text of over a tenth of ``max_bytes`` is no example, so that neither a
+    much-copied document nor a huge one can crowd out the rest.
     """
     usable = labels.where(column(label).isin(0, 1) & ~is_held_out())
     by_id = usable.groupBy("doc_id").agg(F.max(column(label)).cast("int").alias("label"))
     chosen = F.broadcast(by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
     texts = labelled.select(F.make_valid_utf8(text_or_empty("text")).alias("text"), "label")
-    with Snapshot(texts.distinct().withColumn("lot", F.xxhash64("text", "label"))) as sample:
+    fitting = texts.where(F.octet_length("text") <= max_bytes // 10).distinct()
+    with Snapshot(fitting.withColumn("lot", F.xxhash64("text", "label"))) as sample:
         sizes = sample.rows.select("lot", F.octet_length("text").alias("bytes")).toArrow()
         sizes = sizes.sort_by("lot")
         beyond = sizes["lot"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) > max_bytes]

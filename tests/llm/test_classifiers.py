@@ -64,6 +64,13 @@ def test_the_sample_is_bounded_and_has_no_held_out_label(spark):
     assert len(sample_examples(docs, labels.limit(0), "mark", 1000, 80).texts) == 0
 
 
+def test_very_long_texts_leave_room_for_the_other_examples(spark):
+    texts = [f"text {n:03}" * (1 if n < 100 else 120 if n < 150 else 500) for n in range(200)]
+    labels = small_frame(spark, [(n, n % 2) for n in range(200)], "doc_id long, mark int")
+    sample = sample_examples(documents(spark, texts), labels, "mark", max_rows=200, max_bytes=1000)
+    assert sorted(sample.texts.to_pylist()) == [texts[n] for n in range(100) if not held_out(n)]
+
+
 def test_misspellings_that_training_never_met_are_caught():
     toxic = [with_insults(seed, ["blorphead", "quaffwit"]) for seed in range(200, 260)]
     model = toxicity.train(examples_of([prose(seed, 120) for seed in range(200)], toxic))
