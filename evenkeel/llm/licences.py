@@ -15,6 +15,7 @@ from evenkeel.functions.text import lower_case
 from evenkeel.llm.expressions import let, text_or_empty
 from evenkeel.llm.licence_texts import NAMES, NOTICE_PHRASES, full_texts
 from evenkeel.operators.skew import lookup_join
+from evenkeel.settings import task_count
 from evenkeel.sources.scratch import Snapshot
 
 # Spellings that mean the same in a licence, each with the form that stands for both.
@@ -49,6 +50,7 @@ _LIST_NUMBER = r"(?:\d{1,2}[.)]|[a-z]\))(?=\h)"
 _RESERVATION = "allrightsreserved"
 # A digest and an identifier take about 100 bytes, so such a catalogue is some 10 MB.
 _BROADCAST_DIGESTS = 100_000
+_COPIES_AT_ONCE = 100_000
 
 
 def _canonical_lines(text: Column) -> Column:
@@ -134,5 +136,15 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
             F.count_if(is_whole).alias("rows"),
         )
     )
-    repeated = found.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return repeated.select("doc_id", "digest", F.get("whole", 0).alias("licence"), "licences")
+    licence = F.get("whole", 0).alias("licence")
+    return _repeated(found).select("doc_id", "digest", licence, "licences")
+
+
+def _repeated(found: DataFrame) -> DataFrame:
+    """Each row as often as its ``rows`` says. A much-repeated one is shared out among the tasks."""
+    rows, most = F.col("rows"), F.lit(_COPIES_AT_ONCE)
+    remaining = F.explode(F.sequence(rows, F.lit(1), -most))
+    shares = found.where(rows > most).withColumn("rows", remaining)
+    spread = shares.repartition(task_count(found.sparkSession), "doc_id", "digest", "rows")
+    copies = F.explode(F.sequence(F.lit(1), F.least(rows, most)))
+    return found.where(rows <= most).union(spread).withColumn("copy", copies)

@@ -1,6 +1,7 @@
 import hashlib
 import re
 import textwrap
+from collections import Counter
 
 from evenkeel.llm import queries
 from evenkeel.llm.licence_texts import RESERVED, TEXTS
@@ -66,3 +67,14 @@ def test_the_corpus_notices_are_found_without_python(spark, given_dir):
     findings = queries.licence_findings(spark, given_dir)
     assert bag(findings.select("doc_id", "licences")) == bag(expected)
     assert not re.search("Python|Arrow|RDD", plan_of(findings))
+
+
+def test_a_much_repeated_row_is_written_out_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("evenkeel.llm.licences._COPIES_AT_ONCE", 10)
+    copies = {None: 1001, 1: 20, 2: 11, 3: 10, 4: 1}
+    ids = [doc_id for doc_id, times in copies.items() for _ in range(times)]
+    found = scan_licences(documents(spark, ["SPDX-License-Identifier: MIT"] * len(ids), ids))
+    rows = found.selectExpr("doc_id", "licence", "spark_partition_id() AS task").collect()
+    assert Counter(row.doc_id for row in rows) == copies
+    assert {row.licence for row in rows} == {"MIT"}
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
