@@ -2,8 +2,8 @@
 
 Two linked sets share a shingle in their prefixes, and can overlap by no more than what is left of
 either from the first such shingle on. Each index list is cut into blocks of one set size, sorted by
-position. A probe skips the blocks of unfit sizes, and each other block from the first entry whose
-position leaves too little.
+position. A probe skips the blocks of too great a size, and each other block from the first entry
+whose position leaves too little.
 """
 
 from collections.abc import Iterator
@@ -62,7 +62,8 @@ def probe_lists(
     blocks, block_starts, in_block = np.unique(
         (in_list << 32) + size, return_index=True, return_inverse=True
     )
-    first_block = np.searchsorted(blocks, (in_list << 32) + similarity.least_overlap(size))
+    # No block is too small: an entry has its family's least size, and stands for longer sets too.
+    first_block = np.searchsorted(blocks, in_list << 32)
     end_block = np.searchsorted(blocks, (in_list << 32) + np.minimum(size, largest), "right")
     block_counts = np.maximum(end_block - first_block, 0)
     # Along a block the largest partner only shrinks, so one search finds where to skip from.
