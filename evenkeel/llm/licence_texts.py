@@ -1,9 +1,11 @@
 """Well-known licence texts and notices, under their SPDX identifiers."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 _BSD_TERMS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -130,3 +132,13 @@ def full_texts() -> Iterator[tuple[str, str]]:
             yield licence, f"{title}\n{text}"
     for licence in ("MIT", "ISC", "Apache-2.0"):
         yield licence, TEXTS[licence].partition("\n\n")[0]
+
+
+def long_texts() -> Iterator[tuple[str, str]]:
+    """Each long licence in full, and without the advice on applying it that follows its terms."""
+    for file in (files("evenkeel.llm") / "long_licences").iterdir():
+        licence, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        yield licence, text
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield licence, terms + end

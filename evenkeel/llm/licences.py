@@ -4,6 +4,9 @@ The canonical form drops what the SPDX matching guidelines call immaterial: case
 spacing, list numbers, copyright lines and variant spellings. A text, and each of its paragraphs
 and lines, is hashed in that form and joined to the digests of known licences. One changed word
 gives another digest, so an altered licence is never taken for the original.
+
+What counts as a list number or a copyright line depends on where lines break. So an entire text is
+also looked up with those left in, which finds a licence however it has been wrapped.
 """
 
 from itertools import product
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.text import lower_case
 from evenkeel.llm.expressions import let, text_or_empty
-from evenkeel.llm.licence_texts import NAMES, NOTICE_PHRASES, full_texts
+from evenkeel.llm.licence_texts import NAMES, NOTICE_PHRASES, full_texts, long_texts
 from evenkeel.operators.skew import lookup_join
 from evenkeel.settings import task_count
 from evenkeel.sources.scratch import Snapshot
@@ -57,6 +60,11 @@ def _canonical_lines(text: Column) -> Column:
     """The letters and digits of each line, after a line feed each, with spellings made uniform."""
     form = F.concat(F.lit("\n"), lower_case(text))
     form = F.regexp_replace(form, f"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_NUMBER})", "\n")
+    return _uniform(form)
+
+
+def _uniform(form: Column) -> Column:
+    """The letters, digits and line feeds of a lower-case text, in uniform spelling."""
     form = F.regexp_replace(form, r"copyright([^\p{L}]++)owner", "copyright$1holder")
     for spelling, uniform in EQUIVALENT_SPELLINGS.items():
         form = F.replace(form, F.lit(spelling), F.lit(uniform))
@@ -74,6 +82,11 @@ def canonical_digest(text: Column) -> Column:
     return _digest(_canonical_lines(text))
 
 
+def _unwrapped_digest(text: Column) -> Column:
+    """The digest of all of a text's letters and digits, which no line break changes."""
+    return F.sha2(F.replace(_uniform(lower_case(text)), F.lit("\n")), 256)
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: a ``licence`` and ``text`` per wording of a licence or its notice."""
 
@@ -88,7 +101,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
         .withColumn("ending", F.explode(F.lit(["", "License"])))
         .select("licence", F.concat_ws(" ", "opening", "text", "ending").alias("text"))
     )
-    return table(full_texts()).union(notices)
+    return table([*full_texts(), *long_texts()]).union(notices)
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +120,9 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     and other columns are ignored. Only digests of whole texts and of matches are shuffled.
     """
     catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
-    by_digest = catalogue.groupBy(canonical_digest(text_or_empty("text")).alias("part"))
+    text = text_or_empty("text")
+    either_digest = F.explode(F.array(canonical_digest(text), _unwrapped_digest(text)))
+    by_digest = catalogue.select("licence", either_digest.alias("part")).groupBy("part")
     named = by_digest.agg(F.min("licence").alias("licence"))
     known = Snapshot(named.where(F.col("part") != F.sha2(F.lit(""), 256)))
 
@@ -115,10 +130,11 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         parts = F.array_union(F.split(lines, "\n\n+"), F.split(lines, "\n"))
         return F.transform(F.array_union(F.array(lines), parts), _digest)
 
-    whole_and_parts = let(_canonical_lines(text_or_empty("text")), digests)
-    hashed = docs.select("doc_id", whole_and_parts.alias("digests"))
+    whole_and_parts = let(_canonical_lines(text), digests)
+    all_digests = F.concat(F.array(_unwrapped_digest(text)), whole_and_parts)
+    hashed = docs.select("doc_id", all_digests.alias("digests"))
     # Texts of one digest may be broken into lines differently, and then hold different notices.
-    identity = F.col("digests")[0].alias("digest"), F.xxhash64("digests").alias("lining")
+    identity = F.col("digests")[1].alias("digest"), F.xxhash64("digests").alias("lining")
     parts = hashed.select("doc_id", *identity, "digests").select(
         "doc_id", "digest", "lining", F.posexplode_outer("digests").alias("place", "part")
     )
@@ -126,17 +142,17 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         matched = parts.join(F.broadcast(known.rows), "part", "left")
     else:
         matched = lookup_join(parts, known.rows, ["part"], "left")
-    is_whole = F.col("place") == 0
+    is_whole, is_canonical = F.col("place") <= 1, F.col("place") == 1
     found = (
-        matched.where(is_whole | F.col("licence").isNotNull())
+        matched.where(is_canonical | F.col("licence").isNotNull())
         .groupBy("doc_id", "digest", "lining")
         .agg(
             F.collect_set(F.when(is_whole, F.col("licence"))).alias("whole"),
             F.sort_array(F.collect_set("licence")).alias("licences"),
-            F.count_if(is_whole).alias("rows"),
+            F.count_if(is_canonical).alias("rows"),
         )
     )
-    licence = F.get("whole", 0).alias("licence")
+    licence = F.array_min("whole").alias("licence")
     return _repeated(found).select("doc_id", "digest", licence, "licences")
 
 

@@ -2,6 +2,7 @@ import hashlib
 import re
 import textwrap
 from collections import Counter
+from importlib.resources import files
 
 from evenkeel.llm import queries
 from evenkeel.llm.licence_texts import RESERVED, TEXTS
@@ -38,6 +39,25 @@ def test_immaterial_changes_keep_a_licence_and_others_do_not(spark):
     assert [(row.licence, row.licences) for row in rows] == [case[1:] for case in cases]
 
 
+def test_a_long_licence_is_known_however_it_is_wrapped(spark):
+    gnu = ["GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only"]
+    names = ["Apache-2.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0", "Unlicense", *gnu]
+    folder = files("evenkeel.llm") / "long_licences"
+    texts = {name: (folder / f"{name}.txt").read_text("utf-8") for name in names}
+    apache = texts["Apache-2.0"]
+    cases = [
+        (apache.partition("APPENDIX")[0], "Apache-2.0"),
+        (apache.replace("Copyright [yyyy] [name of copyright owner]", HOLDER), "Apache-2.0"),
+    ]
+    for name, text in texts.items():
+        cases += [(text, name), *((commented(text, width), name) for width in (60, 97, 50_000))]
+        # The altered wording is made up for the test.
+        cases.append((text.replace(" any ", " no "), None))
+    rows = by_id(scan_licences(documents(spark, [text for text, _ in cases])))
+    assert [row.licence for row in rows] == [name for _, name in cases]
+    assert all(row.licence in row.licences for row in rows if row.licence)
+
+
 def test_a_folder_of_licences_serves_as_the_catalogue(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text(HOUSE_RULES)
     (tmp_path / "Blank.txt").write_text("...")
