@@ -8,21 +8,25 @@ The tables are read only once, to seed the stream's state. That state has two ki
 Where a batch of edits parts the two rows of an id, the old one loses a copy and the new one gains
 one. These steps go through the job's `Journal` into the next batch, which finds the rows that they
 make or stop being one-sided, and moves the stored counts. So a batch costs only its own edits.
+
+Every key and every row is one text, which is far cheaper to sort and store than many columns. The
+texts hold the whole values, so different rows are never taken for equal.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.frames import both_sides, union_all
-from evenkeel.functions.rows import packed
 from evenkeel.operators.edits import EDIT_KINDS
-from evenkeel.register import CODE_COLUMNS, REGION, SIDES, SURROGATE
+from evenkeel.register import CODE_COLUMNS, LEFT, REGION, SIDES, SURROGATE
 from evenkeel.sources.scratch import Snapshot
 from evenkeel.sources.tables import Table
 from evenkeel.streaming.journal import Journal
 from evenkeel.streaming.runner import StreamJob
 from evenkeel.streaming.totals import BATCH_NO, add_once, stamped
 
+_SEED_BATCH = -1
+
 
 def drift_monitor(
     edits: DataFrame, left: DataFrame, right: DataFrame, counts: Table, journal: Journal
@@ -31,54 +35,98 @@ def drift_monitor(
 
     ``left`` and ``right`` are the tables from before the first edit, each with unique ids.
     """
-    row, row_id = packed(CODE_COLUMNS), F.col(SURROGATE).cast("long")
-    first_rows = both_sides(left, right).select("side", row_id, row.alias("new"))
-    seed = _entry(first_rows.withColumn("old", F.when(F.lit(False), F.col("new"))), batch_no=-1)
+    row = _row_text()
+    seed = both_sides(left, right).select(_place(SURROGATE), row.alias("row"), *_steps(F.lit(1)))
     outcome = F.when(F.col("edit_kind") != "delete", row).alias("row")
     made = edits.where(F.col("side").isin(*SIDES) & F.col("edit_kind").isin(*EDIT_KINDS)).select(
-        "side",
-        F.col("row_id").alias(SURROGATE),
-        F.struct("edited_at", "edit_id", outcome).alias("edit"),
+        _place("row_id").alias("key"), F.struct("edited_at", "edit_id", outcome).alias("edit")
     )
     state = (
-        union_all([journal.starting_with(seed), made])
-        .groupBy("side", SURROGATE, *CODE_COLUMNS)
+        union_all([_by_key(journal.starting_with(stamped(seed, _SEED_BATCH))), made])
+        .groupBy("key")
         .agg(
             F.max("edit").alias("edit"),
             F.max_by("told", BATCH_NO).alias("old"),
             *(F.sum(side).alias(side) for side in SIDES),
-            *(F.max_by(side, BATCH_NO).alias(f"{side}_step") for side in SIDES),
+            *(F.max_by(side, "stepped_in").alias(f"{side}_step") for side in SIDES),
         )
     )
-    before = _one_sided(*(F.col(side) - F.col(f"{side}_step") for side in SIDES))
+    # A row that has made no step yet has just come with the seed, and had no copies before.
+    before = _one_sided(*(F.zeroifnull(F.col(side) - F.col(f"{side}_step")) for side in SIDES))
     after = _one_sided(*map(F.col, SIDES))
     moves = {name: after[name] - before[name] for name in before}
     is_changed = F.col("edit").isNotNull() & ~F.col("edit.row").eqNullSafe(F.col("old"))
     is_moved = (F.col("left_only") != 0) | (F.col("right_only") != 0)
-    updates = state.withColumns(moves).select("side", SURROGATE, "edit", "old", REGION, *moves)
+    updates = state.withColumns(moves).select("key", "edit", "old", *moves)
+    region = _region_in(F.col("key")).alias(REGION)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        with Snapshot(batch.where(is_changed | is_moved), moved=F.count_if(is_moved)) as due:
+        news = batch.where(is_changed | is_moved).select(
+            F.when(is_changed, F.col("key")).alias("place"),
+            "old",
+            F.col("edit.row").alias("new"),
+            F.when(is_moved, region).alias(REGION),
+            *moves,
+        )
+        with Snapshot(news, moved=F.count_if(is_moved)) as due:
             if due.totals["moved"]:
                 amounts = due.rows.where(is_moved).select(REGION, *moves)
                 add_once(counts, amounts, [REGION], batch_no)
             if due.count > due.totals["moved"]:
-                changes = due.rows.where(is_changed).withColumn("new", F.col("edit.row"))
+                changes = due.rows.where(F.col("place").isNotNull())
                 journal.add(f"batch-{batch_no}", _entry(changes, batch_no))
 
-    counts.ensure(stamped(updates.select(REGION, *moves)).schema)
-    return StreamJob(updates, store, feeds_itself=True)
+    counts.ensure(stamped(updates.select(region, *moves)).schema)
+    return StreamJob(updates, store, feeds_itself=True, seeded=True)
+
+
+def _row_text() -> Column:
+    """The code columns, region first, each after its length: ``2:ab:-1:0:`` is ab, null, empty."""
+    values = (F.col(name).cast("string") for name in dict.fromkeys([REGION, *CODE_COLUMNS]))
+    sized = ((F.coalesce(F.length(value), F.lit(-1)).cast("string"), value) for value in values)
+    return F.concat_ws(":", *(part for pair in sized for part in pair))
+
+
+def _key(text: Column) -> Column:
+    """A text after its checksum. Keys then differ in their first bytes, and so sort quickly."""
+    return F.concat(F.hex(F.crc32(text)), F.lit(":"), text)
+
+
+def _region_in(row_key: Column) -> Column:
+    """The region of the row that a key was made from."""
+    parts = F.split(row_key, ":", 3)
+    length = parts[1].try_cast("int")
+    return F.when(length >= 0, F.left(parts[2], length))
+
+
+def _place(row_id: str) -> Column:
+    """The key of a ``side`` and an id."""
+    return _key(F.concat_ws(":", "side", F.col(row_id).cast("long").cast("string"))).alias("place")
+
+
+def _steps(step: Column) -> list[Column]:
+    """For each side, the copies that a row gains there by a step on its own ``side``."""
+    return [F.when(F.col("side") == s, step).otherwise(0).cast("long").alias(s) for s in SIDES]
 
 
 def _entry(changes: DataFrame, batch_no: int) -> DataFrame:
     """For ids whose ``old`` row became a ``new`` one: that news, and each distinct row's steps."""
     both = F.array(F.struct("old", F.lit(-1)), F.struct(F.col("new").alias("old"), F.lit(1)))
-    steps = changes.select("side", F.inline(both).alias("row", "step")).where("row IS NOT NULL")
-    per_row = steps.groupBy(*(F.col("row")[name].alias(name) for name in CODE_COLUMNS)).agg(
-        *(F.sum(F.col("step") * (F.col("side") == side).cast("int")).alias(side) for side in SIDES)
+    side = F.split("place", ":")[1].alias("side")
+    steps = changes.select(side, F.inline(both).alias("row", "step")).where("row IS NOT NULL")
+    sums = (F.sum(step).alias(name) for name, step in zip(SIDES, _steps(F.col("step"))))
+    told = changes.select("place", F.col("new").alias("row"))
+    return stamped(union_all([told, steps.groupBy("row").agg(*sums)]), batch_no)
+
+
+def _by_key(lines: DataFrame) -> DataFrame:
+    """The journal's lines under the keys they concern: an id, a row, or for the seed's both."""
+    told = lines.where(F.col("place").isNotNull()).select(
+        F.col("place").alias("key"), F.col("row").alias("told"), BATCH_NO
     )
-    told = changes.select("side", SURROGATE, F.col("new").alias("told"))
-    return stamped(union_all([told, per_row]), batch_no)
+    stepped_in = F.nullif(F.col(BATCH_NO), F.lit(_SEED_BATCH)).alias("stepped_in")
+    steps = lines.where(F.col(LEFT).isNotNull())
+    return union_all([told, steps.select(_key(F.col("row")).alias("key"), *SIDES, stepped_in)])
 
 
 def _one_sided(left_copies: Column, right_copies: Column) -> dict[str, Column]:

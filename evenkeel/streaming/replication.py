@@ -44,7 +44,7 @@ def spread_inserts(
             is_first_try = journal.begin(batch_no)
             concurrently(batch.sparkSession, top_up, filter(entered.totals.get, tables))
 
-    return StreamJob(lacking, store)
+    return StreamJob(lacking, store, seeded=True)
 
 
 def follow_edits(edits: DataFrame, side: str, warehouse: Table) -> StreamJob:

@@ -16,6 +16,12 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# From a log of changes, a restart would put whole tables into the state again, key by key, whereas
+# the store's own files are just copied. Counting the keys would take a lookup for each.
+_SEEDED_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -25,11 +31,13 @@ class StreamJob:
     After a stop, Spark delivers the unfinished batch again, so ``store`` must be harmless to
     repeat. A job's checkpoint folder and its stored tables belong together: reset both or neither.
     A job that ``feeds_itself`` has only caught up once it has also read what its own batches added.
+    A ``seeded`` job starts with whole tables in its state.
     """
 
     updates: DataFrame
     store: Callable[[DataFrame, int], None]
     feeds_itself: bool = False
+    seeded: bool = False
 
     def start(self, checkpoint: str, every: str) -> StreamingQuery:
         """Start or resume, with a batch ``every`` so often, as in ``5 minutes``."""
@@ -48,14 +56,14 @@ class StreamJob:
 
     def _start(self, checkpoint: str, **trigger: object) -> StreamingQuery:
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
-        with _stream_defaults(self.updates.sparkSession):
+        with _stream_defaults(self.updates.sparkSession, self.seeded):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession, seeded: bool) -> Iterator[None]:
     """Fill in the settings that the session hasn't chosen. A stream copies them as it starts."""
-    defaults = dict(_STATE_SETTINGS)
+    defaults = _STATE_SETTINGS | (_SEEDED_STATE_SETTINGS if seeded else {})
     if runs_in_one_process(spark):
         # A stream never merges its partitions, and each has a state store of its own.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
