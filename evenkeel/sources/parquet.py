@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from evenkeel.functions.rows import column, packed
-from evenkeel.operators.skew import lookup_join
+from evenkeel.operators.skew import fits_broadcast, lookup_join, sifted
 from evenkeel.sources.files import locate, qualified
 from evenkeel.sources.manifests import (
     latest_manifest,
@@ -221,12 +221,19 @@ class ParquetTable(Table):
 def _not_replaced(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key no later change has updated or deleted.
 
-    Rows meet only the latest change of their key, however often that was changed.
+    Rows meet only the latest change of their key, however often that was changed. If the changes
+    are too many to broadcast, only the rows that they may concern are shuffled to meet them.
     """
     whole_key = packed(key).alias("_key")
     replacing = changes.where(F.col(ACTION) != INSERT)
     latest = replacing.groupBy(whole_key).agg(F.max(_VERSION).alias("_since"))
-    dated = lookup_join(rows.select("*", whole_key), latest, ["_key"], "left")
+    keyed = rows.select("*", whole_key)
+    if fits_broadcast(latest):
+        dated = keyed.join(latest, ["_key"], "left")
+    else:
+        concerned, untouched = sifted(keyed, replacing.select(whole_key), ["_key"])
+        dated = lookup_join(concerned, latest, ["_key"], "left", probe=keyed)
+        dated = dated.unionByName(untouched, allowMissingColumns=True)
     return dated.where(F.col(_VERSION) >= F.coalesce("_since", F.lit(0))).drop("_key", "_since")
 
 

@@ -10,6 +10,7 @@ from evenkeel.operators.skew import (
     narrowed_to,
     numbered_per_side,
     pairing_join,
+    sifted,
 )
 from evenkeel.settings import HOT_KEY_ROWS
 from evenkeel.sources.scratch import Snapshot
@@ -89,6 +90,24 @@ def test_narrowing_keeps_nulls_nan_and_either_zero(spark):
         assert bag(narrowed_to(table, Snapshot(wanted), ["x"])) == bag(wanted)
 
 
+def test_narrowing_goes_on_when_the_wanted_hashes_do_not_fit(spark):
+    table = spark.range(ROWS).select(F.col("id").cast("int"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        kept = bag(narrowed_to(table, Snapshot(spark.range(300)), ["id"]))
+    assert kept >= bag(spark.range(300)) and kept.total() < 330
+
+
+@pytest.mark.parametrize("limit", ["-1", "80", "1m"])
+def test_sifting_loses_no_row_and_misses_no_key_however_small_the_filter(spark, limit):
+    odd = [[None], [float("nan")], *([float(n)] for n in range(1, 60))]
+    others = [[n + 0.5] for n in range(200)]
+    rows = small_frame(spark, [*odd, *odd, [-0.0], *others], "_hash double")
+    keys = small_frame(spark, [*odd, [0.0]], "_hash double")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        likely, rest = map(bag, sifted(rows, keys, ["_hash"]))
+    assert likely + rest == bag(rows) and not rest & bag(keys)
+
+
 def test_numbering_equals_a_plain_window_and_spreads_hot_groups(skewed):
     numbered = numbered_per_side(skewed, ["key"], "id", "place")
     plain = F.row_number().over(Window.partitionBy("key", "side").orderBy("id"))

@@ -12,7 +12,16 @@ from evenkeel.sources import parquet
 from evenkeel.sources.parquet import ParquetDatabase
 from evenkeel.sources.scratch import scratch_folder
 from evenkeel.sources.tables import change_set
-from tests.support import CODES_SCHEMA, assert_unique_ids, bag, pair_frame, pair_table, values_of
+from tests.support import (
+    CODES_SCHEMA,
+    assert_unique_ids,
+    bag,
+    pair_frame,
+    pair_table,
+    session_settings,
+    spark_work,
+    values_of,
+)
 
 A, B, C, D = ("a", None), (None, None), ("c", ""), ("c", None)
 tables = st.lists(st.sampled_from([A, B, C, D]), max_size=6)
@@ -136,6 +145,19 @@ def test_a_live_sync_writes_again_after_another_thread_got_in_first(spark, lake,
     assert_unique_ids(right.read())
 
 
+def test_a_live_sync_of_many_rows_shuffles_the_tables_once_a_pass(spark, lake):
+    rows = [(str(n), None) for n in range(3000)]
+    left, right = pair_table(lake, "a", rows[100:]), pair_table(lake, "b", rows[:-100])
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}),
+        spark_work(spark) as work,
+    ):
+        reports = sync.sync_live(left, right)
+    assert [report.inserted for report in reports] == [100, 100, 0, 0]
+    assert values_of(left) == values_of(right) == bag(rows)
+    assert work["shuffled"] < 2.2 * (2 * len(rows))
+
+
 @pytest.mark.parametrize("second_id", [1, None], ids=["shared_id", "null_id"])
 def test_no_row_is_changed_by_an_id_that_does_not_name_one(spark, lake, monkeypatch, second_id):
     rows = small_frame(spark, [(0, *A), (1, *A), (second_id, *C)], "id long, k string, v string")

@@ -200,3 +200,16 @@ def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.scratch_folder(spark)
+
+
+def test_a_read_shuffles_only_rows_that_changes_too_many_to_broadcast_may_concern(spark, lake):
+    table = pair_table(lake, "a", [(str(n), "old") for n in range(5000)])
+    upserts = pair_frame(spark, [(str(n), "new") for n in range(100)])
+    table.merge(change_set(upserts=upserts, deletes=spark.range(101, 151)), ["id"])
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "400"}),
+        spark_work(spark) as work,
+    ):
+        rows = bag(table.read())
+    assert rows == bag(upserts) + bag((n + 1, str(n), "old") for n in range(150, 5000))
+    assert work["shuffled"] < 1000
