diff_near_matches: cut names into pieces only in crowded districts

Symptom: diff_near_matches wrote and read 143 MB of shuffle for 0.029 GB of input.
Evidence: Every unmatched name was cut into 3 or up to 19 pieces however small its district, so 145,057 rows became 1,409,308; counting those shuffled 22 MB and joining them 40 MB.
Fix: A group starts as one bucket and is paired off as it is; only a group over the existing pairs_per_bucket limit is rid of repeats and cut, as before.
Effect: at 1 GB of input CPU 466 -> 539 s, shuffle 1.84 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.67 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 210 -> 168 MB; at 6 GB of input CPU 1415 -> 1054 s, shuffle 11.10 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 4.75 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 1 GB of input CPU 980 -> 936 s, shuffle 4.96 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.42 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 621 -> 377 MB.

@@ -5,8 +5,13 @@ texts need only be compared within buckets that share such a piece (Li et al., "
 Common pieces, such as the usual endings of place names, make crowded buckets. There the shared
 piece is taken out of every member, and what remains is cut and bucketed again, until each bucket
 is small. No candidate is ever dropped, and no large group is paired off in full.
+
+Cutting multiplies the rows to shuffle: for two edits, a left text lands in 3 buckets and a right
+one in up to 19. So each group starts as one bucket, and is cut only if that bucket is crowded.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +53,7 @@ def near_matches(
         .select("_only_left", group, text, "_id")
     )
     rows = Snapshot(one_sided.toDF("is_left", "group", "text", "id")).rows
-    pairs = similar_texts(rows.drop("id").distinct(), max_edits, pairs_per_bucket)
+    pairs = similar_texts(rows.drop("id"), max_edits, pairs_per_bucket)
     for side, holds in (("left", F.col("is_left")), ("right", ~F.col("is_left"))):
         ids = rows.where(holds).drop("is_left").toDF("group", f"{side}_text", f"{side}_id")
         pairs = pairing_join(Snapshot(pairs).rows, ids, ["group", f"{side}_text"])
@@ -56,16 +61,14 @@ def near_matches(
 
 
 def similar_texts(texts: DataFrame, max_edits: int, pairs_per_bucket: int) -> DataFrame:
-    """From distinct ``is_left``, ``group`` and ``text``, all close pairs of left and right texts.
+    """From ``is_left``, ``group`` and ``text``, all close pairs of left and right texts.
 
-    Gives ``group``, ``left_text``, ``right_text`` and ``distance``.
+    Gives ``group``, ``left_text``, ``right_text`` and ``distance``, once for each pair. Texts may
+    repeat: a crowded group's repeats are folded before it is cut.
     """
-    members = texts.withColumns(
-        {"bucket": F.xxhash64("group"), "rest": F.col("text"), "extra": F.lit(None).cast("int")}
-    )
+    members = _bucketed_by_group(texts)
     candidates = []
-    while True:
-        members = _bucketed_by_piece(members, max_edits)
+    for cuts_made in count():
         crowded = Snapshot(
             _crowded_buckets(members, max_edits, pairs_per_bucket), to_cut=F.count_if("cut_again")
         )
@@ -79,13 +82,26 @@ def similar_texts(texts: DataFrame, max_edits: int, pairs_per_bucket: int) -> Da
         candidates.append(pairing_join(*_sides(final), ["bucket", "group"]))
         if crowded.totals["to_cut"] == 0:
             break
-        members = _without_shared_ends(marked.where("cut_again").drop("cut_again"))
+        to_cut = marked.where("cut_again").drop("cut_again")
+        if cuts_made:
+            to_cut = _without_shared_ends(to_cut)
+        else:
+            # A whole group seldom shares its ends, so looking for them isn't worth a shuffle.
+            to_cut = _bucketed_by_group(to_cut.select(*texts.columns).distinct())
+        members = _bucketed_by_piece(to_cut, max_edits)
 
     distance = F.levenshtein("left_text", "right_text", max_edits).alias("distance")
     measured = union_all(candidates).select("group", "left_text", "right_text", distance)
     return measured.where(F.col("distance") >= 0).distinct()
 
 
+def _bucketed_by_group(texts: DataFrame) -> DataFrame:
+    """Put each text, still whole, in the one bucket of its group."""
+    return texts.withColumns(
+        {"bucket": F.xxhash64("group"), "rest": F.col("text"), "extra": F.lit(None).cast("int")}
+    )
+
+
 def _bucketed_by_piece(members: DataFrame, max_edits: int) -> DataFrame:
     """Put each member in one narrower bucket per piece of its ``rest``, and take that piece out.
 
@@ -136,7 +152,7 @@ def _crowded_buckets(members: DataFrame, max_edits: int, pairs_per_bucket: int)
     sizes = members.groupBy("bucket").agg(
         F.count_if("is_left").alias("lefts"),
         F.count_if(~F.col("is_left")).alias("rights"),
-        F.max(F.length("rest") - F.col("extra")).alias("left_length"),
+        F.max(F.length("rest") - F.coalesce("extra", F.lit(0))).alias("left_length"),
     )
     cut_again = (F.least("lefts", "rights") > 0) & (F.col("left_length") > max_edits)
     pairs = (F.col("lefts") + 1.0) * (F.col("rights") + 1.0)

@@ -2,8 +2,9 @@ import random
 
 import pytest
 
+from evenkeel.frames import small_frame
 from evenkeel.operators import near_matches as near
-from tests.support import bag, pair_frame
+from tests.support import PAIR_SCHEMA, bag, pair_frame, spark_work
 
 
 def edit_distance(a, b):
@@ -65,3 +66,63 @@ def test_edits_at_both_ends_of_a_very_long_text(spark):
     left = pair_frame(spark, [("d", f"x{middle}"), ("d", None)])
     right = pair_frame(spark, [("d", f"{middle}y"), ("d", f"z{middle}yy"), ("d", "")])
     assert bag(near.near_matches(left, right, "k", "v")) == bag([(1, 1, 2)])
+
+
+def names_with_slips(groups, per_group):
+    """Made-up names for the left side, and each with another first letter for the right."""
+    rng = random.Random(6)
+    left = [(g, "".join(rng.choices("abcdefgh", k=12))) for g in groups for _ in range(per_group)]
+    return left, [(group, f"x{name[1:]}") for group, name in left]
+
+
+def test_small_groups_are_not_shuffled_once_per_piece(spark, either_size):
+    left, right = names_with_slips(map(str, range(50)), 10)
+    with spark_work(spark) as work:
+        assert_exact(spark, left, right)
+    assert work["shuffled"] < 10 * len(left + right)
+
+
+def test_a_crowded_group_does_not_get_the_small_ones_cut(spark):
+    small, crowded = names_with_slips(map(str, range(50)), 10), names_with_slips(["town"], 70)
+    left, right = (a + b for a, b in zip(small, crowded))
+    with spark_work(spark) as work:
+        assert_exact(spark, left, right)
+    assert work["shuffled"] < 10 * len(left + right)
+
+
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_cut_and_uncut_groups_together_give_all_close_pairs(spark, max_edits):
+    left, right = random_rows(1, 150, 9), random_rows(2, 150, 9)
+    assert_exact(spark, left, right, max_edits, pairs_per_bucket=1500)
+
+
+@pytest.mark.parametrize("pairs_per_bucket", [4, near.PAIRS_PER_BUCKET])
+def test_namesakes_shared_ids_and_nulls_are_matched_row_by_row(spark, pairs_per_bucket):
+    left = [
+        *[(1, "d", "Oakby", "V")] * 2,
+        (1, "d", "Oakby", "H"),
+        (None, "d", "Oakby", None),
+        (2, "e", "", "V"),
+        (3, "e", "", "H"),
+        (4, None, "Oakby", "V"),
+        (5, "d", None, "V"),
+        (6, "d", "Oakly", "V"),
+    ]
+    right = [
+        (1, "d", "Oakbi", "V"),
+        (2, "d", "Oakby", "T"),
+        (3, "e", "ab", "V"),
+        (4, None, "Oakbi", "V"),
+        (5, "d", None, "H"),
+        (6, "d", "Oakly", "V"),
+    ]
+    frames = (small_frame(spark, rows, f"{PAIR_SCHEMA}, kind string") for rows in (left, right))
+    namesakes = [(left_id, *match) for left_id in (1, 1, None) for match in ((1, 1), (2, 0))]
+    found = near.near_matches(*frames, "k", "v", pairs_per_bucket=pairs_per_bucket)
+    assert bag(found) == bag([*namesakes, (2, 3, 2), (3, 3, 2)])
+
+
+@pytest.mark.parametrize("count", [0, 50])
+def test_nothing_matches_an_empty_table(spark, count):
+    frames = pair_frame(spark, random_rows(7, count, 9)), pair_frame(spark, [])
+    assert near.near_matches(*frames, "k", "v", pairs_per_bucket=4).isEmpty()
