majority_version: count and elect versions in one shuffle

Symptom: majority_version wrote and read 124 MB of shuffle for 0.036 GB of input.
Evidence: Whole rows were shuffled by all seven columns to count votes (72 MB), and the versions again by unit code to pick a winner (51 MB).
Fix: Rows are shuffled once by unit code, over twice the tasks so that each holds half as many; units that a sample shows to be hot keep both shuffles and stay spread over all tasks.
Effect: at 1 GB of input CPU 364 -> 419 s, shuffle 1.63 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.43 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 1144 -> 1104 s, shuffle 10.03 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.59 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 346 -> 498 s, shuffle 1.86 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.75 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 386 -> 151 MB.

@@ -17,6 +17,7 @@ from evenkeel.functions.text import normalized
 from evenkeel.operators.schemas import common_columns
 from evenkeel.operators.skew import lookup_join, narrowed_to, numbered_per_side
 from evenkeel.register import LEFT, RIGHT, SIDES, SURROGATE
+from evenkeel.settings import task_count
 from evenkeel.sources.scratch import Snapshot
 
 # The outcome of a comparison, by whether the left and whether the right table has rows of its own.
@@ -28,15 +29,24 @@ OUTCOMES = {
 }
 
 
-def copy_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every distinct row of the tables, and under each table's label how often that holds it."""
+def copy_counts(tables: Mapping[str, DataFrame], key: Column | None = None) -> DataFrame:
+    """Every distinct row of the tables, and under each table's label how often that holds it.
+
+    A ``key``, computed from the compared columns, is added as the first column. The rows are then
+    shuffled by it alone, so grouping the result by it takes no second shuffle. They aren't folded
+    before that shuffle, so the caller must keep hot keys out.
+    """
     values = columns(common_columns(*tables.values()))
     pooled = union_all(
         rows.select(*values, F.lit(number).alias("_table"))
         for number, rows in enumerate(tables.values())
     )
     counts = (F.count_if(F.col("_table") == n).alias(label) for n, label in enumerate(tables))
-    return pooled.groupBy(*values).agg(*counts)
+    if key is None:
+        return pooled.groupBy(*values).agg(*counts)
+    # Each task does the work of two stages. Half as many rows keep its memory from growing.
+    tasks = 2 * task_count(pooled.sparkSession)
+    return pooled.repartition(tasks, key).groupBy(key, *values).agg(*counts)
 
 
 def side_counts(left: DataFrame, right: DataFrame) -> DataFrame:

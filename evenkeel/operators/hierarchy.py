@@ -10,7 +10,7 @@ from evenkeel.functions.rows import complete, on_side
 from evenkeel.functions.units import parent_code, unit_code, unit_depth
 from evenkeel.operators.compare import copy_counts, side_counts
 from evenkeel.operators.graphs import components, reachable
-from evenkeel.operators.skew import lookup_join
+from evenkeel.operators.skew import hot_keys, lookup_join
 from evenkeel.register import CODE_COLUMNS, FACT_KEY, LEFT, LEVELS, REGION, RIGHT, SIDES, SURROGATE
 from evenkeel.sources.scratch import Snapshot
 
@@ -39,14 +39,30 @@ def elected_versions(tables: Sequence[DataFrame]) -> DataFrame:
     """Per unit, the version that most tables hold, its ``votes`` and the number of ``versions``.
 
     Ties go to the version in the earlier table, then to the smallest by the code columns.
+
+    One shuffle by unit serves both the count and the election. Only a hot unit takes two, so that
+    its versions are counted by all tasks.
     """
-    labelled = {f"copies_{number}": rows for number, rows in enumerate(tables)}
-    votes = sum((F.col(label) > 0).cast("int") for label in labelled)
-    lacking = ((F.col(label) == 0).alias(label) for label in labelled)
+    labelled = {f"copies_{number}": with_unit_code(rows) for number, rows in enumerate(tables)}
+    hot = hot_keys(union_all(rows.select("unit_code") for rows in labelled.values()), ["unit_code"])
+
+    def units_where(holds: Column) -> dict[str, DataFrame]:
+        return {label: rows.where(holds).drop("unit_code") for label, rows in labelled.items()}
+
+    ordinary = units_where(F.lit(True) if hot is None else ~hot)
+    counted = [copy_counts(ordinary, unit_code().alias("unit_code"))]
+    if hot is not None:
+        counted.append(with_unit_code(copy_counts(units_where(hot))))
+    return union_all(_winners(versions, list(labelled)) for versions in counted)
+
+
+def _winners(versions: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The election among versions that have a ``unit_code`` and each table's count of copies."""
+    votes = sum((F.col(label) > 0).cast("int") for label in labels)
+    lacking = ((F.col(label) == 0).alias(label) for label in labels)
     best = F.min(F.struct((-votes).alias("minus_votes"), *lacking, *CODE_COLUMNS))
     return (
-        with_unit_code(copy_counts(labelled))
-        .groupBy("unit_code")
+        versions.groupBy("unit_code")
         .agg(best.alias("best"), F.count("*").alias("versions"))
         .select(
             "unit_code",
