@@ -1,14 +1,14 @@
 """Comparing tables by key, which tells a changed row from a missing one.
 
-Where a table holds a key several times, its row with the highest id stands for the key. That row
-is chosen by an aggregate, so a much-repeated key is reduced inside each task before the shuffle.
+Where a table holds a key several times, its row with the highest id stands for the key. Each task
+picks its own such row before the shuffle, so a much-repeated key sends only one row per task.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.errors import KeyViolation
@@ -25,13 +25,20 @@ def pair_by_key(
 ) -> DataFrame:
     """One row per complete key, with each side's last row by ``order`` as a struct.
 
-    The structs are named ``left`` and ``right``, and are null for a side that lacks the key. Both
-    are picked in one shuffle, without a join.
+    The structs are named ``left`` and ``right``, and are null for a side that lacks the key. Each
+    side is shuffled once, as plain columns, and the join reuses those shuffles.
     """
     row = packed([SURROGATE, *_other_columns(left, right, key)])
     holder = unused_name("side", left)
-    chosen = (F.max_by(row, on_side(side, packed(order), holder)).alias(side) for side in SIDES)
-    return both_sides(left, right, holder).where(complete(key)).groupBy(*columns(key)).agg(*chosen)
+    pooled = both_sides(left, right, holder)
+    key_first = sorted(common_columns(left, right), key=lambda name: name not in key)
+
+    def chosen(side: str) -> DataFrame:
+        keyed = pooled.where(on_side(side, complete(key), holder))
+        last = _last_per_key(keyed.select(*columns(key_first), SURROGATE), key, order)
+        return last.select(*columns(key), row.alias(side))
+
+    return chosen(LEFT).join(chosen(RIGHT), list(key), "full")
 
 
 def changed_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -106,6 +113,18 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return keys.where((F.col("row_count") > 1) | ~complete(key))
 
 
+def _last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by ``order``, where null is lowest. Of tied rows, the one read last."""
+    last_first = [value.desc() for value in columns([*order, "_part"])]
+    numbered = rows.select(
+        F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_read"), "*"
+    )
+    # A task settles its own ties in the sort that it needs anyway, so _read is never shuffled.
+    in_order = numbered.sortWithinPartitions(*columns(key), *last_first, F.desc("_read"))
+    place = F.row_number().over(Window.partitionBy(*columns(key)).orderBy(*last_first))
+    return in_order.withColumn("_place", place).where("_place = 1").select(*columns(rows.columns))
+
+
 def _other_columns(left: DataFrame, right: DataFrame, key: Sequence[str]) -> list[str]:
     return [name for name in common_columns(left, right) if name not in key]
 
