@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from evenkeel.errors import KeyViolation
 from evenkeel.frames import both_sides, unused_name
-from evenkeel.functions.rows import all_of, columns, complete, on_side, packed
+from evenkeel.functions.rows import all_of, column, columns, complete, on_side, packed
 from evenkeel.operators.schemas import common_columns
 from evenkeel.register import LEFT, RIGHT, SIDES, SURROGATE
 
 Tolerance = int | float | Decimal | timedelta
 
+# Stands in for a text that repeats its row's key. Any short text would give the same results.
+_DITTO = "="
+
 
 def pair_by_key(
     left: DataFrame, right: DataFrame, key: Sequence[str], order: Sequence[str] = (SURROGATE,)
@@ -45,6 +48,7 @@ def changed_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataF
     """Keys that are ``left_only``, ``right_only`` or ``changed``, naming the changed columns."""
     names = _other_columns(left, right, key)
     changed = F.concat_ws(",", *(F.when(~_agrees(name), name) for name in names))
+    left, right = (_without_copies_of(key[0], rows, names) for rows in (left, right))
     return _disagreements(left, right, key).select(
         *columns(key),
         _only_side().otherwise("changed").alias("status"),
@@ -114,7 +118,10 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by ``order``, where null is lowest. Of tied rows, the one read last."""
+    """Each key's last row by ``order``, where null is lowest.
+
+    Of a stored table's tied rows, the one read last is taken.
+    """
     last_first = [value.desc() for value in columns([*order, "_part"])]
     numbered = rows.select(
         F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_read"), "*"
@@ -125,6 +132,22 @@ def _last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return in_order.withColumn("_place", place).where("_place = 1").select(*columns(rows.columns))
 
 
+def _without_copies_of(key: str, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Shorten texts that repeat a key column, as one level of every unit repeats its code.
+
+    The key and the ditto mark trade places, so under one key exactly the same values are equal as
+    before. The result is fit only for comparing.
+    """
+    texts = {name for name, data_type in rows.dtypes if data_type == "string"}
+    if key not in texts:
+        return rows
+
+    def traded(text: Column) -> Column:
+        return F.when(text == column(key), _DITTO).when(text == _DITTO, column(key)).otherwise(text)
+
+    return rows.withColumns({name: traded(column(name)) for name in names if name in texts})
+
+
 def _other_columns(left: DataFrame, right: DataFrame, key: Sequence[str]) -> list[str]:
     return [name for name in common_columns(left, right) if name not in key]
 

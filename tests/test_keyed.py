@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +57,28 @@ def test_key_and_value_names_may_hold_dots_or_be_side(spark):
     left, right = (pair_frame(spark, [("a", text)]).toDF("ID", "k.1", "side") for text in "xy")
     assert bag(keyed.changed_keys(left, right, ["k.1"])) == bag([("a", "changed", 1, 1, "side")])
     assert keyed.changed_keys(left, left, ["side"]).isEmpty()
+
+
+def test_a_column_that_repeats_the_key_is_not_shuffled_in_full(spark):
+    # Each key is too long for the shuffle's compression to find its copy.
+    key = F.expr("array_join(transform(sequence(1, 1000), n -> sha2(id || '/' || n, 256)), '')")
+    rows = spark.range(10).withColumn("k", key)
+
+    def shuffled_bytes(value):
+        with spark_work(spark) as work:
+            sides = (rows.where(part).withColumn("v", value) for part in ("id < 5", "id >= 5"))
+            assert bag(keyed.changed_keys(*sides, ["k"])).total() == 10
+        return work["shuffled_bytes"]
+
+    assert shuffled_bytes(F.col("k")) < 1.1 * shuffled_bytes(F.col("id").cast("string"))
+
+
+@pytest.mark.parametrize("code", ["a", "", "="])
+def test_text_that_repeats_the_key_still_compares_exactly(spark, code):
+    cases = list(enumerate(product(["a", "b", "", "=", None], repeat=2)))
+    left, right = (
+        small_frame(spark, [(n, code, pair[side], n) for n, pair in cases], f"{PAIR_SCHEMA}, n int")
+        for side in (0, 1)
+    )
+    expected = [(code, n, "changed", n, n, "v") for n, (a, b) in cases if a != b]
+    assert bag(keyed.changed_keys(left, right, ["k", "n"])) == bag(expected)
